@@ -1,0 +1,90 @@
+"""The three stored dimensions, read afresh whenever events are to be widened."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.operators.lookup import Sized, broadcast_limit, sized
+from clickloom.plans.wide import GEO, PAGE, USER, Dimension, widen
+from clickloom.runtime import in_parallel
+from clickloom.schemas import ddl
+from clickloom.sources.tables import Inputs
+from clickloom.storage.tables import commit
+
+
+@dataclass(frozen=True)
+class DimensionPaths:
+    """Where the dimensions are stored: each a table that a job maintains, or plain Parquet."""
+
+    users: str
+    areas: str
+    pages: str
+
+
+def store_dimensions(inputs: Inputs, folder: str) -> DimensionPaths:
+    """Build the user and geo dimensions in batch and store them in a folder. Pages stay where they are."""
+    paths = {USER: f"{folder}/users", GEO: f"{folder}/areas"}
+
+    def store(dimension: Dimension) -> None:
+        commit(dimension.table(inputs.spark, paths[dimension]).replacing(dimension.build(inputs)))
+
+    in_parallel(inputs.spark, store, paths)
+    return DimensionPaths(paths[USER], paths[GEO], inputs.path("page_info"))
+
+
+class StoredDimension:
+    """A stored dimension whose updates are seen by the next lookup."""
+
+    def __init__(self, spark: SparkSession, dimension: Dimension, path: str):
+        self.dimension = dimension
+        self.table = dimension.table(spark, path)
+        self.version_read = 0
+        self._whole: Sized | None = None
+        self._is_large = False
+
+    def rows_for(self, events: DataFrame) -> Sized:
+        """The current rows that the events may need, checked to be one per key.
+
+        A dimension that may be broadcast is read whole and kept until it changes. A larger one is
+        first narrowed to the events' keys, which usually makes it small enough after all.
+        """
+        version = self.table.version
+        if self._whole and 0 < version == self.version_read:
+            return self._whole
+        stored, stored_bytes = self._read(version)
+        self.version_read, self._whole = version, None
+        if self._is_large or stored_bytes > broadcast_limit(self.table.spark):
+            key = self.dimension.stored_key
+            wanted = sized(events.selectExpr(f"{self.dimension.key_sql} AS {key}").distinct())
+            return self._checked(stored.join(wanted.for_join, key, "left_semi"))
+        rows = self._checked(stored)
+        self._is_large = not rows.is_small
+        self._whole = rows if rows.is_small else None
+        return rows
+
+    def _read(self, version: int) -> tuple[DataFrame, int]:
+        table = self.table
+        if version:
+            return table.read(version), sum(table.files.size(table.folder(layer)) for layer in table.layers(version))
+        return table.spark.read.schema(ddl(table.schema)).parquet(table.path), table.files.size(table.path)
+
+    def _checked(self, stored: DataFrame) -> Sized:
+        key = self.dimension.stored_key
+        complaint = f"concat('The {self.dimension.name} dimension has several rows for the key ', {key})"
+        only_row = F.expr(f"if(count(*) = 1, first(f), raise_error({complaint})) AS f")
+        return self.dimension.prepare(stored.where(f"{key} IS NOT NULL").groupBy(key).agg(only_row))
+
+
+class StoredDimensions:
+    """Widens events by the user, geo and page dimensions as they are stored at that moment."""
+
+    def __init__(self, spark: SparkSession, paths: DimensionPaths):
+        self._stored = {
+            dimension: StoredDimension(spark, dimension, path)
+            for dimension, path in [(USER, paths.users), (GEO, paths.areas), (PAGE, paths.pages)]
+        }
+
+    def widen(self, events: DataFrame) -> DataFrame:
+        rows = in_parallel(events.sparkSession, lambda stored: stored.rows_for(events), self._stored.values())
+        return widen(events, dict(zip(self._stored, rows)))

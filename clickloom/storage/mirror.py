@@ -1,0 +1,29 @@
+"""The member table mirrored by its primary key."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickloom.operators.lookup import sized
+from clickloom.plans.members import IS_LIVE, latest_entries
+from clickloom.schemas import MEMBER, MEMBER_CHANGE
+from clickloom.storage.tables import KeyedTable
+
+
+class MemberMirror(KeyedTable):
+    """The latest log entry of every id. Deletes stay, so that a late older update revives nobody."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, MEMBER_CHANGE, ["id"])
+
+    def live(self) -> DataFrame:
+        return self.read().where(IS_LIVE)
+
+    def news(self, entries: DataFrame) -> DataFrame:
+        """Per id, the latest of the entries if it is later than the stored one, ready to be upserted.
+
+        ``before`` holds the member that it replaces, and is null if there was none.
+        """
+        latest = sized(latest_entries(entries))
+        stored = self.read_keys(latest).selectExpr(
+            "id", "seq AS stored_seq", f"if({IS_LIVE}, struct({', '.join(MEMBER)}), NULL) AS before"
+        )
+        return latest.rows.join(stored, "id", "left").where("stored_seq IS NULL OR seq > stored_seq").drop("stored_seq")
