@@ -1,0 +1,102 @@
+"""Look events up in the user dimension as it stood when they arrived."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.functions.clock import epoch_micros
+from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.timeline import values_as_of
+from clickloom.plans.members import IS_LIVE, live_members, member_log, user_timeline
+from clickloom.plans.wide import USER
+from clickloom.runtime import checkpointed, in_parallel
+from clickloom.sources.tables import Inputs
+
+MEMBER_COLUMNS = ["user_id", "register_phone", "user_status", "register_city", "register_job"]
+
+_SPELLING = "translate(trim(username), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+@dataclass(frozen=True)
+class Retry:
+    """How often and how far apart a missed user lookup is repeated, for events that outrun the sync."""
+
+    times: int = 3
+    delay_seconds: float = 5
+
+    def __post_init__(self) -> None:
+        if self.times < 0 or self.delay_micros <= 0:
+            raise ValueError("Retries need a count of zero or more and a positive delay.")
+
+    @property
+    def delay_micros(self) -> int:
+        return round(self.delay_seconds * 1_000_000)
+
+    @property
+    def patience_micros(self) -> int:
+        """The time from an event's first look to its last."""
+        return self.times * self.delay_micros
+
+
+NO_RETRY = Retry(times=0)
+
+
+def members_on_arrival(events: DataFrame, log: DataFrame, retry: Retry = NO_RETRY) -> DataFrame:
+    """Each event's ``MEMBER_COLUMNS`` as of its ``received_at``, or as of its first retry that hits.
+
+    ``retries`` counts the looks before the deciding one. Events without a username aren't looked up.
+    """
+    fields = [USER.columns[column] for column in MEMBER_COLUMNS]
+    timeline = checkpointed(user_timeline(log, epoch_micros("changed_at"), fields))
+    arrivals = events.select("msg_id", "received_at", "username")
+    named = arrivals.where("username <> ''").withColumn("moment", F.expr(epoch_micros("received_at")))
+
+    looks = range(retry.times + 1)
+    first_hit = " ".join(f"WHEN values[{look}] IS NOT NULL THEN {look}" for look in looks)
+    answered = (
+        values_as_of(named, timeline, "username", "msg_id", [look * retry.delay_micros for look in looks])
+        .withColumn("retries", F.expr(f"CASE {first_hit} ELSE {retry.times} END"))
+        .selectExpr(
+            *arrivals.columns,
+            *(f"values[retries].{field} AS {column}" for column, field in zip(MEMBER_COLUMNS, fields)),
+            "retries",
+        )
+    )
+    anonymous = arrivals.where("coalesce(username, '') = ''").withColumn("retries", F.lit(0))
+    return answered.unionByName(anonymous, allowMissingColumns=True)
+
+
+def user_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lookups on arrival missed: sync lag, a released username, a misspelling or an unknown user."""
+    inputs = Inputs(spark, data_dir)
+    log = member_log(inputs)
+    sightings, spellings = in_parallel(
+        spark,
+        sized,
+        [
+            log.where(IS_LIVE).groupBy("username").agg(F.expr("max(changed_at) AS last_sighting"), F.expr("true AS sighted")),
+            live_members(log).where("username <> ''").selectExpr(f"{_SPELLING} AS spelling", "true AS alike").distinct(),
+        ],
+    )
+    misses = members_on_arrival(inputs.events(), log).where("username <> '' AND user_id IS NULL")
+    per_username = (
+        lookup(misses, sightings, "username", spread_by="msg_id")
+        .groupBy(
+            "username",
+            F.expr("CASE WHEN last_sighting > received_at THEN 'not_yet_synced' WHEN sighted THEN 'released' END AS reason"),
+        )
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("min(received_at) AS first_seen"),
+            F.expr("max(received_at) AS last_seen"),
+        )
+        .withColumn("spelling", F.expr(_SPELLING))
+    )
+    return lookup(per_username, spellings, "spelling", spread_by="username").selectExpr(
+        "username",
+        "coalesce(reason, if(alike, 'spelling', 'unknown')) AS reason",
+        "events",
+        "first_seen",
+        "last_seen",
+    )
