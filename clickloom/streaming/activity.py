@@ -1,0 +1,242 @@
+"""Live tables on event time: traffic windows, visits and order payments.
+
+Every event with a plausible clock counts, however late it is and in whatever order it comes. A batch
+is condensed first and then merged with just the stored rows that it touches.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from clickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to, is_plausible
+from clickloom.operators.lookup import join_groups, lookup, sized
+from clickloom.plans.wide import GEO, PAGE, widen
+from clickloom.runtime import checkpointed, work_folder
+from clickloom.sources.tables import Inputs
+from clickloom.sources.topics import event_stream
+from clickloom.storage.dimensions import StoredDimension
+from clickloom.storage.tables import DELETED, KeyedTable, Write, commit
+from clickloom.streaming.batches import CONTINUOUS, DRAIN, Memo, Pace, start_steps
+from clickloom.streaming.counters import adding, near_in_time, stored_matches
+
+_PAGE_WINDOW = {"window_start": "bigint", "page_type": "string", "page_service": "string"}
+_PAGE_VISITOR = {**_PAGE_WINDOW, "username": "string"}
+_PROVINCE_WINDOW = {"window_start": "bigint", "gps_province": "string"}
+_VISIT_KEY = {"username": "string", "visit_start": "bigint"}
+_PLACEMENT = {"order_id": "string", "username": "string", "order_time": "bigint", "msg_id": "bigint"}
+_PAYMENT = {"order_id": "string", "pay_time": "bigint"}
+
+PAGE_TRAFFIC = {**_PAGE_WINDOW, "events": "bigint", "page_loads": "bigint", "users": "bigint"}
+PROVINCE_TRAFFIC = {**_PROVINCE_WINDOW, "events": "bigint", "orders": "bigint"}
+VISIT = {**_VISIT_KEY, "visit_end": "bigint", "events": "bigint", "page_loads": "bigint"}
+ORDER = {**_PLACEMENT, "pay_time": "bigint", "paid": "boolean"}
+
+
+def page_traffic_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, PAGE_TRAFFIC, list(_PAGE_WINDOW), time_column="window_start")
+
+
+def province_traffic_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, PROVINCE_TRAFFIC, list(_PROVINCE_WINDOW), time_column="window_start")
+
+
+def visits_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, VISIT, list(_VISIT_KEY), time_column="visit_start")
+
+
+def orders_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ORDER, ["order_id"])
+
+
+def start_page_traffic(
+    spark: SparkSession,
+    source: str,
+    pages: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = CONTINUOUS,
+    window_ms: int = 5 * MINUTE_MS,
+) -> StreamingQuery:
+    """Keep events, page loads and distinct users per page type and service in tumbling windows."""
+    dimension = StoredDimension(spark, PAGE, pages)
+    traffic = page_traffic_table(spark, target)
+    counted = KeyedTable(spark, f"{checkpoint}/visitors", _PAGE_VISITOR, list(_PAGE_VISITOR), "window_start")
+
+    def step(events: DataFrame, _: Memo) -> list[Write]:
+        visitors = sized(
+            widen(events, {PAGE: dimension.rows_for(events)})
+            .withColumn("window_start", F.expr(floor_to("event_time", window_ms)))
+            .groupBy(*_PAGE_VISITOR)
+            .agg(F.expr("count(*) AS events"), F.expr("count_if(event_id = 'page_load') AS page_loads"))
+        )
+        returning = stored_matches(counted, visitors).selectExpr("*", "true AS counted")
+        amounts = join_groups(visitors.rows, returning, counted.keys, "left").selectExpr(
+            "*", "bigint(username IS NOT NULL AND counted IS NULL) AS users"
+        )
+        return [adding(traffic, amounts), counted.upserting(visitors.rows.where("username IS NOT NULL"))]
+
+    events = _timed_events(spark, source, pace).select("msg_id", "event_time", "event_id", "username", "properties")
+    return start_steps(events, step, checkpoint, pace)
+
+
+def start_province_traffic(
+    spark: SparkSession,
+    source: str,
+    areas: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = CONTINUOUS,
+    window_ms: int = HOUR_MS,
+    slide_ms: int = 15 * MINUTE_MS,
+) -> StreamingQuery:
+    """Keep events and orders per GPS province in sliding windows, whose length is a multiple of the slide."""
+    if window_ms % slide_ms:
+        raise ValueError("The window must be a whole number of slides.")
+    dimension = StoredDimension(spark, GEO, areas)
+    traffic = province_traffic_table(spark, target)
+
+    def step(events: DataFrame, _: Memo) -> list[Write]:
+        # Events are counted once per slide; only those counts are copied into the overlapping windows.
+        amounts = (
+            widen(events, {GEO: dimension.rows_for(events)})
+            .groupBy(F.expr(f"{floor_to('event_time', slide_ms)} AS slide"), "gps_province")
+            .agg(F.expr("count(*) AS events"), F.expr("count_if(event_id = 'order') AS orders"))
+            .selectExpr("*", f"explode(sequence(slide - {window_ms - slide_ms}, slide, {slide_ms})) AS window_start")
+        )
+        return [adding(traffic, amounts)]
+
+    events = _timed_events(spark, source, pace).select("msg_id", "event_time", "event_id", "lat", "lng")
+    return start_steps(events, step, checkpoint, pace)
+
+
+def start_visits(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = CONTINUOUS,
+    gap_ms: int = 30 * MINUTE_MS,
+) -> StreamingQuery:
+    """Keep each user's visits, which end at a silence longer than ``gap_ms``. A late event may join two."""
+    visits = visits_table(spark, target)
+
+    def step(events: DataFrame, _: Memo) -> list[Write]:
+        # Events in one gap-long stretch always share a visit. Condensed to these, even a shared
+        # account brings only a few dozen rows per day into its window.
+        stretches = events.groupBy("username", F.expr(f"event_time DIV {gap_ms}")).agg(
+            F.expr("min(event_time) AS visit_start"),
+            F.expr("max(event_time) AS visit_end"),
+            F.expr("count(*) AS events"),
+            F.expr("count_if(event_id = 'page_load') AS page_loads"),
+        )
+        if not visits.version:
+            return [visits.upserting(_joined_visits(stretches, gap_ms))]
+        fresh = checkpointed(stretches.select(*VISIT))
+        nearby = near_in_time(fresh.selectExpr("visit_start AS time"), "visit_start", "visit_end", margin=2 * gap_ms)
+        stored = checkpointed(visits.read_keys(sized(fresh.select("username").distinct()), ["username"]).where(nearby))
+        joined = checkpointed(_joined_visits(fresh.unionByName(stored), gap_ms))
+        changed = joined.join(stored, list(VISIT), "left_anti").selectExpr("*", f"false AS {DELETED}")
+        absorbed = stored.join(joined, visits.keys, "left_anti").selectExpr("*", f"true AS {DELETED}")
+        return [visits.upserting(changed.unionByName(absorbed))]
+
+    events = _timed_events(spark, source, pace).where("username <> ''").select("username", "event_time", "event_id")
+    return start_steps(events, step, checkpoint, pace)
+
+
+def _joined_visits(pieces: DataFrame, gap_ms: int) -> DataFrame:
+    """Join a user's pieces of visits wherever at most ``gap_ms`` lies between them."""
+    in_time = "PARTITION BY username ORDER BY visit_start RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    opens = f"(visit_start - max(visit_end) OVER ({in_time} 1 PRECEDING) > {gap_ms}) IS NOT FALSE"
+    return (
+        pieces.withColumn("opening", F.expr(f"if({opens}, visit_start, NULL)"))
+        .withColumn("opening", F.expr(f"max(opening) OVER ({in_time} CURRENT ROW)"))
+        .groupBy("username", F.expr("opening AS visit_start"))
+        .agg(
+            F.expr("max(visit_end) AS visit_end"),
+            F.expr("sum(events) AS events"),
+            F.expr("sum(page_loads) AS page_loads"),
+        )
+    )
+
+
+def start_order_payments(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    pace: Pace = CONTINUOUS,
+    deadline_ms: int = 30 * MINUTE_MS,
+) -> StreamingQuery:
+    """Keep each order with its first payment within ``deadline_ms``, if there is one.
+
+    Payments are remembered, since one may arrive before its order and a late order event may move
+    the order's time.
+    """
+    orders = orders_table(spark, target)
+    payments = KeyedTable(spark, f"{checkpoint}/payments", _PAYMENT, list(_PAYMENT))
+
+    def step(events: DataFrame, _: Memo) -> list[Write]:
+        events = checkpointed(events)
+        touched = sized(events.select("order_id").distinct())
+        placed = events.where("event_id = 'order'").withColumnRenamed("event_time", "order_time").select(*_PLACEMENT)
+        firsts = sized(
+            placed.union(orders.read_keys(touched).select(*_PLACEMENT))
+            .groupBy("order_id")
+            .agg(F.expr("min(struct(order_time, msg_id, username)) AS first"))
+            .select("order_id", "first.*")
+        )
+        new_payments = events.where("event_id = 'pay'").selectExpr("order_id", "event_time AS pay_time").distinct()
+        all_payments = new_payments.union(payments.read_keys(touched, ["order_id"]))
+        in_time = (
+            lookup(all_payments, firsts, "order_id", spread_by="pay_time")
+            .where(f"pay_time >= order_time AND pay_time <= order_time + {deadline_ms}")
+            .groupBy("order_id")
+            .agg(F.expr("min(pay_time) AS pay_time"))
+        )
+        settled = firsts.rows.join(in_time, "order_id", "left").selectExpr("*", "pay_time IS NOT NULL AS paid")
+        return [orders.upserting(settled), payments.upserting(new_payments)]
+
+    events = (
+        _timed_events(spark, source, pace)
+        .selectExpr("msg_id", "username", "event_id", "event_time", "properties['order_id'] AS order_id")
+        .where("event_id IN ('order', 'pay') AND order_id IS NOT NULL")
+    )
+    return start_steps(events, step, checkpoint, pace)
+
+
+def _timed_events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    return event_stream(spark, source, pace.batch_bytes).where(is_plausible("event_time"))
+
+
+def page_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and visitors per page type and service, in five-minute windows of event time."""
+    inputs = Inputs(spark, data_dir)
+    return page_traffic_table(spark, _drain(start_page_traffic, inputs, inputs.path("page_info"))).read()
+
+
+def province_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and orders per GPS province over an hour, moving every fifteen minutes."""
+    inputs = Inputs(spark, data_dir)
+    areas = GEO.table(spark, work_folder(spark, "areas"))
+    commit(areas.replacing(GEO.build(inputs)))
+    return province_traffic_table(spark, _drain(start_province_traffic, inputs, areas.path)).read()
+
+
+def user_visit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, cut at thirty minutes of silence whatever session ids the clients report."""
+    return visits_table(spark, _drain(start_visits, Inputs(spark, data_dir))).read()
+
+
+def order_payment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its payment, or unpaid if none came within thirty minutes."""
+    return orders_table(spark, _drain(start_order_payments, Inputs(spark, data_dir))).read().drop("msg_id")
+
+
+def _drain(start_job: Callable[..., StreamingQuery], inputs: Inputs, *dimensions: str) -> str:
+    """Stream the whole event log through a job. Returns its target."""
+    folder = work_folder(inputs.spark, "activity")
+    places = inputs.path("mall_events"), *dimensions, f"{folder}/output", f"{folder}/checkpoint"
+    start_job(inputs.spark, *places, DRAIN).awaitTermination()
+    return f"{folder}/output"
