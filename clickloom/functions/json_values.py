@@ -1,48 +1,52 @@
 """Strict, type-aware JSON reading on top of ``from_json``.
 
-Asked for text, ``from_json`` returns ``"12"`` and ``12`` alike, re-spells fractions, and ignores
-whatever follows the first value. To keep that information, scalars are marked before parsing: the
-string ``"ab"`` becomes ``"~ab"`` and the number ``1.50`` becomes ``"1.50~"``. A *marked value* is
-what ``from_json`` then returns for a field, and its first character tells its JSON type.
+Asked for text, ``from_json`` returns ``"12"`` and ``12`` alike and sends fractions through a double.
+Where that matters, scalars are marked before parsing: the string ``"ab"`` becomes ``"~ab"``, names
+included, and the number ``1.50`` becomes ``"1.50~"``. A *marked value* is what ``from_json`` then
+returns for a field, and its first character tells its JSON type.
 """
 
+from clickloom.schemas import Schema, struct_of
+
 MARK = "~"
 
+ANY_FIELDS = "map<string,string>"
+
 _STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
-# A quote that opens no valid string swallows the rest of the text, which then cannot parse.
+# A quote that opens no valid string swallows the rest, so marking never repairs a broken text.
 _SCALAR = f'"({_STRING_BODY})"|({_NUMBER})|"(?s:.*)'
-_MARKED_SCALAR = f'("){MARK}({_STRING_BODY}")|"([^{MARK}]++){MARK}"'
 
 _QUOTED_WHOLE = rf"\A{MARK} *[+-]?\d+ *\z"
 _QUOTED_DECIMAL = rf"\A{MARK} *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
 
 _STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'columnNameOfCorruptRecord', 'unreadable')"
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
 )
 
 
-def parse_document(text: str, object_type: str) -> str:
-    """Parse marked text for ``only_object``. Field names in ``object_type`` begin with ``MARK``.
+def marked(text: str) -> str:
+    """JSON text with its strings and numbers marked."""
+    return f"""regexp_replace({text}, r'{_SCALAR}', '"$2{MARK}$1"')"""
 
-    The text is put in an array before a closing item with an unmarked name, which no input can
-    imitate. If that item comes back second, the text was exactly one value.
-    """
-    marked = f"""regexp_replace({text}, r'{_SCALAR}', '"$2{MARK}$1"')"""
-    document = f"""concat('{{"items":[', {marked}, ',{{"closing":"yes"}}]}}')"""
-    return f"from_json({document}, 'items array<{object_type}>, unreadable string', {_STRICT})"
 
+def parse_document(text: str, fields: Schema | None = None) -> str:
+    """Parse text for ``only_object``: into a struct of ``fields``, or else into a map of all its fields.
 
-def only_object(document: str) -> str:
-    """The object of a parsed document; null unless its text was one standard JSON object."""
-    is_whole = f"{document}.unreadable IS NULL AND get({document}.items, 1)['closing'] IS NOT NULL"
-    return f"if({is_whole}, {document}.items[0], NULL)"
+    ``from_json`` ignores whatever follows the first value. So the text is put in an array before a seal
+    that holds the text's own hash. If the seal comes back as the second item, nothing followed.
+    """
+    item = struct_of({**fields, "seal": "string"}) if fields else ANY_FIELDS
+    seal = f"string(xxhash64({text}))"
+    document = f"""concat('{{"items":[', {text}, ',{{"seal":"', {seal}, '"}}]}}')"""
+    parsed = f"from_json({document}, 'items array<{item}>, unreadable string', {_STRICT})"
+    return f"struct({parsed} AS parsed, {seal} AS seal)"
 
 
-def fields_type(names: list[str]) -> str:
-    """The ``object_type`` that reads the named fields. Of a repeated name the last counts."""
-    return "struct<" + "".join(f"`{MARK}{name}` string, " for name in names) + "closing string>"
+def only_object(document: str) -> str:
+    """The document's object; null unless its text was one standard JSON object whose fields had the types."""
+    is_sealed = f"get({document}.parsed.items, 1)['seal'] = {document}.seal"
+    return f"if({document}.parsed.unreadable IS NULL AND {is_sealed}, {document}.parsed.items[0], NULL)"
 
 
 def json_type(value: str) -> str:
@@ -52,16 +56,8 @@ def json_type(value: str) -> str:
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
 
 
-def as_text(value: str) -> str:
-    """A string's own text, or the compact JSON of any other value."""
-    return f"""CASE
-        WHEN startswith({value}, '{MARK}') THEN substr({value}, 2)
-        WHEN endswith({value}, '{MARK}') THEN {_digits(value)}
-        ELSE regexp_replace({value}, r'{_MARKED_SCALAR}', '$1$2$3') END"""
-
-
 def as_bigint(value: str) -> str:
-    """A number cut toward zero, or a quoted whole number; null for anything else or beyond 64 bits."""
+    """A marked number cut toward zero, or a quoted whole number; null for anything else or beyond 64 bits."""
     digits = _digits(value)
     # The magnitude is tested first because a huge exponent is expensive to expand as a decimal.
     size = f"abs(try_cast({digits} AS double))"
@@ -69,33 +65,21 @@ def as_bigint(value: str) -> str:
     return f"""CASE
         WHEN startswith({value}, '{MARK}')
             THEN if({value} RLIKE r'{_QUOTED_WHOLE}', try_cast({digits} AS bigint), NULL)
-        WHEN endswith({value}, '{MARK}') THEN coalesce(
-            try_cast({digits} AS bigint),
-            CASE WHEN {size} < 1 THEN 0 WHEN {size} < 1E19 THEN {whole_part} END) END"""
+        WHEN {size} < 1 THEN 0
+        WHEN {size} < 1E19 THEN {whole_part} END"""
 
 
 def as_double(value: str) -> str:
-    """A number, or a quoted decimal number; null for anything else."""
-    is_numeric = f"if(startswith({value}, '{MARK}'), {value} RLIKE r'{_QUOTED_DECIMAL}', endswith({value}, '{MARK}'))"
-    return f"if({is_numeric}, try_cast({_digits(value)} AS double), NULL)"
-
-
-def object_entries(value: str) -> str:
-    """The marked names and values of an object, repeats included; null for anything else."""
-    return f"if(startswith({value}, '{{'), map_entries(from_json({value}, 'map<string,string>')), NULL)"
-
-
-def last_per_name(entries: str) -> str:
-    """An object's entries without those whose name comes again later."""
-    later_names = f"slice({entries}.key, place + 2, size({entries}))"
-    kept = f"filter({entries}, (entry, place) -> NOT array_contains({later_names}, entry.key))"
-    return f"if(size(array_distinct({entries}.key)) = size({entries}), {entries}, {kept})"
+    """A marked number, or a quoted decimal number; null for anything else."""
+    is_other_text = f"startswith({value}, '{MARK}') AND {value} NOT RLIKE r'{_QUOTED_DECIMAL}'"
+    return f"if({is_other_text}, NULL, try_cast({_digits(value)} AS double))"
 
 
-def as_text_map(entries: str) -> str:
-    """An object's entries as a map of text."""
-    plain = f"entry -> struct(substr(entry.key, 2), {as_text('entry.value')})"
-    return f"map_from_entries(transform({last_per_name(entries)}, {plain}))"
+def last_per_name(fields: str) -> str:
+    """A parsed map without the entries whose name comes again later."""
+    later_names = f"slice(map_keys({fields}), place + 2, size({fields}))"
+    kept = f"filter(map_entries({fields}), (entry, place) -> NOT array_contains({later_names}, entry.key))"
+    return f"if(size(array_distinct(map_keys({fields}))) < size({fields}), map_from_entries({kept}), {fields})"
 
 
 def _digits(value: str) -> str:

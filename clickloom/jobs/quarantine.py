@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
+from clickloom.operators.skew import over_all_cores
 from clickloom.runtime import work_folder
 from clickloom.sources.messages import decode, malformed
 from clickloom.sources.tables import Inputs, TableSource, read_table
@@ -12,7 +13,8 @@ from clickloom.storage.tables import KeyedTable, commit
 def quarantine_messages(spark: SparkSession, source: TableSource, target: str, strict: bool = False) -> KeyedTable:
     """Write each malformed message once to the table at ``target``. If ``strict``, fail on one instead."""
     table = KeyedTable(spark, target, schemas.QUARANTINE, ["msg_id"])
-    commit(table.upserting(malformed(decode(read_table(spark, source, schemas.MESSAGE), strict))))
+    messages = over_all_cores(read_table(spark, source, schemas.MESSAGE), "msg_id")
+    commit(table.upserting(malformed(decode(messages, strict))))
     return table
 
 

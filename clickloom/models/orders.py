@@ -29,11 +29,11 @@ _TRAITS = """array(
 )"""
 
 
-def session_openings(events: DataFrame) -> DataFrame:
+def session_openings(inputs: Inputs) -> DataFrame:
     """Sessions with a full opening and no order in it: the opening's ``traits``, and whether one followed."""
     in_opening = f"step < {OPENING_EVENTS}"
     return (
-        in_session_order(events, "event_id", "page_type", "release_channel")
+        in_session_order(inputs, widened_events(inputs, PAGE), "event_id", "page_type", "release_channel")
         .scan(step=sum_before("1"), last_time=previous("event_time"))
         .rows.where(f"{in_opening} OR event_id = 'order'")
         .groupBy("session_id")
@@ -60,7 +60,7 @@ def session_order_model(spark: SparkSession, data_dir: str, learn_before: date =
     """For sessions from ``learn_before`` on, the probability of an order, learned from the earlier ones."""
     is_past = f"start_day < DATE '{learn_before}'"
     openings, past = measured(
-        session_openings(widened_events(Inputs(spark, data_dir), PAGE)),
+        session_openings(Inputs(spark, data_dir)),
         sessions=f"count_if({is_past})",
         orders=f"count_if({is_past} AND ordered)",
     )

@@ -9,7 +9,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,21 +145,22 @@ def in_order(
     """
     cuts = cut_points(rows if sample_from is None else sample_from, keys, order)
     if cuts:
-        rows = rows.withColumn("_slice", _slice_number(rows, keys, order, cuts))
+        rows = _with_slice(rows, cut_position(keys, order), cuts)
     return Ordered(rows, keys, order, sorted({cut["key_hash"] for cut in cuts}))
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[dict]) -> Column:
-    """The number of cut points at or before the row, by binary search."""
-    position = F.expr(cut_position(keys, order))
-    points = F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(rows.select(position).schema[0].dataType))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+def _with_slice(rows: DataFrame, position: str, cuts: list[dict]) -> DataFrame:
+    """Add ``_slice``, the number of cut points at or before the row.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.try_element_at(points, further) <= position, further).otherwise(passed)
-
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it inside generated code.
+    """
+    rows = rows.selectExpr("*", f"{position} AS _position", "0 AS _slice")
+    points = F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(rows.schema["_position"].dataType))
+    rows = rows.withColumn("_cuts", points)
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = f"_slice + {1 << bit}"
+        rows = rows.withColumn("_slice", F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _slice)"))
+    return rows.drop("_position", "_cuts")
 
 
 def _over(scan: Scan, value: str, groups: Sequence[str], order: Sequence[str]) -> str:

@@ -1,4 +1,4 @@
-"""Find the keys that are too large for one task, and where to cut them."""
+"""Even work for all tasks: find the keys that are too large for one, and where to cut them."""
 
 import json
 from collections.abc import Sequence
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.clickloom.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 4096
 
-MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 16
+MAX_SLICES = 32_768
+SLICES_PER_TASK = 4
+SAMPLES_PER_SLICE = 8
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -26,17 +27,17 @@ def cut_position(keys: Sequence[str], order: Sequence[str]) -> str:
 
 
 def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict[str, Any]]:
-    """Ascending positions that cut every oversized key into slices of about half a task's share.
+    """Ascending positions that cut every oversized key into slices of a fraction of a task's share.
 
     One pass draws a uniform sample of fixed size: rows are hashed into buckets, and each bucket
-    keeps its lowest draw. A key that fills a slice's worth of the sorted sample gets a cut there.
+    keeps its lowest draw. A key gets a cut wherever it fills two adjacent slices of the sorted sample.
     Ordinary keys get none, and there are at most ``MAX_SLICES`` cuts however large the data is.
     """
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    buckets = min(2 * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
+    buckets = min(SLICES_PER_TASK * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    thinning = max(1, min_rows // (4 * SAMPLES_PER_SLICE))
+    thinning = max(1, min_rows // SAMPLES_PER_SLICE**2)
 
     sample = (
         rows.where(f"pmod(hash({', '.join(order)}), {thinning}) = 0")
@@ -46,6 +47,16 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
         .selectExpr("sort_array(collect_list(position)) AS sample", f"sum(drawn) * {thinning} AS total")
     )
     stride = f"int(greatest({SAMPLES_PER_SLICE}, ceil({min_rows}L * size(sample) / total)))"
-    fills_slice = f"place % {stride} = 0 AND position.key_hash = get(sample, place - {stride}).key_hash"
-    [(cuts,)] = sample.selectExpr(f"to_json(filter(sample, (position, place) -> {fills_slice}))").collect()
+    before, after = (f"get(sample, place {sign} {stride}).key_hash" for sign in "-+")
+    is_cut = f"(position, place) -> place % {stride} = 0 AND {before} = {after}"
+    [(cuts,)] = sample.selectExpr(f"to_json(filter(sample, {is_cut}))").collect()
     return json.loads(cuts)
+
+
+def over_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Deal freshly read rows out to all cores if they come in too few partitions to keep half of them busy.
+
+    Worth it before heavy work on each row, since well-compressed input makes few file splits.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, spread_by) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.geohash import geo_key
+from clickloom.functions.geohash import geo_key, on_globe
 from clickloom.functions.text import is_blank
 from clickloom.operators.hierarchy import paths_to_top
 from clickloom.operators.lookup import lookup, sized
@@ -14,6 +14,9 @@ from clickloom.sources.tables import Inputs
 PROVINCE_LEVEL = 1
 TOWN_LEVEL = 4
 
+# A town has a geohash exactly if this holds, which is cheaper to test.
+HAS_CELL = f"has_ancestors AND {on_globe('lat', 'lng')}"
+
 # A cell's names are usable only if this holds for them.
 IS_NAMED = f"NOT {is_blank('province')} AND NOT {is_blank('city')}"
 
@@ -48,7 +51,7 @@ def towns_with_ancestors(areas: DataFrame) -> DataFrame:
 def cell_winners(towns: DataFrame) -> DataFrame:
     """The first town of each geohash cell by province, city, region and id, with nulls first."""
     first = F.expr("min(struct(province, city, region, area_id AS winner_id)) AS winner")
-    return towns.where("geohash IS NOT NULL").groupBy("geohash").agg(first).select("geohash", "winner.*")
+    return towns.where(HAS_CELL).groupBy("geohash").agg(first).select("geohash", "winner.*")
 
 
 def geo_dimension(areas: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def geo_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_cell_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells whose towns disagree on province, city or region, and the events that hang on the choice."""
     inputs = Inputs(spark, data_dir)
-    claims = towns_with_ancestors(inputs.areas()).where("geohash IS NOT NULL").groupBy("geohash", *GEO_FIELDS).count()
+    claims = towns_with_ancestors(inputs.areas()).where(HAS_CELL).groupBy("geohash", *GEO_FIELDS).count()
     disputed = (
         claims.groupBy("geohash")
         .agg(

@@ -6,17 +6,18 @@ from pyspark.sql import functions as F
 from clickloom.functions.catalog import register_functions
 from clickloom.functions.clock import event_day
 from clickloom.functions.geohash import geohash
-from clickloom.functions.json_values import json_type, last_per_name
+from clickloom.functions.json_values import json_type, last_per_name, marked, parse_document
 from clickloom.functions.text import map_json
 from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.skew import over_all_cores
 from clickloom.plans.wide import PAGE
-from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode, with_json_object
+from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode, with_objects
 from clickloom.sources.tables import Inputs
 
 
 def events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that decode, as typed events with their properties as JSON text."""
-    events = accepted(decode(Inputs(spark, data_dir).messages()))
+    events = accepted(decode(over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")))
     return events.drop("received_at").withColumn("properties", F.expr(map_json("properties")))
 
 
@@ -56,11 +57,10 @@ def event_day_by_zone(spark: SparkSession, data_dir: str, zone: str = "Asia/Shan
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level JSON fields clients send, with which types and since when: schema drift."""
-    fields = with_json_object(Inputs(spark, data_dir).messages(), "map<string,string>").selectExpr(
-        "received_at", "map_entries(sent) AS entries"
-    )
+    messages = over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")
     return (
-        fields.selectExpr("received_at", f"inline({last_per_name('entries')})")
+        with_objects(messages, sent=parse_document(marked("payload")))
+        .selectExpr("received_at", f"explode({last_per_name('sent')})")
         .groupBy(F.expr("substr(key, 2) AS field"), F.expr(f"{json_type('value')} AS json_type"))
         .agg(
             F.expr("count(*) AS messages"),

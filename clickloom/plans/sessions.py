@@ -26,10 +26,13 @@ POSITION = "struct(event_time, msg_id)"
 IDLE_LIMIT_MS = 30 * MINUTE_MS
 
 
-def in_session_order(events: DataFrame, *columns: str) -> Ordered:
-    """The session events, narrowed to ``columns``, arranged for scans along each session."""
+def in_session_order(inputs: Inputs, events: DataFrame, *columns: str) -> Ordered:
+    """The session events among ``events``, narrowed to ``columns`` and arranged for scans along each session.
+
+    Oversized sessions are found in the plain event log, which spares that pass any lookups.
+    """
     rows = events.where(IN_SESSION).selectExpr("session_id", "event_time", "msg_id", *columns)
-    return in_order(rows, ["session_id"], ["event_time", "msg_id"])
+    return in_order(rows, ["session_id"], ["event_time", "msg_id"], sample_from=inputs.events().where(IN_SESSION))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,7 @@ def session_user_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     events = inputs.events().withColumn("username", F.expr("nullif(username, '')"))
     stitched = (
-        in_session_order(events, "username")
+        in_session_order(inputs, events, "username")
         .scan(later=following("username"), earlier=previous("username"))
         .rows.where("username IS NULL")
         .selectExpr("msg_id", "session_id", "coalesce(later, earlier) AS stitched_username")
@@ -78,9 +81,10 @@ def session_user_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_dwell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent per day, page type and service, from the gaps between a session's events."""
+    inputs = Inputs(spark, data_dir)
     groups = ["dt", "page_type", "page_service"]
     dwells = (
-        in_session_order(widened_events(Inputs(spark, data_dir), PAGE), *PAGE.columns)
+        in_session_order(inputs, widened_events(inputs, PAGE), *PAGE.columns)
         .scan(next_time=following("event_time"))
         .rows.selectExpr(
             f"{event_day('event_time')} AS dt",
@@ -103,13 +107,14 @@ def page_dwell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between page types within sessions; a null type stands for entering or leaving."""
-    typed = widened_events(Inputs(spark, data_dir), PAGE).where("page_type IS NOT NULL")
+    inputs = Inputs(spark, data_dir)
+    typed = widened_events(inputs, PAGE).where("page_type IS NOT NULL")
     moves = """inline(slice(array(
                    struct(page_type AS from_type, next_type AS to_type),
                    struct(last_type AS from_type, page_type AS to_type)
                ), 1, if(last_type IS NULL, 2, 1)))"""
     return (
-        in_session_order(typed, "page_type")
+        in_session_order(inputs, typed, "page_type")
         .scan(last_type=previous("page_type"), next_type=following("page_type"))
         .rows.selectExpr("session_id", moves)
         .groupBy("from_type", "to_type")
@@ -165,10 +170,11 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL prefixes ranked by how much of the visitors' navigation flows into them (PageRank)."""
-    visits = PAGE.keyed(Inputs(spark, data_dir).events()).where("url_prefix IS NOT NULL")
+    inputs = Inputs(spark, data_dir)
+    visits = PAGE.keyed(inputs.events()).where("url_prefix IS NOT NULL")
     # A null source marks a visit that is no move, which still makes its prefix a node.
     arrivals = checkpointed(
-        in_session_order(visits, "url_prefix AS target")
+        in_session_order(inputs, visits, "url_prefix AS target")
         .scan(source=previous("target"))
         .rows.groupBy(F.expr("if(source = target, NULL, source) AS source"), "target")
         .agg(F.expr("count(*) AS weight"))

@@ -18,18 +18,8 @@ MESSAGE_FIELDS = {
     "properties": "properties",
 }
 
-_CONVERTERS = {
-    "string": json.as_text,
-    "bigint": json.as_bigint,
-    "double": json.as_double,
-    "map<string,string>": json.object_entries,
-}
-
-
-def with_json_object(messages: DataFrame, object_type: str) -> DataFrame:
-    """Add ``sent``: the payload's fields as marked values, null unless it is one standard JSON object."""
-    parsed = _computed_once(messages, document=json.parse_document("payload", object_type))
-    return parsed.selectExpr(*messages.columns, f"{json.only_object('document')} AS sent")
+_DECLARED = {name: schemas.EVENT_FIELDS[column] for name, column in MESSAGE_FIELDS.items()}
+_CAN_FAIL = [name for name, kind in _DECLARED.items() if kind != "string"]
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -39,26 +29,31 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     value is accepted where text belongs. The reasons are ``empty``, ``not_object`` and ``bad_field``;
     the last names the first field that doesn't convert. If ``strict``, a malformed message fails the
     job, which names it. Works on batches and streams alike.
+
+    Most messages have exactly the declared types and are parsed once. Only the others are read
+    again, as plain text and with marked types.
     """
-    sent = {name: f"sent.`{json.MARK}{name}`" for name in MESSAGE_FIELDS}
-    kinds = {name: schemas.EVENT_FIELDS[column] for name, column in MESSAGE_FIELDS.items()}
-    converted = _computed_once(
-        with_json_object(messages, json.fields_type(list(MESSAGE_FIELDS))),
-        **{column: _CONVERTERS[kinds[name]](sent[name]) for name, column in MESSAGE_FIELDS.items()},
+    parsed = with_objects(messages, typed=json.parse_document("payload", _DECLARED))
+    unusual = "if(typed IS NULL, payload, NULL)"
+    parsed = with_objects(
+        parsed,
+        texts=json.parse_document(unusual, dict.fromkeys(_DECLARED, "string")),
+        marks=json.parse_document(json.marked(unusual), {json.MARK + name: "string" for name in _CAN_FAIL}),
     )
-    failures = " ".join(
-        f"WHEN {sent[name]} IS NOT NULL AND {column} IS NULL THEN '{name}'"
-        for name, column in MESSAGE_FIELDS.items()
-        if kinds[name] != "string"
+    converted = _computed_once(
+        parsed,
+        **{column: f"if(texts IS NULL, typed.{name}, {_lenient(name)})" for name, column in MESSAGE_FIELDS.items()},
     )
+
+    failures = (f"WHEN {_mark(name)} IS NOT NULL AND {MESSAGE_FIELDS[name]} IS NULL THEN '{name}'" for name in _CAN_FAIL)
+    is_malformed = "(typed IS NULL AND texts IS NULL) OR field IS NOT NULL"
     reason = r"""CASE WHEN field IS NOT NULL THEN 'bad_field'
                       WHEN btrim(payload, ' \t\r\n') <> '' THEN 'not_object' ELSE 'empty' END"""
     if strict:
         reason = f"string(raise_error(concat_ws(' ', 'Message', string(msg_id), 'is malformed:', {reason}, field)))"
-    is_malformed = "sent IS NULL OR field IS NOT NULL"
-    return converted.selectExpr("*", f"CASE {failures} END AS field").selectExpr(
+    return converted.selectExpr("*", f"CASE {' '.join(failures)} END AS field").selectExpr(
         *(column for column in schemas.EVENT if column != "properties"),
-        f"{json.as_text_map('properties')} AS properties",
+        f"{json.last_per_name('properties')} AS properties",
         f"if({is_malformed}, {reason}, NULL) AS reason",
         "field",
         f"if({is_malformed}, payload, NULL) AS payload",
@@ -75,6 +70,28 @@ def malformed(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").selectExpr(*schemas.QUARANTINE)
 
 
+def with_objects(rows: DataFrame, **documents: str) -> DataFrame:
+    """Add the object of each parsed document as a column."""
+    objects = (f"{json.only_object(name)} AS {name}" for name in documents)
+    return _computed_once(rows, **documents).selectExpr(*rows.columns, *objects)
+
+
+def _mark(name: str) -> str:
+    return f"marks.`{json.MARK}{name}`"
+
+
+def _lenient(name: str) -> str:
+    """A field of a message that strays from the declared types; null if it doesn't convert."""
+    kind = _DECLARED[name]
+    if kind == "string":
+        return f"texts.{name}"
+    if kind == "bigint":
+        return json.as_bigint(_mark(name))
+    if kind == "double":
+        return json.as_double(_mark(name))
+    return f"from_json(if({json.json_type(_mark(name))} = 'object', texts.{name}, NULL), '{kind}')"
+
+
 def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
     """Add costly columns through a one-row generator, so later filters reuse rather than repeat them."""
     fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
+from clickloom.operators.skew import over_all_cores
 from clickloom.plans.arrival import NO_RETRY, Retry
 from clickloom.plans.wide import flat
 from clickloom.runtime import measured, work_folder
@@ -63,7 +64,9 @@ def start_enrichment(
 
     def step(messages: DataFrame, memo: Memo) -> list[Write]:
         now = round(clock() * 1_000_000)
-        decoded, count = measured(decode(messages, strict), events="count_if(reason IS NULL)", bad="count(reason)")
+        decoded, count = measured(
+            decode(over_all_cores(messages, "msg_id"), strict), events="count_if(reason IS NULL)", bad="count(reason)"
+        )
         writes = [set_aside.appending(malformed(decoded))] if count["bad"] else []
         next_look = memo.get("next_look")
         memo["caught_up"] = not (count["events"] or count["bad"])
@@ -120,7 +123,7 @@ def start_widening(
     stored = StoredDimensions(spark, dimensions)
 
     def step(events: DataFrame, _: Memo) -> list[Write]:
-        wide = stored.widen(events)
+        wide = stored.widen(over_all_cores(events, "msg_id"))
         return [write for output in outputs for write in output.writes(wide)]
 
     return start_steps(event_stream(spark, source, pace.batch_bytes), step, checkpoint, pace)
