@@ -1,9 +1,10 @@
 """The member table mirrored by its primary key."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import sized
-from clickloom.plans.members import IS_LIVE, latest_entries
+from clickloom.dimensions.members import is_live, latest_entries
+from clickloom.operators.sizing import sized
 from clickloom.schemas import MEMBER, MEMBER_CHANGE
 from clickloom.storage.tables import KeyedTable
 
@@ -15,7 +16,7 @@ class MemberMirror(KeyedTable):
         super().__init__(spark, path, MEMBER_CHANGE, ["id"])
 
     def live(self) -> DataFrame:
-        return self.read().where(IS_LIVE)
+        return self.read().where(is_live())
 
     def news(self, entries: DataFrame) -> DataFrame:
         """Per id, the latest of the entries if it is later than the stored one, ready to be upserted.
@@ -23,7 +24,7 @@ class MemberMirror(KeyedTable):
         ``before`` holds the member that it replaces, and is null if there was none.
         """
         latest = sized(latest_entries(entries))
-        stored = self.read_keys(latest).selectExpr(
-            "id", "seq AS stored_seq", f"if({IS_LIVE}, struct({', '.join(MEMBER)}), NULL) AS before"
+        stored = self.read_keys(latest).select(
+            "id", F.col("seq").alias("stored_seq"), F.when(is_live(), F.struct(*MEMBER)).alias("before")
         )
         return latest.rows.join(stored, "id", "left").where("stored_seq IS NULL OR seq > stored_seq").drop("stored_seq")

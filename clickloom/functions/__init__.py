@@ -1,5 +1,4 @@
 """Scalar functions, built from Spark's own expressions so that no row leaves the JVM.
 
-Each function takes column names or SQL expressions and returns a SQL expression. One definition
-thus serves ``selectExpr``, ``F.expr`` and the named SQL functions of ``catalog``.
+Those that SQL users can call by name are defined once, as SQL text, and wrapped for DataFrames.
 """

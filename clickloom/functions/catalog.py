@@ -2,21 +2,18 @@
 
 from pyspark.sql import SparkSession
 
-from clickloom.functions.clock import event_day
-from clickloom.functions.geohash import geo_key, geohash
-from clickloom.functions.text import map_json, url_prefix
+from clickloom.functions.geohash import geohash_sql
+from clickloom.functions.text import map_json_sql, url_prefix_sql
 
+# Name, parameters and body of each function. All return text.
 SQL_FUNCTIONS = {
-    "geohash5": ("(lat DOUBLE, lng DOUBLE) RETURNS STRING", geohash("lat", "lng")),
-    "geo_key": ("(lat DOUBLE, lng DOUBLE) RETURNS STRING", geo_key("lat", "lng")),
-    "url_prefix": ("(url STRING) RETURNS STRING", url_prefix("url")),
-    "map_json": ("(properties MAP<STRING, STRING>) RETURNS STRING", map_json("properties")),
-    "event_day": ("(millis BIGINT) RETURNS DATE", event_day("millis")),
+    "geohash5": ("lat DOUBLE, lng DOUBLE", geohash_sql("lat", "lng")),
+    "url_prefix": ("url STRING", url_prefix_sql("url")),
+    "map_json": ("properties MAP<STRING, STRING>", map_json_sql("properties")),
 }
 
 
-def register_functions(spark: SparkSession, *names: str) -> None:
-    """Define the named functions, or all of them, for this session. Spark inlines their bodies."""
-    for name in names or SQL_FUNCTIONS:
-        signature, body = SQL_FUNCTIONS[name]
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{signature} RETURN {body}")
+def register_functions(spark: SparkSession) -> None:
+    """Define the functions for this session. Spark inlines their bodies, so a call costs nothing extra."""
+    for name, (parameters, body) in SQL_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS STRING RETURN {body}")

@@ -1,6 +1,9 @@
-"""Epoch milliseconds, zone-less UTC timestamps and days. Nothing here reads the session's zone."""
+"""Epoch milliseconds, zone-less UTC timestamps and days. Nothing here reads the session's time zone."""
 
-from zoneinfo import ZoneInfo
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
@@ -13,46 +16,56 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def is_plausible(millis: str) -> str:
+def utc_moment(moment: date) -> Column:
+    """A datetime, or the start of a day, as a zone-less timestamp. ``F.lit`` would apply the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def is_plausible(millis: str) -> Column:
     """True if a device's clock reading lies in the years 1970 to 9999."""
-    return f"({millis} >= 0 AND {millis} <= {LAST_MS_OF_9999})"
+    return F.col(millis).between(0, LAST_MS_OF_9999)
 
 
-def floor_to(number: str, step: int) -> str:
+def floor_to(number: str, step: int) -> Column:
     """The greatest multiple of ``step`` that isn't above the number."""
-    return f"({number} - pmod({number}, {step}))"
+    return F.col(number) - F.pmod(number, step)
 
 
-def epoch_micros(timestamp: str) -> str:
+def epoch_micros(timestamp: str) -> Column:
     """Microseconds from 1970 to a zone-less timestamp."""
-    return f"(({timestamp} - {_EPOCH}) DIV {_MICROSECOND})"
+    return F.expr(f"({timestamp} - {_EPOCH}) DIV {_MICROSECOND}")
 
 
-def epoch_millis(timestamp: str) -> str:
+def epoch_millis(timestamp: str) -> Column:
     """Whole milliseconds from 1970 to a zone-less timestamp."""
-    return f"({floor_to(epoch_micros(timestamp), 1000)} DIV 1000)"
+    micros = epoch_micros(timestamp)
+    return F.call_function("div", micros - F.pmod(micros, 1000), F.lit(1000))
 
 
-def from_epoch_millis(millis: str) -> str:
+def from_epoch_millis(millis: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC timestamp."""
-    return f"({_EPOCH} + {millis} * INTERVAL '0.001' SECOND)"
+    return F.expr(_EPOCH) + millis * F.expr("INTERVAL '0.001' SECOND")
 
 
-def cut_to_millis(timestamp: str) -> str:
+def cut_to_millis(timestamp: str) -> Column:
     """A zone-less timestamp without its fraction of a millisecond."""
-    return f"({timestamp} - pmod({epoch_micros(timestamp)}, 1000) * {_MICROSECOND})"
+    return F.col(timestamp) - F.pmod(epoch_micros(timestamp), 1000) * F.expr(_MICROSECOND)
 
 
-def event_day(millis: str, zone: str = "UTC") -> str:
-    """The date of a clock reading in an IANA time zone; null if the reading isn't plausible."""
+def event_day(millis: str, zone: str = "UTC") -> Column:
+    """The date of a clock reading in a time zone; null if the reading isn't plausible."""
     if zone == "UTC":
-        day = f"date_from_unix_date(int({millis} DIV {DAY_MS}))"
+        day = F.expr(f"date_from_unix_date(int({millis} DIV {DAY_MS}))")
     else:
-        day = f"date(convert_timezone('UTC', '{ZoneInfo(zone).key}', {from_epoch_millis(millis)}))"
-    return f"if({is_plausible(millis)}, {day}, NULL)"
+        day = F.convert_timezone(F.lit("UTC"), F.lit(zone), from_epoch_millis(F.col(millis))).cast("date")
+    return F.when(is_plausible(millis), day)
 
 
-def completed_years(birthday: str, day: str) -> str:
+def completed_years(birthday: str, day: str) -> Column:
     """Age on a day, null before birth. In common years 29 February is completed on 1 March."""
-    not_yet = f"month({day}) * 100 + day({day}) < month({birthday}) * 100 + day({birthday})"
-    return f"if({birthday} <= {day}, year({day}) - year({birthday}) - int({not_yet}), NULL)"
+
+    def month_and_day(column: str) -> Column:
+        return F.month(column) * 100 + F.dayofmonth(column)
+
+    is_before_birthday = month_and_day(day) < month_and_day(birthday)
+    return F.when(F.col(birthday) <= F.col(day), F.year(day) - F.year(birthday) - is_before_birthday.cast("int"))

@@ -1,5 +1,8 @@
 """Five-character geohashes: a grid of 8192 columns by 4096 rows over the globe."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The standard geohash digits.
 ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
@@ -7,66 +10,80 @@ GRID_COLUMNS = 8192
 GRID_ROWS = 4096
 
 
-def _interleave(three_bits: int, two_bits: int) -> int:
-    outer, inner = f"{three_bits:03b}", f"{two_bits:02b}"
-    return int(outer[0] + inner[0] + outer[1] + inner[1] + outer[2], 2)
-
+def on_globe(lat: str, lng: str) -> Column:
+    """True for usable coordinates; false or null for NaN, missing and out-of-range ones."""
+    return F.expr(f"abs({lat}) <= 90 AND abs({lng}) <= 180")
 
-# A digit interleaves three bits of one axis with two of the other. Tabulating the digits by those
-# two numbers spares the interleaving on every row.
-_DIGITS = "".join(ALPHABET[_interleave(three, two)] for three in range(8) for two in range(4))
 
+def geohash(lat: str, lng: str, strict: bool = False) -> Column:
+    """The point's geohash.
 
-def on_globe(lat: str, lng: str) -> str:
-    """True for usable coordinates; false or null for NaN, missing and out-of-range ones."""
-    return f"(abs({lat}) <= 90 AND abs({lng}) <= 180)"
+    Bad coordinates give null, since one bad event must not stop a stream. If ``strict``, they fail the job.
+    """
+    code = F.expr(geohash_sql(lat, lng))
+    if not strict:
+        return code
+    return F.coalesce(code, F.raise_error(F.format_string("(%s, %s) is no point on the globe", lat, lng)))
 
 
-def _grid_index(degrees: str, cells: int) -> str:
-    # A cell spans 45/1024 degrees. Scaling a double by 1024 is exact and the rest is integer
-    # arithmetic, so a point just beside a cell edge is never pushed across it.
-    return f"least((floor({degrees} * 1024) + {cells * 45 // 2}) DIV 45, {cells - 1})"
+def geo_key(lat: str, lng: str) -> Column:
+    """The reversed geohash, which spreads neighbouring cells over a key-ordered store."""
+    return F.reverse(geohash(lat, lng))
 
 
-def grid_column(lng: str) -> str:
+def grid_column(lng: str) -> Column:
     """The cell's column, counted from longitude -180. An edge belongs to the cell east of it."""
-    return _grid_index(lng, GRID_COLUMNS)
+    return F.expr(_index_sql(lng, 180, GRID_COLUMNS))
 
 
-def grid_row(lat: str) -> str:
+def grid_row(lat: str) -> Column:
     """The cell's row, counted from the south pole. An edge belongs to the cell north of it."""
-    return _grid_index(lat, GRID_ROWS)
+    return F.expr(_index_sql(lat, 90, GRID_ROWS))
 
 
-def cell_geohash(column: str, row: str) -> str:
+def cell_geohash(column: str, row: str) -> Column:
     """The geohash of the cell in a grid column and row."""
-    digits = []
-    (major, major_bits), (minor, minor_bits) = (column, 13), (row, 12)
-    while major_bits:
-        index = f"(shiftright({major}, {major_bits - 3}) & 7) * 4 + (shiftright({minor}, {minor_bits - 2}) & 3)"
-        digits.append(f"substr('{_DIGITS}', int({index}) + 1, 1)")
-        (major, major_bits), (minor, minor_bits) = (minor, minor_bits - 2), (major, major_bits - 3)
-    return f"concat({', '.join(digits)})"
-
-
-def geohash(lat: str, lng: str) -> str:
-    """The point's geohash. Bad coordinates give null, since one bad event must not stop a stream."""
-    return f"if({on_globe(lat, lng)}, {cell_geohash(grid_column(lng), grid_row(lat))}, NULL)"
+    return F.expr(_cell_sql(column, row))
 
 
-def geo_key(lat: str, lng: str) -> str:
-    """The reversed geohash, which spreads neighbouring cells over a key-ordered store."""
-    return f"reverse({geohash(lat, lng)})"
-
-
-def unit_vector(lat: str, lng: str) -> dict[str, str]:
+def unit_vector(lat: str, lng: str) -> dict[str, Column]:
     """The point as x, y and z on the unit sphere, where poles and longitude 180 are nothing special.
 
     All spellings of one place, such as longitudes 180 and -180, give the same vector.
     """
-    radius = f"if(abs({lat}) = 90, 0D, cos(radians({lat})))"
+    north, east = F.radians(lat), F.radians(lng)
+    radius = F.when(F.abs(lat) == 90, 0.0).otherwise(F.cos(north))
     return {
-        "x": f"{radius} * cos(radians({lng}))",
-        "y": f"{radius} * if(abs({lng}) = 180, 0D, sin(radians({lng})))",
-        "z": f"sin(radians({lat}))",
+        "x": radius * F.cos(east),
+        "y": radius * F.when(F.abs(lng) == 180, 0.0).otherwise(F.sin(east)),
+        "z": F.sin(north),
     }
+
+
+def geohash_sql(lat: str, lng: str) -> str:
+    return _cell_sql(_index_sql(lng, 180, GRID_COLUMNS), _index_sql(lat, 90, GRID_ROWS))
+
+
+def _index_sql(degrees: str, limit: int, cells: int) -> str:
+    # A cell spans 45/1024 degrees. Scaling a double by 1024 is exact and the rest is integer
+    # arithmetic, so a point just beside a cell edge is never pushed across it.
+    index = f"(floor({degrees} * 1024) + {limit * 1024}) DIV 45"
+    return f"if(abs({degrees}) <= {limit}, int(least({index}, {cells - 1})), NULL)"
+
+
+def _cell_sql(column: str, row: str) -> str:
+    # A digit interleaves three bits of one axis with two of the other, and the axes take turns.
+    # Tabulating the digits by those two numbers spares the interleaving on every row.
+    table = "".join(ALPHABET[_interleave(three, two)] for three in range(8) for two in range(4))
+    digits = []
+    (major, major_bits), (minor, minor_bits) = (column, 13), (row, 12)
+    while major_bits:
+        index = f"(shiftright({major}, {major_bits - 3}) & 7) * 4 + (shiftright({minor}, {minor_bits - 2}) & 3)"
+        digits.append(f"get(split('{table}', ''), {index})")
+        (major, major_bits), (minor, minor_bits) = (minor, minor_bits - 2), (major, major_bits - 3)
+    return f"concat({', '.join(digits)})"
+
+
+def _interleave(three_bits: int, two_bits: int) -> int:
+    outer, inner = f"{three_bits:03b}", f"{two_bits:02b}"
+    return int(outer[0] + inner[0] + outer[1] + inner[1] + outer[2], 2)

@@ -6,81 +6,83 @@ included, and the number ``1.50`` becomes ``"1.50~"``. A *marked value* is what
 returns for a field, and its first character tells its JSON type.
 """
 
-from clickloom.schemas import Schema, struct_of
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from clickloom.schemas import struct_of
 
 MARK = "~"
 
-ANY_FIELDS = "map<string,string>"
+TEXT_MAP = "map<string,string>"
 
 _STRING_BODY = r'(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
 # A quote that opens no valid string swallows the rest, so marking never repairs a broken text.
 _SCALAR = f'"({_STRING_BODY})"|({_NUMBER})|"(?s:.*)'
 
-_QUOTED_WHOLE = rf"\A{MARK} *[+-]?\d+ *\z"
-_QUOTED_DECIMAL = rf"\A{MARK} *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+_WHOLE_NUMBER = r"\A *[+-]?\d++ *\z"
+_DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unreadable')"
-)
+_TYPE_BY_FIRST_CHARACTER = {MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def marked(text: str) -> str:
+
+def marked(text: Column) -> Column:
     """JSON text with its strings and numbers marked."""
-    return f"""regexp_replace({text}, r'{_SCALAR}', '"$2{MARK}$1"')"""
+    return F.regexp_replace(text, _SCALAR, f'"$2{MARK}$1"')
 
 
-def parse_document(text: str, fields: Schema | None = None) -> str:
-    """Parse text for ``only_object``: into a struct of ``fields``, or else into a map of all its fields.
+def parse_document(text: Column, fields: Iterable[str] | None = None) -> Column:
+    """Parse text for ``only_object``: into a struct of ``fields`` as text, or else into a map of all its fields.
 
     ``from_json`` ignores whatever follows the first value. So the text is put in an array before a seal
     that holds the text's own hash. If the seal comes back as the second item, nothing followed.
     """
-    item = struct_of({**fields, "seal": "string"}) if fields else ANY_FIELDS
-    seal = f"string(xxhash64({text}))"
-    document = f"""concat('{{"items":[', {text}, ',{{"seal":"', {seal}, '"}}]}}')"""
-    parsed = f"from_json({document}, 'items array<{item}>, unreadable string', {_STRICT})"
-    return f"struct({parsed} AS parsed, {seal} AS seal)"
+    item = struct_of(dict.fromkeys([*fields, "seal"], "string")) if fields else TEXT_MAP
+    seal = F.xxhash64(text).cast("string")
+    document = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
+    parsed = F.from_json(document, f"items array<{item}>, unreadable string", options)
+    return F.struct(parsed.alias("parsed"), seal.alias("seal"))
 
 
-def only_object(document: str) -> str:
-    """The document's object; null unless its text was one standard JSON object whose fields had the types."""
-    is_sealed = f"get({document}.parsed.items, 1)['seal'] = {document}.seal"
-    return f"if({document}.parsed.unreadable IS NULL AND {is_sealed}, {document}.parsed.items[0], NULL)"
+def only_object(document: str) -> Column:
+    """The object of a parsed document; null unless its text was exactly one standard JSON object."""
+    items = f"{document}.parsed.items"
+    is_sealed = F.get(items, 1)["seal"] == F.col(f"{document}.seal")
+    return F.when(F.isnull(f"{document}.parsed.unreadable") & is_sealed, F.get(items, 0))
 
 
-def json_type(value: str) -> str:
+def json_type(value: Column) -> Column:
     """The JSON type of a marked value: string, number, boolean, null, object or array."""
-    return f"""CASE coalesce(left({value}, 1), 'n')
-        WHEN '{MARK}' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+    kind = F.when(value.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        kind = kind.when(value.startswith(character), name)
+    return kind.otherwise("number")
 
 
-def as_bigint(value: str) -> str:
-    """A marked number cut toward zero, or a quoted whole number; null for anything else or beyond 64 bits."""
-    digits = _digits(value)
-    # The magnitude is tested first because a huge exponent is expensive to expand as a decimal.
-    size = f"abs(try_cast({digits} AS double))"
-    whole_part = f"try_cast(try_cast({digits} AS decimal(38, 19)) AS bigint)"
-    return f"""CASE
-        WHEN startswith({value}, '{MARK}')
-            THEN if({value} RLIKE r'{_QUOTED_WHOLE}', try_cast({digits} AS bigint), NULL)
-        WHEN {size} < 1 THEN 0
-        WHEN {size} < 1E19 THEN {whole_part} END"""
+def text_as_number(text: Column, kind: str) -> Column:
+    """Text that holds a whole number as a ``bigint``, or a decimal number as a ``double``; else null."""
+    return F.when(text.rlike(_WHOLE_NUMBER if kind == "bigint" else _DECIMAL_NUMBER), text.try_cast(kind))
 
 
-def as_double(value: str) -> str:
-    """A marked number, or a quoted decimal number; null for anything else."""
-    is_other_text = f"startswith({value}, '{MARK}') AND {value} NOT RLIKE r'{_QUOTED_DECIMAL}'"
-    return f"if({is_other_text}, NULL, try_cast({_digits(value)} AS double))"
+def marked_as_number(value: Column, kind: str) -> Column:
+    """A marked JSON number as a ``double``, or cut toward zero as a ``bigint`` if it fits; else null."""
+    digits = F.when(~value.startswith(MARK), F.rtrim(value, F.lit(MARK)))
+    number = digits.try_cast("double")
+    if kind == "double":
+        return number
+    # The magnitude is tested first because a huge exponent is expensive to expand as a decimal.
+    whole_part = digits.try_cast("decimal(38, 19)").try_cast("bigint")
+    return F.when(F.abs(number) < 1, 0).when(F.abs(number) < 1e19, whole_part)
 
 
-def last_per_name(fields: str) -> str:
+def last_per_name(fields: str) -> Column:
     """A parsed map without the entries whose name comes again later."""
     later_names = f"slice(map_keys({fields}), place + 2, size({fields}))"
-    kept = f"filter(map_entries({fields}), (entry, place) -> NOT array_contains({later_names}, entry.key))"
-    return f"if(size(array_distinct(map_keys({fields}))) < size({fields}), map_from_entries({kept}), {fields})"
-
-
-def _digits(value: str) -> str:
-    return f"replace({value}, '{MARK}', '')"
+    kept = F.expr(f"filter(map_entries({fields}), (entry, place) -> NOT array_contains({later_names}, entry.key))")
+    has_repeats = F.size(F.array_distinct(F.map_keys(fields))) < F.size(fields)
+    return F.when(has_repeats, F.map_from_entries(kept)).otherwise(F.col(fields))

@@ -1,30 +1,48 @@
 """Functions on text and on the event's property map."""
 
+import string
 
-def url_prefix(url: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def url_prefix(url: str) -> Column:
     """The URL's first line up to and including its last slash; null if that line has no slash."""
-    return f"regexp_substr({url}, '^.*/')"
+    return F.expr(url_prefix_sql(url))
 
 
-def is_blank(text: str) -> str:
-    """True for null, empty text and text of spaces only."""
-    return f"(coalesce(trim({text}), '') = '')"
+def url_path(url: Column | str) -> Column:
+    """The URL without its scheme and host, so that a page is the same on every host."""
+    return F.regexp_replace(url, "^[A-Za-z]+://[^/]*", "")
 
 
-def slash_count(text: str) -> str:
+def slash_count(text: str) -> Column:
     """The number of slashes in the text."""
-    return f"(octet_length({text}) - octet_length(replace({text}, '/', '')))"
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("/")))
+
+
+def is_blank(text: str) -> Column:
+    """True for null, empty text and text of spaces only."""
+    return F.isnull(text) | (F.trim(text) == "")
+
 
+def loose_spelling(text: str) -> Column:
+    """The text without spaces around it and with A to Z lowered. Other letters keep their case."""
+    return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
-def map_json(properties: str) -> str:
+
+def map_json(properties: str) -> Column:
     """A text map as compact JSON with sorted keys and no null entries; a null map gives ``null``.
 
     Equal maps give equal text, whatever the order of their entries.
     """
-    entries = f"sort_array(filter(map_entries({properties}), entry -> entry.value IS NOT NULL))"
-    return f"coalesce(to_json(map_from_entries({entries})), 'null')"
+    return F.expr(map_json_sql(properties))
 
 
-def url_path(url: str) -> str:
-    """The URL without its scheme and host, so that a page is the same on every host."""
-    return f"regexp_replace({url}, '^[A-Za-z]+://[^/]*', '')"
+def url_prefix_sql(url: str) -> str:
+    return f"regexp_substr({url}, '^.*/')"
+
+
+def map_json_sql(properties: str) -> str:
+    entries = f"sort_array(filter(map_entries({properties}), entry -> entry.value IS NOT NULL))"
+    return f"coalesce(to_json(map_from_entries({entries})), 'null')"

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.dimensions.stored import DimensionPaths, StoredDimensions, store_dimensions
 from clickloom.functions.clock import DAY_MS, event_day
-from clickloom.operators.quantiles import value_at, with_ranks
-from clickloom.plans.wide import DIMENSIONS, flat, widened_events
+from clickloom.operators.quantiles import percentile, ranked_histogram
+from clickloom.operators.skew import over_all_cores
+from clickloom.plans.wide import fully_widened
 from clickloom.runtime import work_folder
-from clickloom.sinks.analytic import TEXT_LIMITS, analytic_rows, analytic_table, with_excess
+from clickloom.sinks.analytic import TEXT_LIMITS, analytic_rows, analytic_table, split_by_limits
 from clickloom.sources.tables import Inputs, TableSource, as_events, read_table
-from clickloom.storage.dimensions import DimensionPaths, StoredDimensions, store_dimensions
 from clickloom.storage.tables import AppendTable, commit
 
 
@@ -34,10 +35,11 @@ def backfill(
     if days:
         # Bounds on the raw column, a day wider for any zone, let the scan skip files.
         first, last = ((day - date(1970, 1, 1)).days for day in days)
-        events = events.where(f"event_time >= {(first - 1) * DAY_MS} AND event_time < {(last + 2) * DAY_MS}")
-        events = events.where(F.expr(event_day("event_time", zone)).between(*days))
+        events = events.where(F.col("event_time").between((first - 1) * DAY_MS, (last + 2) * DAY_MS))
+        events = events.where(event_day("event_time", zone).between(*days))
+    wide = StoredDimensions(spark, dimensions).widen(over_all_cores(events, "msg_id"))
     table = analytic_table(spark, target)
-    commit(table.replacing_days(analytic_rows(StoredDimensions(spark, dimensions).widen(events), zone)))
+    commit(table.replacing_days(analytic_rows(wide, zone)))
     return table
 
 
@@ -50,28 +52,23 @@ def wide_olap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_olap_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide events that the analytic table's length limits refuse, and the columns at fault."""
-    rows = with_excess(analytic_rows(widened_events(Inputs(spark, data_dir), *DIMENSIONS)))
-    return rows.where("excess_bytes > 0").select("msg_id", "dt", "over_limit", "excess_bytes")
+    _, rejected = split_by_limits(analytic_rows(fully_widened(Inputs(spark, data_dir))))
+    return rejected.select("msg_id", "dt", "over_limit", "excess_bytes")
 
 
 def olap_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text column's lengths against its limit, to choose widths that lose no rows."""
-    lengths = ", ".join(f"octet_length({name})" for name in TEXT_LIMITS)
-    histogram = (
-        flat(widened_events(Inputs(spark, data_dir), *DIMENSIONS))
-        .selectExpr(f"posexplode(array({lengths})) AS (place, bytes)")
-        .groupBy("place", "bytes")
-        .count()
-    )
+    rows = analytic_rows(fully_widened(Inputs(spark, data_dir)))
+    lengths = rows.select(F.posexplode(F.array(*map(F.octet_length, TEXT_LIMITS))).alias("place", "bytes"))
     listed = ", ".join(f"({place}, '{name}', {limit})" for place, (name, limit) in enumerate(TEXT_LIMITS.items()))
     columns = spark.sql(f"VALUES {listed} AS columns(place, column_name, limit_bytes)")
     return (
-        columns.join(with_ranks(histogram, ["place"], "bytes"), "place", "left")
+        columns.join(ranked_histogram(lengths, ["place"], "bytes"), "place", "left")
         .groupBy("column_name", "limit_bytes")
         .agg(
-            F.expr("coalesce(max(ranked), 0) AS filled"),
-            F.expr("sum(if(bytes > limit_bytes, count, 0)) AS over_limit"),
-            F.expr("max(bytes) AS max_bytes"),
-            F.expr(f"{value_at('bytes', 'ranked * 0.99BD')} AS p99_bytes"),
+            F.max(F.zeroifnull("ranked")).alias("filled"),
+            F.sum(F.expr("if(bytes > limit_bytes, count, 0)")).alias("over_limit"),
+            F.max("bytes").alias("max_bytes"),
+            percentile("bytes", 99).alias("p99_bytes"),
         )
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.operators.lookup import sized
+from clickloom.functions.clock import utc_moment
+from clickloom.operators.sizing import sized
 from clickloom.plans.traffic import dated
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs, TableSource, as_events, read_table
@@ -36,12 +37,11 @@ def load_arrival_days(spark: SparkSession, source: TableSource, target: str, day
     is_loaded = F.col("received_day").isin(*days)
     arrived = (
         dated(as_events(read_table(spark, source, schemas.EVENT_LOG)))
-        .where(f"received_at >= TIMESTAMP_NTZ '{min(days)}'")
-        .where(f"received_at < TIMESTAMP_NTZ '{max(days) + timedelta(days=1)}'")
-        .withColumn("received_day", F.expr("date(received_at)"))
+        .where(F.col("received_at").between(utc_moment(min(days)), utc_moment(max(days) + timedelta(days=1))))
+        .withColumn("received_day", F.col("received_at").cast("date"))
         .where(is_loaded)
         .groupBy("received_day", *_GROUP, "username")
-        .agg(F.expr("count(*) AS events"), F.expr("count_if(received_day > dt) AS late_events"))
+        .agg(F.count("*").alias("events"), F.count_if(F.expr("received_day > dt")).alias("late_events"))
     )
     commit(increments.replacing_days(arrived))
 
@@ -50,7 +50,7 @@ def load_arrival_days(spark: SparkSession, source: TableSource, target: str, day
     totals = (
         stored.join(touched.for_join, "dt", "left_semi")
         .groupBy(*_GROUP)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.expr("count(DISTINCT username) AS users"))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("username").alias("users"))
     )
     commit(summary.upserting(totals))
     return summary

@@ -1,22 +1,17 @@
 """Load the area hierarchy into the stored geo dimension, export it, and restate events after a load."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.operators.lookup import lookup, sized
-from clickloom.plans.areas import compare_geo_dimensions, geo_dimension
-from clickloom.plans.wide import GEO, widen
+from clickloom.dimensions.areas import compare_geo_dimensions, geo_dimension
+from clickloom.dimensions.widening import GEO, widen
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.runtime import work_folder
-from clickloom.sinks.cells import CELL, dimension_cells
+from clickloom.sinks.cells import CELL_KEY, dimension_cells
 from clickloom.sources.tables import Inputs, TableSource, read_table
-from clickloom.storage.tables import KeyedTable, commit
-
-LOCATED_EVENT = {
-    "msg_id": "bigint",
-    "geo_key": "string",
-    **schemas.pick(schemas.WIDE_EVENT, GEO.columns),
-    "restated": "boolean",
-}
+from clickloom.storage.tables import KeyedTable, commit, store
 
 
 def load_areas(spark: SparkSession, source: TableSource, target: str, initial: str | None = None) -> KeyedTable:
@@ -34,9 +29,7 @@ def load_areas(spark: SparkSession, source: TableSource, target: str, initial: s
 
 def export_cells(dimension: DataFrame, target: str) -> KeyedTable:
     """Write the geo dimension as byte cells, in sorted files that each cover one range of keys."""
-    table = KeyedTable(dimension.sparkSession, target, CELL, ["row_key", "family", "qualifier"])
-    commit(table.replacing(dimension_cells(dimension, "geohash").orderBy(*table.keys)))
-    return table
+    return store(dimension_cells(dimension, "geohash").orderBy(*CELL_KEY), target, CELL_KEY)
 
 
 def restate_areas(events: KeyedTable, stored: DataFrame, loaded: DataFrame) -> None:
@@ -45,17 +38,14 @@ def restate_areas(events: KeyedTable, stored: DataFrame, loaded: DataFrame) -> N
     ``events`` needs ``msg_id``, ``geo_key``, the GPS columns and ``restated``. Only the affected rows
     are written.
     """
+    new_names = (F.col(f"new_{field}").alias(column) for column, field in GEO.columns.items())
     corrections = (
         compare_geo_dimensions(stored, loaded)
         .where("outcome IN ('added', 'changed')")
-        .selectExpr(
-            "geohash AS geo_key",
-            *(f"new_{field} AS {column}" for column, field in GEO.columns.items()),
-            "true AS restated",
-        )
+        .select(F.col("geohash").alias("geo_key"), *new_names, F.lit(True).alias("restated"))
     )
-    unchanged_columns = events.read().drop(*GEO.columns, "restated")
-    corrected = lookup(unchanged_columns, sized(corrections), "geo_key", spread_by="msg_id").where("restated")
+    other_columns = events.read().drop(*GEO.columns, "restated")
+    corrected = lookup(other_columns, sized(corrections), "geo_key", spread_by="msg_id").where("restated")
     commit(events.upserting(corrected))
 
 
@@ -69,14 +59,13 @@ def geo_area_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo dimension exported as byte cells and read back, with the values in hexadecimal."""
     table = export_cells(geo_dimension(Inputs(spark, data_dir).areas()), work_folder(spark, "cells"))
-    return table.read().selectExpr(*(f"string({key}) AS {key}" for key in table.keys), "hex(value) AS value_hex")
+    return table.read().select(*(F.col(key).cast("string") for key in CELL_KEY), F.hex("value").alias("value_hex"))
 
 
 def wide_geo_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored under the older geo dimension, after their names were corrected for a new load."""
     inputs = Inputs(spark, data_dir)
-    events = KeyedTable(spark, work_folder(spark, "located-events"), LOCATED_EVENT, ["msg_id"])
-    located = widen(inputs.events(), {GEO: GEO.prepare(inputs.geo_store())})
-    commit(events.replacing(located.selectExpr("*", "false AS restated")))
+    located = widen(inputs.events(), {GEO: GEO.prepare(inputs.geo_store())}).select("msg_id", "geo_key", *GEO.columns)
+    events = store(located.withColumn("restated", F.lit(False)), work_folder(spark, "located-events"), ["msg_id"])
     restate_areas(events, inputs.geo_store(), geo_dimension(inputs.areas()))
     return events.read()

@@ -1,19 +1,27 @@
 """Stored tables about members: the mirror, the history, activity profiles and repaired lookups."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.dimensions.arrival import members_on_arrival
+from clickloom.dimensions.members import change_entries, member_log, member_versions, snapshot_entries
+from clickloom.dimensions.mirror import MemberMirror
+from clickloom.dimensions.widening import USER, events_with
 from clickloom.operators.lookup import lookup
-from clickloom.plans.arrival import MEMBER_COLUMNS, members_on_arrival
-from clickloom.plans.members import change_entries, member_log, member_versions, snapshot_entries
 from clickloom.plans.traffic import activity_profiles
-from clickloom.plans.wide import GEO, PAGE, USER, widened_events
-from clickloom.runtime import work_folder, written
+from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs
-from clickloom.storage.mirror import MemberMirror
-from clickloom.storage.tables import KeyedTable, commit
+from clickloom.storage.tables import KeyedTable, commit, store
 
-LOOKED_UP_EVENT = {**schemas.pick(schemas.WIDE_EVENT, ["msg_id", "username", *MEMBER_COLUMNS]), "repaired": "boolean"}
+
+def mirror_members(snapshot: DataFrame, changes: DataFrame, target: str) -> MemberMirror:
+    """Merge changes into the id-keyed copy of the member table at ``target``, which starts as the snapshot."""
+    mirror = MemberMirror(snapshot.sparkSession, target)
+    if not mirror.version:
+        commit(mirror.replacing(snapshot_entries(snapshot)))
+    commit(mirror.upserting(mirror.news(change_entries(changes))))
+    return mirror
 
 
 def repair_user_misses(events: KeyedTable, users: DataFrame) -> None:
@@ -22,36 +30,35 @@ def repair_user_misses(events: KeyedTable, users: DataFrame) -> None:
     ``events`` needs ``msg_id``, ``username``, ``user_id`` and ``repaired``, and may have any other member
     column. Events that found a member keep it, and only the repaired rows are written.
     """
-    missed = events.read().where("user_id IS NULL AND username <> ''").drop(*USER.columns, "repaired")
-    found = lookup(missed, USER.prepare(users), "username", spread_by="msg_id").where("user_id IS NOT NULL")
-    commit(events.upserting(found.selectExpr("*", "true AS repaired")))
+    missed = events.read().where("user_id IS NULL AND username <> ''").drop(*USER.columns)
+    found = lookup(missed, USER.prepare(users, events.schema), "username", spread_by="msg_id")
+    commit(events.upserting(found.where("user_id IS NOT NULL").withColumn("repaired", F.lit(True))))
 
 
-def member_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A stored, id-keyed copy of the member snapshot with all inserts, updates and deletes merged in."""
     inputs = Inputs(spark, data_dir)
-    mirror = MemberMirror(spark, work_folder(spark, "members"))
-    commit(mirror.replacing(snapshot_entries(inputs.members())))
-    commit(mirror.upserting(mirror.news(change_entries(inputs.member_changes()))))
-    return mirror.live().selectExpr(*schemas.MEMBER, "seq AS last_seq")
+    mirror = mirror_members(inputs.members(), inputs.member_changes(), target or work_folder(spark, "members"))
+    return mirror.live().select(*schemas.MEMBER, F.col("seq").alias("last_seq"))
 
 
 def member_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The history table: every version of every member with its period of validity."""
-    return written(member_versions(member_log(Inputs(spark, data_dir))), target)
+    versions = member_versions(member_log(Inputs(spark, data_dir)))
+    return store(versions, target or work_folder(spark, "member-history"), ["id", "version"]).read()
 
 
 def member_activity_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The profile table: each member's recency, frequency, orders, usual province and favourite service."""
     inputs = Inputs(spark, data_dir)
-    return written(activity_profiles(widened_events(inputs, GEO, PAGE), USER.build(inputs)), target)
+    profiles = activity_profiles(events_with(inputs, "gps_province", "page_service"), USER.build(inputs))
+    return store(profiles, target or work_folder(spark, "member-profiles"), ["user_id"]).read()
 
 
 def wide_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored with the member they found on arrival, after their misses were looked up again."""
     inputs = Inputs(spark, data_dir)
-    events = KeyedTable(spark, work_folder(spark, "looked-up-events"), LOOKED_UP_EVENT, ["msg_id"])
-    on_arrival = members_on_arrival(inputs.events(), member_log(inputs))
-    commit(events.replacing(on_arrival.selectExpr("*", "false AS repaired")))
+    on_arrival = members_on_arrival(inputs.events(), member_log(inputs)).drop("received_at", "retries")
+    events = store(on_arrival.withColumn("repaired", F.lit(False)), work_folder(spark, "looked-up-events"), ["msg_id"])
     repair_user_misses(events, USER.build(inputs))
     return events.read()

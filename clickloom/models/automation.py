@@ -1,54 +1,66 @@
 """Score sessions and accounts for shared or automated use, so that reports can leave them out."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import MINUTE_MS, epoch_millis
 from clickloom.functions.geohash import on_globe
-from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
-# Things of which one person has few. Companions are a session's usernames, or an account's sessions.
-_COUNTED = {"companions": "companion", "devices": "device", "places": "place", "active_hours": "minute DIV 60"}
-
-SIGNALS = ["events", *_COUNTED, "peak_per_minute"]
+SIGNALS = ["events", "companions", "devices", "places", "active_hours", "peak_per_minute"]
 
 # How many usual spreads above the usual a signal must lie for a score of one half.
 _FLAG_AT_SPREADS = 2.5
 
 
 def usage_signals(events: DataFrame) -> DataFrame:
-    """The ``SIGNALS`` of every session and account. Times are arrival times, which no client can forge."""
+    """The ``SIGNALS`` of every session and account. Times are arrival times, which no client can forge.
+
+    Companions are a session's usernames, or an account's sessions; places are squares of one degree.
+    """
+
+    def hashed(column: str) -> Column:
+        return F.when(F.col(column) != "", F.xxhash64(column))
 
-    def hashed(column: str) -> str:
-        return f"if({column} <> '', xxhash64({column}), NULL)"
+    def subject(kind: str, name: str, peer: str) -> Column:
+        return F.struct(F.lit(kind).alias("subject_type"), F.col(name).alias("subject"), hashed(peer).alias("peer"))
 
-    subjects = f"""inline(array(
-        struct('session' AS subject_type, session_id AS subject, {hashed("username")} AS companion),
-        struct('account' AS subject_type, username AS subject, {hashed("session_id")} AS companion)))"""
-    facets = f"posexplode(array(minute, {', '.join(_COUNTED.values())})) AS (facet, value)"
+    subjects = F.array(subject("session", "session_id", "username"), subject("account", "username", "session_id"))
+    # Things of which one person has few. They are stacked as numbered facets, after the minute as facet 0.
+    counted = {"companions": "peer", "devices": "device", "places": "place", "active_hours": "hour"}
+    per_minute = F.when(F.col("facet") == 0, F.col("count"))
     return (
-        events.selectExpr(
-            f"{hashed('device_type')} AS device",
-            f"if({on_globe('lat', 'lng')}, floor(lat) * 361 + floor(lng), NULL) AS place",
-            f"{epoch_millis('received_at')} DIV {MINUTE_MS} AS minute",
-            subjects,
-        )
+        events.withColumn("device", hashed("device_type"))
+        .withColumn("place", F.when(on_globe("lat", "lng"), F.floor("lat") * 361 + F.floor("lng")))
+        .withColumn("minute", F.floor(epoch_millis("received_at") / MINUTE_MS))
+        .withColumn("hour", F.floor(F.col("minute") / 60))
+        .select("*", F.inline(subjects))
         .where("subject <> ''")
-        .selectExpr("subject_type", "subject", facets)
+        .select("subject_type", "subject", F.posexplode(F.array("minute", *counted.values())).alias("facet", "value"))
         .where("value IS NOT NULL")
         .groupBy("subject_type", "subject", "facet", "value")
         .count()
         .groupBy("subject_type", "subject")
         .agg(
-            F.expr("sum(count) FILTER (WHERE facet = 0) AS events"),
-            *(F.expr(f"count_if(facet = {facet}) AS {signal}") for facet, signal in enumerate(_COUNTED, start=1)),
-            F.expr("max(count) FILTER (WHERE facet = 0) AS peak_per_minute"),
+            F.sum(per_minute).alias("events"),
+            *(F.count_if(F.col("facet") == facet).alias(signal) for facet, signal in enumerate(counted, start=1)),
+            F.max(per_minute).alias("peak_per_minute"),
         )
     )
 
 
+def _excess(signal: str) -> Column:
+    """The signal's name with the ``spreads`` by which it lies above the median of its kind."""
+    usual, high = F.get(f"usual_{signal}", 0), F.get(f"usual_{signal}", 1)
+    spreads = F.greatest(F.log1p(signal) - usual, F.lit(0.0)) / F.greatest(high - usual, F.lit(math.log(2)))
+    return F.struct(spreads.alias("spreads"), F.lit(signal).alias("signal"))
+
+
 def automated_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session and account with its usage signals, a score from 0 to 1 and the signal behind it.
 
@@ -58,20 +70,16 @@ def automated_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     signals = checkpointed(usage_signals(Inputs(spark, data_dir).events()))
     usual = signals.groupBy("subject_type").agg(
-        *(F.expr(f"percentile_approx(log1p({signal}), array(0.5, 0.9), 1000) AS usual_{signal}") for signal in SIGNALS)
-    )
-    excesses = ", ".join(
-        f"""struct(greatest(log1p({signal}) - usual_{signal}[0], 0)
-                   / greatest(usual_{signal}[1] - usual_{signal}[0], ln(2)) AS spreads, '{signal}' AS signal)"""
-        for signal in SIGNALS
+        *(F.percentile_approx(F.log1p(signal), [0.5, 0.9], 1000).alias(f"usual_{signal}") for signal in SIGNALS)
     )
+    spreads = F.col("worst.spreads")
     return (
         lookup(signals, sized(usual), "subject_type", spread_by="subject")
-        .withColumn("worst", F.expr(f"greatest({excesses})"))
-        .selectExpr(
+        .withColumn("worst", F.greatest(*map(_excess, SIGNALS)))
+        .select(
             *signals.columns,
-            f"1 - pow(0.5, pow(worst.spreads / {_FLAG_AT_SPREADS}, 2)) AS score",
-            "if(worst.spreads > 0, worst.signal, NULL) AS main_signal",
-            f"worst.spreads >= {_FLAG_AT_SPREADS} AS flagged",
+            (1 - 0.5 ** ((spreads / _FLAG_AT_SPREADS) ** 2)).alias("score"),
+            F.when(spreads > 0, F.col("worst.signal")).alias("main_signal"),
+            (spreads >= _FLAG_AT_SPREADS).alias("flagged"),
         )
     )

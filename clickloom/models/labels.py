@@ -1,11 +1,12 @@
 """Propose the labels that the dimensions lack: members' genders and pages' types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import PAGE, events_with
 from clickloom.functions.text import url_path
 from clickloom.models.naive_bayes import class_probabilities
-from clickloom.plans.wide import PAGE, USER, widened_events
+from clickloom.operators.ranking import first_per_key
 from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
@@ -15,44 +16,46 @@ def member_gender_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated use of a service adds little evidence, so counts enter by their logarithm.
     """
-    use = "struct('service ' || page_service AS feature, log1p(count) / 2 AS weight)"
+    stated = F.when(F.col("register_gender").isin(1, 2), F.col("register_gender"))
+    use = F.struct(F.concat(F.lit("uses "), "page_service").alias("feature"), (F.log1p("count") / 2).alias("weight"))
     members = checkpointed(
-        widened_events(Inputs(spark, data_dir), USER, PAGE)
+        events_with(Inputs(spark, data_dir), "user_id", "register_gender", "page_service")
         .where("user_id IS NOT NULL AND page_service IS NOT NULL")
-        .groupBy("user_id", "register_gender", "page_service")
+        .groupBy(F.col("user_id").alias("id"), stated.alias("label"), "page_service")
         .count()
-        .groupBy(F.expr("user_id AS id"), F.expr("if(register_gender IN (1, 2), register_gender, NULL) AS label"))
-        .agg(F.expr(f"collect_list({use}) AS features"))
-    )
-    scores = class_probabilities(members).groupBy("id").agg(F.expr("sum(if(candidate = 2, probability, 0)) AS score"))
-    return members.join(scores, "id", "left").selectExpr(
-        "id AS user_id", "label AS stated_gender", "coalesce(score, 0.5D) AS score"
+        .groupBy("id", "label")
+        .agg(F.collect_list(use).alias("features"))
     )
+    score = F.sum(F.when(F.col("candidate") == 2, F.col("probability")).otherwise(0.0))
+    scores = class_probabilities(members).groupBy("id").agg(score.alias("score"))
+    scored = members.join(scores, "id", "left").fillna(0.5, "score")
+    return scored.selectExpr("id AS user_id", "label AS stated_gender", "score")
 
 
 def page_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page type for each visited URL prefix, learned from the path segments of the listed ones."""
     inputs = Inputs(spark, data_dir)
-    visited = PAGE.keyed(inputs.events()).selectExpr("url_prefix", "true AS visited").distinct()
-    listed = inputs.page_info().selectExpr("url_prefix", "f.pt AS label")
-    # A site is organised from the left, so a segment counts less the deeper it lies. The closing
-    # slash tells a path from longer ones that begin alike.
-    segments = f"array_append(array_remove(split(lower({url_path('url_prefix')}), '[/?&= ]'), ''), '/')"
-    weighted = "(segment, depth) -> struct(string(depth) || ' ' || segment AS feature, 1D / (depth + 1) AS weight)"
-    pages = checkpointed(
-        visited.join(listed, "url_prefix", "full")
-        .where("url_prefix IS NOT NULL")
-        .selectExpr("url_prefix AS id", "label", "visited", f"transform({segments}, {weighted}) AS features")
-    )
-    best = (
-        class_probabilities(pages, smoothing=0.1)
-        .groupBy("id")
-        .agg(
-            F.expr("min_by(candidate, struct(-probability, candidate)) AS predicted_type"),
-            F.expr("max(probability) AS confidence"),
-        )
-    )
-    proposals = pages.where("visited").join(best, "id", "left")
+    visited = PAGE.keyed(inputs.events()).selectExpr("url_prefix AS id", "true AS visited").distinct()
+    listed = inputs.page_info().selectExpr("url_prefix AS id", "f.pt AS label")
+    pages = visited.join(listed, "id", "full").where("id IS NOT NULL")
+    pages = checkpointed(pages.withColumn("features", _path_features("id")))
+    probabilities = class_probabilities(pages, smoothing=0.1)
+    best = first_per_key(probabilities, ["id"], [F.desc("probability"), "candidate"])
+    proposals = pages.where("visited").join(best, "id", "left").fillna(0.0, "probability")
     return proposals.selectExpr(
-        "id AS url_prefix", "label AS listed_type", "predicted_type", "coalesce(confidence, 0D) AS confidence"
+        "id AS url_prefix", "label AS listed_type", "candidate AS predicted_type", "probability AS confidence"
     )
+
+
+def _path_features(url: str) -> Column:
+    """The segments of a URL's path, each with its depth.
+
+    A site is organised from the left, so a segment counts less the deeper it lies. The closing slash is
+    a segment too, which tells a path from longer ones that begin alike.
+    """
+
+    def feature(segment: Column, depth: Column) -> Column:
+        return F.struct(F.concat_ws(" ", depth, segment).alias("feature"), (1 / (depth + 1)).alias("weight"))
+
+    segments = F.array_remove(F.split(F.lower(url_path(url)), "[/?&= ]"), "")
+    return F.transform(F.array_append(segments, "/"), feature)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.geohash import on_globe, unit_vector
-from clickloom.operators.lookup import sized
+from clickloom.operators.sizing import sized
 from clickloom.sources.tables import Inputs
 
 Centre = tuple[float, float, float]
@@ -34,10 +34,10 @@ def learn_centres(points: DataFrame, clusters: int, seed: int = 1) -> list[Centr
     else:
         centres = [_direction(np.zeros(3))]
 
-    sums = [F.expr(f"sum(events * {column}) AS {column}") for column in ("x", "y", "z", "distance")]
+    sums = [F.sum(F.col("events") * F.col(name)).alias(name) for name in ("x", "y", "z", "distance")]
     while True:
         assigned = assign(points, centres)
-        groups = assigned.groupBy("cluster_id").agg(F.expr("sum(events) AS events"), *sums).collect()
+        groups = assigned.groupBy("cluster_id").agg(F.sum("events").alias("events"), *sums).collect()
         kept = [centres[group.cluster_id] for group in groups]
         if len(groups) < clusters:
             worst = assigned.orderBy(F.expr("-events * distance"), "x", "y", "z").take(clusters - len(groups))
@@ -55,13 +55,12 @@ def learn_centres(points: DataFrame, clusters: int, seed: int = 1) -> list[Centr
 
 def assign(points: DataFrame, centres: list[Centre]) -> DataFrame:
     """Add the ``cluster_id`` of each point's nearest centre, and the squared ``distance`` to it."""
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip("xyz", centre)) for centre in centres
-    )
+    distances = (F.expr(f"pow(x - ({x!r}D), 2) + pow(y - ({y!r}D), 2) + pow(z - ({z!r}D), 2)") for x, y, z in centres)
     return (
-        points.selectExpr("*", f"array({distances}) AS distances")
-        .selectExpr("*", "array_min(distances) AS distance")
-        .selectExpr(*points.columns, "distance", "int(array_position(distances, distance) - 1) AS cluster_id")
+        points.withColumn("distances", F.array(*distances))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster_id", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
+        .drop("distances")
     )
 
 
@@ -77,22 +76,22 @@ def location_clusters(spark: SparkSession, data_dir: str, clusters: int = 20) ->
         Inputs(spark, data_dir)
         .events()
         .where(on_globe("lat", "lng"))
-        .groupBy(*(F.expr(f"{sql} AS {axis}") for axis, sql in unit_vector("lat", "lng").items()))
-        .agg(F.expr("count(*) AS events"))
+        .groupBy(*(part.alias(axis) for axis, part in unit_vector("lat", "lng").items()))
+        .agg(F.count("*").alias("events"))
     )
     if points.count > clusters:
         centres = learn_centres(points.rows, clusters)
     else:
         centres = sorted((x, y, z) for x, y, z, _ in points.rows.take(clusters)) or [_direction(np.zeros(3))]
-    degrees = [(math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))) for x, y, z in centres]
-    places = ", ".join(f"struct({lat!r}D AS lat, {lng!r}D AS lng)" for lat, lng in degrees)
+    latitudes = F.lit([math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in centres])
+    longitudes = F.lit([math.degrees(math.atan2(y, x)) for x, y, _ in centres])
     return (
         assign(points.rows, centres)
         .groupBy("cluster_id")
         .agg(
-            F.expr(f"array({places})[cluster_id] AS place"),
-            F.expr("sum(events) AS events"),
-            F.expr("sum(events * distance) AS cost"),
+            F.get(latitudes, "cluster_id").alias("lat"),
+            F.get(longitudes, "cluster_id").alias("lng"),
+            F.sum("events").alias("events"),
+            F.sum(F.col("events") * F.col("distance")).alias("cost"),
         )
-        .select("cluster_id", "place.*", "events", "cost")
     )

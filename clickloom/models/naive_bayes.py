@@ -4,10 +4,11 @@ The model is only a table of sums, so taking an example out of it is a subtracti
 example is therefore judged by a model that never saw its label, at the cost of a single fit.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import in_parallel
 
 
@@ -18,35 +19,45 @@ def class_probabilities(examples: DataFrame, smoothing: float = 1.0) -> DataFram
     are the labels of the other examples; with none of those, an example gives no row.
     """
     # A weightless feature that all examples share makes every label a candidate.
-    tokens = examples.selectExpr(
-        "*", "aggregate(features.weight, 0D, (total, weight) -> total + weight) AS length"
-    ).selectExpr("id", "label", "length", "inline(array_append(features, struct('' AS feature, 0D AS weight)))")
-    labelled = tokens.where("label IS NOT NULL").withColumnRenamed("label", "candidate")
-    per_feature = (
-        labelled.groupBy("feature", "candidate")
-        .agg(F.expr("sum(weight) AS seen"))
-        .groupBy("feature")
-        .agg(F.expr("collect_list(struct(candidate, seen)) AS per_label"))
+    shared = F.struct(F.lit("").alias("feature"), F.lit(0.0).alias("weight"))
+    length = F.aggregate("features.weight", F.lit(0.0), lambda total, weight: total + weight)
+    tokens = examples.withColumn("length", length).select(
+        "id", "label", "length", F.inline(F.array_append("features", shared))
     )
-    per_label = (
-        labelled.where("feature = ''")
-        .groupBy("candidate")
-        .agg(F.expr("count(*) AS examples"), F.expr("sum(length) AS mass"))
-    )
-    evidence, classes = in_parallel(examples.sparkSession, sized, [per_feature, per_label])
+    evidence, classes = _fit(tokens)
 
-    own = "int(label <=> candidate)"
+    own = F.equal_null("label", "candidate").cast("int")
+    seen_elsewhere = F.col("seen") - own * F.col("weight")
     support = (
         lookup(tokens, evidence, "feature", spread_by="id")
-        .selectExpr("id", "label", "length", "weight", "inline(per_label)")
+        .select("id", "label", "length", "weight", F.inline("per_label"))
         .groupBy("id", "label", "length", "candidate")
-        .agg(F.expr(f"sum(weight * log1p((seen - {own} * weight) / {smoothing})) AS support"))
+        .agg(F.sum(F.col("weight") * F.log1p(seen_elsewhere / smoothing)).alias("support"))
     )
-    log_joint = f"ln(examples - {own}) + support - length * ln(mass - {own} * length + {smoothing * evidence.count})"
+    other_examples = F.col("examples") - own
+    other_mass = F.col("mass") - own * F.col("length") + smoothing * evidence.count
+    per_example = Window.partitionBy("id")
     return (
         lookup(support, classes, "candidate", spread_by="id")
-        .where(f"examples > {own}")
-        .withColumn("log_joint", F.expr(log_joint))
-        .withColumn("odds", F.expr("exp(log_joint - max(log_joint) OVER (PARTITION BY id))"))
-        .selectExpr("id", "candidate", "odds / sum(odds) OVER (PARTITION BY id) AS probability")
+        .where(other_examples > 0)
+        .withColumn("log_joint", F.ln(other_examples) + F.col("support") - F.col("length") * F.ln(other_mass))
+        .withColumn("odds", F.exp(F.col("log_joint") - F.max("log_joint").over(per_example)))
+        .select("id", "candidate", (F.col("odds") / F.sum("odds").over(per_example)).alias("probability"))
+    )
+
+
+def _fit(tokens: DataFrame) -> list[Sized]:
+    """The weight of every feature under each label that it was seen with, and the size of each class."""
+    tokens = tokens.withColumnRenamed("label", "candidate")
+    per_feature = (
+        tokens.groupBy("feature", "candidate")
+        .agg(F.sum("weight").alias("seen"))
+        .groupBy("feature")
+        .agg(F.collect_list(F.when(F.isnotnull("candidate"), F.struct("candidate", "seen"))).alias("per_label"))
+    )
+    per_label = (
+        tokens.where("feature = '' AND candidate IS NOT NULL")
+        .groupBy("candidate")
+        .agg(F.count("*").alias("examples"), F.sum("length").alias("mass"))
     )
+    return in_parallel(tokens.sparkSession, sized, [per_feature, per_label])

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import event_day
-from clickloom.operators.ordered import previous, sum_before
+from clickloom.dimensions.widening import events_with
+from clickloom.functions.clock import SECOND_MS, event_day
+from clickloom.functions.events import is_event
+from clickloom.operators.ordered import CountBefore, Previous
 from clickloom.plans.sessions import in_session_order
-from clickloom.plans.wide import PAGE, widened_events
 from clickloom.runtime import measured, work_folder
 from clickloom.sources.tables import Inputs
 
@@ -19,53 +20,57 @@ OPENING_EVENTS = 3
 
 _HASHED_FEATURES = 4096
 
-# What an event of the opening tells the model.
-_TRAITS = """array(
-    concat_ws(' ', 'event', string(step), event_id),
-    concat_ws(' ', 'event', event_id),
-    concat_ws(' ', 'page', page_type),
-    concat_ws(' ', 'channel', release_channel),
-    concat_ws(' ', 'pause', string(floor(log(4, 1 + (event_time - last_time) / 1000))))
-)"""
-
 
 def session_openings(inputs: Inputs) -> DataFrame:
     """Sessions with a full opening and no order in it: the opening's ``traits``, and whether one followed."""
-    in_opening = f"step < {OPENING_EVENTS}"
+    in_opening = F.col("step") < OPENING_EVENTS
     return (
-        in_session_order(inputs, widened_events(inputs, PAGE), "event_id", "page_type", "release_channel")
-        .scan(step=sum_before("1"), last_time=previous("event_time"))
-        .rows.where(f"{in_opening} OR event_id = 'order'")
+        in_session_order(inputs, events_with(inputs, "page_type"), "event_id", "page_type", "release_channel")
+        .scan(step=CountBefore(), last_time=Previous("event_time"))
+        .rows.where(in_opening | is_event("order"))
         .groupBy("session_id")
         .agg(
-            F.expr(f"{event_day('min(event_time)')} AS start_day"),
-            F.expr(f"flatten(collect_list({_TRAITS}) FILTER (WHERE {in_opening})) AS traits"),
-            F.expr(f"count_if({in_opening} AND NOT event_id <=> 'order') AS opening_events"),
-            F.expr("bool_or(event_id <=> 'order') AS ordered"),
+            F.min(event_day("event_time")).alias("start_day"),
+            F.flatten(F.collect_list(F.when(in_opening, _traits()))).alias("traits"),
+            F.count_if(~is_event("order")).alias("opening_events"),
+            F.bool_or(is_event("order")).alias("ordered"),
         )
-        .where(f"opening_events = {OPENING_EVENTS}")
+        .where(F.col("opening_events") == OPENING_EVENTS)
     )
 
 
+def _traits() -> Column:
+    """What an event of the opening tells the model."""
+    pause_seconds = (F.col("event_time") - F.col("last_time")) / SECOND_MS
+    traits = {
+        "event": F.col("event_id"),
+        "step": F.concat_ws(" ", "step", "event_id"),
+        "page": F.col("page_type"),
+        "channel": F.col("release_channel"),
+        "pause": F.floor(F.log(4.0, 1 + pause_seconds)),
+    }
+    return F.array(*(F.concat_ws(" ", F.lit(name), value) for name, value in traits.items()))
+
+
 def _learn(examples: DataFrame, count: int) -> LogisticRegressionModel:
     """Fit the model and store it. Loaded again, it is free of its training summary and light to ship."""
     # A fixed prior on the weights: the penalty fades as the examples grow in number.
     learner = LogisticRegression(regParam=10 / count, standardization=False, maxIter=30, tol=1e-4)
     folder = work_folder(examples.sparkSession, "order-model")
-    learner.fit(examples.selectExpr("features", "double(ordered) AS label")).save(folder)
+    learner.fit(examples.select("features", F.col("ordered").cast("double").alias("label"))).save(folder)
     return LogisticRegressionModel.load(folder)
 
 
 def session_order_model(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 3, 3)) -> DataFrame:
     """For sessions from ``learn_before`` on, the probability of an order, learned from the earlier ones."""
-    is_past = f"start_day < DATE '{learn_before}'"
+    is_past = F.col("start_day") < learn_before
     openings, past = measured(
         session_openings(Inputs(spark, data_dir)),
-        sessions=f"count_if({is_past})",
-        orders=f"count_if({is_past} AND ordered)",
+        sessions=F.count_if(is_past),
+        orders=F.count_if(is_past & F.col("ordered")),
     )
     examples = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_FEATURES).transform(openings)
-    later = examples.where(f"NOT {is_past}")
+    later = examples.where(~is_past)
     if past["orders"] in (0, past["sessions"]):
         # With only one outcome to learn from, all that is known is its smoothed rate.
         score = F.lit((past["orders"] + 1) / (past["sessions"] + 2))

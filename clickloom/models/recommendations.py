@@ -7,21 +7,24 @@ holds the whole shop, so that members with little history get the bestsellers.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import PAGE, events_with
+from clickloom.functions.clock import utc_moment
 from clickloom.functions.text import url_path
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.ordered import in_order, sum_before
-from clickloom.plans.wide import PAGE, USER, widened_events
-from clickloom.runtime import in_parallel, measured
+from clickloom.operators.lookup import lookup
+from clickloom.operators.ordered import CountBefore, in_order
+from clickloom.operators.ranking import top_per_key
+from clickloom.operators.sizing import Sized, sized
+from clickloom.runtime import in_parallel
 from clickloom.sources.tables import Inputs
 
 # No folder can have this name, since each is empty or ends in a slash.
-_WHOLE_SHOP = "'*'"
+_WHOLE_SHOP = "*"
 
 # The whole shop counts as much as this many products that the member has seen on one shelf.
-_WHOLE_SHOP_WEIGHT = 3
+WHOLE_SHOP_WEIGHT = 3
 
 
 def recommend(contacts: DataFrame, top: int = 10) -> DataFrame:
@@ -31,55 +34,52 @@ def recommend(contacts: DataFrame, top: int = 10) -> DataFrame:
     shelf, so a member who has seen n of its products has their best among its first n + ``top``. Those
     candidates give exactly the model's best, in work that is linear in the contacts.
     """
-    seen, total = measured(
-        contacts.groupBy("user_id", "sku").agg(F.expr("coalesce(min(folder), '') AS shelf")), pairs="count(*)"
-    )
-    products = sized(
-        seen.groupBy("sku", "shelf")
-        .count()
-        .groupBy("sku")
-        .agg(F.expr("min_by(shelf, struct(-count, shelf)) AS shelf"), F.expr("sum(count) AS members"))
-    )
-    on_both = f"explode(array(shelf, {_WHOLE_SHOP})) AS shelf"
-    shelved = products.rows.selectExpr("sku", "members", "-members AS rarity", on_both)
-    ranked, shelves = in_parallel(
-        contacts.sparkSession,
-        sized,
-        [
-            in_order(shelved, ["shelf"], ["rarity", "sku"]).scan(place=sum_before("1")).rows,
-            shelved.groupBy("shelf").agg(F.expr("sum(members) AS shelf_members"), F.expr("count(*) AS stocked")),
-        ],
-    )
+    seen = sized(contacts.groupBy("user_id", "sku").agg(F.min("folder").alias("shelf")).fillna("", "shelf"))
+    commonest_shelf = F.min_by("shelf", F.struct(-F.col("count"), "shelf")).alias("shelf")
+    sightings = seen.rows.groupBy("sku", "shelf").count()
+    products = sized(sightings.groupBy("sku").agg(commonest_shelf, F.sum("count").alias("members")))
+    places, shelves = _stock_shelves(products)
+
     interests = (
-        lookup(seen.drop("shelf"), products, "sku", spread_by="user_id")
-        .selectExpr("user_id", on_both)
+        lookup(seen.rows.drop("shelf"), products, "sku", spread_by="user_id")
+        .withColumn("shelf", _both_shelves())
         .groupBy("user_id", "shelf")
-        .agg(F.expr("count(*) AS seen"))
+        .agg(F.count("*").alias("seen"))
     )
-    shop_pull = _WHOLE_SHOP_WEIGHT / max(total["pairs"], 1)
-    places = lookup(interests, shelves, "shelf", spread_by="user_id").selectExpr(
-        "user_id",
-        "shelf",
-        f"if(shelf = {_WHOLE_SHOP}, 0, seen / shelf_members) + {shop_pull!r}D AS pull",
-        f"explode(sequence(0, least(seen + {top}, stocked) - 1)) AS place",
+    shelf_pull = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.col("seen") / F.col("shelf_members"))
+    candidates = (
+        lookup(interests, shelves, "shelf", spread_by="user_id")
+        .withColumn("pull", shelf_pull + WHOLE_SHOP_WEIGHT / max(seen.count, 1))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.least(F.col("seen") + top, "stocked") - 1)))
     )
-    rank = "row_number() OVER (PARTITION BY user_id ORDER BY score DESC, sku)"
-    return (
-        lookup(places, ranked, ["shelf", "place"], spread_by="user_id")
+    unseen = (
+        lookup(candidates, places, ["shelf", "place"], spread_by="user_id")
         .groupBy("user_id", "sku")
-        .agg(F.expr("max(pull * members) AS score"))
-        .join(seen, ["user_id", "sku"], "left_anti")
-        .selectExpr("user_id", f"{rank} AS rec_rank", "sku", "score")
-        .where(f"rec_rank <= {top}")
+        .agg(F.max(F.col("pull") * F.col("members")).alias("score"))
+        .join(seen.for_join, ["user_id", "sku"], "left_anti")
     )
+    best = top_per_key(unseen, ["user_id"], [F.desc("score"), "sku"], top, rank="rec_rank")
+    return best.select("user_id", "rec_rank", "sku", "score")
+
+
+def _both_shelves() -> Column:
+    return F.explode(F.array("shelf", F.lit(_WHOLE_SHOP)))
+
+
+def _stock_shelves(products: Sized) -> list[Sized]:
+    """Each product's ``place`` on its two shelves, most popular first, and each shelf's totals."""
+    shelved = products.rows.withColumn("shelf", _both_shelves()).withColumn("rarity", -F.col("members"))
+    places = in_order(shelved, ["shelf"], ["rarity", "sku"]).scan(place=CountBefore()).rows
+    totals = shelved.groupBy("shelf").agg(F.sum("members").alias("shelf_members"), F.count("*").alias("stocked"))
+    return in_parallel(shelved.sparkSession, sized, [places, totals])
 
 
 def sku_recommendations(spark: SparkSession, data_dir: str, learn_before: date = date(2024, 3, 3)) -> DataFrame:
     """Ten unseen products for each member, learned from the views and carts before ``learn_before``."""
     contacts = (
-        widened_events(Inputs(spark, data_dir), USER)
-        .where(f"event_id IN ('item_view', 'add_cart') AND received_at < TIMESTAMP_NTZ '{learn_before}'")
-        .selectExpr("user_id", "properties['sku'] AS sku", f"{url_path(PAGE.key_sql)} AS folder")
+        events_with(Inputs(spark, data_dir), "user_id")
+        .where(F.col("event_id").isin("item_view", "add_cart") & (F.col("received_at") < utc_moment(learn_before)))
+        .select("user_id", F.col("properties")["sku"].alias("sku"), url_path(PAGE.event_key()).alias("folder"))
         .where("user_id IS NOT NULL AND sku IS NOT NULL")
     )
     return recommend(contacts)

@@ -4,10 +4,14 @@ A key belongs to one block of eight 64-bit words and sets one bit in each. With
 that takes 1.8 bytes per key, block numbers included, and about 0.3 percent of other keys pass.
 """
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import Sized, lookup
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import Sized
 
 KEYS_PER_BLOCK = 40
 WORDS_PER_BLOCK = 8
@@ -16,26 +20,29 @@ WORDS_PER_BLOCK = 8
 def build_filter(keys: Sized, column: str) -> DataFrame:
     """The filter ``(block, words)`` of a column of distinct keys, with a row even for an empty block."""
     blocks = keys.count // KEYS_PER_BLOCK + 1
-    words = [f"word_{number}" for number in range(WORDS_PER_BLOCK)]
-    bits = keys.rows.selectExpr(
-        f"{_block(column, blocks)} AS block", *(f"{mask} AS {word}" for mask, word in zip(_masks(column), words))
+    filled = keys.rows.groupBy(_block(column, blocks).alias("block")).agg(
+        F.array(*map(F.bit_or, _masks(column))).alias("words")
     )
-    cleared = keys.rows.sparkSession.range(blocks).selectExpr("id", *["0L"] * WORDS_PER_BLOCK)
-    merged = ", ".join(f"bit_or({word})" for word in words)
-    return bits.union(cleared).groupBy("block").agg(F.expr(f"array({merged}) AS words"))
+    every_block = keys.rows.sparkSession.range(blocks).toDF("block")
+    cleared = F.array_repeat(F.lit(0).cast("bigint"), WORDS_PER_BLOCK)
+    return every_block.join(filled, "block", "left").withColumn("words", F.coalesce("words", cleared))
 
 
 def probe_filter(rows: DataFrame, column: str, bloom_filter: Sized, answer: str) -> DataFrame:
-    """Add the column ``answer``: false if the row's key is certainly not in the filter."""
-    placed = rows.selectExpr("*", f"{_block(column, bloom_filter.count)} AS block")
-    all_set = " AND ".join(f"(words[{number}] & {mask}) <> 0" for number, mask in enumerate(_masks(column)))
-    return lookup(placed, bloom_filter, "block", spread_by=column).selectExpr(*rows.columns, f"{all_set} AS {answer}")
+    """Add the column ``answer`` to rows of distinct keys: false if the key is certainly not in the filter."""
+    placed = rows.withColumn("block", _block(column, bloom_filter.count))
+    is_set = (F.get("words", number).bitwiseAND(mask) != 0 for number, mask in enumerate(_masks(column)))
+    found = lookup(placed, bloom_filter, "block", spread_by=column)
+    return found.select(*rows.columns, reduce(operator.and_, is_set).alias(answer))
 
 
-def _block(key: str, blocks: int) -> str:
-    return f"pmod(xxhash64('block', {key}), {blocks})"
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit("block"), key), blocks)
 
 
-def _masks(key: str) -> list[str]:
-    six_bits = (f"shiftright(xxhash64('bits', {key}), {6 * number}) & 63" for number in range(WORDS_PER_BLOCK))
-    return [f"shiftleft(1L, int({position}))" for position in six_bits]
+def _masks(key: str) -> list[Column]:
+    """The key's bit in each word of its block, chosen by six bits of one hash each."""
+    return [
+        F.expr(f"shiftleft(1L, int(shiftright(xxhash64('bits', {key}), {6 * number}) & 63))")
+        for number in range(WORDS_PER_BLOCK)
+    ]

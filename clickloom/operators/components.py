@@ -1,12 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import Sized, lookup, sized
-from clickloom.runtime import measured, written
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import Sized, sized
+from clickloom.runtime import written
 
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -16,27 +15,38 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     hash ranks first. The graph shrinks by a constant factor whatever its shape, so even a long chain
     takes only a logarithmic number of passes, and no neighbourhood is ever gathered in one place.
     """
-    labelled = nodes.selectExpr("*", f"{node} AS component")
-    edges, left = measured(edges.where("a <> b"), written, edges="count(*)")
-    for seed in count():
-        if not left["edges"]:
-            return labelled
-        merges = sized(
-            edges.selectExpr("explode(array(a, b)) AS node", f"if({_rank('a', seed)} < {_rank('b', seed)}, a, b) AS first")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(first, {_rank('first', seed)}) AS merged"))
-        )
-        labelled = _relabel(labelled, "component", merges, spread_by=node)
-        moved = _relabel(edges.selectExpr("*", "xxhash64(a, b) AS edge"), "a", merges, spread_by="edge")
-        moved = _relabel(moved, "b", merges, spread_by="edge")
-        remaining = moved.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, left = measured(remaining, written, edges="count(*)")
-
-
-def _rank(node: str, seed: int) -> str:
-    return f"xxhash64({seed}, {node})"
+    passes: list[Sized] = []
+    while (graph := sized(edges.where("a <> b"), written)).count:
+        merges = sized(_first_neighbours(graph.rows, seed=len(passes)))
+        passes.append(merges)
+        moved = graph.rows.withColumn("edge", F.xxhash64("a", "b"))
+        for end in ("a", "b"):
+            moved = _relabel(moved, end, merges, spread_by="edge")
+        edges = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    labelled = nodes.withColumn("component", F.col(node))
+    if not passes:
+        return labelled
+    # Composed from the last pass back, each pass's merges are read only once.
+    final = passes.pop()
+    for merges in reversed(passes):
+        final = merges.with_rows(_relabel(merges.rows, "merged", final, spread_by="node"))
+    return _relabel(labelled, "component", final, spread_by=node)
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    first_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("first"))
+        .groupBy("node")
+        .agg(F.min_by("first", rank("first")).alias("merged"))
+    )
 
 
 def _relabel(rows: DataFrame, column: str, merges: Sized, spread_by: str) -> DataFrame:
-    found = lookup(rows, merges.select(f"node AS {column}", "merged"), column, spread_by=spread_by)
-    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    moves = merges.select(F.col("node").alias(column), F.col("merged").alias("_moved"))
+    found = lookup(rows, moves, column, spread_by=spread_by)
+    return found.withColumn(column, F.coalesce("_moved", column)).drop("_moved")

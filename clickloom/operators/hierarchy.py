@@ -3,8 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.runtime import measured, written
 
 
@@ -18,23 +20,30 @@ def paths_to_top(nodes: DataFrame, separator: str = "/") -> DataFrame:
     walks = nodes.selectExpr("id", "parent", "1 AS depth", "name AS path", "info AS top")
     finished, climbing = [walks.where("parent IS NULL")], walks.where("parent IS NOT NULL")
     while True:
-        targets = climbing.selectExpr("parent AS id").distinct()
-        onward = reduce(DataFrame.union, [*finished, climbing]).join(targets, "id", "left_semi")
-        jumps = sized(onward.selectExpr("id AS parent", "struct(parent, depth, path, top) AS onward"))
+        all_walks = reduce(DataFrame.union, [*finished, climbing])
         walks, count = measured(
-            lookup(climbing, jumps, "parent", spread_by="id").selectExpr(
-                "id",
-                "onward.parent",
-                "depth + coalesce(onward.depth, 0) AS depth",
-                f"concat_ws('{separator}', onward.path, path) AS path",
-                "coalesce(onward.top, top) AS top",
-            ),
+            _jump(climbing, all_walks, separator),
             written,
-            arrived="count_if(parent IS NULL)",
-            climbing="count(parent)",
+            arrived=F.count_if(F.isnull("parent")),
+            climbing=F.count("parent"),
         )
         finished.append(walks.where("parent IS NULL"))
         climbing = walks.where("parent IS NOT NULL")
         if not count["climbing"] or not count["arrived"]:
             resolved = reduce(DataFrame.union, finished).drop("parent")
             return resolved.unionByName(climbing.select("id"), allowMissingColumns=True)
+
+
+def _jump(climbing: DataFrame, all_walks: DataFrame, separator: str) -> DataFrame:
+    """Extend each unfinished walk by the whole walk of the node at which it stands."""
+    reached = climbing.selectExpr("parent AS id").distinct()
+    onward = all_walks.join(reached, "id", "left_semi").selectExpr(
+        "id AS parent", "struct(parent, depth, path, top) AS onward"
+    )
+    return lookup(climbing, sized(onward), "parent", spread_by="id").select(
+        "id",
+        "onward.parent",
+        (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
+        F.concat_ws(separator, "onward.path", "path").alias("path"),
+        F.coalesce("onward.top", "top").alias("top"),
+    )

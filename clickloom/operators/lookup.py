@@ -1,102 +1,41 @@
-"""Joins whose smaller side is measured first: broadcast if it fits, else shuffled without hot spots."""
+"""Lookup joins: broadcast if the dimension's measured size allows it, else shuffled without hot spots."""
 
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from clickloom.operators.skew import cut_points, key_hash
-from clickloom.runtime import checkpointed, measured
+from clickloom.operators.sizing import Sized
+from clickloom.operators.skew import HotKeys, key_hash
 
-# Session setting: the largest uncompressed size that may be broadcast.
-BROADCAST_BYTES_SETTING = "spark.clickloom.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """Bytes up to which rows may be broadcast; negative if the session has turned broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-@dataclass(frozen=True)
-class Sized:
-    """Rows that have been computed once, with their number and uncompressed size."""
-
-    rows: DataFrame
-    count: int
-    size_bytes: int
-
-    @property
-    def is_small(self) -> bool:
-        return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
-
-    @property
-    def for_join(self) -> DataFrame:
-        """The rows, marked for broadcast only if their measured size allows it."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
-
-    def select(self, *columns: str) -> "Sized":
-        """Narrow or rename the columns; the measured size stays as an upper bound."""
-        return replace(self, rows=self.rows.selectExpr(*columns))
-
-    def where(self, condition: str) -> "Sized":
-        """Filter the rows; the measured number and size stay as upper bounds."""
-        return replace(self, rows=self.rows.where(condition))
-
-
-def sized(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> Sized:
-    """Compute ``rows`` into the shared folder and measure them in the same pass."""
-    width = " + ".join(["16L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)])
-    kept, found = measured(rows, keep, row_count="count(*)", size_bytes=f"coalesce(sum({width}), 0)")
-    return Sized(kept, found["row_count"], found["size_bytes"])
-
-
-def _width(column: str, kind: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a Spark row."""
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return f"16 + coalesce(octet_length({column}), 0)"
-    if isinstance(kind, T.StructType):
-        return " + ".join(["16", *(_width(f"{column}.`{field.name}`", field.dataType) for field in kind)])
-    if isinstance(kind, T.ArrayType):
-        add_item = f"(total, item) -> total + {_width('item', kind.elementType)}"
-        return f"24 + coalesce(aggregate({column}, 0L, {add_item}), 0)"
-    if isinstance(kind, T.MapType):
-        keys = _width(f"map_keys({column})", T.ArrayType(kind.keyType))
-        return f"{keys} + {_width(f'map_values({column})', T.ArrayType(kind.valueType))}"
-    return "8"
-
-
-def lookup(facts: DataFrame, dimension: Sized, on: str | Sequence[str], *, spread_by: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: Sized, on: str | Sequence[str], *, spread_by: str, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Left-join ``facts`` to a dimension with one row per key. A null key matches nothing.
 
     A small dimension is broadcast and the facts stay where they are. Otherwise both are shuffled:
     the facts of each oversized key, null included, are dealt over several tasks by ``spread_by``,
-    a column that varies within a key, and only those keys' dimension rows are repeated.
+    a column that varies within a key, and only those keys' dimension rows are repeated. The oversized
+    keys are sought in the facts, unless ``hot_keys`` offers a cheaper or an earlier search.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if dimension.is_small:
+    hot_keys = hot_keys or HotKeys(facts, keys, [spread_by])
+    if dimension.is_small or not hot_keys.pieces:
         return facts.join(dimension.for_join, keys, "left")
 
-    cuts = Counter(cut["key_hash"] for cut in cut_points(facts, keys, [spread_by]))
-    if not cuts:
-        return facts.join(dimension.rows, keys, "left")
-
-    # At most one row per cut point, so this broadcast doesn't grow with the data.
-    listed = ", ".join(f"({hashed}L, {count + 1})" for hashed, count in cuts.items())
-    hot_keys = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _pieces)"))
+    # At most one row per cut, so this broadcast doesn't grow with the data.
+    listed = ", ".join(f"({hashed}L, {pieces})" for hashed, pieces in hot_keys.pieces.items())
+    split_keys = F.broadcast(facts.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _pieces)"))
+    pieces = F.coalesce("_pieces", F.lit(1))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        with_pieces = rows.join(hot_keys, F.expr(f"{key_hash(keys)} = _key_hash"), "left")
-        return with_pieces.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_pieces")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        with_pieces = rows.join(split_keys, key_hash(keys) == F.col("_key_hash"), "left")
+        return with_pieces.withColumn("_salt", salt).drop("_key_hash", "_pieces")
 
-    dealt = salted(facts, f"int(pmod(xxhash64({spread_by}), coalesce(_pieces, 1)))")
-    repeated = salted(dimension.rows, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
-    return dealt.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+    dealt = salted(facts, F.pmod(F.xxhash64(spread_by), pieces).cast("int"))
+    repeated = dimension.with_rows(salted(dimension.rows, F.explode(F.sequence(F.lit(0), pieces - 1))))
+    return dealt.join(repeated.for_join, [*keys, "_salt"], "left").drop("_salt")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

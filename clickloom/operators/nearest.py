@@ -7,18 +7,19 @@ point meets a bounded number of entries per cube, however many sites huddle toge
 """
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.geohash import unit_vector
-from clickloom.operators.lookup import Sized, lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import checkpointed, measured, written
 
 EARTH_RADIUS_M = 6_371_000
 
 _AXES = ("x", "y", "z")
+_CUBE = [f"cube_{axis}" for axis in _AXES]
 _SPLIT = 4
 _CUBE_CAPACITY = _SPLIT**3
 
@@ -32,52 +33,57 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_m: int) -> DataFra
     ``sites`` has ``(site, lat, lng)``. Distances are great-circle, rounded to whole metres before
     any comparison, and the smallest ``site`` wins a tie. Points without such a site give no row.
     """
+    in_space = {axis: EARTH_RADIUS_M * part for axis, part in unit_vector("lat", "lng").items()}
     reach = radius_m + 1
-    top_edge = 2.0 * reach
-    places = _in_space(sites.groupBy("lat", "lng").agg(F.min("site").alias("site")))
+    edge = 2.0 * reach
+    places = sites.groupBy("lat", "lng").agg(F.min("site").alias("site")).withColumns(in_space)
     places = checkpointed(places.select("site", *_AXES))
-
-    searches = _in_space(points.distinct()).selectExpr(
-        "*", "xxhash64(lat, lng) AS point", f"struct({reach} AS metres, bigint(NULL) AS site) AS best"
-    )
-    for axis in _AXES:
-        touched = f"sequence({_index(f'{axis} - {reach}', top_edge)}, {_index(f'{axis} + {reach}', top_edge)})"
-        searches = searches.selectExpr("*", f"explode({touched}) AS cube_{axis}")
+    searches = _first_searches(points.distinct().withColumns(in_space), reach, edge)
 
     found = []
-    for level in count():
-        edge = top_edge / _SPLIT**level
+    while True:
         cubes, places = _list_cubes(places, edge)
-        visited, left = measured(_visit(searches, cubes), written, promising="count_if(promising)")
+        visited, left = measured(_visit(searches, cubes), written, promising=F.count_if("promising"))
         found.append(visited.where("best.site IS NOT NULL").select("lat", "lng", "best"))
         if not left["promising"] or edge < _SMALLEST_EDGE_M:
             break
-        sub_cube = (f"{_index(f'entry.place.{axis}', edge / _SPLIT)} AS cube_{axis}" for axis in _AXES)
-        searches = visited.where("promising").selectExpr("lat", "lng", *_AXES, "point", "best", *sub_cube)
-    return reduce(DataFrame.union, found).groupBy("lat", "lng").agg(F.min("best").alias("best")).select("lat", "lng", "best.*")
+        edge /= _SPLIT
+        sub_cube = {f"cube_{axis}": _index(f"place.{axis}", edge) for axis in _AXES}
+        searches = visited.where("promising").withColumns(sub_cube).drop("place", "promising")
+    best = reduce(DataFrame.union, found).groupBy("lat", "lng").agg(F.min("best").alias("best"))
+    return best.select("lat", "lng", "best.*")
 
 
-def _in_space(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"{EARTH_RADIUS_M} * {sql} AS {axis}" for axis, sql in unit_vector("lat", "lng").items()))
+def _index(coordinate: str, edge: float) -> Column:
+    return F.expr(f"floor(({coordinate}) / {edge!r}D)")
 
 
-def _index(coordinate: str, edge: float) -> str:
-    return f"floor(({coordinate}) / {edge!r}D)"
+def _first_searches(points: DataFrame, reach: int, edge: float) -> DataFrame:
+    """One row per point and cube within its reach, with a ``best`` that only sites within the radius beat."""
+    nothing_yet = F.struct(F.lit(reach).alias("metres"), F.lit(None).cast("bigint").alias("site"))
+    searches = points.withColumns({"point": F.xxhash64("lat", "lng"), "best": nothing_yet})
+    for axis in _AXES:
+        touched = F.sequence(_index(f"{axis} - {reach}", edge), _index(f"{axis} + {reach}", edge))
+        searches = searches.withColumn(f"cube_{axis}", F.explode(touched))
+    return searches
 
 
 def _list_cubes(places: DataFrame, edge: float) -> tuple[Sized, DataFrame]:
-    """The entries of each cube of this edge length, and the places that lie in crowded cubes."""
-    cube = [f"cube_{axis}" for axis in _AXES]
-    placed = places.selectExpr("site", *_AXES, *(f"{_index(axis, edge)} AS cube_{axis}" for axis in _AXES))
-    crowded = sized(placed.groupBy(*cube).count().where(f"count > {_CUBE_CAPACITY}"))
-    placed = lookup(placed, crowded, cube, spread_by="site")
-    sub_cube = ", ".join(_index(axis, edge / _SPLIT) for axis in _AXES)
-    box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
+    """The at most ``_CUBE_CAPACITY`` entries of each cube of this edge, and the places in crowded cubes."""
+    placed = places.select("site", *_AXES).withColumns({f"cube_{axis}": _index(axis, edge) for axis in _AXES})
+    crowded = sized(placed.groupBy(*_CUBE).count().where(F.col("count") > _CUBE_CAPACITY))
+    placed = lookup(placed, crowded, _CUBE, spread_by="site")
+    sub_cube = F.array(*(_index(axis, edge / _SPLIT) for axis in _AXES))
+    entry = F.struct(
+        F.min(F.struct("site", *_AXES)).alias("place"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+    )
     cubes = (
-        placed.groupBy(*cube, F.expr(f"if(count IS NULL, array(site), array({sub_cube}))"))
-        .agg(F.expr("min(struct(site, x, y, z)) AS place"), *(F.expr(f"{sql} AS {name}") for name, sql in box.items()))
-        .groupBy(*cube)
-        .agg(F.expr(f"collect_list(struct(place, {', '.join(box)})) AS entries"))
+        placed.groupBy(*_CUBE, F.when(F.isnull("count"), F.array("site")).otherwise(sub_cube))
+        .agg(entry.alias("entry"))
+        .groupBy(*_CUBE)
+        .agg(F.collect_list("entry").alias("entries"))
     )
     return sized(cubes), placed.where("count IS NOT NULL")
 
@@ -88,23 +94,21 @@ def _visit(searches: DataFrame, cubes: Sized) -> DataFrame:
     An entry's own site is the smallest in its box. That site at the distance of the box is thus a
     bound on everything inside, ties included.
     """
-    to_site = _metres([f"{axis} - entry.place.{axis}" for axis in _AXES])
-    to_box = _metres([f"greatest(entry.min_{axis} - {axis}, {axis} - entry.max_{axis}, 0D)" for axis in _AXES])
+    offer = _site_at([f"{axis} - place.{axis}" for axis in _AXES])
+    bound = _site_at([f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0D)" for axis in _AXES])
     return (
-        lookup(searches, cubes, [f"cube_{axis}" for axis in _AXES], spread_by="point")
-        .selectExpr("lat", "lng", *_AXES, "point", "best", "explode(entries) AS entry")
-        .withColumn("bound", F.expr(f"struct({to_box} AS metres, entry.place.site)"))
+        lookup(searches, cubes, _CUBE, spread_by="point")
+        .select("lat", "lng", *_AXES, "point", "best", F.inline("entries"))
+        .withColumns({"bound": bound, "offer": offer})
         .where("bound < best")
-        .withColumn("offer", F.expr(f"struct({to_site} AS metres, entry.place.site)"))
-        .withColumn("entry", F.expr("struct(entry.place)"))
-        .withColumn("best", F.expr("least(best, min(offer) OVER (PARTITION BY lat, lng))"))
-        .withColumn("promising", F.expr("bound < best"))
-        .where("promising OR offer = best")
-        .drop("bound", "offer")
+        .withColumn("best", F.least("best", F.min("offer").over(Window.partitionBy("lat", "lng"))))
+        .where("bound < best OR offer = best")
+        .selectExpr("lat", "lng", *_AXES, "point", "best", "place", "bound < best AS promising")
     )
 
 
-def _metres(differences: list[str]) -> str:
-    """Whole metres along the globe for a straight line with these components."""
+def _site_at(differences: list[str]) -> Column:
+    """The entry's site, with the whole metres along the globe for a straight line of these components."""
     chord = f"sqrt({' + '.join(f'pow({difference}, 2)' for difference in differences)})"
-    return f"int(floor({2 * EARTH_RADIUS_M} * asin(least({chord} / {2 * EARTH_RADIUS_M}, 1D)) + 0.5D))"
+    metres = f"int(floor({2 * EARTH_RADIUS_M} * asin(least({chord} / {2 * EARTH_RADIUS_M}, 1D)) + 0.5D))"
+    return F.expr(f"struct({metres} AS metres, place.site)")

@@ -6,81 +6,101 @@ summary row per slice then carries what the window would have seen in the slices
 """
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickloom.operators.lookup import join_groups
-from clickloom.operators.skew import cut_points, cut_position, key_hash
+from clickloom.operators.sizing import Sized
+from clickloom.operators.skew import SLICES_PER_TASK, HotKeys, key_hash, min_slice_rows
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+class Scan(ABC):
+    """A running computation on a value, over the rows of a key that come before a row or after it."""
 
-@dataclass(frozen=True)
-class Scan:
-    """A running computation over the other rows of a key, as SQL templates.
+    looks_ahead = False
 
-    ``window`` runs over a slice's rows and again over the slices' summaries, ``summary`` condenses a
-    slice, and ``merge`` combines the result from the row's own slice with that from the others.
-    """
+    def __init__(self, value: Column | str):
+        self.value = F.col(value) if isinstance(value, str) else value
+
+    @abstractmethod
+    def fold(self, values: Column) -> Column:
+        """The aggregate over values, which come from the farthest to the nearest."""
+
+    @abstractmethod
+    def merge(self, own: Column, others: Column) -> Column:
+        """The result, given the aggregates over the row's own slice and over the other slices."""
+
+    def summary(self, position: Column) -> Column:
+        """The aggregate over a whole slice, whose rows come in any order."""
+        return self.fold(self.value)
 
-    value: str
-    window: str
-    summary: str
-    merge: str
+    def over(self, values: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*groups).orderBy(*(map(F.desc, order) if self.looks_ahead else order))
+        return self.fold(values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def previous(value: str) -> Scan:
+class Previous(Scan):
     """The nearest non-null value before the row."""
-    return Scan(
-        value,
-        window="lag({value}) IGNORE NULLS OVER ({ascending})",
-        summary="max_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)",
-        merge="coalesce({own}, {others})",
-    )
 
+    def fold(self, values: Column) -> Column:
+        return F.last(values, ignorenulls=True)
 
-def following(value: str) -> Scan:
+    def merge(self, own: Column, others: Column) -> Column:
+        return F.coalesce(own, others)
+
+    def summary(self, position: Column) -> Column:
+        nearest = F.min_by if self.looks_ahead else F.max_by
+        return nearest(self.value, F.when(self.value.isNotNull(), position))
+
+
+class Following(Previous):
     """The nearest non-null value after the row."""
-    return Scan(
-        value,
-        window="lead({value}) IGNORE NULLS OVER ({ascending})",
-        summary="min_by({value}, {position}) FILTER (WHERE ({value}) IS NOT NULL)",
-        merge="coalesce({own}, {others})",
-    )
 
+    looks_ahead = True
 
-def sum_before(value: str) -> Scan:
+
+class SumBefore(Scan):
     """The sum over the rows before this one, 0 if there are none."""
-    return Scan(
-        value,
-        window="coalesce(sum({value}) OVER ({ascending} " + _EARLIER_ROWS + "), 0)",
-        summary="sum({value})",
-        merge="{own} + coalesce({others}, 0)",
-    )
 
+    def fold(self, values: Column) -> Column:
+        return F.sum(values)
+
+    def merge(self, own: Column, others: Column) -> Column:
+        return F.zeroifnull(own) + F.zeroifnull(others)
 
-def max_before(value: str) -> Scan:
+
+class CountBefore(SumBefore):
+    """The number of rows before this one."""
+
+    def __init__(self) -> None:
+        super().__init__(F.lit(1))
+
+
+class MaxBefore(Scan):
     """The greatest value among the rows before this one."""
-    return Scan(
-        value,
-        window="max({value}) OVER ({ascending} " + _EARLIER_ROWS + ")",
-        summary="max({value})",
-        merge="greatest({own}, {others})",
-    )
 
+    def fold(self, values: Column) -> Column:
+        return F.max(values)
+
+    def merge(self, own: Column, others: Column) -> Column:
+        return F.greatest(own, others)
 
-def min_after(value: str) -> Scan:
+
+class MinAfter(Scan):
     """The least value among the rows after this one."""
-    return Scan(
-        value,
-        window="min({value}) OVER ({descending} " + _EARLIER_ROWS + ")",
-        summary="min({value})",
-        merge="least({own}, {others})",
-    )
+
+    looks_ahead = True
+
+    def fold(self, values: Column) -> Column:
+        return F.min(values)
+
+    def merge(self, own: Column, others: Column) -> Column:
+        return F.least(own, others)
 
 
 @dataclass(frozen=True)
@@ -90,83 +110,66 @@ class Ordered:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    split_hashes: Sequence[int]
+    split_hashes: Sequence[int] = ()
 
     @property
     def rows(self) -> DataFrame:
         return self.sliced.drop("_slice")
 
-    def where(self, condition: str) -> "Ordered":
+    def where(self, condition: Column | str) -> "Ordered":
         """Keep only some rows; later scans don't see the others."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per scan, named by its keyword."""
         groups = [*self.keys, "_slice"] if self.split_hashes else self.keys
-        own = {name: _over(scan, scan.value, groups, self.order) for name, scan in scans.items()}
-        rows = self.sliced.selectExpr("*", *(f"{sql} AS {name}" for name, sql in own.items()))
+        rows = self.sliced.withColumns({name: scan.over(scan.value, groups, self.order) for name, scan in scans.items()})
+        others = dict.fromkeys(scans, F.lit(None))
         if self.split_hashes:
-            merged = {
-                name: F.expr(scan.merge.format(own=name, others=f"_others_{name}"))
-                for name, scan in scans.items()
-            }
-            # At most two rows per cut point, so this broadcast doesn't grow with the data.
+            # At most two rows per cut, so this broadcast doesn't grow with the data.
             rows = join_groups(rows, F.broadcast(self._from_other_slices(scans)), groups, "left")
-            rows = rows.withColumns(merged).drop(*(f"_others_{name}" for name in scans))
-        return replace(self, sliced=rows)
+            others = {name: F.col(f"_others.{name}") for name in scans}
+        merged = {name: scan.merge(F.col(name), others[name]) for name, scan in scans.items()}
+        return replace(self, sliced=rows.withColumns(merged).drop("_others"))
 
     def _from_other_slices(self, scans: dict[str, Scan]) -> DataFrame:
-        position = f"struct({', '.join(self.order)})"
-        summaries = [
-            F.expr(f"{scan.summary.format(value=scan.value, position=position)} AS _summary_{name}")
-            for name, scan in scans.items()
-        ]
-        carried = [
-            f"{_over(scan, f'_summary_{name}', self.keys, ['_slice'])} AS _others_{name}"
-            for name, scan in scans.items()
-        ]
-        hashes = ", ".join(f"{hashed}L" for hashed in self.split_hashes)
+        """For each slice of a split key, the struct ``_others`` with every scan's aggregate over its other slices."""
+        position = F.struct(*self.order)
+        carried = [scan.over(F.col(name), self.keys, ["_slice"]).alias(name) for name, scan in scans.items()]
         return (
-            self.sliced.where(f"{key_hash(self.keys)} IN ({hashes})")
+            self.sliced.where(key_hash(self.keys).isin(*self.split_hashes))
             .groupBy(*self.keys, "_slice")
-            .agg(*summaries)
-            .selectExpr(*self.keys, "_slice", *carried)
+            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
+            .select(*self.keys, "_slice", F.struct(*carried).alias("_others"))
         )
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
+    rows: DataFrame | Sized, keys: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
 ) -> Ordered:
     """Arrange rows for scans per key, or over all rows if there are no keys.
 
     ``order`` names columns that sort ascending with nulls first and tell a key's rows apart. Finding
-    the oversized keys takes one pass over the key and order columns; ``sample_from`` offers that
-    pass a cheaper frame with about the same distribution.
+    the oversized keys takes one pass over the key and order columns, unless the rows are known to be
+    few. ``sample_from`` offers that pass a cheaper frame with about the same distribution.
     """
-    cuts = cut_points(rows if sample_from is None else sample_from, keys, order)
-    if cuts:
-        rows = _with_slice(rows, cut_position(keys, order), cuts)
-    return Ordered(rows, keys, order, sorted({cut["key_hash"] for cut in cuts}))
+    if isinstance(rows, Sized):
+        if rows.count <= SLICES_PER_TASK * min_slice_rows(rows.rows.sparkSession):
+            return Ordered(rows.rows, keys, order)
+        rows = rows.rows
+    hot_keys = HotKeys(rows if sample_from is None else sample_from, keys, order)
+    return Ordered(_with_slice(rows, hot_keys) if hot_keys.cuts else rows, keys, order, list(hot_keys.pieces))
 
 
-def _with_slice(rows: DataFrame, position: str, cuts: list[dict]) -> DataFrame:
-    """Add ``_slice``, the number of cut points at or before the row.
+def _with_slice(rows: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before the row.
 
     This is a binary search with one projection per step, which keeps it inside generated code.
     """
-    rows = rows.selectExpr("*", f"{position} AS _position", "0 AS _slice")
-    points = F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(rows.schema["_position"].dataType))
-    rows = rows.withColumn("_cuts", points)
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = f"_slice + {1 << bit}"
-        rows = rows.withColumn("_slice", F.expr(f"if(get(_cuts, {further} - 1) <= _position, {further}, _slice)"))
-    return rows.drop("_position", "_cuts")
-
-
-def _over(scan: Scan, value: str, groups: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(groups)} " if groups else ""
-    return scan.window.format(
-        value=value,
-        ascending=f"{partition}ORDER BY {', '.join(order)}",
-        descending=f"{partition}ORDER BY {', '.join(f'{column} DESC' for column in order)}",
-    )
+    rows = rows.withColumns({"_position": hot_keys.position(), "_slice": F.lit(0)})
+    cuts = F.from_json(F.lit(json.dumps(hot_keys.cuts)), T.ArrayType(rows.schema["_position"].dataType))
+    position, found = F.col("_position"), F.col("_slice")
+    for bit in reversed(range(len(hot_keys.cuts).bit_length())):
+        further = found + (1 << bit)
+        rows = rows.withColumn("_slice", F.when(F.try_element_at(cuts, further) <= position, further).otherwise(found))
+    return rows.drop("_position")

@@ -3,82 +3,96 @@
 The scores are proportional to the solution of ``mass = 1 + A mass``, where A passes the damped mass
 of each node along its links. In this form, nodes without links need no global correction. Each
 cycle pushes the residual through A a few times and then jumps to the combination of those steps
-that leaves the least residual. Only the steps' inner products leave the cluster.
+that leaves the least residual. That takes a third of the passes of plain iteration, and only the
+steps' inner products leave the cluster.
 """
 
-from dataclasses import replace
-from itertools import combinations_with_replacement, pairwise
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import Sized, lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
+from clickloom.operators.skew import HotKeys
 from clickloom.runtime import checkpointed, measured, written
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 10
 
 _STEPS = [f"step_{number}" for number in range(STEPS_PER_CYCLE + 1)]
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Add a ``score`` to each ``node``, given links ``(source, target, weight)``. Scores sum to 1.
+    """The ``score`` of each ``node``, given links ``(source, target, weight)``. Scores sum to 1.
 
     Iteration ends when no node's residual exceeds ``tolerance`` times its own mass.
     """
-    population = sized(nodes)
-    outflow = sized(links.groupBy("source").agg(F.expr("sum(weight) AS outflow")))
-    shares = lookup(links, outflow, "source", spread_by="target").selectExpr(
-        "source AS node", "target", f"{damping}D * weight / outflow AS share"
+    population = sized(nodes.selectExpr("node", "0D AS mass", "1D AS residual"))
+    outflow = sized(links.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    network = checkpointed(
+        lookup(links, outflow, "source", spread_by="target").select(
+            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+        )
     )
-    # A link from each node to itself, without a share, carries the node's earlier steps along.
-    network = checkpointed(shares.union(population.rows.selectExpr("node", "node", "double(NULL)")))
+    hubs = HotKeys(network, ["node"], ["target"])
+    target, inflow = F.col("target").alias("node"), F.sum(F.col("share") * F.col("residual")).alias("residual")
+
+    def push(residuals: DataFrame) -> DataFrame:
+        flows = lookup(network, population.with_rows(residuals), "node", spread_by="target", hot_keys=hubs)
+        return checkpointed(flows.groupBy(target).agg(inflow))
 
-    state = population.rows.selectExpr("node", "0D AS mass", "1D AS residual")
-    extrapolate, last_residual = True, float(population.count)
+    state, extrapolate, last_residual = population.rows, True, float(population.count)
     while True:
-        state = _cycle(state, network, population, extrapolate)
+        state = _cycle(state, push, extrapolate)
         [(worst, residual, mass)] = state.selectExpr(
             "max(abs(residual) / greatest(mass, 1))", "sum(abs(residual))", "sum(mass + residual)"
         ).collect()
         if worst is None or worst <= tolerance:
-            scores = state.select("node", ((F.col("mass") + F.col("residual")) / F.lit(mass)).alias("score"))
-            return population.rows.join(scores, "node")
+            return state.select("node", ((F.col("mass") + F.col("residual")) / F.lit(mass)).alias("score"))
         # Plain iteration always converges, so it takes over should extrapolation ever stall.
         extrapolate, last_residual = extrapolate and residual < damping * last_residual, residual
 
 
-def _cycle(state: DataFrame, network: DataFrame, population: Sized, extrapolate: bool) -> DataFrame:
-    state = state.withColumnRenamed("residual", _STEPS[0])
-    size_bytes = population.size_bytes + population.count * 8 * (len(_STEPS) + 1)
-    for done, step in enumerate(_STEPS[1:], start=1):
-        carried = [F.expr(f"max(if(share IS NULL, {name}, NULL)) AS {name}") for name in ["mass", *_STEPS[:done]]]
-        state = (
-            lookup(network, replace(population, rows=state, size_bytes=size_bytes), "node", spread_by="target")
-            .groupBy(F.expr("target AS node"))
-            .agg(*carried, F.expr(f"coalesce(sum(share * {_STEPS[done - 1]}), 0D) AS {step}"))
-        )
+def _cycle(state: DataFrame, push: Callable[[DataFrame], DataFrame], extrapolate: bool) -> DataFrame:
+    """Each node's ``mass`` and ``residual`` after one more cycle."""
+    steps = [state.select("node", "residual")]
+    while len(steps) < len(_STEPS):
+        steps.append(push(steps[-1]))
+    parts = {"mass": state.select("node", "mass"), **dict(zip(_STEPS, steps))}
+    stacked = reduce(DataFrame.union, (part.withColumn("part", F.lit(name)) for name, part in parts.items()))
+    side_by_side = stacked.toDF("node", "amount", "part").groupBy("node").pivot("part", list(parts)).sum("amount")
+    state, gram = _with_inner_products(side_by_side.fillna(0.0))
 
-    # Adding (1 + c[i]) times step i to the mass leaves the residual last - sum(c[i] * drop[i]).
-    vectors = [*(f"({step} - {after})" for step, after in pairwise(_STEPS)), _STEPS[-1]]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    state, products = measured(
-        state.selectExpr("*", f"pow(greatest(mass + {' + '.join(_STEPS)}, 1), -2) AS relevance"),
-        written,
-        **{f"product_{i}_{j}": f"sum({vectors[i]} * {vectors[j]} * relevance)" for i, j in pairs},
-    )
-    gram = np.zeros((len(vectors), len(vectors)))
-    for i, j in pairs:
-        gram[i, j] = gram[j, i] = products[f"product_{i}_{j}"] or 0.0
-    factors = _least_squares(gram) if extrapolate else [0.0] * STEPS_PER_CYCLE
-    gain = " + ".join(f"({1 + factor!r}D) * {step}" for factor, step in zip(factors, _STEPS))
-    drop = " + ".join(f"({factor!r}D) * {vector}" for factor, vector in zip(factors, vectors))
-    return state.selectExpr("node", f"mass + {gain} AS mass", f"{_STEPS[-1]} - ({drop}) AS residual")
-
-
-def _least_squares(gram: np.ndarray) -> list[float]:
-    """The combination of all vectors but the last that is nearest to the last, from their inner products."""
-    lengths = np.sqrt(np.diag(gram)[:-1])
+    # Adding step i to the mass takes step i off the residual and puts step i + 1 on it.
+    effect = np.eye(len(_STEPS), STEPS_PER_CYCLE, k=-1) - np.eye(len(_STEPS), STEPS_PER_CYCLE)
+    added, left = np.ones(STEPS_PER_CYCLE), np.eye(len(_STEPS))[-1]
+    if extrapolate:
+        more = _least_squares(effect.T @ gram @ effect, -effect.T @ gram @ left)
+        added, left = added + more, left + effect @ more
+    return state.select("node", (F.col("mass") + _combined(added)).alias("mass"), _combined(left).alias("residual"))
+
+
+def _with_inner_products(state: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Store the state, and take the inner products of its steps relative to each node's mass."""
+    relevance = F.expr(f"pow(greatest(mass + {' + '.join(_STEPS)}, 1), -2)")
+    pairs = {f"product_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(_STEPS)), 2)}
+    sums = {name: F.expr(f"sum({_STEPS[i]} * {_STEPS[j]} * relevance)") for name, (i, j) in pairs.items()}
+    state, products = measured(state.withColumn("relevance", relevance), written, **sums)
+    gram = np.zeros((len(_STEPS), len(_STEPS)))
+    for name, (i, j) in pairs.items():
+        gram[i, j] = gram[j, i] = products[name] or 0.0
+    return state, gram
+
+
+def _least_squares(normal_matrix: np.ndarray, right_side: np.ndarray) -> np.ndarray:
+    """Solve normal equations that may be singular and whose columns differ widely in scale."""
+    lengths = np.sqrt(np.abs(np.diag(normal_matrix)))
     lengths[lengths == 0] = 1
-    normalised = gram[:-1, :-1] / np.outer(lengths, lengths)
-    return (np.linalg.lstsq(normalised, gram[:-1, -1] / lengths, rcond=1e-13)[0] / lengths).tolist()
+    return np.linalg.lstsq(normal_matrix / np.outer(lengths, lengths), right_side / lengths, rcond=1e-13)[0] / lengths
+
+
+def _combined(factors: Sequence[float]) -> Column:
+    return F.expr(" + ".join(f"({float(factor)!r}D) * {step}" for factor, step in zip(factors, _STEPS)))

@@ -2,24 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def with_ranks(histogram: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Rank a histogram that has one row per group and value, with its ``count``.
+def ranked_histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """One row per group and value, with its ``count``.
 
-    Adds ``last_rank``, the number of non-null values up to and including this one, and ``ranked``,
-    their number in the whole group. A group's window is bounded by the values' range, not by its rows.
+    ``last_rank`` is the number of non-null values up to and including this one, and ``ranked`` their
+    number in the whole group. A group's window is bounded by the values' range, not by its rows.
     """
-    partition = f"PARTITION BY {', '.join(groups)}"
-    weight = f"sum(if({value} IS NULL, 0, count))"
-    return histogram.selectExpr(
-        "*",
-        f"{weight} OVER ({partition} ORDER BY {value} ROWS UNBOUNDED PRECEDING) AS last_rank",
-        f"{weight} OVER ({partition}) AS ranked",
-    )
-
-
-def value_at(value: str, rank: str) -> str:
-    """An aggregate over a ranked histogram: the value at a rank, counted from 1 and rounded up."""
-    return f"min({value}) FILTER (WHERE last_rank >= {rank})"
+    group = Window.partitionBy(*groups)
+    non_null = F.sum(F.when(F.isnull(value), 0).otherwise(F.col("count")))
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    histogram = rows.groupBy(*groups, value).count()
+    return histogram.withColumns({"last_rank": non_null.over(so_far), "ranked": non_null.over(group)})
+
+
+def percentile(value: str, percent: int) -> Column:
+    """An aggregate over a ranked histogram: the least value that at least ``percent`` of them don't exceed."""
+    return F.min(F.when(F.col("last_rank") * 100 >= F.col("ranked") * percent, F.col(value)))
+
+
+def median(value: str) -> Column:
+    """An aggregate over a ranked histogram: the middle value, or the mean of the middle two."""
+    upper_middle = F.min(F.when(F.col("last_rank") * 2 > F.col("ranked"), F.col(value)))
+    return (percentile(value, 50) + upper_middle) / 2

@@ -1,62 +1,90 @@
 """Even work for all tasks: find the keys that are too large for one, and where to cut them."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: a key with fewer rows than this is never worth splitting.
+# Session setting: a slice of fewer rows than this is not worth a task of its own.
 MIN_SLICE_ROWS_SETTING = "spark.clickloom.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 4096
+DEFAULT_MIN_SLICE_ROWS = 8192
 
 MAX_SLICES = 32_768
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 8
 
 
-def key_hash(keys: Sequence[str]) -> str:
-    """SQL for a key's hash. Keys that collide are merely split together, which changes no result."""
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+def min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
-def cut_position(keys: Sequence[str], order: Sequence[str]) -> str:
-    """SQL for a row's place among the cut points: its key's hash, then its order columns."""
-    return f"struct({key_hash(keys)} AS key_hash, {', '.join(order)})"
+def key_hash(keys: Sequence[str]) -> Column:
+    """A key's hash. Keys that collide are merely split together, which changes no result."""
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[dict[str, Any]]:
-    """Ascending positions that cut every oversized key into slices of a fraction of a task's share.
+@dataclass(frozen=True)
+class HotKeys:
+    """The oversized keys of ``rows``, found by one pass over the key and ``order`` columns when first asked for."""
 
-    One pass draws a uniform sample of fixed size: rows are hashed into buckets, and each bucket
-    keeps its lowest draw. A key gets a cut wherever it fills two adjacent slices of the sorted sample.
-    Ordinary keys get none, and there are at most ``MAX_SLICES`` cuts however large the data is.
-    """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    buckets = min(SLICES_PER_TASK * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    thinning = max(1, min_rows // SAMPLES_PER_SLICE**2)
-
-    sample = (
-        rows.where(f"pmod(hash({', '.join(order)}), {thinning}) = 0")
-        .selectExpr(f"{cut_position(keys, order)} AS position")
-        .groupBy(F.expr(f"pmod(xxhash64(position), {buckets})"))
-        .agg(F.expr("min_by(position, xxhash64(position)) AS position"), F.expr("count(*) AS drawn"))
-        .selectExpr("sort_array(collect_list(position)) AS sample", f"sum(drawn) * {thinning} AS total")
-    )
-    stride = f"int(greatest({SAMPLES_PER_SLICE}, ceil({min_rows}L * size(sample) / total)))"
-    before, after = (f"get(sample, place {sign} {stride}).key_hash" for sign in "-+")
-    is_cut = f"(position, place) -> place % {stride} = 0 AND {before} = {after}"
-    [(cuts,)] = sample.selectExpr(f"to_json(filter(sample, {is_cut}))").collect()
-    return json.loads(cuts)
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def position(self) -> Column:
+        """A row's place among the cuts: its key's hash, then its order columns."""
+        return F.struct(key_hash(self.keys).alias("key_hash"), *self.order)
+
+    @cached_property
+    def cuts(self) -> list[dict[str, Any]]:
+        """Ascending positions that cut every oversized key into slices of a fraction of a task's share.
+
+        A key gets a cut wherever it fills two adjacent slices of a sorted sample. Ordinary keys get none,
+        and there are at most ``MAX_SLICES`` cuts however large the data is.
+        """
+        min_rows = min_slice_rows(self.rows.sparkSession)
+        stride = F.expr(f"int(greatest({SAMPLES_PER_SLICE}, ceil({min_rows}L * size(sample) / total)))")
+        cuts = F.expr(
+            """filter(sample, (position, place) ->
+                   place % stride = 0 AND get(sample, place - stride).key_hash = get(sample, place + stride).key_hash)"""
+        )
+        [(listed,)] = self._sample(min_rows).withColumn("stride", stride).select(F.to_json(cuts)).collect()
+        return json.loads(listed)
+
+    @property
+    def pieces(self) -> dict[int, int]:
+        """The number of slices of each oversized key, by its hash."""
+        return {hashed: cuts + 1 for hashed, cuts in Counter(cut["key_hash"] for cut in self.cuts).items()}
+
+    def _sample(self, min_rows: int) -> DataFrame:
+        """One row with a sorted uniform ``sample`` of positions and the estimated ``total`` of rows.
+
+        The sample's size is fixed: rows are hashed into buckets, and each bucket keeps its lowest draw.
+        """
+        spark = self.rows.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        buckets = min(SLICES_PER_TASK * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
+        thinning = max(1, min_rows // SAMPLES_PER_SLICE**2)
+        draw = F.xxhash64("position")
+        return (
+            self.rows.where(F.hash(*self.keys, *self.order) % thinning == 0)
+            .select(self.position().alias("position"))
+            .groupBy(F.pmod(draw, buckets))
+            .agg(F.min_by("position", draw).alias("position"), F.count("*").alias("drawn"))
+            .agg(F.sort_array(F.collect_list("position")).alias("sample"), (F.sum("drawn") * thinning).alias("total"))
+        )
 
 
 def over_all_cores(rows: DataFrame, spread_by: str) -> DataFrame:
     """Deal freshly read rows out to all cores if they come in too few partitions to keep half of them busy.
 
-    Worth it before heavy work on each row, since well-compressed input makes few file splits.
+    Worth it before heavy work on each row, since well-compressed input makes few file splits. Input of
+    any real size has partitions enough and is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, spread_by) if 2 * rows.rdd.getNumPartitions() <= cores else rows

@@ -6,12 +6,14 @@ row; a null moment is the beginning of time, and a null value means that the key
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.ordered import following, in_order, previous, sum_before
-from clickloom.runtime import checkpointed
+from clickloom.operators.lookup import lookup
+from clickloom.operators.ordered import CountBefore, Following, Previous, SumBefore, in_order
+from clickloom.operators.ranking import first_per_key
+from clickloom.operators.sizing import sized
+from clickloom.runtime import measured
 
 
 def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
@@ -21,70 +23,68 @@ def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
     is unbounded. ``strength`` ranks the claims on a key and tells them apart. Claims are never
     paired with each other, so any number may overlap.
     """
-    edges = claims.selectExpr(
-        key,
-        "strength",
-        """inline(slice(array(
-               named_struct('moment', since, 'opens', true, 'value', value),
-               named_struct('moment', until, 'opens', false, 'value', NULL)
-           ), 1, if(until IS NULL, 1, 2)))""",
-    )
-    steps = checkpointed(
-        in_order(checkpointed(edges), [key], ["moment", "opens", "strength"])
+    opening = F.struct(F.col("since").alias("moment"), F.lit(True).alias("opens"), "value")
+    closing = F.struct(F.col("until").alias("moment"), F.lit(False).alias("opens"), F.lit(None).alias("value"))
+    edges = claims.select(key, "strength", F.inline(F.array(opening, closing))).where("opens OR moment IS NOT NULL")
+    steps, count = measured(
+        in_order(sized(edges), [key], ["moment", "opens", "strength"])
         .scan(
-            earlier=sum_before("1"),
-            already_open=sum_before("if(opens, 1, -1)"),
-            next_edge=following("struct(moment)"),
+            earlier=CountBefore(),
+            already_open=SumBefore(F.when(F.col("opens"), 1).otherwise(-1)),
+            next_edge=Following(F.struct("moment")),
         )
         .rows.selectExpr(
-            key,
-            "moment",
-            "strength",
-            "opens",
-            "value",
+            *edges.columns,
             "earlier + 1 AS step",
             "already_open = if(opens, 0, 1) AS alone",
             "next_edge IS NULL OR NOT next_edge.moment <=> moment AS last_of_moment",
-        )
+        ),
+        contested=F.expr("count_if(last_of_moment AND NOT alone)"),
     )
     # An edge with no other claim open decides the value by itself, which is the usual case.
-    uncontested = steps.where("last_of_moment AND alone").select(key, "moment", "value")
-    return uncontested.unionByName(_settle_contests(steps, key))
+    timeline = steps.where("last_of_moment AND alone").select(key, "moment", "value")
+    return timeline.unionByName(_settle_contests(steps, key)) if count["contested"] else timeline
 
 
 def _settle_contests(steps: DataFrame, key: str) -> DataFrame:
-    """Decide the moments at which several claims are open, with a segment tree over the steps.
+    """Decide the moments at which several claims are open, with a segment tree over each key's steps.
 
     A claim's range of steps is the union of at most two aligned blocks of each power-of-two size.
     Each block keeps its strongest claim, and a step consults the one block of each size it lies in.
     """
-    ranges = steps.groupBy(key, "strength").agg(
-        F.expr("min(step) AS low"),
-        F.expr("max(step) FILTER (WHERE NOT opens) AS high"),
-        F.expr("max_by(value, opens) AS value"),
-    )
     contested = steps.where("last_of_moment AND NOT alone")
-    reach = sized(contested.groupBy(key).agg(F.expr("max(step) + 1 AS reach")))
+    reach = sized(contested.groupBy(key).agg((F.max("step") + 1).alias("reach")))
+    ranges = (
+        lookup(steps, reach, key, spread_by="step")
+        .where("step < reach")
+        .groupBy(key, "strength")
+        .agg(
+            F.min("step").alias("low"),
+            F.min(F.expr("if(opens, reach, step)")).alias("high"),
+            F.first("value", ignorenulls=True).alias("value"),
+        )
+    )
     blocks = (
-        lookup(ranges, reach, key, spread_by="low")
-        .where("low < reach")
-        .withColumn("high", F.expr("least(high, reach)"))
-        .selectExpr("*", "explode(sequence(0, length(bin(high - low)) - 1)) AS level")
+        ranges.withColumn("level", _each_level(F.col("high") - F.col("low")))
         .selectExpr("*", "shiftright(low - 1, level) + 1 AS first", "shiftright(high, level) - 1 AS last")
         .where("first <= last")
-        .selectExpr("*", "explode(array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL))) AS block")
+        .withColumn("block", F.explode(F.expr("array(if(first % 2 = 1, first, NULL), if(last % 2 = 0, last, NULL))")))
         .where("block IS NOT NULL")
-        .groupBy(key, "level", "block")
-        .agg(F.expr("max(strength) AS strength"), F.expr("max_by(value, strength) AS value"))
     )
-    probes = contested.selectExpr(
-        key, "moment", "step", "explode(sequence(0, length(bin(step)) - 1)) AS level"
-    ).selectExpr("*", "shiftright(step, level) AS block")
-    return (
-        lookup(probes, sized(blocks), [key, "level", "block"], spread_by="step")
-        .groupBy(key, "moment")
-        .agg(F.expr("max_by(value, strength) AS value"))
+    block = [key, "level", "block"]
+    strongest = sized(first_per_key(blocks.select(*block, "strength", "value"), block, [F.desc("strength")]))
+    probes = (
+        contested.select(key, "moment", "step")
+        .withColumn("level", _each_level(F.col("step")))
+        .withColumn("block", F.expr("shiftright(step, level)"))
     )
+    offers = lookup(probes, strongest, block, spread_by="step")
+    return first_per_key(offers, [key, "moment"], [F.desc("strength")]).select(key, "moment", "value")
+
+
+def _each_level(size: Column) -> Column:
+    """One row for each exponent of a power of two that isn't above the size."""
+    return F.explode(F.sequence(F.lit(0), F.length(F.bin(size)) - 1))
 
 
 def values_as_of(
@@ -96,18 +96,15 @@ def values_as_of(
     even for a key with many facts and many values. All delays share one shuffle, because looking
     later is the same as seeing the timeline earlier.
     """
-    shifted = timeline.selectExpr(
-        key,
-        "moment",
-        "struct(value) AS _entry",
-        f"posexplode(array({', '.join(f'{delay}L' for delay in delays)})) AS (_look, _delay)",
-    ).selectExpr(key, "moment - _delay AS moment", "_look", "_entry")
+    shifted = timeline.select("*", F.posexplode(F.lit(list(delays))).alias("_look", "_delay")).select(
+        key, (F.col("moment") - F.col("_delay")).alias("moment"), "_look", F.struct("value").alias("_entry")
+    )
     # Timeline rows have no row id, so they sort before the facts of the same moment.
     merged = facts.unionByName(shifted, allowMissingColumns=True)
-    looks = {f"_seen_{look}": previous(f"if(_look = {look}, _entry, NULL)") for look in range(len(delays))}
+    looks = {f"_seen_{look}": Previous(F.when(F.col("_look") == look, F.col("_entry"))) for look in range(len(delays))}
     return (
         in_order(merged, [key], ["moment", row_id, "_look"])
         .scan(**looks)
         .rows.where("_look IS NULL")
-        .selectExpr(*facts.columns, f"array({', '.join(f'{seen}.value' for seen in looks)}) AS values")
+        .select(*facts.columns, F.array(*(f"{seen}.value" for seen in looks)).alias("values"))
     )

@@ -1,5 +1,4 @@
 """Batch queries: the dimensions, the wide view, and the checks and reports built on them.
 
-Functions that take DataFrames hold the logic. Functions of ``(spark, data_dir)`` are the named
-queries, which apply it to a folder of input tables.
+Each named query is a function of a session and a folder of input tables.
 """

@@ -1,85 +1,27 @@
-"""From the parent-child area table to the geo dimension, and what gets lost on the way."""
+"""The geo dimension, and what gets lost on the way from the area table to it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.geohash import geo_key, on_globe
+from clickloom.dimensions.areas import (
+    PROVINCE_LEVEL,
+    TOWN_ORDER,
+    cell_winners,
+    compare_geo_dimensions,
+    geo_dimension,
+    has_cell,
+    is_named,
+    towns_with_ancestors,
+)
+from clickloom.functions.geohash import geo_key
 from clickloom.functions.text import is_blank
 from clickloom.operators.hierarchy import paths_to_top
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.ordered import in_order, sum_before
+from clickloom.operators.lookup import lookup
+from clickloom.operators.ordered import CountBefore, in_order
+from clickloom.operators.sizing import sized
 from clickloom.schemas import GEO_FIELDS
 from clickloom.sources.tables import Inputs
 
-PROVINCE_LEVEL = 1
-TOWN_LEVEL = 4
-
-# A town has a geohash exactly if this holds, which is cheaper to test.
-HAS_CELL = f"has_ancestors AND {on_globe('lat', 'lng')}"
-
-# A cell's names are usable only if this holds for them.
-IS_NAMED = f"NOT {is_blank('province')} AND NOT {is_blank('city')}"
-
-
-def towns_with_ancestors(areas: DataFrame) -> DataFrame:
-    """Every town with the names of its three nearest ancestors, whatever their levels say.
-
-    ``has_ancestors`` tells whether all three exist. Only then does a town get a ``geohash``.
-    """
-    parent_ids = areas.selectExpr("parentid AS id").distinct()
-    parents = sized(areas.join(parent_ids, "id", "left_semi").select("id", "parentid", "areaname"))
-    towns = areas.where(f"level = {TOWN_LEVEL}").selectExpr(
-        "id AS area_id", "bd09_lat AS lat", "bd09_lng AS lng", "parentid AS region_id"
-    )
-    for ancestor, onward in [
-        ("region", "parentid AS city_id"),
-        ("city", "parentid AS province_id"),
-        ("province", "true AS reached"),
-    ]:
-        step = parents.select(f"id AS {ancestor}_id", f"areaname AS {ancestor}", onward)
-        towns = lookup(towns, step, f"{ancestor}_id", spread_by="area_id")
-    return towns.selectExpr(
-        "area_id",
-        *GEO_FIELDS,
-        "lat",
-        "lng",
-        f"if(reached, {geo_key('lat', 'lng')}, NULL) AS geohash",
-        "reached IS NOT NULL AS has_ancestors",
-    )
-
-
-def cell_winners(towns: DataFrame) -> DataFrame:
-    """The first town of each geohash cell by province, city, region and id, with nulls first."""
-    first = F.expr("min(struct(province, city, region, area_id AS winner_id)) AS winner")
-    return towns.where(HAS_CELL).groupBy("geohash").agg(first).select("geohash", "winner.*")
-
-
-def geo_dimension(areas: DataFrame) -> DataFrame:
-    """One ``f(province, city, region)`` per reversed geohash.
-
-    A cell's town is chosen before its names are checked, so one town with a null or blank province
-    removes its whole cell. ``area_load_outcomes`` shows where that happens.
-    """
-    return (
-        cell_winners(towns_with_ancestors(areas))
-        .where(IS_NAMED)
-        .selectExpr("geohash", "struct(province, city, coalesce(region, '') AS region) AS f")
-    )
-
-
-def compare_geo_dimensions(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Each key of either dimension with both sides' names: added, stale, same or changed."""
-
-    def side(dimension: DataFrame, prefix: str) -> DataFrame:
-        names = (f"f.{name} AS {prefix}_{name}" for name in GEO_FIELDS)
-        return dimension.selectExpr("geohash", f"true AS in_{prefix}", *names)
-
-    same_names = " AND ".join(f"old_{name} <=> new_{name}" for name in GEO_FIELDS)
-    outcome = f"""CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'stale'
-                       WHEN {same_names} THEN 'same' ELSE 'changed' END AS outcome"""
-    both = side(stored, "old").join(side(loaded, "new"), "geohash", "full")
-    return both.selectExpr("geohash", outcome, *(f"{age}_{name}" for age in ("old", "new") for name in GEO_FIELDS))
-
 
 def dim_geo_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geo dimension built afresh: one province, city and region per reversed geohash."""
@@ -90,26 +32,28 @@ def area_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located town with its ancestors' names and its rank among the towns of its cell."""
     towns = towns_with_ancestors(Inputs(spark, data_dir).areas())
     located = towns.where("has_ancestors AND lat IS NOT NULL AND lng IS NOT NULL").drop("has_ancestors")
-    ranked = in_order(located, ["geohash"], [*GEO_FIELDS, "area_id"]).scan(ahead=sum_before("1")).rows
-    return ranked.selectExpr(*located.columns, "if(geohash IS NULL, NULL, int(ahead + 1)) AS cell_rank")
+    ranked = in_order(sized(located), ["geohash"], TOWN_ORDER).scan(ahead=CountBefore()).rows
+    cell_rank = F.when(F.isnotnull("geohash"), F.col("ahead") + 1).cast("int")
+    return ranked.select(*located.columns, cell_rank.alias("cell_rank"))
 
 
 def area_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every town, whether it reaches the geo dimension or the first reason why it doesn't."""
     towns = towns_with_ancestors(Inputs(spark, data_dir).areas())
-    cells = sized(cell_winners(towns).selectExpr("geohash", "winner_id", f"{IS_NAMED} AS cell_loaded"))
-    return lookup(towns, cells, "geohash", spread_by="area_id").selectExpr(
-        "area_id",
-        f"""CASE WHEN lat IS NULL OR lng IS NULL THEN 'no_point'
-                 WHEN NOT has_ancestors THEN 'broken_chain'
-                 WHEN geohash IS NULL THEN 'bad_point'
-                 WHEN area_id <> winner_id THEN 'outranked'
-                 WHEN {is_blank("province")} THEN 'blank_province'
-                 WHEN {is_blank("city")} THEN 'blank_city'
-                 ELSE 'loaded' END AS outcome""",
-        "geohash",
-        "winner_id",
-        "coalesce(cell_loaded, false) AS cell_loaded",
+    cells = cell_winners(towns).select("geohash", F.col("area_id").alias("winner_id"), is_named().alias("cell_loaded"))
+    outcome = (
+        F.when(F.isnull("lat") | F.isnull("lng"), "no_point")
+        .when(~F.col("has_ancestors"), "broken_chain")
+        .when(F.isnull("geohash"), "bad_point")
+        .when(F.col("area_id") != F.col("winner_id"), "outranked")
+        .when(is_blank("province"), "blank_province")
+        .when(is_blank("city"), "blank_city")
+        .otherwise("loaded")
+    )
+    return (
+        lookup(towns, sized(cells), "geohash", spread_by="area_id")
+        .select("area_id", outcome.alias("outcome"), "geohash", "winner_id", "cell_loaded")
+        .fillna(False, "cell_loaded")
     )
 
 
@@ -122,40 +66,39 @@ def geo_load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_cell_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells whose towns disagree on province, city or region, and the events that hang on the choice."""
     inputs = Inputs(spark, data_dir)
-    claims = towns_with_ancestors(inputs.areas()).where(HAS_CELL).groupBy("geohash", *GEO_FIELDS).count()
+    claims = towns_with_ancestors(inputs.areas()).where(has_cell()).groupBy("geohash", *GEO_FIELDS).count()
     disputed = (
         claims.groupBy("geohash")
         .agg(
-            F.expr("sum(count) AS towns"),
-            F.expr("count(*) AS claims"),
-            F.expr("min(struct(province, city, region)) AS first"),
-            F.expr("max(struct(province, city, region)) AS last"),
+            F.sum("count").alias("towns"),
+            F.count("*").alias("claims"),
+            F.min(F.struct(*GEO_FIELDS)).alias("first"),
+            F.max(F.struct(*GEO_FIELDS)).alias("last"),
         )
         .where("claims > 1")
         .select("*", "first.*")
     )
-    traffic = inputs.events().groupBy(F.expr(f"{geo_key('lat', 'lng')} AS geohash")).count()
-    return disputed.join(traffic, "geohash", "left").selectExpr(
+    conflict = (
+        F.when(~F.equal_null("first.province", "last.province"), "province")
+        .when(~F.equal_null("first.city", "last.city"), "city")
+        .otherwise("region")
+    )
+    traffic = inputs.events().groupBy(geo_key("lat", "lng").alias("geohash")).count()
+    return disputed.join(traffic, "geohash", "left").select(
         "geohash",
         "towns",
         "claims",
-        """CASE WHEN NOT province <=> last.province THEN 'province'
-                WHEN NOT city <=> last.city THEN 'city' ELSE 'region' END AS conflict""",
-        f"{IS_NAMED} AS loaded",
-        "coalesce(count, 0) AS events",
+        conflict.alias("conflict"),
+        is_named().alias("loaded"),
+        F.zeroifnull("count").alias("events"),
     )
 
 
 def area_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's full path at any depth, exposing the orphans and loops that the town load hides."""
-    nodes = Inputs(spark, data_dir).areas().selectExpr(
-        "id", "parentid AS parent", "coalesce(areaname, '') AS name", "struct(id, level) AS info"
-    )
-    return paths_to_top(nodes).selectExpr(
-        "id AS area_id",
-        f"""CASE WHEN top IS NULL THEN 'cycle'
-                 WHEN top.level = {PROVINCE_LEVEL} THEN 'rooted' ELSE 'orphaned' END AS status""",
-        "top.id AS top_id",
-        "depth",
-        "path",
+    areas = Inputs(spark, data_dir).areas()
+    nodes = areas.selectExpr("id", "parentid AS parent", "coalesce(areaname, '') AS name", "struct(id, level) AS info")
+    status = F.when(F.isnull("top"), "cycle").when(F.col("top.level") == PROVINCE_LEVEL, "rooted").otherwise("orphaned")
+    return paths_to_top(nodes).select(
+        F.col("id").alias("area_id"), status.alias("status"), F.col("top.id").alias("top_id"), "depth", "path"
     )

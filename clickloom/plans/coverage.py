@@ -1,47 +1,51 @@
-"""How well the dimensions cover the traffic, and second chances for the lookups that miss."""
+"""How well the dimensions cover the traffic, and why lookups miss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.geohash import on_globe
-from clickloom.functions.text import slash_count
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.nearest import nearest_sites
-from clickloom.plans.areas import IS_NAMED, cell_winners, towns_with_ancestors
-from clickloom.plans.wide import DIMENSIONS, EVENT_URL, GEO, PAGE, lookup_keys
-from clickloom.runtime import checkpointed
+from clickloom.dimensions.arrival import Retry, members_on_arrival
+from clickloom.dimensions.members import is_live, live_members, member_log
+from clickloom.dimensions.widening import DIMENSIONS, EVENT_URL, PAGE, lookup_keys
+from clickloom.functions.text import loose_spelling
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
+from clickloom.plans.events import arrival_span
+from clickloom.runtime import in_parallel
 from clickloom.sources.tables import Inputs
 
 
 def lookup_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and lookup, how many events hit, miss or have no key at all."""
     inputs = Inputs(spark, data_dir)
-    user_keys, *other_keys = (
-        dimension.build(inputs).selectExpr(
-            f"'{dimension.name}' AS lookup", f"{dimension.stored_key} AS lookup_key", "true AS listed"
-        )
+    stored_keys = (
+        dimension.build(inputs).select(F.lit(dimension.name), dimension.stored_key, F.lit(True))
         for dimension in DIMENSIONS
     )
-    known = user_keys
-    for keys in other_keys:
-        known = known.union(keys)
+    known = reduce(DataFrame.union, stored_keys).toDF("lookup", "lookup_key", "listed")
     # Counted first, a key meets its dimension once per day however many events it has.
-    demand = lookup_keys(inputs.events(), "date(received_at) AS received_day").groupBy(
-        "received_day", "lookup", "lookup_key"
-    ).count()
-    outcome = "CASE WHEN coalesce(lookup_key, '') = '' THEN 'no_key' WHEN listed THEN 'hit' ELSE 'miss' END"
+    demand = (
+        lookup_keys(inputs.events(), F.col("received_at").cast("date").alias("received_day"))
+        .groupBy("received_day", "lookup", "lookup_key")
+        .count()
+    )
+    has_key, is_listed = F.isnotnull("lookup_key") & (F.col("lookup_key") != ""), F.isnotnull("listed")
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
         demand.join(known, ["lookup", "lookup_key"], "left")
-        .withColumn("outcome", F.expr(outcome))
         .groupBy("received_day", "lookup")
         .agg(
-            F.expr("sum(count) AS events"),
-            F.expr("sum(if(outcome = 'no_key', count, 0)) AS no_key"),
-            F.expr("sum(if(outcome = 'hit', count, 0)) AS hits"),
-            F.expr("sum(if(outcome = 'miss', count, 0)) AS misses"),
-            F.expr("count_if(outcome = 'miss') AS missed_keys"),
+            F.sum("count").alias("events"),
+            events_where(~has_key).alias("no_key"),
+            events_where(has_key & is_listed).alias("hits"),
+            events_where(has_key & ~is_listed).alias("misses"),
+            F.count_if(has_key & ~is_listed).alias("missed_keys"),
         )
-        .withColumn("hit_rate", F.expr("hits / events"))
+        .withColumn("hit_rate", F.col("hits") / F.col("events"))
     )
 
 
@@ -54,53 +58,49 @@ def unmatched_url_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("url_prefix IS NOT NULL AND listed IS NULL")
         .groupBy("url_prefix")
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count(DISTINCT username) AS users"),
-            F.expr("min(received_at) AS first_seen"),
-            F.expr("max(received_at) AS last_seen"),
-            F.expr(f"min({EVENT_URL}) AS example_url"),
+            F.count("*").alias("events"),
+            F.count_distinct("username").alias("users"),
+            *arrival_span(),
+            F.min(F.expr(EVENT_URL)).alias("example_url"),
         )
     )
 
 
-def page_parent_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visited URL prefix classified by its closest listed parent path, itself included."""
+def user_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why lookups on arrival missed: sync lag, a released username, a misspelling or an unknown user."""
     inputs = Inputs(spark, data_dir)
-    pages = PAGE.prepare(inputs.page_info()).select("url_prefix AS parent", *PAGE.columns, "true AS listed")
-    # No parent deeper than the deepest listed path can match, however many slashes a URL has.
-    [(deepest,)] = pages.rows.selectExpr(f"greatest(max({slash_count('parent')}), 1)").collect()
-    visited = (
-        PAGE.keyed(inputs.events())
-        .groupBy("url_prefix")
-        .agg(F.expr("count(url_prefix) AS events"))
-        .where("events > 0")
-        .withColumn("slashes", F.expr(slash_count("url_prefix")))
+    log = member_log(inputs)
+    spelling = loose_spelling("username").alias("spelling")
+    ever_held = log.where(is_live()).groupBy("username").agg(F.max("changed_at").alias("last_sighting"))
+    held_now = live_members(log).where("username <> ''").select(spelling).distinct()
+    sightings, spellings = in_parallel(
+        spark, sized, [ever_held.withColumn("sighted", F.lit(True)), held_now.withColumn("alike", F.lit(True))]
     )
-    parents = visited.selectExpr("*", f"explode(sequence(1, least(slashes, {deepest}))) AS depth").withColumn(
-        "parent", F.expr("concat(substring_index(url_prefix, '/', depth), '/')")
+
+    misses = members_on_arrival(inputs.events(), log, columns=["user_id"]).where("username <> '' AND user_id IS NULL")
+    by_history = F.when(F.expr("last_sighting > received_at"), "not_yet_synced").when(F.col("sighted"), "released")
+    per_username = (
+        lookup(misses, sightings, "username", spread_by="msg_id")
+        .groupBy("username", by_history.alias("reason"))
+        .agg(F.count("*").alias("events"), *arrival_span())
     )
-    match = "struct(parent AS matched_prefix, slashes - depth AS levels_up, page_type, page_service)"
     return (
-        lookup(parents, pages, "parent", spread_by="url_prefix")
-        .groupBy("url_prefix", "events")
-        .agg(F.expr(f"max_by({match}, depth) FILTER (WHERE listed) AS closest"))
-        .select("url_prefix", "events", "closest.*")
+        lookup(per_username.select("*", spelling), spellings, "spelling", spread_by="username")
+        .withColumn("reason", F.coalesce("reason", F.when(F.col("alike"), "spelling").otherwise("unknown")))
+        .select(*per_username.columns)
     )
 
 
-def geo_nearest_fallback(spark: SparkSession, data_dir: str, radius_m: int = 10_000) -> DataFrame:
-    """For events whose cell the geo dimension lacks, the area of the nearest town within the radius."""
+def lookup_retry_yield(spark: SparkSession, data_dir: str, retries: int = 6, delay_seconds: float = 5) -> DataFrame:
+    """How many events each further retry of the user lookup would win, to choose how long they should wait.
+
+    The row with null ``retries`` holds the events with a username that even the last retry misses.
+    """
     inputs = Inputs(spark, data_dir)
-    towns = checkpointed(towns_with_ancestors(inputs.areas()))
-    loaded = sized(cell_winners(towns).where(IS_NAMED).selectExpr("geohash AS geo_key", "true AS loaded"))
-    located = GEO.keyed(inputs.events().where(on_globe("lat", "lng")))
-    missed = lookup(located, loaded, "geo_key", spread_by="msg_id").where("loaded IS NULL")
-    sites = towns.where(f"geohash IS NOT NULL AND {IS_NAMED}").selectExpr("area_id AS site", "lat", "lng")
-    names = towns.selectExpr(
-        "area_id AS site", "province AS gps_province", "city AS gps_city", "coalesce(region, '') AS gps_region"
-    )
-    nearest = nearest_sites(missed.select("lat", "lng"), sites, radius_m)
-    placed = lookup(missed, sized(nearest), ["lat", "lng"], spread_by="msg_id")
-    return lookup(placed, sized(names), "site", spread_by="msg_id").selectExpr(
-        "msg_id", "site AS area_id", *GEO.columns, "metres AS distance_m"
+    return (
+        members_on_arrival(inputs.events(), member_log(inputs), Retry(retries, delay_seconds), columns=["user_id"])
+        .where("username <> ''")
+        .groupBy(F.when(F.isnotnull("user_id"), F.col("retries")).alias("retries"))
+        .agg(F.count("*").alias("events"), F.count_distinct("username").alias("usernames"))
+        .withColumn("waited_seconds", F.col("retries") * float(delay_seconds))
     )

@@ -1,41 +1,53 @@
 """Queries on events and messages alone: decoding, derived columns and profiles of what clients send."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import PAGE
 from clickloom.functions.catalog import register_functions
 from clickloom.functions.clock import event_day
 from clickloom.functions.geohash import geohash
-from clickloom.functions.json_values import json_type, last_per_name, marked, parse_document
+from clickloom.functions.json_values import MARK, json_type, last_per_name, marked
 from clickloom.functions.text import map_json
-from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.operators.skew import over_all_cores
-from clickloom.plans.wide import PAGE
-from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode, with_objects
+from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode, with_object
 from clickloom.sources.tables import Inputs
 
 
+def arrival_span() -> list[Column]:
+    """The aggregates ``first_seen`` and ``last_seen``."""
+    return [F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")]
+
+
 def events_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages that decode, as typed events with their properties as JSON text."""
     events = accepted(decode(over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")))
-    return events.drop("received_at").withColumn("properties", F.expr(map_json("properties")))
+    return events.drop("received_at").withColumn("properties", map_json("properties"))
 
 
 def event_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's geohash, reversed store key and URL prefix. Also defines them as SQL functions."""
-    register_functions(spark, "geohash5", "geo_key", "url_prefix")
+    """Each event's geohash, reversed store key and URL prefix.
+
+    Afterwards SQL users can call ``geohash5(lat, lng)`` and ``url_prefix(url)`` by name.
+    """
+    register_functions(spark)
     return (
         PAGE.keyed(Inputs(spark, data_dir).events())
-        .withColumn("geohash", F.expr(geohash("lat", "lng")))
-        .selectExpr("msg_id", "geohash", "reverse(geohash) AS geo_key", "url_prefix")
+        .withColumn("geohash", geohash("lat", "lng"))
+        .select("msg_id", "geohash", F.reverse("geohash").alias("geo_key"), "url_prefix")
     )
 
 
 def properties_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's property map as stable JSON text. Also defines the SQL function ``map_json``."""
-    register_functions(spark, "map_json")
-    texts = Inputs(spark, data_dir).events().selectExpr("msg_id", f"{map_json('properties')} AS properties")
-    return texts.selectExpr("*", "octet_length(properties) AS json_bytes")
+    """Each event's property map as stable JSON text.
+
+    Afterwards SQL users can call ``map_json(properties)`` by name.
+    """
+    register_functions(spark)
+    texts = Inputs(spark, data_dir).events().select("msg_id", map_json("properties").alias("properties"))
+    return texts.withColumn("json_bytes", F.octet_length("properties"))
 
 
 def event_day_by_zone(spark: SparkSession, data_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
@@ -43,14 +55,11 @@ def event_day_by_zone(spark: SparkSession, data_dir: str, zone: str = "Asia/Shan
     return (
         Inputs(spark, data_dir)
         .events()
-        .groupBy(
-            F.expr(f"{event_day('event_time')} AS utc_day"),
-            F.expr(f"{event_day('event_time', zone)} AS local_day"),
-        )
+        .groupBy(event_day("event_time").alias("utc_day"), event_day("event_time", zone).alias("local_day"))
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("min(event_time) AS first_time"),
-            F.expr("max(event_time) AS last_time"),
+            F.count("*").alias("events"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
     )
 
@@ -58,15 +67,12 @@ def event_day_by_zone(spark: SparkSession, data_dir: str, zone: str = "Asia/Shan
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level JSON fields clients send, with which types and since when: schema drift."""
     messages = over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")
+    unmarked_name = F.substr("key", F.lit(len(MARK) + 1))
     return (
-        with_objects(messages, sent=parse_document(marked("payload")))
-        .selectExpr("received_at", f"explode({last_per_name('sent')})")
-        .groupBy(F.expr("substr(key, 2) AS field"), F.expr(f"{json_type('value')} AS json_type"))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(received_at) AS first_seen"),
-            F.expr("max(received_at) AS last_seen"),
-        )
+        with_object(messages, "sent", marked(F.col("payload")))
+        .select("received_at", F.explode(last_per_name("sent")))
+        .groupBy(unmarked_name.alias("field"), json_type(F.col("value")).alias("json_type"))
+        .agg(F.count("*").alias("messages"), *arrival_span())
         .withColumn("declared", F.col("field").isin(*MESSAGE_FIELDS))
         .select("field", "json_type", "declared", "messages", "first_seen", "last_seen")
     )
@@ -76,16 +82,17 @@ def property_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each property key comes with each kind of event, to see which deserve a column."""
     events = Inputs(spark, data_dir).events()
     keys = (
-        events.selectExpr("event_id", "explode(properties) AS (property_key, value)")
+        events.select("event_id", F.explode("properties").alias("property_key", "value"))
         .groupBy("event_id", "property_key")
         .agg(
-            F.expr("count(*) AS entries"),
-            F.expr("count_if(value IS NULL) AS null_values"),
-            F.expr("count(DISTINCT value) AS distinct_values"),
-            F.expr("max(octet_length(value)) AS max_bytes"),
+            F.count("*").alias("entries"),
+            F.count_if(F.isnull("value")).alias("null_values"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.max(F.octet_length("value")).alias("max_bytes"),
         )
     )
     # Wrapped in a struct, the null kind of event matches itself.
-    totals = sized(events.groupBy("event_id").count().selectExpr("struct(event_id) AS kind", "count"))
-    with_totals = lookup(keys.selectExpr("*", "struct(event_id) AS kind"), totals, "kind", spread_by="property_key")
-    return with_totals.selectExpr(*keys.columns, "entries / count AS share")
+    kind = F.struct("event_id").alias("kind")
+    totals = sized(events.groupBy("event_id").count().select(kind, "count"))
+    with_totals = lookup(keys.select("*", kind), totals, "kind", spread_by="property_key")
+    return with_totals.select(*keys.columns, (F.col("entries") / F.col("count")).alias("share"))

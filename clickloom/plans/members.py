@@ -1,102 +1,25 @@
-"""From the member snapshot and its change log to current members, the user dimension and history.
-
-The *log* is the snapshot followed by the changes. A snapshot row is an entry with a null ``seq``,
-which sorts before every change. ``seq`` alone orders entries, so repeats and row order never matter.
-"""
-
-from collections.abc import Iterable
+"""The user dimension, and checks on the member change log that it comes from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import cut_to_millis
+from clickloom.dimensions.members import (
+    PRECEDENCE,
+    TRACKED,
+    is_live,
+    live_members,
+    member_log,
+    member_state,
+    user_dimension,
+    user_timeline,
+)
 from clickloom.operators.components import with_components
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.ordered import following, in_order, min_after, previous, sum_before
-from clickloom.operators.timeline import strongest_claims
+from clickloom.operators.lookup import lookup
+from clickloom.operators.ordered import Previous, in_order
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
-from clickloom.schemas import MEMBER, USER_FIELDS
 from clickloom.sources.tables import Inputs
 
-IS_LIVE = "op <> 'd'"
-
-# Of members who share a username the last one written shows; in the snapshot, the greatest id.
-PRECEDENCE = "struct(seq, id)"
-
-_TRACKED = [name for name in MEMBER if name != "id"]
-
-
-def change_entries(changes: DataFrame) -> DataFrame:
-    """Changes as log entries. The warehouse keeps registration times in milliseconds."""
-    return changes.withColumn("create_time", F.expr(cut_to_millis("create_time")))
-
-
-def snapshot_entries(members: DataFrame) -> DataFrame:
-    """The snapshot's rows as log entries."""
-    return change_entries(
-        members.selectExpr("bigint(NULL) AS seq", "'r' AS op", "CAST(NULL AS timestamp_ntz) AS changed_at", *MEMBER)
-    )
-
-
-def member_log(inputs: Inputs) -> DataFrame:
-    """The whole log."""
-    return snapshot_entries(inputs.members()).unionByName(change_entries(inputs.member_changes()))
-
-
-def latest_entries(log: DataFrame) -> DataFrame:
-    """The entry that counts for each id, which may be a delete."""
-    entry = ", ".join(name for name in log.columns if name != "id")
-    return log.groupBy("id").agg(F.expr(f"max_by(struct({entry}), struct(seq)) AS entry")).select("id", "entry.*")
-
-
-def live_members(log: DataFrame) -> DataFrame:
-    """The latest entry of each member that exists at the end of the log."""
-    return latest_entries(log).where(IS_LIVE)
-
-
-def by_username(members: DataFrame) -> DataFrame:
-    """Live members re-keyed as the user dimension: one ``f`` per non-empty username."""
-    winner = F.expr(f"max_by(struct({', '.join(USER_FIELDS)}), {PRECEDENCE}) AS f")
-    return members.where("username <> ''").groupBy("username").agg(winner)
-
-
-def user_dimension(log: DataFrame) -> DataFrame:
-    """The user dimension at the end of the log."""
-    return by_username(live_members(log))
-
-
-def user_timeline(log: DataFrame, moment: str, fields: Iterable[str] = USER_FIELDS) -> DataFrame:
-    """The user dimension through time, as a timeline of ``fields`` per username.
-
-    ``moment`` is SQL for when an entry becomes visible, null for the snapshot. It needn't rise with
-    ``seq``: an entry counts from its moment until the first moment at which a later one is visible.
-    """
-    visible = log.selectExpr("id", "seq", "op", "username", f"{moment} AS since", f"struct({', '.join(fields)}) AS value")
-    claims = (
-        in_order(visible.distinct(), ["id"], ["seq"], sample_from=log)
-        .scan(until=min_after("since"))
-        .rows.where(f"{IS_LIVE} AND username <> '' AND (since < until) IS NOT FALSE")
-        .selectExpr("username", "since", "until", f"{PRECEDENCE} AS strength", "value")
-    )
-    return strongest_claims(claims, "username")
-
-
-def member_versions(log: DataFrame) -> DataFrame:
-    """Every version of every member with its period of validity.
-
-    A version starts where the carried columns change or a deleted member returns, and ends at the
-    next such start or at a delete.
-    """
-    states = log.selectExpr("id", "seq", "changed_at", f"if({IS_LIVE}, struct({', '.join(_TRACKED)}), NULL) AS state")
-    return (
-        in_order(states.distinct(), ["id"], ["seq"], sample_from=log)
-        .scan(before=previous("struct(state)"))
-        .where("NOT state <=> before.state")
-        .scan(earlier_versions=sum_before("int(state IS NOT NULL)"), valid_to=following("changed_at"))
-        .rows.where("state IS NOT NULL")
-        .selectExpr("id", "int(earlier_versions + 1) AS version", "changed_at AS valid_from", "valid_to", "state.*")
-    )
-
 
 def dim_user_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The username-keyed user dimension, rebuilt in one batch from snapshot and change log."""
@@ -109,49 +32,51 @@ def user_dim_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     A rename gives a delete and a put, removing a shared username's holder puts the next holder, and
     a change that alters nothing visible gives no row.
     """
-    timeline = checkpointed(user_timeline(member_log(Inputs(spark, data_dir)), moment="seq"))
+    timeline = sized(user_timeline(member_log(Inputs(spark, data_dir)), moment=F.col("seq")))
+    action = F.when(F.isnull("value"), "delete").otherwise("put")
     return (
         in_order(timeline, ["username"], ["moment"])
-        .scan(before=previous("struct(value)"))
+        .scan(before=Previous(F.struct("value")))
         .rows.where("moment IS NOT NULL AND NOT value <=> before.value")
-        .selectExpr("moment AS seq", "username", "if(value IS NULL, 'delete', 'put') AS action", "value.*")
+        .select(F.col("moment").alias("seq"), "username", action.alias("action"), "value.*")
     )
 
 
 def member_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest inserts, updates and deletes that bring the member snapshot up to date."""
-    state = f"struct({', '.join(_TRACKED)})"
     ends = (
         member_log(Inputs(spark, data_dir))
+        .withColumn("state", member_state())
         .groupBy("id")
         .agg(
-            F.expr(f"max({state}) FILTER (WHERE seq IS NULL) AS old"),
-            F.expr(f"max_by(if({IS_LIVE}, {state}, NULL), struct(seq)) AS new"),
+            F.first(F.when(F.isnull("seq"), F.col("state")), ignorenulls=True).alias("old"),
+            F.max_by("state", F.struct("seq")).alias("new"),
         )
     )
-    differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in _TRACKED)
-    return ends.where("NOT old <=> new").selectExpr(
-        "id",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
-        f"if(old IS NULL OR new IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns",
-        "old.username AS old_username",
-        "new.username AS new_username",
+    differing = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in TRACKED)
+    return (
+        ends.where("NOT old <=> new")
+        .withColumn("action", F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update"))
+        .withColumn("changed_columns", F.when(F.col("action") == "update", F.concat_ws(",", *differing)))
+        .selectExpr("id", "action", "changed_columns", "old.username AS old_username", "new.username AS new_username")
     )
 
 
 def changelog_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that were replayed, or that don't fit the state their member was in."""
-    log = member_log(Inputs(spark, data_dir))
-    entries = log.groupBy("seq", "id", "op").agg(F.expr("count(*) AS copies"))
-    anomaly = """CASE WHEN op NOT IN ('c', 'u', 'd') THEN 'unknown_op'
-                      WHEN op = 'c' AND was_live THEN 'create_of_live'
-                      WHEN op = 'u' AND was_live IS NOT TRUE THEN 'update_of_absent'
-                      WHEN op = 'd' AND was_live IS NOT TRUE THEN 'delete_of_absent'
-                      WHEN copies > 1 THEN 'replayed' END AS anomaly"""
+    entries = member_log(Inputs(spark, data_dir)).groupBy("seq", "id", "op").agg(F.count("*").alias("copies"))
+    op, was_live = F.col("op"), F.col("was_live").eqNullSafe(True)
+    anomaly = (
+        F.when(~op.isin("c", "u", "d"), "unknown_op")
+        .when((op == "c") & was_live, "create_of_live")
+        .when((op == "u") & ~was_live, "update_of_absent")
+        .when((op == "d") & ~was_live, "delete_of_absent")
+        .when(F.col("copies") > 1, "replayed")
+    )
     return (
-        in_order(entries, ["id"], ["seq"], sample_from=log)
-        .scan(was_live=previous(IS_LIVE))
-        .rows.selectExpr("seq", "id", "op", anomaly, "copies")
+        in_order(sized(entries), ["id"], ["seq"])
+        .scan(was_live=Previous(is_live()))
+        .rows.select("seq", "id", "op", anomaly.alias("anomaly"), "copies")
         .where("seq IS NOT NULL AND anomaly IS NOT NULL")
     )
 
@@ -159,10 +84,10 @@ def changelog_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live members who share a username, which of them the dimension shows, and the events at stake."""
     inputs = Inputs(spark, data_dir)
-    members = live_members(member_log(inputs).select("id", "seq", "op", "username")).where("username <> ''")
+    members = live_members(member_log(inputs)).where("username <> ''")
     shared = (
         members.groupBy("username")
-        .agg(F.expr("count(*) AS holders"), F.expr(f"max_by(id, {PRECEDENCE}) AS shown_id"))
+        .agg(F.count("*").alias("holders"), F.max_by("id", F.struct(*PRECEDENCE)).alias("shown_id"))
         .where("holders > 1")
         .join(inputs.events().groupBy("username").count(), "username", "left")
     )
@@ -176,17 +101,17 @@ def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that are linked, by chains of any length, through a username or phone."""
     log = member_log(Inputs(spark, data_dir))
-    handles = log.selectExpr("id", "posexplode(array(username, phone)) AS (kind, handle)").where("handle <> ''")
+    handles = log.unpivot("id", ["username", "phone"], "kind", "handle").where("handle <> ''")
     # Linking each holder to the handle's smallest id connects them all without pairing them.
     hubs = (
         handles.groupBy("kind", "handle")
-        .agg(F.expr("min(id) AS hub"), F.expr("max(id) AS other"))
+        .agg(F.min("id").alias("hub"), F.max("id").alias("other"))
         .where("hub < other")
         .drop("other")
     )
     links = lookup(handles, sized(hubs), ["kind", "handle"], spread_by="id").selectExpr("id AS a", "hub AS b")
     accounts = checkpointed(with_components(log.select("id").distinct(), "id", links.distinct()))
-    groups = accounts.groupBy("component").agg(F.expr("min(id) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = accounts.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(accounts, sized(groups.where("group_size > 1")), "component", spread_by="id").selectExpr(
         "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

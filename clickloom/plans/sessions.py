@@ -5,57 +5,59 @@ the order of that clock and then of the log. Clients also send placeholder ids,
 assumes that a session fits into one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import PAGE, USER, events_with
 from clickloom.functions.clock import MINUTE_MS, event_day, is_plausible
-from clickloom.operators.lookup import lookup, sized
-from clickloom.operators.ordered import Ordered, following, in_order, previous
+from clickloom.functions.events import count_of, is_event
+from clickloom.operators.lookup import lookup
+from clickloom.operators.ordered import Following, Ordered, Previous, in_order
 from clickloom.operators.pagerank import pagerank
-from clickloom.operators.quantiles import value_at, with_ranks
-from clickloom.plans.wide import DIMENSIONS, PAGE, USER, widened_events
+from clickloom.operators.quantiles import median, ranked_histogram
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
-IN_SESSION = f"(session_id <> '' AND {is_plausible('event_time')})"
-
-# An event's place in its session.
-POSITION = "struct(event_time, msg_id)"
+SESSION_ORDER = ["event_time", "msg_id"]
 
 # A longer silence means that the visitor had left.
 IDLE_LIMIT_MS = 30 * MINUTE_MS
 
 
+def in_session() -> Column:
+    """True for the events that belong to a session."""
+    return (F.col("session_id") != "") & is_plausible("event_time")
+
+
 def in_session_order(inputs: Inputs, events: DataFrame, *columns: str) -> Ordered:
     """The session events among ``events``, narrowed to ``columns`` and arranged for scans along each session.
 
     Oversized sessions are found in the plain event log, which spares that pass any lookups.
     """
-    rows = events.where(IN_SESSION).selectExpr("session_id", "event_time", "msg_id", *columns)
-    return in_order(rows, ["session_id"], ["event_time", "msg_id"], sample_from=inputs.events().where(IN_SESSION))
+    rows = events.where(in_session()).select("session_id", *SESSION_ORDER, *columns)
+    return in_order(rows, ["session_id"], SESSION_ORDER, sample_from=inputs.events().where(in_session()))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session: who, where, how long, entry and exit page, and whether it ordered."""
 
-    def first(column: str) -> str:
-        return f"min_by({column}, {POSITION}) FILTER (WHERE {column} IS NOT NULL)"
+    def position_with(column: str) -> Column:
+        return F.when(F.isnotnull(column), F.struct(*SESSION_ORDER))
 
     return (
-        widened_events(Inputs(spark, data_dir), *DIMENSIONS)
-        .where(IN_SESSION)
+        events_with(Inputs(spark, data_dir), "user_id", "gps_province", "page_type")
+        .where(in_session())
         .groupBy("session_id")
         .agg(
-            F.expr("min(event_time) AS start_time"),
-            F.expr("max(event_time) AS end_time"),
-            F.expr("count(*) AS events"),
-            F.expr("count_if(event_id = 'page_load') AS page_loads"),
-            F.expr("bool_or(event_id <=> 'order') AS ordered"),
-            F.expr(f"{first('user_id')} AS user_id"),
-            F.expr(f"{first('release_channel')} AS release_channel"),
-            F.expr(f"{first('gps_province')} AS gps_province"),
-            F.expr(f"{first('page_type')} AS entry_page_type"),
-            F.expr(f"max_by(page_type, {POSITION}) FILTER (WHERE page_type IS NOT NULL) AS exit_page_type"),
+            F.min("event_time").alias("start_time"),
+            F.max("event_time").alias("end_time"),
+            F.count("*").alias("events"),
+            count_of("page_load").alias("page_loads"),
+            F.bool_or(is_event("order")).alias("ordered"),
+            *(F.min_by(name, position_with(name)).alias(name) for name in ("user_id", "release_channel", "gps_province")),
+            F.min_by("page_type", position_with("page_type")).alias("entry_page_type"),
+            F.max_by("page_type", position_with("page_type")).alias("exit_page_type"),
         )
     )
 
@@ -63,18 +65,17 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_user_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each anonymous event to the next signed-in user of its session, else to the last."""
     inputs = Inputs(spark, data_dir)
-    events = inputs.events().withColumn("username", F.expr("nullif(username, '')"))
+    events = inputs.events().withColumn("username", F.nullif("username", F.lit("")))
     stitched = (
         in_session_order(inputs, events, "username")
-        .scan(later=following("username"), earlier=previous("username"))
+        .scan(later=Following("username"), earlier=Previous("username"))
         .rows.where("username IS NULL")
-        .selectExpr("msg_id", "session_id", "coalesce(later, earlier) AS stitched_username")
+        .select("msg_id", "session_id", F.coalesce("later", "earlier").alias("username"))
     )
-    users = sized(USER.build(inputs).selectExpr("username AS stitched_username", "f.id AS user_id"))
-    strays = events.where(f"username IS NULL AND {IN_SESSION} IS NOT TRUE").select("msg_id", "session_id")
+    strays = events.where(F.isnull("username") & ~in_session().eqNullSafe(True)).select("msg_id", "session_id")
     return (
-        lookup(stitched, users, "stitched_username", spread_by="msg_id")
-        .select(*stitched.columns, "user_id")
+        lookup(stitched, USER.prepare(USER.build(inputs), ["user_id"]), "username", spread_by="msg_id")
+        .selectExpr("msg_id", "session_id", "username AS stitched_username", "user_id")
         .unionByName(strays, allowMissingColumns=True)
     )
 
@@ -82,25 +83,21 @@ def session_user_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_dwell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time spent per day, page type and service, from the gaps between a session's events."""
     inputs = Inputs(spark, data_dir)
-    groups = ["dt", "page_type", "page_service"]
+    groups = ["dt", *PAGE.columns]
+    gap = F.col("next_time") - F.col("event_time")
     dwells = (
-        in_session_order(inputs, widened_events(inputs, PAGE), *PAGE.columns)
-        .scan(next_time=following("event_time"))
-        .rows.selectExpr(
-            f"{event_day('event_time')} AS dt",
-            *PAGE.columns,
-            f"if(next_time - event_time <= {IDLE_LIMIT_MS}, next_time - event_time, NULL) AS dwell",
-        )
+        in_session_order(inputs, events_with(inputs, *PAGE.columns), *PAGE.columns)
+        .scan(next_time=Following("event_time"))
+        .rows.withColumns({"dt": event_day("event_time"), "dwell": F.when(gap <= IDLE_LIMIT_MS, gap)})
     )
-    lower_middle, upper_middle = value_at("dwell", "(ranked + 1) DIV 2"), value_at("dwell", "ranked DIV 2 + 1")
     return (
-        with_ranks(dwells.groupBy(*groups, "dwell").count(), groups, "dwell")
+        ranked_histogram(dwells, groups, "dwell")
         .groupBy(*groups)
         .agg(
-            F.expr("sum(count) AS events"),
-            F.expr("max(ranked) AS measured"),
-            F.expr("coalesce(sum(dwell * count), 0) AS total_ms"),
-            F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median_ms"),
+            F.sum("count").alias("events"),
+            F.max("ranked").alias("measured"),
+            F.sum(F.zeroifnull("dwell") * F.col("count")).alias("total_ms"),
+            median("dwell").alias("median_ms"),
         )
     )
 
@@ -108,62 +105,61 @@ def page_dwell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_type_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between page types within sessions; a null type stands for entering or leaving."""
     inputs = Inputs(spark, data_dir)
-    typed = widened_events(inputs, PAGE).where("page_type IS NOT NULL")
-    moves = """inline(slice(array(
-                   struct(page_type AS from_type, next_type AS to_type),
-                   struct(last_type AS from_type, page_type AS to_type)
-               ), 1, if(last_type IS NULL, 2, 1)))"""
+    typed = events_with(inputs, "page_type").where("page_type IS NOT NULL")
+    onward = F.struct(F.col("page_type").alias("from_type"), F.col("next_type").alias("to_type"))
+    entering = F.struct(F.lit(None).alias("from_type"), F.col("page_type").alias("to_type"))
+    moves = F.when(F.isnull("last_type"), F.array(entering, onward)).otherwise(F.array(onward))
     return (
         in_session_order(inputs, typed, "page_type")
-        .scan(last_type=previous("page_type"), next_type=following("page_type"))
-        .rows.selectExpr("session_id", moves)
+        .scan(last_type=Previous("page_type"), next_type=Following("page_type"))
+        .rows.select("session_id", F.inline(moves))
         .groupBy("from_type", "to_type")
-        .agg(F.expr("count(*) AS moves"), F.expr("count(DISTINCT session_id) AS sessions"))
-        .withColumn("share", F.expr("moves / sum(moves) OVER (PARTITION BY from_type)"))
+        .agg(F.count("*").alias("moves"), F.count_distinct("session_id").alias("sessions"))
+        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_type")))
     )
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and channel, the sessions that view an item, add to the cart, order and pay, in order.
 
-    No session is sorted. The funnel is closed from both ends: it is complete if the first cart after
-    the first view comes before the last order before the last payment.
+    No session is walked through. The funnel is closed from both ends: it is complete if the first cart
+    after the first view comes before the last order before the last payment.
     """
-    events = Inputs(spark, data_dir).events().where(IN_SESSION).withColumn("position", F.expr(POSITION))
-    sessions = checkpointed(
+
+    def position_of(kind: str) -> Column:
+        return F.when(is_event(kind), F.col("position"))
+
+    events = Inputs(spark, data_dir).events().where(in_session()).withColumn("position", F.struct(*SESSION_ORDER))
+    sessions = sized(
         events.groupBy("session_id").agg(
-            F.expr("min(event_time) AS start_time"),
-            F.expr("min_by(release_channel, position) AS release_channel"),
-            F.expr("min(position) FILTER (WHERE event_id = 'item_view') AS first_view"),
-            F.expr("max(position) FILTER (WHERE event_id = 'add_cart') AS last_cart"),
-            F.expr("max(position) FILTER (WHERE event_id = 'order') AS last_order"),
-            F.expr("max(position) FILTER (WHERE event_id = 'pay') AS last_pay"),
+            F.min("event_time").alias("start_time"),
+            F.min_by("release_channel", "position").alias("release_channel"),
+            F.min(position_of("item_view")).alias("first_view"),
+            F.max(position_of("add_cart")).alias("last_cart"),
+            F.max(position_of("order")).alias("last_order"),
+            F.max(position_of("pay")).alias("last_pay"),
         )
     )
-    candidates = sessions.where("first_view < last_cart AND first_view < last_order")
+    may_have_ordered = sessions.rows.where("first_view < last_cart AND first_view < last_order")
+    candidates = sessions.with_rows(may_have_ordered).select("session_id", "first_view", "last_pay")
     middles = (
-        lookup(
-            events.where("event_id IN ('add_cart', 'order')"),
-            sized(candidates.select("session_id", "first_view", "last_pay")),
-            "session_id",
-            spread_by="msg_id",
-        )
+        lookup(events.where("event_id IN ('add_cart', 'order')"), candidates, "session_id", spread_by="msg_id")
         .where("position > first_view")
         .groupBy("session_id")
         .agg(
-            F.expr("min(position) FILTER (WHERE event_id = 'add_cart') AS cart"),
-            F.expr("max(position) FILTER (WHERE event_id = 'order' AND position < last_pay) AS paid_order"),
+            F.min(position_of("add_cart")).alias("cart"),
+            F.max(F.when(F.expr("position < last_pay"), position_of("order"))).alias("paid_order"),
         )
     )
     return (
-        sessions.join(middles, "session_id", "left")
-        .groupBy(F.expr(f"{event_day('start_time')} AS dt"), "release_channel")
+        sessions.rows.join(middles, "session_id", "left")
+        .groupBy(event_day("start_time").alias("dt"), "release_channel")
         .agg(
-            F.expr("count(*) AS sessions"),
-            F.expr("count(first_view) AS viewed"),
-            F.expr("count_if(first_view < last_cart) AS carted"),
-            F.expr("count_if(cart < last_order) AS ordered"),
-            F.expr("count_if(cart < paid_order) AS paid"),
+            F.count("*").alias("sessions"),
+            F.count("first_view").alias("viewed"),
+            F.count_if(F.expr("first_view < last_cart")).alias("carted"),
+            F.count_if(F.expr("cart < last_order")).alias("ordered"),
+            F.count_if(F.expr("cart < paid_order")).alias("paid"),
         )
     )
 
@@ -171,15 +167,15 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """URL prefixes ranked by how much of the visitors' navigation flows into them (PageRank)."""
     inputs = Inputs(spark, data_dir)
-    visits = PAGE.keyed(inputs.events()).where("url_prefix IS NOT NULL")
+    visits = inputs.events().withColumn("target", PAGE.event_key()).where("target IS NOT NULL")
     # A null source marks a visit that is no move, which still makes its prefix a node.
     arrivals = checkpointed(
-        in_session_order(inputs, visits, "url_prefix AS target")
-        .scan(source=previous("target"))
-        .rows.groupBy(F.expr("if(source = target, NULL, source) AS source"), "target")
-        .agg(F.expr("count(*) AS weight"))
-    )
-    nodes = arrivals.groupBy(F.col("target").alias("node")).agg(
-        F.expr("sum(if(source IS NULL, 0, weight)) AS moves_in")
+        in_session_order(inputs, visits, "target")
+        .scan(source=Previous("target"))
+        .rows.withColumn("source", F.nullif("source", "target"))
+        .groupBy("source", "target")
+        .agg(F.count("source").alias("weight"))
     )
-    return pagerank(nodes, arrivals.where("source IS NOT NULL")).selectExpr("node AS url_prefix", "moves_in", "score")
+    nodes = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("moves_in"))
+    scores = pagerank(nodes, arrivals.where("source IS NOT NULL"))
+    return nodes.join(scores, "node").withColumnRenamed("node", "url_prefix")

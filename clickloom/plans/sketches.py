@@ -1,35 +1,38 @@
 """Estimates from summaries of bounded size, for questions whose exact answer costs a large shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import GEO, USER, Dimension, events_with, lookup_keys
 from clickloom.functions.clock import SECOND_MS, epoch_millis, is_plausible
 from clickloom.operators.bloom import build_filter, probe_filter
-from clickloom.operators.lookup import Sized, sized
-from clickloom.operators.ordered import in_order, sum_before
+from clickloom.operators.ordered import CountBefore, in_order
+from clickloom.operators.sizing import Sized, sized
 from clickloom.plans.traffic import dated
-from clickloom.plans.wide import GEO, USER, Dimension, lookup_keys, widened_events
-from clickloom.runtime import in_parallel, written
+from clickloom.runtime import in_parallel, work_folder
 from clickloom.sources.tables import Inputs
+from clickloom.storage.tables import store
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
-# Usernames are hashed first because the sketch would skip the empty one.
-_USER_SKETCH = f"hll_sketch_agg(if(username IS NULL, NULL, xxhash64(username)), {_LOG_REGISTERS}) AS users"
-
 # With this many sampled keys, a rank is off by over 0.5 percent less than once in 10^8 runs.
 _SPLIT_SAMPLE_KEYS = 400_000
 
 
+def _user_sketch() -> Column:
+    """A HyperLogLog sketch of a group's usernames. They are hashed first, or it would skip the empty one."""
+    return F.hll_sketch_agg(F.when(F.isnotnull("username"), F.xxhash64("username")), _LOG_REGISTERS).alias("users")
+
+
 def visitor_totals(summaries: DataFrame) -> DataFrame:
     """Events and estimated visitors at every grain, from the summaries per day and province alone."""
     return (
         summaries.cube("dt", "gps_province")
         .agg(
-            F.expr("array('day_province', 'day', 'province', 'all')[grouping_id()] AS grain"),
-            F.expr("sum(events) AS events"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS users_estimate"),
+            F.lit(["day_province", "day", "province", "all"])[F.grouping_id()].alias("grain"),
+            F.sum("events").alias("events"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_estimate"),
         )
         .select("grain", "dt", "gps_province", "events", "users_estimate")
     )
@@ -38,26 +41,26 @@ def visitor_totals(summaries: DataFrame) -> DataFrame:
 def split_keys(keys: Sized, ranges: int, sample_keys: int = _SPLIT_SAMPLE_KEYS) -> DataFrame:
     """The values of ``key`` that cut distinct keys into even ranges, from the ranks in a uniform sample."""
     one_in = keys.count // sample_keys
-    sample = sized(keys.rows.where(f"pmod(xxhash64(key), {one_in}) = 0")) if one_in > 1 else keys
-    # The key of rank r is the split for every number n with r - 1 < n * count / ranges <= r.
-    first, last = (f"({rank}) * {ranges} DIV {max(sample.count, 1)}" for rank in ("below", "below + 1"))
+    sample = sized(keys.rows.where(F.xxhash64("key") % one_in == 0)) if one_in > 1 else keys
+
+    def splits_up_to(rank: Column) -> Column:
+        return F.floor(rank * ranges / max(sample.count, 1)).cast("int")
+
+    first, last = splits_up_to(F.col("below")) + 1, F.least(splits_up_to(F.col("below") + 1), F.lit(ranges - 1))
     return (
-        in_order(sample.rows, [], ["key"])
-        .scan(below=sum_before("1"))
-        .rows.where(f"{first} < {last}")
-        .selectExpr(f"explode(sequence(int({first}) + 1, int({last}))) AS split_no", "key AS split_key")
-        .where(f"split_no < {ranges}")
+        in_order(sample, [], ["key"])
+        .scan(below=CountBefore())
+        .rows.where(first <= last)
+        .select(F.explode(F.sequence(first, last)).alias("split_no"), F.col("key").alias("split_key"))
     )
 
 
-def approx_visitors_by_province(spark: SparkSession, data_dir: str, summary_folder: str | None = None) -> DataFrame:
-    """Distinct visitors per day and GPS province and in total, from stored HyperLogLog sketches."""
-    summaries = (
-        dated(widened_events(Inputs(spark, data_dir), GEO))
-        .groupBy("dt", "gps_province")
-        .agg(F.expr("count(*) AS events"), F.expr(_USER_SKETCH))
-    )
-    return visitor_totals(written(summaries, summary_folder))
+def approx_visitors_by_province(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Distinct visitors per day and GPS province and in total, from sketches that are stored at ``target``."""
+    group = ["dt", "gps_province"]
+    located = dated(events_with(Inputs(spark, data_dir), "gps_province"))
+    summaries = located.groupBy(*group).agg(F.count("*").alias("events"), _user_sketch())
+    return visitor_totals(store(summaries, target or work_folder(spark, "visitor-sketches"), group).read())
 
 
 def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +68,12 @@ def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         dated(Inputs(spark, data_dir).events())
         .groupBy("dt", "release_channel")
-        .agg(F.expr(_USER_SKETCH))
-        .selectExpr("*", "explode(sequence(0, 6)) AS days_later")
-        .groupBy(F.expr("date_add(dt, days_later) AS dt"), "release_channel")
+        .agg(_user_sketch())
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .groupBy(F.date_add("dt", "days_later").alias("dt"), "release_channel")
         .agg(
-            F.expr("max(hll_sketch_estimate(users)) FILTER (WHERE days_later = 0) AS users_1d"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users)) AS users_7d"),
+            F.max(F.when(F.col("days_later") == 0, F.hll_sketch_estimate("users"))).alias("users_1d"),
+            F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users_7d"),
         )
         .where("users_1d IS NOT NULL")
         .withColumn("users_7d", F.greatest("users_1d", "users_7d"))
@@ -79,18 +82,19 @@ def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of how late events arrive per channel, to judge the five-second watermark."""
+    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return (
         Inputs(spark, data_dir)
         .events()
         .where(is_plausible("event_time"))
-        .withColumn("delay", F.expr(f"{epoch_millis('received_at')} - event_time"))
+        .withColumn("delay", epoch_millis("received_at") - F.col("event_time"))
         .groupBy("release_channel")
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr(f"count_if(delay > {5 * SECOND_MS}) AS over_5s"),
-            F.expr("percentile_approx(delay, array(0.5, 0.95, 0.99), 10000) AS quantiles"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("delay") > 5 * SECOND_MS).alias("over_5s"),
+            F.percentile_approx("delay", list(shares.values()), accuracy=10_000).alias("quantiles"),
         )
-        .selectExpr("*", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+        .withColumns({name: F.get("quantiles", place) for place, name in enumerate(shares)})
         .drop("quantiles")
     )
 
@@ -101,24 +105,27 @@ def approx_hot_lookup_keys(spark: SparkSession, data_dir: str, share: float = 0.
     A frequent-items sketch counts to within a twentieth of that share. Reporting from three quarters
     of the share therefore misses no hot key and lists none that has less than half of it.
     """
-    sketch = f"approx_top_k(lookup_key, {round(2 / share)}, {round(70 / share)})"
+    listed, tracked = F.lit(round(2 / share)), F.lit(round(70 / share))
     return (
         lookup_keys(Inputs(spark, data_dir).events())
         .where("lookup_key <> ''")
         .groupBy("lookup")
-        .agg(F.expr(f"{sketch} AS frequent"), F.expr("count(*) AS keyed_events"))
-        .selectExpr("lookup", "inline(frequent) AS (lookup_key, events_estimate)", "keyed_events")
-        .where(f"events_estimate >= {0.75 * share}D * keyed_events")
+        .agg(
+            F.call_function("approx_top_k", "lookup_key", listed, tracked).alias("frequent"),
+            F.count("*").alias("keyed_events"),
+        )
+        .select("lookup", F.inline("frequent").alias("lookup_key", "events_estimate"), "keyed_events")
+        .where(F.col("events_estimate") >= 0.75 * share * F.col("keyed_events"))
     )
 
 
-def approx_known_user_screen(spark: SparkSession, data_dir: str, summary_folder: str | None = None) -> DataFrame:
-    """Event usernames screened by a stored Bloom filter of the user dimension; false needs no lookup."""
+def approx_known_user_screen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Event usernames screened by a Bloom filter of the user dimension, which is stored at ``target``."""
     inputs = Inputs(spark, data_dir)
     known = sized(USER.build(inputs).select("username"))
-    bloom_filter = sized(written(build_filter(known, "username"), summary_folder))
-    usernames = inputs.events().where("username <> ''").groupBy("username").agg(F.expr("count(*) AS events"))
-    return probe_filter(usernames, "username", bloom_filter, answer="maybe_known")
+    stored = store(build_filter(known, "username"), target or work_folder(spark, "known-users"), ["block"])
+    usernames = inputs.events().where("username <> ''").groupBy("username").agg(F.count("*").alias("events"))
+    return probe_filter(usernames, "username", sized(stored.read()), answer="maybe_known")
 
 
 def approx_store_split_keys(spark: SparkSession, data_dir: str, ranges: int = 16) -> DataFrame:
@@ -126,9 +133,9 @@ def approx_store_split_keys(spark: SparkSession, data_dir: str, ranges: int = 16
     inputs = Inputs(spark, data_dir)
 
     def splits_of(dimension: Dimension) -> DataFrame:
-        keys = sized(dimension.build(inputs).selectExpr(f"{dimension.stored_key} AS key"))
-        splits = split_keys(keys, ranges)
-        return splits.selectExpr(f"'{dimension.name}' AS dimension", "*", f"{keys.count}L AS total_keys")
+        keys = sized(dimension.build(inputs).select(F.col(dimension.stored_key).alias("key")))
+        total = F.lit(keys.count).cast("bigint")
+        return split_keys(keys, ranges).select(F.lit(dimension.name).alias("dimension"), "*", total.alias("total_keys"))
 
     users, cells = in_parallel(spark, splits_of, [USER, GEO])
     return users.union(cells)

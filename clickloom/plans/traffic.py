@@ -1,55 +1,54 @@
 """Reports on who uses the mall, from where and for what.
 
-Each report first condenses the events to the finest grain it needs, so that subtotals and distinct
-counts work on far fewer rows and no busy account or city weighs on a single task.
+Reports with subtotals first condense the events to the finest grain they need, so that distinct counts
+work on far fewer rows and no busy account or city weighs on a single task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import GEO, PAGE, USER, events_with
 from clickloom.functions.clock import completed_years, event_day, is_plausible
-from clickloom.operators.lookup import lookup, sized
-from clickloom.plans.wide import GEO, PAGE, USER, build_dimensions, widen, widened_events
+from clickloom.functions.events import count_of, is_event
+from clickloom.operators.ranking import top_per_key
+from clickloom.operators.sizing import sized
 from clickloom.sources.tables import Inputs
 
 
 def dated(events: DataFrame) -> DataFrame:
     """The events with a plausible device clock, each with its UTC date as ``dt``."""
-    return events.where(is_plausible("event_time")).withColumn("dt", F.expr(event_day("event_time")))
+    return events.where(is_plausible("event_time")).withColumn("dt", event_day("event_time"))
 
 
 def activity_profiles(wide: DataFrame, users: DataFrame) -> DataFrame:
-    """Recency, frequency, orders, usual province and favourite service of each user in the dimension."""
-    facets = {
-        "day": "string(dt)",
-        "order": "order_id",
-        "province": "gps_province",
-        "service": "page_service",
-    }
-    totals = [F.expr("sum(events) AS events"), F.expr("max(last_event_time) AS last_event_time")]
-    stacked = ", ".join(f"'{facet}', {value}" for facet, value in facets.items())
-
-    def commonest(facet: str) -> str:
-        return f"min_by(value, struct(-events, value)) FILTER (WHERE facet = '{facet}')"
-
-    activity = (
+    """Recency, frequency, orders, usual province and favourite service of each user in the dimension.
+
+    The four things to be counted per user are stacked as facets, so that they share their shuffles.
+    """
+    facets = ["dt", "order_id", "gps_province", "page_service"]
+    facet, latest = F.col("facet"), F.max("event_time").alias("event_time")
+
+    def commonest(name: str) -> Column:
+        return F.min_by("value", F.when(facet == name, F.struct(-F.col("events"), "value")))
+
+    per_value = (
         dated(wide.where("username <> ''"))
-        .withColumn("order_id", F.expr("if(event_id = 'order', properties['order_id'], NULL)"))
-        .groupBy("username", "dt", "order_id", "gps_province", "page_service")
-        .agg(F.expr("count(*) AS events"), F.expr("max(event_time) AS last_event_time"))
-        .selectExpr("username", "events", "last_event_time", f"explode(map({stacked})) AS (facet, value)")
+        .withColumn("order_id", F.when(is_event("order"), F.col("properties")["order_id"]))
+        .groupBy("username", *facets)
+        .agg(F.count("*").alias("events"), latest)
+        .withColumn("dt", F.unix_date("dt").cast("string"))
+        .unpivot(["username", "events", "event_time"], facets, "facet", "value")
         .where("value IS NOT NULL")
         .groupBy("username", "facet", "value")
-        .agg(*totals)
-        .groupBy("username")
-        .agg(
-            F.expr("sum(events) FILTER (WHERE facet = 'day') AS events"),
-            F.expr("count_if(facet = 'day') AS active_days"),
-            F.expr("count_if(facet = 'order') AS orders"),
-            F.expr("max(last_event_time) AS last_event_time"),
-            F.expr(f"{commonest('province')} AS usual_province"),
-            F.expr(f"{commonest('service')} AS top_service"),
-        )
+        .agg(F.sum("events").alias("events"), latest)
+    )
+    activity = per_value.groupBy("username").agg(
+        F.sum(F.when(facet == "dt", F.col("events"))).alias("events"),
+        F.count_if(facet == "dt").alias("active_days"),
+        F.count_if(facet == "order_id").alias("orders"),
+        F.max("event_time").alias("last_event_time"),
+        commonest("gps_province").alias("usual_province"),
+        commonest("page_service").alias("top_service"),
     )
     profiles = users.selectExpr("f.id AS user_id", "username").join(activity, "username", "left")
     return profiles.fillna(0, ["events", "active_days", "orders"]).select("user_id", *activity.columns)
@@ -58,15 +57,15 @@ def activity_profiles(wide: DataFrame, users: DataFrame) -> DataFrame:
 def geo_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily events, visitors and sessions per GPS region, with totals per city, province and day."""
     place = list(GEO.columns)
-    visits = dated(widened_events(Inputs(spark, data_dir), GEO)).groupBy("dt", *place, "username", "session_id").count()
+    visits = dated(events_with(Inputs(spark, data_dir), *place)).groupBy("dt", *place, "username", "session_id").count()
     depths = [["dt", *place[:depth]] for depth in range(len(place) + 1)]
     return (
         visits.groupingSets(depths, "dt", *place)
         .agg(
-            F.expr(f"{len(place)} - bit_count(grouping_id()) AS depth"),
-            F.expr("sum(count) AS events"),
-            F.expr("count(DISTINCT username) AS users"),
-            F.expr("count(DISTINCT if(session_id = '', NULL, session_id)) AS sessions"),
+            (len(place) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("count").alias("events"),
+            F.count_distinct("username").alias("users"),
+            F.count_distinct(F.when(F.col("session_id") != "", F.col("session_id"))).alias("sessions"),
         )
         .select("dt", "depth", *place, "events", "users", "sessions")
     )
@@ -78,52 +77,53 @@ def channel_device_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     ``totalled`` has the bits 4, 2 and 1 set for the columns that a row totals over.
     """
     axes = ["release_channel", "device_type", "page_service"]
-    return (
-        widened_events(Inputs(spark, data_dir), USER, PAGE)
+    per_member = (
+        events_with(Inputs(spark, data_dir), "user_id", "page_service")
         .groupBy(*axes, "user_id")
-        .agg(F.expr("count(*) AS events"), F.expr("bool_or(event_id = 'order') AS bought"))
-        .cube(*axes)
+        .agg(F.count("*").alias("events"), count_of("order").alias("orders"))
+    )
+    subsets = [[axis for bit, axis in enumerate(axes) if subset >> bit & 1] for subset in range(2 ** len(axes))]
+    return (
+        per_member.groupingSets([["user_id", *subset] for subset in subsets], "user_id", *axes)
+        .agg(F.grouping_id().alias("totalled"), F.sum("events").alias("events"), F.sum("orders").alias("orders"))
+        .groupBy(F.col("totalled").cast("int"), *axes)
         .agg(
-            F.expr("int(grouping_id()) AS totalled"),
-            F.expr("sum(events) AS events"),
-            F.expr("count(DISTINCT user_id) AS active_members"),
-            F.expr("count(DISTINCT if(bought, user_id, NULL)) AS buyers"),
+            F.sum("events").alias("events"),
+            F.count("user_id").alias("active_members"),
+            F.count_if(F.expr("user_id IS NOT NULL AND orders > 0")).alias("buyers"),
         )
-        .select("totalled", *axes, "events", "active_members", "buyers")
     )
 
 
 def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each registration day, the share of its members who are active a number of days later."""
     inputs = Inputs(spark, data_dir)
-    signups = sized(
-        USER.build(inputs).selectExpr("username", "date(f.create_time) AS cohort_day").where("cohort_day IS NOT NULL")
-    )
-    cohorts = signups.rows.groupBy("cohort_day").agg(F.expr("count(*) AS cohort_size"))
+    members = USER.build(inputs).select("username", F.col("f.create_time").cast("date").alias("cohort_day"))
+    signups = sized(members.where("cohort_day IS NOT NULL"))
+    cohorts = signups.rows.groupBy("cohort_day").agg(F.count("*").alias("cohort_size"))
     active_days = dated(inputs.events()).select("username", "dt").distinct()
     return (
         active_days.join(signups.for_join, "username")
         .where("dt >= cohort_day")
-        .groupBy("cohort_day", F.expr("datediff(dt, cohort_day) AS day_number"))
-        .agg(F.expr("count(*) AS active_members"))
+        .groupBy("cohort_day", F.datediff("dt", "cohort_day").alias("day_number"))
+        .agg(F.count("*").alias("active_members"))
         .join(cohorts, "cohort_day")
-        .selectExpr(
-            "cohort_day", "day_number", "cohort_size", "active_members", "active_members / cohort_size AS retention"
-        )
+        .select("cohort_day", "day_number", "cohort_size", "active_members")
+        .withColumn("retention", F.col("active_members") / F.col("cohort_size"))
     )
 
 
 def member_segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services each gender and ten-year age band uses, by the age on the day of the event."""
+    wide = events_with(Inputs(spark, data_dir), "user_id", "register_gender", "register_birthday", "page_service")
     return (
-        dated(widened_events(Inputs(spark, data_dir), USER, PAGE))
-        .where("user_id IS NOT NULL")
-        .withColumn("age_band", F.expr(f"int({completed_years('register_birthday', 'dt')} DIV 10 * 10)"))
+        dated(wide.where("user_id IS NOT NULL"))
+        .withColumn("age_band", (F.floor(completed_years("register_birthday", "dt") / 10) * 10).cast("int"))
         .groupBy("register_gender", "age_band", "page_service")
         .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count(DISTINCT user_id) AS active_members"),
-            F.expr("count_if(event_id = 'add_cart') AS carts"),
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("active_members"),
+            count_of("add_cart").alias("carts"),
         )
     )
 
@@ -131,33 +131,27 @@ def member_segment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_vs_gps_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where members registered against where their events come from, province by province."""
     return (
-        widened_events(Inputs(spark, data_dir), USER, GEO)
+        events_with(Inputs(spark, data_dir), "user_id", "register_province", "gps_province")
         .where("register_province IS NOT NULL AND gps_province IS NOT NULL")
         .groupBy("register_province", "gps_province")
         .agg(
-            F.expr("register_province <> gps_province AS away"),
-            F.expr("count(*) AS events"),
-            F.expr("count(DISTINCT user_id) AS active_members"),
+            (F.col("register_province") != F.col("gps_province")).alias("away"),
+            F.count("*").alias("events"),
+            F.count_distinct("user_id").alias("active_members"),
         )
-        .withColumn("share", F.expr("events / sum(events) OVER (PARTITION BY register_province)"))
+        .withColumn("share", F.col("events") / F.sum("events").over(Window.partitionBy("register_province")))
     )
 
 
 def top_pages_per_city(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The URL prefixes with the most visitors in each GPS city."""
-    inputs = Inputs(spark, data_dir)
-    dimensions = build_dimensions(inputs, GEO, PAGE)
-    # Spark applies the limit before the shuffle too, so a city sends at most `top` rows per task.
-    rank = "row_number() OVER (PARTITION BY gps_province, gps_city ORDER BY users DESC, events DESC, url_prefix)"
-    leaders = (
-        PAGE.keyed(widen(inputs.events(), {GEO: dimensions[GEO]}))
+    city = ["gps_province", "gps_city"]
+    visited = (
+        events_with(Inputs(spark, data_dir), *city, "page_type")
         .where("gps_city IS NOT NULL")
-        .groupBy("gps_province", "gps_city", "url_prefix")
-        .agg(F.expr("count(DISTINCT username) AS users"), F.expr("count(url_prefix) AS events"))
+        .groupBy(*city, "url_prefix", "page_type")
+        .agg(F.count_distinct("username").alias("users"), F.count("url_prefix").alias("events"))
         .where("events > 0")
-        .withColumn("page_rank", F.expr(rank))
-        .where(f"page_rank <= {top}")
-    )
-    return lookup(leaders, dimensions[PAGE], "url_prefix", spread_by="gps_city").select(
-        "gps_province", "gps_city", "page_rank", "url_prefix", "page_type", "users", "events"
     )
+    leaders = top_per_key(visited, city, [F.desc("users"), F.desc("events"), "url_prefix"], top, rank="page_rank")
+    return leaders.select(*city, "page_rank", "url_prefix", "page_type", "users", "events")

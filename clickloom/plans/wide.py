@@ -1,129 +1,21 @@
-"""The wide event: each event with its member's registration, its GPS area and its page."""
-
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+"""The wide view in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickloom import schemas
-from clickloom.functions.geohash import geo_key
-from clickloom.functions.text import map_json, url_prefix
-from clickloom.operators.lookup import Sized, lookup, sized
-from clickloom.plans.areas import geo_dimension
-from clickloom.plans.members import member_log, user_dimension
-from clickloom.runtime import in_parallel
-from clickloom.schemas import Schema
+from clickloom.dimensions.widening import build_dimensions, flat, widen
+from clickloom.operators.skew import over_all_cores
 from clickloom.sources.tables import Inputs
-from clickloom.storage.tables import KeyedTable
 
 WIDE_VIEW = "wide_view"
 
-EVENT_URL = "properties['url']"
-
-
-@dataclass(frozen=True, eq=False)
-class Dimension:
-    """How a dimension is stored, how an event finds its row, and which wide columns that row fills."""
-
-    name: str
-    schema: Schema
-    key: str
-    key_sql: str
-    columns: Mapping[str, str]
-    build: Callable[[Inputs], DataFrame]
-
-    @property
-    def stored_key(self) -> str:
-        return next(iter(self.schema))
-
-    def table(self, spark: SparkSession, path: str) -> KeyedTable:
-        return KeyedTable(spark, path, self.schema, [self.stored_key])
-
-    def keyed(self, events: DataFrame) -> DataFrame:
-        """The events with this dimension's lookup key, computed unless they have it already."""
-        return events if self.key in events.columns else events.withColumn(self.key, F.expr(self.key_sql))
-
-    def prepare(self, stored: DataFrame) -> Sized:
-        """Stored rows made ready for lookups: under the wide event's column names, and measured."""
-        values = (f"f.{field} AS {column}" for column, field in self.columns.items())
-        return sized(stored.selectExpr(f"{self.stored_key} AS {self.key}", *values))
-
-
-USER = Dimension(
-    name="user",
-    schema=schemas.USER_DIMENSION,
-    key="username",
-    key_sql="username",
-    columns={
-        "user_id": "id",
-        "register_phone": "phone",
-        "user_status": "status",
-        "register_time": "create_time",
-        "register_gender": "gender",
-        "register_birthday": "birthday",
-        "register_province": "province",
-        "register_city": "city",
-        "register_job": "job",
-        "register_source_type": "source_type",
-    },
-    build=lambda inputs: user_dimension(member_log(inputs)),
-)
-
-GEO = Dimension(
-    name="geo",
-    schema=schemas.GEO_DIMENSION,
-    key="geo_key",
-    key_sql=geo_key("lat", "lng"),
-    columns={"gps_province": "province", "gps_city": "city", "gps_region": "region"},
-    build=lambda inputs: geo_dimension(inputs.areas()),
-)
-
-PAGE = Dimension(
-    name="page",
-    schema=schemas.PAGE_DIMENSION,
-    key="url_prefix",
-    key_sql=url_prefix(EVENT_URL),
-    columns={"page_type": "pt", "page_service": "sv"},
-    build=Inputs.page_info,
-)
-
-DIMENSIONS = (USER, GEO, PAGE)
-
-
-def build_dimensions(inputs: Inputs, *dimensions: Dimension) -> dict[Dimension, Sized]:
-    """The given dimensions, built side by side from the inputs and ready for lookups."""
-    prepared = in_parallel(inputs.spark, lambda dimension: dimension.prepare(dimension.build(inputs)), dimensions)
-    return dict(zip(dimensions, prepared))
-
-
-def widen(events: DataFrame, dimensions: Mapping[Dimension, Sized], spread_by: str = "msg_id") -> DataFrame:
-    """Add each dimension's key and columns. A miss leaves nulls; no event is dropped or multiplied."""
-    for dimension, rows in dimensions.items():
-        events = lookup(dimension.keyed(events), rows, dimension.key, spread_by=spread_by)
-    return events
-
-
-def widened_events(inputs: Inputs, *dimensions: Dimension) -> DataFrame:
-    """The event log widened by just the dimensions that the caller needs."""
-    return widen(inputs.events(), build_dimensions(inputs, *dimensions))
-
-
-def lookup_keys(events: DataFrame, *columns: str) -> DataFrame:
-    """Three rows per event: ``columns``, the name of a ``lookup`` and the event's ``lookup_key`` for it."""
-    pairs = ", ".join(f"struct('{dimension.name}' AS lookup, {dimension.key_sql} AS lookup_key)" for dimension in DIMENSIONS)
-    return events.selectExpr(*columns, f"inline(array({pairs}))")
-
 
-def flat(wide: DataFrame) -> DataFrame:
-    """The wide event's columns in their order, with the property map as JSON text."""
-    return wide.selectExpr(
-        *(f"{map_json(name)} AS {name}" if name == "properties" else name for name in schemas.WIDE_EVENT)
-    )
+def fully_widened(inputs: Inputs) -> DataFrame:
+    """The event log with every column of the three dimensions."""
+    return widen(over_all_cores(inputs.events(), "msg_id"), build_dimensions(inputs))
 
 
 def wide_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its member, area and page; also offered to SQL users as ``wide_view``."""
-    wide = flat(widened_events(Inputs(spark, data_dir), *DIMENSIONS))
+    wide = flat(fully_widened(Inputs(spark, data_dir)))
     wide.createOrReplaceTempView(WIDE_VIEW)
     return wide

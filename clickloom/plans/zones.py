@@ -1,11 +1,12 @@
 """Zones of heavy traffic that ignore administrative borders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.geohash import GRID_COLUMNS, cell_geohash, grid_column, grid_row, on_globe
 from clickloom.operators.components import with_components
-from clickloom.operators.lookup import lookup, sized
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
@@ -13,9 +14,9 @@ from clickloom.sources.tables import Inputs
 _NEIGHBOUR_STEPS = [(1, 0), (-1, 1), (0, 1), (1, 1)]
 
 
-def _cell_number(east: int = 0, north: int = 0) -> str:
+def _cell_number(east: int = 0, north: int = 0) -> Column:
     """A cell's number. Columns wrap around longitude 180; a row beyond the pole numbers no real cell."""
-    return f"(grid_row + {north}) * {GRID_COLUMNS} + pmod(grid_column + {east}, {GRID_COLUMNS})"
+    return (F.col("grid_row") + north) * GRID_COLUMNS + F.pmod(F.col("grid_column") + east, GRID_COLUMNS)
 
 
 def busy_geo_zones(spark: SparkSession, data_dir: str, min_events: int = 10) -> DataFrame:
@@ -24,21 +25,19 @@ def busy_geo_zones(spark: SparkSession, data_dir: str, min_events: int = 10) ->
         Inputs(spark, data_dir)
         .events()
         .where(on_globe("lat", "lng"))
-        .groupBy(F.expr(f"{grid_column('lng')} AS grid_column"), F.expr(f"{grid_row('lat')} AS grid_row"))
-        .agg(F.expr("count(*) AS events"))
-        .where(f"events >= {min_events}")
-        .selectExpr("*", f"{_cell_number()} AS cell", f"{cell_geohash('grid_column', 'grid_row')} AS geohash")
-    )
-    neighbours = ", ".join(_cell_number(*step) for step in _NEIGHBOUR_STEPS)
-    touching = cells.rows.selectExpr("cell AS a", f"explode(array({neighbours})) AS b").join(
-        cells.select("cell AS b").for_join, "b", "left_semi"
+        .groupBy(grid_column("lng").alias("grid_column"), grid_row("lat").alias("grid_row"))
+        .agg(F.count("*").alias("events"))
+        .where(F.col("events") >= min_events)
+        .withColumns({"cell": _cell_number(), "geohash": cell_geohash("grid_column", "grid_row")})
     )
+    neighbours = F.explode(F.array(*(_cell_number(*step) for step in _NEIGHBOUR_STEPS)))
+    adjacent = cells.rows.select(F.col("cell").alias("a"), neighbours.alias("b"))
+    touching = adjacent.join(cells.select(F.col("cell").alias("b")).for_join, "b", "left_semi")
+
     zoned = checkpointed(with_components(cells.rows, "cell", touching))
     zones = zoned.groupBy("component").agg(
-        F.expr("min(geohash) AS zone_id"),
-        F.expr("count(*) AS zone_cells"),
-        F.expr("sum(events) AS zone_events"),
+        F.min("geohash").alias("zone_id"), F.count("*").alias("zone_cells"), F.sum("events").alias("zone_events")
     )
-    return lookup(zoned, sized(zones), "component", spread_by="cell").select(
+    return lookup(zoned, cells.with_rows(zones), "component", spread_by="cell").select(
         "geohash", "events", "zone_id", "zone_cells", "zone_events"
     )

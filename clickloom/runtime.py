@@ -7,8 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -65,12 +64,11 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def measured(
-    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, **measures: str
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once through ``keep`` and take the given SQL aggregates in the same pass."""
+    """Compute ``rows`` once through ``keep`` and take the given aggregates in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    kept = keep(rows.observe(observation, *aggregates))
+    kept = keep(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return kept, observation.get
 
 

@@ -1,12 +1,13 @@
 """The analytic table: wide events split by day, in text columns of limited width."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.widening import GEO, flat
 from clickloom.functions.clock import event_day
-from clickloom.plans.wide import GEO, flat
 from clickloom.schemas import FLAT_WIDE_EVENT, pick
 from clickloom.storage.tables import AppendTable, Write
 
@@ -25,17 +26,27 @@ def analytic_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, ANALYTIC_ROW, day_column="dt")
 
 
+def rejects_table(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, path, REJECTED_ROW)
+
+
 def analytic_rows(wide: DataFrame, zone: str = "UTC") -> DataFrame:
     """Wide events in the table's layout. ``dt`` is the event's own day, null for an absurd clock."""
-    return flat(wide).withColumn("dt", F.expr(event_day("event_time", zone))).selectExpr(*ANALYTIC_ROW)
+    return flat(wide).withColumn("dt", event_day("event_time", zone)).selectExpr(*ANALYTIC_ROW)
+
 
+def split_by_limits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The analytic rows that fit every limit, and the others.
 
-def with_excess(rows: DataFrame) -> DataFrame:
-    """Add ``over_limit``, the sorted names of the columns that are too long, and ``excess_bytes``."""
-    limits = sorted(TEXT_LIMITS.items())
-    names = ", ".join(f"if(octet_length({name}) > {limit}, '{name}', NULL)" for name, limit in limits)
-    excess = " + ".join(f"greatest(octet_length({name}) - {limit}L, 0)" for name, limit in limits)
-    return rows.selectExpr("*", f"concat_ws(',', {names}) AS over_limit", f"{excess} AS excess_bytes")
+    The others get ``over_limit``, the sorted names of their columns that are too long, and ``excess_bytes``.
+    """
+    excess = {name: F.octet_length(name) - limit for name, limit in sorted(TEXT_LIMITS.items())}
+    is_too_long = F.greatest(F.lit(0), *excess.values()) > 0
+    faults = {
+        "over_limit": F.concat_ws(",", *(F.when(extra > 0, name) for name, extra in excess.items())),
+        "excess_bytes": sum((F.greatest(extra, F.lit(0)) for extra in excess.values()), F.lit(0).cast("bigint")),
+    }
+    return rows.where(~is_too_long), rows.where(is_too_long).withColumns(faults)
 
 
 @dataclass(frozen=True)
@@ -47,17 +58,32 @@ class AnalyticOutput:
     zone: str = "UTC"
 
     def writes(self, wide: DataFrame) -> list[Write]:
-        rows = with_excess(analytic_rows(wide, self.zone))
+        fitting, rejected = split_by_limits(analytic_rows(wide, self.zone))
         return [
-            analytic_table(wide.sparkSession, self.path).appending(rows.where("excess_bytes = 0")),
-            self._rejects(wide.sparkSession).appending(rows.where("excess_bytes > 0")),
+            analytic_table(wide.sparkSession, self.path).appending(fitting),
+            rejects_table(wide.sparkSession, self.rejects_path).appending(rejected),
         ]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return analytic_table(spark, self.path).read()
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return self._rejects(spark).read()
+        return rejects_table(spark, self.rejects_path).read()
+
+
+@dataclass(frozen=True)
+class AnalyticDatabase:
+    """Loads the events that fit into an outside store, through any Spark data source such as ``jdbc``.
 
-    def _rejects(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, self.rejects_path, REJECTED_ROW)
+    A batch may be sent again after a stop, so the store should keep one row per ``msg_id``.
+    """
+
+    data_source: str
+    options: Mapping[str, str] = field(repr=False)
+    rejects_path: str
+    zone: str = "UTC"
+
+    def writes(self, wide: DataFrame) -> list[Write]:
+        fitting, rejected = split_by_limits(analytic_rows(wide, self.zone))
+        fitting.write.format(self.data_source).options(**self.options).mode("append").save()
+        return [rejects_table(wide.sparkSession, self.rejects_path).appending(rejected)]

@@ -1,16 +1,15 @@
 """A dimension as the byte cells that a wide-column store loads in bulk."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FAMILY = "f"
 
-CELL = {"row_key": "binary", "family": "binary", "qualifier": "binary", "value": "binary"}
+CELL_KEY = ["row_key", "family", "qualifier"]
 
 
 def dimension_cells(dimension: DataFrame, key: str) -> DataFrame:
     """One UTF-8 cell per non-null text field of each row. Such a store keeps null as an absent cell."""
-    fields = ", ".join(f"'{name}', {FAMILY}.{name}" for name in dimension.schema[FAMILY].dataType.names)
-    cells = dimension.selectExpr(
-        f"{key} AS row_key", f"'{FAMILY}' AS family", f"explode(map({fields})) AS (qualifier, value)"
-    )
-    return cells.where("value IS NOT NULL").selectExpr(*(f"binary({name}) AS {name}" for name in CELL))
+    rows = dimension.select(F.col(key).alias("row_key"), F.lit(FAMILY).alias("family"), f"{FAMILY}.*")
+    cells = rows.unpivot(["row_key", "family"], None, "qualifier", "value").where("value IS NOT NULL")
+    return cells.select(*(F.col(name).cast("binary") for name in cells.columns))

@@ -1,11 +1,12 @@
 """The interface of an output for wide events, and the two plainest ones."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans.wide import flat
+from clickloom.dimensions.widening import flat
 from clickloom.schemas import FLAT_WIDE_EVENT
 from clickloom.storage.tables import AppendTable, Write
 
@@ -40,3 +41,8 @@ class Console:
     def writes(self, wide: DataFrame) -> list[Write]:
         flat(wide).show(self.rows, truncate=False)
         return []
+
+
+def deliver(wide: DataFrame, outputs: Iterable[Output]) -> list[Write]:
+    """The table writes of all outputs for a batch of wide events."""
+    return [write for output in outputs for write in output.writes(wide)]

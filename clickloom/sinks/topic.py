@@ -16,14 +16,14 @@ _JSON_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS", "dateFormat":
 
 def encode_wide(wide: DataFrame) -> DataFrame:
     """One record per wide event: its ``msg_id`` as the key and its other columns as a JSON object."""
-    value = F.to_json(F.expr(f"struct({', '.join(WIDE_FIELDS)})"), _JSON_FORMATS)
-    return wide.select(F.expr("string(msg_id) AS key"), value.alias("value"))
+    value = F.to_json(F.struct(*WIDE_FIELDS), _JSON_FORMATS)
+    return wide.select(F.col("msg_id").cast("string").alias("key"), value.alias("value"))
 
 
 def decode_wide(records: DataFrame) -> DataFrame:
     """The wide events in records. Missing fields give null; a damaged record fails the job."""
-    fields = F.from_json(F.expr("string(value)"), ddl(WIDE_FIELDS), {**_JSON_FORMATS, "mode": "FAILFAST"})
-    return records.select(F.expr("bigint(string(key)) AS msg_id"), F.inline(F.array(fields)))
+    fields = F.from_json(F.col("value").cast("string"), ddl(WIDE_FIELDS), {**_JSON_FORMATS, "mode": "FAILFAST"})
+    return records.select(F.col("key").cast("string").cast("bigint").alias("msg_id"), F.inline(F.array(fields)))
 
 
 @dataclass(frozen=True)

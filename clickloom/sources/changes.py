@@ -1,6 +1,7 @@
 """Decode the JSON envelopes in which change-data-capture tools publish a table's changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.clock import from_epoch_millis
@@ -13,25 +14,21 @@ _ENVELOPE = f"op string, before {_ROW_IMAGE}, after {_ROW_IMAGE}"
 def decode_member_changes(messages: DataFrame) -> DataFrame:
     """Member changes from messages of the form ``{"op": ..., "before": ..., "after": ...}``.
 
-    A change's ``seq`` is its message's place in the topic, which orders a member's changes as long as
-    the topic is keyed by member id. The null messages that follow deletes are skipped. An unreadable
-    envelope fails the job, because skipping it would leave the dimension wrong for good.
+    A change's ``seq`` is its message's place in the topic. That orders all changes if the topic has one
+    partition, and each member's changes if it is keyed by member id. The null messages that follow deletes
+    are skipped. An unreadable envelope fails the job, since skipping it would leave the dimension wrong.
     """
-    envelope = f"from_json(payload, '{_ENVELOPE}', map('mode', 'FAILFAST'))"
-    incomplete = "raise_error(concat('Change message ', msg_id, ' lacks its operation or member id'))"
+    envelope = F.from_json("payload", _ENVELOPE, {"mode": "FAILFAST"})
+    complaint = F.format_string("Change message %d lacks its operation or member id", "seq")
     converted = {
-        "id": f"if(image.id IS NULL OR op IS NULL, {incomplete}, image.id)",
-        "create_time": from_epoch_millis("image.create_time"),
-        "birthday": "date_from_unix_date(image.birthday)",
+        "id": F.when(F.isnull("id") | F.isnull("op"), F.raise_error(complaint)).otherwise(F.col("id")),
+        "create_time": from_epoch_millis(F.col("create_time")),
+        "birthday": F.date_from_unix_date("birthday"),
     }
     return (
         messages.where("payload IS NOT NULL")
-        .selectExpr("msg_id", "received_at", f"inline(array({envelope}))")
-        .selectExpr("*", "if(op = 'd', before, after) AS image")
-        .selectExpr(
-            "msg_id AS seq",
-            "op",
-            "received_at AS changed_at",
-            *(f"{converted.get(name, f'image.{name}')} AS {name}" for name in schemas.MEMBER),
-        )
+        .select(F.col("msg_id").alias("seq"), F.col("received_at").alias("changed_at"), F.inline(F.array(envelope)))
+        .withColumn("image", F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")))
+        .select("seq", "op", "changed_at", "image.*")
+        .withColumns(converted)
     )

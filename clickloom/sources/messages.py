@@ -1,6 +1,9 @@
 """Decode the clients' raw JSON messages into typed events, or say why that isn't possible."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions import json_values as json
@@ -18,81 +21,88 @@ MESSAGE_FIELDS = {
     "properties": "properties",
 }
 
-_DECLARED = {name: schemas.EVENT_FIELDS[column] for name, column in MESSAGE_FIELDS.items()}
-_CAN_FAIL = [name for name, kind in _DECLARED.items() if kind != "string"]
+_NUMBER_FIELDS = {"eventTime": "bigint", "lat": "double", "lng": "double"}
+_CONVERTED_FIELDS = [*_NUMBER_FIELDS, "properties"]
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Every message with its event columns and, if it is malformed, a ``reason`` and ``field``.
+    """Every message with its event columns and, if it is malformed, a ``reason``, ``field`` and its ``payload``.
 
     Missing and null fields give null, unknown fields are ignored, numbers may be quoted, and any
     value is accepted where text belongs. The reasons are ``empty``, ``not_object`` and ``bad_field``;
     the last names the first field that doesn't convert. If ``strict``, a malformed message fails the
     job, which names it. Works on batches and streams alike.
-
-    Most messages have exactly the declared types and are parsed once. Only the others are read
-    again, as plain text and with marked types.
     """
-    parsed = with_objects(messages, typed=json.parse_document("payload", _DECLARED))
-    unusual = "if(typed IS NULL, payload, NULL)"
-    parsed = with_objects(
-        parsed,
-        texts=json.parse_document(unusual, dict.fromkeys(_DECLARED, "string")),
-        marks=json.parse_document(json.marked(unusual), {json.MARK + name: "string" for name in _CAN_FAIL}),
-    )
-    converted = _computed_once(
-        parsed,
-        **{column: f"if(texts IS NULL, typed.{name}, {_lenient(name)})" for name, column in MESSAGE_FIELDS.items()},
+    sent, converted, payload = F.col("sent"), F.col("converted"), F.col("payload")
+    rows = _settle_doubts(_convert_texts(with_object(messages, "sent", payload, MESSAGE_FIELDS)))
+
+    is_malformed = sent.isNull() | F.isnotnull("field")
+    reason = (
+        F.when(F.isnotnull("field"), "bad_field")
+        .when(F.btrim(payload, F.lit(" \t\r\n")) != "", "not_object")
+        .otherwise("empty")
     )
-
-    failures = (f"WHEN {_mark(name)} IS NOT NULL AND {MESSAGE_FIELDS[name]} IS NULL THEN '{name}'" for name in _CAN_FAIL)
-    is_malformed = "(typed IS NULL AND texts IS NULL) OR field IS NOT NULL"
-    reason = r"""CASE WHEN field IS NOT NULL THEN 'bad_field'
-                      WHEN btrim(payload, ' \t\r\n') <> '' THEN 'not_object' ELSE 'empty' END"""
     if strict:
-        reason = f"string(raise_error(concat_ws(' ', 'Message', string(msg_id), 'is malformed:', {reason}, field)))"
-    return converted.selectExpr("*", f"CASE {' '.join(failures)} END AS field").selectExpr(
-        *(column for column in schemas.EVENT if column != "properties"),
-        f"{json.last_per_name('properties')} AS properties",
-        f"if({is_malformed}, {reason}, NULL) AS reason",
-        "field",
-        f"if({is_malformed}, payload, NULL) AS payload",
+        complaint = F.concat_ws(" ", F.lit("Message"), "msg_id", F.lit("is malformed:"), reason, "field")
+        reason = F.raise_error(complaint).cast("string")
+    values = {
+        column: (converted if name in _CONVERTED_FIELDS else sent)[name] for name, column in MESSAGE_FIELDS.items()
+    }
+    outcome = {"reason": F.when(is_malformed, reason), "payload": F.when(is_malformed, payload)}
+    return (
+        rows.withColumns({**values, "field": _first_unconverted()})
+        .withColumns({**outcome, "properties": json.last_per_name("properties")})
+        .select(*schemas.EVENT, "reason", "field", "payload")
     )
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The events among decoded messages."""
-    return decoded.where("reason IS NULL").selectExpr(*schemas.EVENT)
+    return decoded.where("reason IS NULL").select(*schemas.EVENT)
 
 
 def malformed(decoded: DataFrame) -> DataFrame:
     """The messages that gave no event, with the reason and their raw text."""
-    return decoded.where("reason IS NOT NULL").selectExpr(*schemas.QUARANTINE)
+    return decoded.where("reason IS NOT NULL").select(*schemas.QUARANTINE)
+
 
+def with_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str] | None = None) -> DataFrame:
+    """Add a column with the JSON object in ``text``, its fields as text; null if the text is anything else."""
+    return _computed_once(rows, name, json.parse_document(text, fields)).withColumn(name, json.only_object(name))
 
-def with_objects(rows: DataFrame, **documents: str) -> DataFrame:
-    """Add the object of each parsed document as a column."""
-    objects = (f"{json.only_object(name)} AS {name}" for name in documents)
-    return _computed_once(rows, **documents).selectExpr(*rows.columns, *objects)
 
+def _convert_texts(rows: DataFrame) -> DataFrame:
+    """Add the struct ``converted``, judging each field by its text alone. That settles nearly all messages."""
+    sent = F.col("sent")
+    numbers = (json.text_as_number(sent[name], kind).alias(name) for name, kind in _NUMBER_FIELDS.items())
+    properties = F.from_json(F.when(sent["properties"].startswith("{"), sent["properties"]), json.TEXT_MAP)
+    return _computed_once(rows, "converted", F.struct(*numbers, properties.alias("properties")))
 
-def _mark(name: str) -> str:
-    return f"marks.`{json.MARK}{name}`"
+
+def _settle_doubts(rows: DataFrame) -> DataFrame:
+    """Correct ``converted`` where a field's JSON type matters, by parsing just those messages again.
+
+    The number 1.5 is a time but the string "1.5" is none, and a string that spells an object is no object.
+    """
+    payload, typed, converted = F.col("payload"), F.col("typed"), F.col("converted")
+    may_quote_object = payload.contains('"{') | payload.contains('"\\u007')
+    doubtful = F.when(_first_unconverted().isNotNull() | may_quote_object, payload)
+    rows = with_object(rows, "typed", json.marked(doubtful), [json.MARK + name for name in _CONVERTED_FIELDS])
+
+    numbers = (
+        F.coalesce(converted[name], json.marked_as_number(typed[json.MARK + name], kind)).alias(name)
+        for name, kind in _NUMBER_FIELDS.items()
+    )
+    properties = F.when(typed.isNull() | typed[json.MARK + "properties"].startswith("{"), converted["properties"])
+    return _computed_once(rows, "converted", F.struct(*numbers, properties.alias("properties")))
 
 
-def _lenient(name: str) -> str:
-    """A field of a message that strays from the declared types; null if it doesn't convert."""
-    kind = _DECLARED[name]
-    if kind == "string":
-        return f"texts.{name}"
-    if kind == "bigint":
-        return json.as_bigint(_mark(name))
-    if kind == "double":
-        return json.as_double(_mark(name))
-    return f"from_json(if({json.json_type(_mark(name))} = 'object', texts.{name}, NULL), '{kind}')"
+def _first_unconverted() -> Column:
+    """The name of the first field that was sent but has no converted value."""
+    failures = (F.when(F.isnotnull(f"sent.{name}") & F.isnull(f"converted.{name}"), name) for name in _CONVERTED_FIELDS)
+    return F.coalesce(*failures)
 
 
-def _computed_once(rows: DataFrame, **columns: str) -> DataFrame:
-    """Add costly columns through a one-row generator, so later filters reuse rather than repeat them."""
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a one-row generator, so that later filters reuse rather than repeat it."""
+    return rows.withColumn(name, F.explode(F.array(value)))

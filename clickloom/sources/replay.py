@@ -5,18 +5,12 @@ from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from clickloom.functions.clock import utc_moment
 from clickloom.storage.tables import AppendTable, commit
 
 
-def even_pauses(archive: DataFrame, deliveries: int) -> list[datetime]:
-    """The moments that cut the archive's span of ``received_at`` into equally long deliveries."""
-    [(first, last)] = archive.selectExpr("min(received_at)", "max(received_at)").collect()
-    if first is None:
-        return []
-    return [first + (last - first) * part / deliveries for part in range(1, deliveries)]
-
-
 def replay(archive: DataFrame, topic: str, pauses: Sequence[datetime]) -> Iterator[None]:
     """Deliver the rows received before each pause, and finally the rest; yield after each delivery.
 
@@ -26,8 +20,8 @@ def replay(archive: DataFrame, topic: str, pauses: Sequence[datetime]) -> Iterat
     for since, until in pairwise([None, *pauses, None]):
         rows = archive
         if since:
-            rows = rows.where(f"received_at >= TIMESTAMP_NTZ '{since}'")
+            rows = rows.where(F.col("received_at") >= utc_moment(since))
         if until:
-            rows = rows.where(f"received_at < TIMESTAMP_NTZ '{until}'")
+            rows = rows.where(F.col("received_at") < utc_moment(until))
         commit(table.appending(rows))
         yield

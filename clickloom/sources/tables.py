@@ -43,13 +43,13 @@ TableSource = str | DatabaseTable
 
 
 def read_table(spark: SparkSession, source: TableSource, schema: Schema) -> DataFrame:
-    """The schema's columns from a source that must have them all, named in any case."""
+    """The declared columns, in the declared types, from a source that must have them all, named in any case."""
     rows = source.read(spark) if isinstance(source, DatabaseTable) else spark.read.parquet(source)
     spelled = {name.lower(): name for name in rows.columns}
     missing = [name for name in schema if name not in spelled]
     if missing:
         raise ValueError(f"The source lacks the columns {', '.join(missing)}; it has {', '.join(rows.columns)}.")
-    return rows.selectExpr(*(f"CAST(`{spelled[name]}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
+    return rows.select(*(rows[spelled[name]].cast(kind).alias(name) for name, kind in schema.items()))
 
 
 def as_events(event_log: DataFrame) -> DataFrame:

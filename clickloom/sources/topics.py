@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.functions.clock import from_epoch_millis
+from clickloom.functions.clock import from_epoch_millis, is_plausible
 from clickloom.schemas import Schema, ddl
 from clickloom.sources.changes import decode_member_changes
 from clickloom.sources.tables import as_events
@@ -41,10 +41,10 @@ Topic = str | KafkaTopic
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Partition and offset together give the unique ``msg_id``."""
-    return records.selectExpr(
-        f"shiftleft(bigint(partition), {_OFFSET_BITS}) + offset AS msg_id",
-        f"{from_epoch_millis('unix_millis(timestamp)')} AS received_at",
-        "string(value) AS payload",
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("msg_id"),
+        from_epoch_millis(F.unix_millis("timestamp")).alias("received_at"),
+        F.col("value").cast("string").alias("payload"),
     )
 
 
@@ -79,6 +79,20 @@ def event_stream(spark: SparkSession, folder: str, batch_bytes: int | None = Non
     return as_events(folder_stream(spark, folder, schemas.EVENT_LOG, batch_bytes))
 
 
+def events_so_far(spark: SparkSession, folder: str) -> DataFrame:
+    """What the typed event log holds at this moment, as a batch."""
+    return as_events(spark.read.schema(ddl(schemas.EVENT_LOG)).option("recursiveFileLookup", True).parquet(folder))
+
+
+def with_event_time(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Add the timestamp ``event_at`` with a watermark, for consumers that use Spark's event-time operators.
+
+    Such operators drop late events. The warehouse's own tables don't, and so don't use this.
+    """
+    event_at = F.when(is_plausible("event_time"), F.timestamp_millis("event_time"))
+    return events.withColumn("event_at", event_at).withWatermark("event_at", delay)
+
+
 def member_change_stream(spark: SparkSession, topic: Topic, batch_bytes: int | None = None) -> DataFrame:
     """The member table's changes, from the first: typed rows in a folder, or envelopes in Kafka."""
     if isinstance(topic, KafkaTopic):

@@ -1 +1 @@
-"""Parquet tables that change atomically, on any file system that Spark can reach."""
+"""Appends and upserts on plain Parquet folders, for clusters without a table format that offers them."""

@@ -12,28 +12,21 @@ class Files:
     """Operations on the file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, fetched from the JVM in one piece."""
-        found = self._system.globStatus(self._path(pattern))
-        if not found:
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return re.split(r",(?=[\w+.-]+:/)", listed[1:-1])
+    def glob(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a pattern."""
+        literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+        found = self._system.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must still be free."""

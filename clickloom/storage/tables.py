@@ -1,20 +1,23 @@
 """Parquet tables made of numbered, immutable versions.
 
 A write goes to a hidden folder and becomes visible when that folder is renamed to ``version=<n>``.
-Nothing is changed in place, so readers always see a whole table and a stopped job leaves no trace
-in it. Like Spark's own checkpoints, this needs a file system that renames folders atomically.
+Nothing is changed in place or deleted, so readers always see a whole table and a stopped job leaves no
+trace in it. Like Spark's own checkpoints, this needs a file system that renames folders atomically.
 """
 
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import Sized, join_groups
+from clickloom.operators.lookup import join_groups
+from clickloom.operators.ranking import first_per_key
+from clickloom.operators.sizing import Sized
 from clickloom.runtime import in_parallel
 from clickloom.schemas import Schema, ddl
 from clickloom.storage.files import Files
@@ -37,23 +40,26 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.files = Files(spark, path)
-        self._last_seen: int | None = None
+        self._last_seen = 0
 
     def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
+    def versions(self, pattern: str = "version=*") -> list[int]:
+        """The versions in the paths that match a pattern, by default all, oldest first."""
+        return sorted(int(re.findall(r"/version=(\d+)", path)[-1]) for path in self.files.glob(self.path, pattern))
+
     @property
     def version(self) -> int:
-        """The newest version; 0 before the first write."""
-        if self._last_seen is None:
-            folders = self.files.glob(f"{self.path}/version=*")
-            self._last_seen = max((int(folder.rsplit("=", 1)[1]) for folder in folders), default=0)
+        """The newest version; 0 before the first write. The folder is listed once and then only probed."""
+        if not self.files.exists(self.folder(self._last_seen)):
+            self._last_seen = max(self.versions(), default=0)
         while self.files.exists(self.folder(self._last_seen + 1)):
             self._last_seen += 1
         return self._last_seen
 
     def no_rows(self) -> DataFrame:
-        """An empty frame with the table's schema."""
+        """An empty frame with the table's schema, which the optimizer knows to be empty."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
@@ -116,22 +122,22 @@ class AppendTable(Table):
         if not newest:
             return self.no_rows()
         stored = self.spark.read.schema(ddl({**self.schema, "version": "bigint"})).parquet(self.path)
-        return stored.where(f"version <= {newest} AND version >= {self._first_valid()}").selectExpr(*self.schema)
-
-    def _first_valid(self) -> str:
-        """SQL for the version that last replaced a row's day. It prunes folders, not rows."""
-        replaced_at: dict[str, int] = {}
-        if self.day_column:
-            for marker in self.files.glob(f"{self.path}/version=*/{_REPLACES_FILE}"):
-                version = int(marker.split("/")[-2].removeprefix("version="))
-                for partition in self.files.glob(f"{self.folder(version)}/{self.day_column}=*"):
-                    day = partition.rsplit("=", 1)[1]
-                    replaced_at[day] = max(version, replaced_at.get(day, 0))
+        return stored.where(F.col("version").between(self._first_valid(newest), newest)).selectExpr(*self.schema)
+
+    def _first_valid(self, newest: int) -> Column:
+        """The version that last replaced a row's day. Comparing with it prunes folders, not rows."""
+        replacing = self.versions(f"version=*/{_REPLACES_FILE}") if self.day_column else []
+        replaced_at = {
+            partition.rsplit("=", 1)[1]: version
+            for version in replacing
+            if version <= newest
+            for partition in self.files.glob(self.folder(version), f"{self.day_column}=*")
+        }
         if not replaced_at:
-            return "0"
-        entries = ", ".join(f"'{day}', {version}" for day, version in replaced_at.items())
-        day = f"coalesce(string({self.day_column}), '{_NULL_PARTITION}')"
-        return f"coalesce(try_element_at(map({entries}), {day}), 0)"
+            return F.lit(0)
+        by_day = F.map_from_arrays(F.lit(list(replaced_at)), F.lit(list(replaced_at.values())))
+        day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NULL_PARTITION))
+        return F.zeroifnull(F.try_element_at(by_day, day))
 
 
 class KeyedTable(Table):
@@ -154,36 +160,41 @@ class KeyedTable(Table):
         layers = self.layers(self.version if version is None else version)
         if not layers:
             return self.no_rows()
-        return self._overlay([self._layer(n) for n in layers]).where(f"NOT {DELETED}").drop(DELETED)
+        return self._overlay([self._layer(number) for number in layers]).where(~F.col(DELETED)).drop(DELETED)
 
     def read_keys(self, wanted: Sized, on: Sequence[str] | None = None) -> DataFrame:
         """The stored rows that agree with a wanted row in the columns ``on``, by default the key."""
         on = self.keys if on is None else on
         return join_groups(self.read(), wanted.select(*on).for_join, on, "left_semi")
 
-    def layers(self, version: int) -> list[int]:
-        """The versions that make up a version, oldest first."""
-        return [*self.files.read_json(f"{self.folder(version)}/{_LAYERS_FILE}"), version] if version else []
-
     def replacing(self, rows: DataFrame) -> Write:
         """``rows``, unique by key, become the whole table."""
         return self._write(self._flagged(rows), self.version, beneath=[])
 
-    def upserting(self, rows: DataFrame, retain: str = "true") -> Write:
+    def upserting(self, rows: DataFrame, retain: Column | None = None) -> Write:
         """``rows``, unique by key, replace or remove the stored rows of their keys.
 
-        Stored rows that fail the SQL condition ``retain`` are no longer needed and go at some point.
+        Stored rows that fail the condition ``retain`` are no longer needed and go at some point.
         """
         newest = self.version
         beneath, changes = self.layers(newest), self._flagged(rows)
         if len(beneath) >= MAX_LAYERS:
             kept = self._layers_to_keep(beneath)
-            changes = self._overlay([*(self._layer(n) for n in beneath[kept:]), changes])
+            changes = self._overlay([*map(self._layer, beneath[kept:]), changes])
             beneath = beneath[:kept]
         if not beneath:
-            changes = changes.where(f"NOT {DELETED} AND ({retain})")
+            changes = changes.where(~F.col(DELETED) if retain is None else ~F.col(DELETED) & retain)
         return self._write(changes, newest, beneath)
 
+    def layers(self, version: int) -> list[int]:
+        """The versions that make up a version, oldest first."""
+        return [*self.files.read_json(f"{self.folder(version)}/{_LAYERS_FILE}"), version] if version else []
+
+    def superseded(self) -> list[str]:
+        """The folders from before the oldest layer in use, which a retention policy may clear, oldest first."""
+        in_use = self.layers(self.version)
+        return [self.folder(version) for version in self.versions() if version < min(in_use, default=0)]
+
     def _layers_to_keep(self, layers: list[int]) -> int:
         """An old layer is rewritten only once the newer ones together have reached its size."""
         sizes = [self.files.size(self.folder(layer)) for layer in layers]
@@ -208,8 +219,13 @@ class KeyedTable(Table):
             return oldest
         changes = newer[0]
         if len(newer) > 1:
-            tagged = [rows.selectExpr(*self.keys, "struct(*) AS _row", f"{n} AS _layer") for n, rows in enumerate(newer)]
-            newest = reduce(DataFrame.union, tagged).groupBy(*self.keys).agg(F.expr("max_by(_row, _layer) AS _row"))
-            values = [name for name in (*self.schema, DELETED) if name not in self.keys]
-            changes = newest.selectExpr(*self.keys, *(f"_row.{name}" for name in values))
+            tagged = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(newer))
+            changes = first_per_key(reduce(DataFrame.union, tagged), self.keys, [F.desc("_layer")]).drop("_layer")
         return join_groups(oldest, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+
+
+def store(rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
+    """Make ``rows``, unique by key, the whole content of the table at ``path``."""
+    table = KeyedTable(rows.sparkSession, path, dict(rows.dtypes), keys)
+    commit(table.replacing(rows))
+    return table

@@ -4,7 +4,7 @@ Each ``start_...`` function takes sources, targets and a checkpoint folder and r
 query. The function of ``(spark, data_dir)`` beside it streams a folder of input tables through the job,
 into a new place in the shared folder, and returns what the job wrote.
 
-Jobs keep their state in tables inside their checkpoint folder, not in keyed operator state. Events
-count however late they come, so no watermark could bound such state, and one shared account would
-bring a large part of the traffic to a single task.
+State that stays small, such as counts per window and province, lives in Spark's state store. State that
+grows with the traffic lives in tables instead. Events count however late they come, so no watermark could
+bound it, and as keyed operator state one shared account would bring much of the traffic to a single task.
 """

@@ -1,50 +1,28 @@
-"""Jobs on the order in which messages arrive: archiving a topic, marking late events, dropping resends.
+"""Jobs on the order in which events arrive: marking late ones and dropping resends.
 
-The last two need a source that is filled in arrival order. Within a batch they establish that order
-themselves, so they take all waiting files at once.
+Both need a source that is filled in arrival order. Within a batch they establish that order themselves,
+so they take all waiting files at once.
 """
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
 from clickloom.functions.clock import HOUR_MS, SECOND_MS, epoch_micros, epoch_millis, is_plausible
-from clickloom.operators.lookup import sized
-from clickloom.operators.ordered import in_order, max_before, previous
-from clickloom.runtime import measured, work_folder
-from clickloom.sources.replay import even_pauses, replay
+from clickloom.operators.ordered import MaxBefore, Previous, in_order
+from clickloom.operators.sizing import sized
+from clickloom.runtime import measured
 from clickloom.sources.tables import Inputs, as_events
-from clickloom.sources.topics import StartPosition, Topic, event_stream, message_stream
+from clickloom.sources.topics import event_stream
 from clickloom.storage.tables import AppendTable, KeyedTable, Write
-from clickloom.streaming.batches import CONTINUOUS, DRAIN, Memo, Pace, start_steps
-
-WATERMARK_DELAY_MS = 5 * SECOND_MS
+from clickloom.streaming.batches import CONTINUOUS, Memo, Pace, start_steps
+from clickloom.streaming.event_log import drain_event_log
 
 MARKED_EVENT = {"msg_id": "bigint", "event_time": "bigint", "watermark": "bigint", "is_late": "boolean"}
 
-_SIGHTING = {"fingerprint": "binary", "arrived": "bigint"}
-
-# Adding zero makes -0.0 equal 0.0, and sorted entries make the map's order irrelevant.
-_CANONICAL = {"lat": "lat + 0D", "lng": "lng + 0D", "properties": "sort_array(map_entries(properties))"}
-_CONTENT = ", ".join(f"{_CANONICAL.get(name, name)} AS {name}" for name in schemas.EVENT_FIELDS)
-_FINGERPRINT = f"unhex(sha2(to_json(struct({_CONTENT})), 256))"
-
-
-def start_archiving(
-    spark: SparkSession,
-    source: Topic,
-    target: str,
-    checkpoint: str,
-    start: StartPosition = "latest",
-    pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
-    """Copy a topic's raw messages, each exactly once, to a Parquet folder."""
-    messages = message_stream(spark, source, checkpoint, start, pace.batch_bytes)
-    return pace.writer(messages, checkpoint).format("parquet").start(target)
+_FINGERPRINT = ["high_bits", "low_bits"]
+_SIGHTING = dict.fromkeys([*_FINGERPRINT, "arrived"], "bigint")
 
 
 def start_lateness_marking(
@@ -53,7 +31,7 @@ def start_lateness_marking(
     target: str,
     checkpoint: str,
     pace: Pace = CONTINUOUS,
-    delay_ms: int = WATERMARK_DELAY_MS,
+    delay_ms: int = 5 * SECOND_MS,
 ) -> StreamingQuery:
     """Write each event with the watermark that it met on arrival, and whether it was behind it.
 
@@ -65,21 +43,22 @@ def start_lateness_marking(
 
     def step(events: DataFrame, memo: Memo) -> list[Write]:
         carried = F.lit(memo.get("progress")).cast("bigint")
-        [(memo["progress"],)] = events.select(F.greatest(F.max("progress"), carried)).collect()
+        [(memo["progress"],)] = events.agg(F.greatest(F.max("progress"), carried)).collect()
         marked = (
             in_order(events, [], ["received_at", "msg_id"])
-            .scan(reached=max_before("progress"))
+            .scan(reached=MaxBefore("progress"))
             .rows.withColumn("watermark", F.greatest("reached", carried) - delay_ms)
             .withColumn("is_late", F.expr("(event_time < watermark) IS TRUE"))
         )
         return [output.appending(marked)]
 
-    timed = event_stream(spark, source).selectExpr(
+    is_timed = is_plausible("event_time")
+    events = event_stream(spark, source).select(
         *schemas.ARRIVAL,
-        f"if({is_plausible('event_time')}, least(event_time, {epoch_millis('received_at')}), NULL) AS progress",
-        f"if({is_plausible('event_time')}, event_time, NULL) AS event_time",
+        F.when(is_timed, F.least("event_time", epoch_millis("received_at"))).alias("progress"),
+        F.when(is_timed, F.col("event_time")).alias("event_time"),
     )
-    return start_steps(timed, step, checkpoint, pace)
+    return start_steps(events, step, checkpoint, pace)
 
 
 def start_deduplication(
@@ -93,32 +72,28 @@ def start_deduplication(
     """Copy the event log without the events whose content had arrived up to ``window_ms`` before.
 
     A dropped copy restarts the window too, which ``dropDuplicatesWithinWatermark`` wouldn't do. Only
-    fingerprints are shuffled and remembered. ``target`` is an event log that other jobs can stream.
+    fingerprints are sorted and remembered. ``target`` is an event log that other jobs can stream.
     """
-    recent = KeyedTable(spark, f"{checkpoint}/recent", _SIGHTING, ["fingerprint"])
+    recent = KeyedTable(spark, f"{checkpoint}/recent", _SIGHTING, _FINGERPRINT)
     output = AppendTable(spark, target, schemas.EVENT_LOG)
-    window = window_ms * 1000
+    window, arrived = window_ms * 1000, F.col("arrived")
 
     def step(events: DataFrame, _: Memo) -> list[Write]:
-        sightings, span = measured(
-            events.selectExpr(f"{_FINGERPRINT} AS fingerprint", f"{epoch_micros('received_at')} AS arrived", "msg_id"),
-            first="min(arrived)",
-            last="max(arrived)",
-        )
+        sightings, span = measured(_sightings(events), first=F.min(arrived), last=F.max(arrived))
         if span["last"] is None:
             return []
         known = sightings
         if recent.version:
-            early = sightings.where(f"arrived <= {span['first'] + window}").select("fingerprint")
+            early = sightings.where(arrived <= span["first"] + window).select(*_FINGERPRINT)
             known = sightings.unionByName(recent.read_keys(sized(early.distinct())), allowMissingColumns=True)
         resends = (
-            in_order(known, ["fingerprint"], ["arrived", "msg_id"], sample_from=sightings)
-            .scan(last_copy=previous("arrived"))
-            .rows.where(f"arrived - last_copy <= {window}")
+            in_order(known, _FINGERPRINT, ["arrived", "msg_id"], sample_from=sightings)
+            .scan(last_copy=Previous(arrived))
+            .rows.where(arrived - F.col("last_copy") <= window)
         )
         kept = events.join(sized(resends.select("msg_id")).for_join, "msg_id", "left_anti")
-        still_matters = f"arrived >= {span['last'] - window}"
-        latest = sightings.where(still_matters).groupBy("fingerprint").agg(F.expr("max(arrived) AS arrived"))
+        still_matters = arrived >= span["last"] - window
+        latest = sightings.where(still_matters).groupBy(*_FINGERPRINT).agg(F.max(arrived).alias("arrived"))
         return [
             output.appending(kept.withColumnsRenamed(schemas.EVENT_LOG_NAMES)),
             recent.upserting(latest, retain=still_matters),
@@ -127,56 +102,24 @@ def start_deduplication(
     return start_steps(event_stream(spark, source), step, checkpoint, pace)
 
 
-def stream_start_position(
-    spark: SparkSession,
-    data_dir: str,
-    first_start: datetime = datetime(2024, 3, 1),
-    first_stop: datetime = datetime(2024, 3, 4),
-) -> DataFrame:
-    """What an ``earliest`` and a ``latest`` reader deliver per day, as the raw topic is replayed.
-
-    Both first start at ``first_start``, are down from ``first_stop``, and restart when all has arrived.
-    """
-    folder = work_folder(spark, "start-position")
-    modes = ("earliest", "latest")
-    for _ in replay(Inputs(spark, data_dir).messages(), f"{folder}/topic", [first_start, first_stop]):
-        readers = [
-            start_archiving(spark, f"{folder}/topic", f"{folder}/{mode}", f"{folder}/checkpoint-{mode}", mode, DRAIN)
-            for mode in modes
-        ]
-        for reader in readers:
-            reader.awaitTermination()
-    archives = spark.read.schema(schemas.ddl(schemas.MESSAGE))
-    earliest, latest = (archives.parquet(f"{folder}/{mode}").withColumn("start_mode", F.lit(mode)) for mode in modes)
-    return (
-        earliest.union(latest)
-        .groupBy("start_mode", F.expr("date(received_at) AS received_day"))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(msg_id) AS first_msg_id"),
-            F.expr("max(msg_id) AS last_msg_id"),
-        )
+def _sightings(events: DataFrame) -> DataFrame:
+    """Each event's ``msg_id``, the microsecond in which it ``arrived`` and a 128-bit fingerprint of its content."""
+    # Spark's hashes skip nulls, so each value goes in with a flag that says whether it is one.
+    entries = F.transform(
+        F.sort_array(F.map_entries("properties")), lambda entry: F.struct(entry, entry["value"].isNull())
     )
+    content = [part for name in schemas.EVENT_FIELDS for part in (F.isnull(name), F.col(name))]
+    halves = (F.xxhash64(F.lit(half), *content).alias(half) for half in _FINGERPRINT)
+    arrived = epoch_micros("received_at").alias("arrived")
+    return events.withColumn("properties", entries).select("msg_id", arrived, *halves)
 
 
-def event_watermark_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Each event of the replayed log with its five-second watermark and whether it came too late."""
-    clocks = Inputs(spark, data_dir).events().select(*schemas.ARRIVAL, "event_time")
-    return AppendTable(spark, _replay_through(start_lateness_marking, clocks, deliveries), MARKED_EVENT).read()
-
-
-def event_dedup_stream(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """The replayed event log without the events that a client sent again within an hour."""
-    target = _replay_through(start_deduplication, Inputs(spark, data_dir).events(), deliveries)
-    kept = as_events(AppendTable(spark, target, schemas.EVENT_LOG).read())
-    return kept.select(*schemas.ARRIVAL, "username", "session_id", "event_id", "event_time")
+def event_watermark_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event with the five-second watermark that it met on arrival, and whether it came too late."""
+    return AppendTable(spark, drain_event_log(start_lateness_marking, Inputs(spark, data_dir)), MARKED_EVENT).read()
 
 
-def _replay_through(start_job: Callable[..., StreamingQuery], events: DataFrame, deliveries: int) -> str:
-    """Feed events to a job in arrival order, draining it after each delivery. Returns its target."""
-    spark = events.sparkSession
-    folder = work_folder(spark, "replay")
-    archive = events.withColumnsRenamed(schemas.EVENT_LOG_NAMES)
-    for _ in replay(archive, f"{folder}/topic", even_pauses(archive, deliveries)):
-        start_job(spark, f"{folder}/topic", f"{folder}/output", f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return f"{folder}/output"
+def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log without the events that a client sent again within an hour."""
+    kept = AppendTable(spark, drain_event_log(start_deduplication, Inputs(spark, data_dir)), schemas.EVENT_LOG).read()
+    return as_events(kept).select(*schemas.ARRIVAL, "username", "session_id", "event_id", "event_time")

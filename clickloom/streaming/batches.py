@@ -6,6 +6,7 @@ has no record, and left nothing visible, or has one, and just finishes publishin
 with each other even if a dimension or the clock has moved between the two attempts.
 """
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -13,9 +14,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickloom.operators.sizing import sized
 from clickloom.runtime import in_parallel
 from clickloom.storage.files import Files
-from clickloom.storage.tables import Staged, Table, Write
+from clickloom.storage.tables import KeyedTable, Staged, Table, Write, commit
 
 # A few JSON values that a job carries from one batch to the next, saved together with its writes.
 Memo = dict[str, Any]
@@ -46,34 +48,32 @@ DRAIN = Pace(drain=True)
 
 
 class Journal:
-    """The records of a job's committed batches, in its checkpoint folder."""
+    """The records of a job's committed batches, in its checkpoint folder, and the newest ``memo``."""
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self._spark = spark
         self._folder = f"{checkpoint}/batches"
         self._files = Files(spark, checkpoint)
         self._tables: dict[str, Table] = {}
+        records = self._files.glob(self._folder, "[0-9]*.json")
+        newest = max(records, key=lambda path: (len(path), path), default=None)
+        self.memo: Memo = self._files.read_json(newest)["memo"] if newest else {}
 
-    def commit_once(self, name: int | str, work: Callable[[Memo], list[Write]], after: int | None = None) -> None:
-        """Do the named work unless it is on record, starting from the memo of batch ``after``."""
+    def commit_once(self, name: int | str, work: Callable[[Memo], list[Write]]) -> None:
+        """Do the named work unless it is on record. Work that changes nothing leaves no record."""
         path = f"{self._folder}/{name}.json"
         if not self._files.exists(path):
-            memo = {} if after is None else self.memo(after)
-            staged = in_parallel(self._spark, Write.stage, work(memo))
-            self._files.create_json(path, {"staged": staged, "memo": memo})
-        for staged in map(Staged._make, self._files.read_json(path)["staged"]):
+            memo = dict(self.memo)
+            writes = work(memo)
+            if not writes and memo == self.memo:
+                return
+            self._files.create_json(path, {"staged": in_parallel(self._spark, Write.stage, writes), "memo": memo})
+        record = self._files.read_json(path)
+        for staged in map(Staged._make, record["staged"]):
             if staged.table not in self._tables:
                 self._tables[staged.table] = Table(self._spark, staged.table, schema={})
             staged.publish(self._tables[staged.table])
-
-    def memo(self, batch: int) -> Memo:
-        return self._files.read_json(f"{self._folder}/{batch}.json")["memo"]
-
-    def latest_memo(self) -> Memo:
-        """The memo of the newest committed batch, empty before the first."""
-        records = self._files.glob(f"{self._folder}/[0-9]*.json")
-        batches = [int(record.rsplit("/", 1)[1].removesuffix(".json")) for record in records]
-        return self.memo(max(batches)) if batches else {}
+        self.memo = record["memo"]
 
 
 def start_steps(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -81,12 +81,31 @@ def start_steps(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> S
     journal = Journal(stream.sparkSession, checkpoint)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        journal.commit_once(number, lambda memo: step(rows, memo), after=number - 1 if number else None)
+        journal.commit_once(number, lambda memo: step(rows, memo))
 
     return pace.writer(stream, checkpoint).foreachBatch(on_batch).start()
 
 
+def start_upserts(aggregate: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate. Updates carry totals, so a repeated batch does no harm."""
+
+    def on_batch(rows: DataFrame, _: int) -> None:
+        updates = sized(rows)
+        if updates.count:
+            commit(table.upserting(updates.rows))
+
+    return pace.writer(aggregate, checkpoint).outputMode("update").foreachBatch(on_batch).start()
+
+
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a batch at every trigger, so that waiting events finish without new input."""
     ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
+
+
+def stop_between_batches(query: StreamingQuery, patience_seconds: float = 30) -> None:
+    """Stop a query, if possible without interrupting a batch that the next start would have to repeat."""
+    deadline = time.monotonic() + patience_seconds
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.01)
+    query.stop()

@@ -1,35 +1,38 @@
 """Stored tables of counts that micro-batches add to."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import DAY_MS
-from clickloom.operators.lookup import Sized, sized
+from clickloom.functions.clock import DAY_MS, floor_to
+from clickloom.operators.sizing import Sized, sized
 from clickloom.storage.tables import DELETED, KeyedTable, Write
 
 _MAX_RANGES = 64
 
 
-def near_in_time(times: DataFrame, start: str, end: str, margin: int = 0) -> str:
-    """A condition that holds at least for stored rows within ``margin`` of a ``time`` in the batch.
+def near_in_time(batch: DataFrame, start: str, end: str, margin: int = 0) -> Column:
+    """A condition that holds at least for the stored rows within ``margin`` of a row in the batch.
 
-    It has one range of epoch milliseconds per day, by which Parquet skips the rest of a long history.
-    For a batch that is scattered over very many days it simply holds everywhere.
+    Rows last from ``start`` to ``end``, in epoch milliseconds. The condition has one range per day of the
+    batch, by which Parquet skips the rest of a long history. For a batch that is scattered over very many
+    days it simply holds everywhere.
     """
-    days = times.groupBy(F.expr(f"time DIV {DAY_MS}")).agg(F.min("time"), F.max("time")).take(_MAX_RANGES + 1)
+    days = batch.groupBy(floor_to(start, DAY_MS)).agg(F.min(start), F.max(end)).take(_MAX_RANGES + 1)
     if len(days) > _MAX_RANGES:
-        return "true"
-    ranges = [f"({end} >= {low - margin} AND {start} <= {high + margin})" for _, low, high in days]
-    return " OR ".join(ranges) or "false"
+        return F.lit(True)
+    ranges = ((F.col(end) >= low - margin) & (F.col(start) <= high + margin) for _, low, high in days)
+    return reduce(operator.or_, ranges, F.lit(False))
 
 
 def stored_matches(table: KeyedTable, batch: Sized) -> DataFrame:
     """The stored rows with the key of a row in the batch."""
     stored = table.read_keys(batch)
-    if not (table.time_column and table.version):
-        return stored
-    times = batch.rows.selectExpr(f"{table.time_column} AS time")
-    return stored.where(near_in_time(times, table.time_column, table.time_column))
+    if table.time_column and table.version:
+        return stored.where(near_in_time(batch.rows, table.time_column, table.time_column))
+    return stored
 
 
 def adding(table: KeyedTable, amounts: DataFrame) -> Write:
@@ -43,4 +46,4 @@ def adding(table: KeyedTable, amounts: DataFrame) -> Write:
     if table.version:
         batch = sized(updated)
         updated = totals(batch.rows.unionByName(stored_matches(table, batch)))
-    return table.upserting(updated.withColumn(DELETED, F.expr(" AND ".join(f"{name} = 0" for name in counts))))
+    return table.upserting(updated.withColumn(DELETED, reduce(operator.and_, (F.col(name) == 0 for name in counts))))

@@ -1,32 +1,28 @@
-"""Widen a stream of events by the stored dimensions and hand it to any number of outputs.
+"""Decode the raw topic, widen its events by the stored dimensions and hand them to any number of outputs.
 
 Each batch sees the dimensions as they are stored when it runs, and a written row is never revised.
 """
 
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
+from clickloom.dimensions.arrival import DEFAULT_RETRY, NO_RETRY, Retry
+from clickloom.dimensions.stored import DimensionPaths, StoredDimensions, store_dimensions
 from clickloom.operators.skew import over_all_cores
-from clickloom.plans.arrival import NO_RETRY, Retry
-from clickloom.plans.wide import flat
 from clickloom.runtime import measured, work_folder
-from clickloom.sinks.analytic import AnalyticOutput
-from clickloom.sinks.outputs import Output, WideFolder
-from clickloom.sinks.topic import WideTopic
+from clickloom.sinks.outputs import Output, WideFolder, deliver
 from clickloom.sources.messages import accepted, decode, malformed
 from clickloom.sources.tables import Inputs
-from clickloom.sources.topics import StartPosition, Topic, event_stream, message_stream
-from clickloom.storage.dimensions import DimensionPaths, StoredDimensions, store_dimensions
+from clickloom.sources.topics import StartPosition, Topic, message_stream
 from clickloom.storage.tables import AppendTable, KeyedTable, Write
 from clickloom.streaming.batches import CONTINUOUS, DRAIN, Journal, Memo, Pace, start_steps, with_heartbeat
 
-DEFAULT_RETRY = Retry()
-
 # An event whose user lookup missed, with the times of its first and next look in epoch microseconds.
 WAITING_EVENT = {**schemas.EVENT, "first_look": "bigint", "next_look": "bigint"}
 
@@ -55,78 +51,88 @@ def start_enrichment(
     whose username the dimension lacks waits, without holding up the others, and is looked up again by
     the wall ``clock`` as ``retry`` says. After its last miss it is written without a member.
     """
-    stored = StoredDimensions(spark, dimensions)
-    set_aside = quarantine_table(spark, quarantine)
-    waiting = KeyedTable(spark, f"{checkpoint}/waiting", WAITING_EVENT, ["msg_id"])
-
-    def deliver(wide: DataFrame) -> list[Write]:
-        return [write for output in outputs for write in output.writes(wide)]
-
-    def step(messages: DataFrame, memo: Memo) -> list[Write]:
-        now = round(clock() * 1_000_000)
-        decoded, count = measured(
-            decode(over_all_cores(messages, "msg_id"), strict), events="count_if(reason IS NULL)", bad="count(reason)"
-        )
-        writes = [set_aside.appending(malformed(decoded))] if count["bad"] else []
-        next_look = memo.get("next_look")
-        memo["caught_up"] = not (count["events"] or count["bad"])
-        if not count["events"] and (next_look is None or next_look > now):
-            return writes
-        if not retry.times and next_look is None:
-            return writes + deliver(stored.widen(accepted(decoded)))
-
-        fresh = accepted(decoded).selectExpr("*", f"{now}L AS first_look", f"{now}L AS next_look")
-        wide, outcome = measured(
-            _rescheduled(stored.widen(fresh.unionByName(waiting.read())), retry, now),
-            finished="count_if(next_look IS NULL)",
-            next_look="min(next_look)",
-        )
-        memo["next_look"] = outcome["next_look"]
-        writes.append(waiting.replacing(wide.where("next_look IS NOT NULL")))
-        return writes + deliver(wide.where("next_look IS NULL")) if outcome["finished"] else writes
-
+    step = _Enrichment(
+        dimensions=StoredDimensions(spark, dimensions),
+        outputs=outputs,
+        quarantine=quarantine_table(spark, quarantine),
+        waiting=KeyedTable(spark, f"{checkpoint}/waiting", WAITING_EVENT, ["msg_id"]),
+        strict=strict,
+        retry=retry,
+        clock=clock,
+    )
     messages = message_stream(spark, source, checkpoint, start, pace.batch_bytes)
     return start_steps(with_heartbeat(messages), step, checkpoint, pace)
 
 
-def _rescheduled(wide: DataFrame, retry: Retry, now: int) -> DataFrame:
-    """Set ``next_look`` after a look at ``now``; null finishes the event.
-
-    An event's looks are due at whole delays after its first, so a slow batch doesn't stretch its wait.
-    """
-    may_retry = f"user_id IS NULL AND username <> '' AND {now} < first_look + {retry.patience_micros}"
-    next_due = f"{now + retry.delay_micros} - ({now} - first_look) % {retry.delay_micros}"
-    return wide.withColumn(
-        "next_look", F.expr(f"CASE WHEN next_look > {now} THEN next_look WHEN {may_retry} THEN {next_due} END")
-    )
-
-
 def drain_enrichment(spark: SparkSession, start_drain: Callable[[], StreamingQuery], checkpoint: str) -> None:
     """Run a draining enrichment job, and again whenever a retry falls due, until no event waits."""
     while True:
         start_drain().awaitTermination()
-        next_look = Journal(spark, checkpoint).latest_memo().get("next_look")
+        next_look = Journal(spark, checkpoint).memo.get("next_look")
         if next_look is None:
             return
         time.sleep(max(0.0, next_look / 1_000_000 - time.time()))
 
 
-def start_widening(
-    spark: SparkSession,
-    source: str,
-    dimensions: DimensionPaths,
-    outputs: Sequence[Output],
-    checkpoint: str,
-    pace: Pace = CONTINUOUS,
-) -> StreamingQuery:
-    """Widen the typed events in the folder ``source`` and write them to the outputs, without retries."""
-    stored = StoredDimensions(spark, dimensions)
+def is_idle(spark: SparkSession, checkpoint: str) -> bool:
+    """True if the enrichment job's last batch brought no message and left no event waiting."""
+    memo = Journal(spark, checkpoint).memo
+    return memo.get("caught_up", False) and memo.get("next_look") is None
+
+
+@dataclass(frozen=True)
+class _Enrichment:
+    """The work on one batch. The memo holds the time at which the next waiting event is due."""
+
+    dimensions: StoredDimensions
+    outputs: Sequence[Output]
+    quarantine: AppendTable
+    waiting: KeyedTable
+    strict: bool
+    retry: Retry
+    clock: Callable[[], float]
+
+    def __call__(self, messages: DataFrame, memo: Memo) -> list[Write]:
+        memo["caught_up"] = messages.isEmpty()
+        next_look = memo.get("next_look")
+        if memo["caught_up"]:
+            is_due = next_look is not None and next_look <= self._now()
+            return self._look_up(self.waiting.read(), memo) if is_due else []
+
+        decoded, count = measured(decode(over_all_cores(messages, "msg_id"), self.strict), malformed=F.count("reason"))
+        writes = [self.quarantine.appending(malformed(decoded))] if count["malformed"] else []
+        events = accepted(decoded)
+        if not self.retry.times and next_look is None:
+            return writes + deliver(self.dimensions.widen(events, for_reuse=True), self.outputs)
+        return writes + self._look_up(events.unionByName(self.waiting.read(), allowMissingColumns=True), memo)
+
+    def _look_up(self, events: DataFrame, memo: Memo) -> list[Write]:
+        """Deliver the events that are finished after a look at the dimensions, and let the others wait."""
+        now = F.lit(self._now()).cast("bigint")
+        wide, outcome = measured(
+            self.dimensions.widen(events)
+            .withColumn("first_look", F.coalesce("first_look", now))
+            .withColumn("next_look", self._next_look(now)),
+            finished=F.count_if(F.isnull("next_look")),
+            next_look=F.min("next_look"),
+        )
+        writes = deliver(wide.where("next_look IS NULL"), self.outputs) if outcome["finished"] else []
+        if outcome["next_look"] is not None or memo.get("next_look") is not None:
+            writes.append(self.waiting.replacing(wide.where("next_look IS NOT NULL")))
+        memo["next_look"] = outcome["next_look"]
+        return writes
+
+    def _next_look(self, now: Column) -> Column:
+        """When an event is looked up next; null finishes it.
 
-    def step(events: DataFrame, _: Memo) -> list[Write]:
-        wide = stored.widen(over_all_cores(events, "msg_id"))
-        return [write for output in outputs for write in output.writes(wide)]
+        An event's looks are due at whole delays after its first, so a slow batch doesn't stretch its wait.
+        """
+        waited, delay = now - F.col("first_look"), self.retry.delay_micros
+        may_retry = F.isnull("user_id") & (F.col("username") != "") & (waited < self.retry.patience_micros)
+        return F.when(F.col("next_look") > now, F.col("next_look")).when(may_retry, now + delay - waited % delay)
 
-    return start_steps(event_stream(spark, source, pace.batch_bytes), step, checkpoint, pace)
+    def _now(self) -> int:
+        return round(self.clock() * 1_000_000)
 
 
 def event_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,25 +154,3 @@ def event_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
         pace=DRAIN,
     ).awaitTermination()
     return output.read(spark)
-
-
-def wide_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event log widened, published as JSON messages, and read back as a consumer would."""
-    folder = work_folder(spark, "wide-topic")
-    topic = WideTopic(f"{folder}/topic")
-    _widen_event_log(Inputs(spark, data_dir), topic, folder)
-    return flat(topic.read(spark))
-
-
-def wide_olap_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day-partitioned analytic table after the event log was streamed into it: the events that fit."""
-    folder = work_folder(spark, "analytic")
-    table = AnalyticOutput(f"{folder}/analytic", f"{folder}/rejects")
-    _widen_event_log(Inputs(spark, data_dir), table, folder)
-    return table.read(spark)
-
-
-def _widen_event_log(inputs: Inputs, output: Output, folder: str) -> None:
-    dimensions = store_dimensions(inputs, folder)
-    source = inputs.path("mall_events")
-    start_widening(inputs.spark, source, dimensions, [output], f"{folder}/checkpoint", DRAIN).awaitTermination()

@@ -3,16 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
+from clickloom.dimensions.stored import StoredDimension
+from clickloom.dimensions.widening import GEO, widen
 from clickloom.jobs.geo import load_areas
-from clickloom.plans.wide import GEO, widen
 from clickloom.runtime import work_folder
 from clickloom.sources.replay import replay
 from clickloom.sources.tables import Inputs
 from clickloom.sources.topics import event_stream
-from clickloom.storage.dimensions import StoredDimension
 from clickloom.storage.tables import AppendTable, Write, commit
 from clickloom.streaming.batches import CONTINUOUS, Memo, Pace, start_steps
 
@@ -33,7 +34,7 @@ def start_geo_lookup(
 
     def step(events: DataFrame, _: Memo) -> list[Write]:
         located = widen(events, {GEO: dimension.rows_for(events)})
-        return [output.appending(located.selectExpr("*", f"{dimension.version_read}L AS geo_version"))]
+        return [output.appending(located.withColumn("geo_version", F.lit(dimension.version_read).cast("bigint")))]
 
     points = event_stream(spark, source, pace.batch_bytes).select("msg_id", "lat", "lng")
     return start_steps(points, step, checkpoint, pace)
@@ -49,7 +50,7 @@ def geo_lookup_reload_stream(
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "geo-reload")
     topic, areas, target = f"{folder}/events", GEO.table(spark, f"{folder}/areas"), f"{folder}/located"
     commit(areas.replacing(inputs.geo_store()))
-    age = f"if(geo_version = {areas.version}, 'old', 'new')"
+    age = F.when(F.col("geo_version") == areas.version, "old").otherwise("new")
     deliveries = replay(inputs.events().select(*schemas.ARRIVAL, "lat", "lng"), topic, [reload_at])
 
     next(deliveries)
@@ -62,4 +63,4 @@ def geo_lookup_reload_stream(
     finally:
         job.stop()
     located = AppendTable(spark, target, LOCATED_EVENT).read()
-    return located.selectExpr("msg_id", "geo_key", f"{age} AS dim_version", *GEO.columns)
+    return located.select("msg_id", "geo_key", age.alias("dim_version"), *GEO.columns)

@@ -3,16 +3,17 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
-from clickloom.operators.lookup import sized
-from clickloom.plans.members import IS_LIVE, by_username, change_entries, live_members, snapshot_entries
-from clickloom.plans.wide import USER
+from clickloom.dimensions.members import by_username, change_entries, is_live, live_members, snapshot_entries
+from clickloom.dimensions.mirror import MemberMirror
+from clickloom.dimensions.widening import USER
+from clickloom.operators.sizing import sized
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs, TableSource, read_table
 from clickloom.sources.topics import Topic, member_change_stream
-from clickloom.storage.mirror import MemberMirror
 from clickloom.storage.tables import DELETED, KeyedTable, Write
 from clickloom.streaming.batches import CONTINUOUS, DRAIN, Journal, Memo, Pace, start_steps
 from clickloom.streaming.counters import adding
@@ -38,11 +39,11 @@ def start_member_sync(
         return users.replacing(by_username(members))
 
     def on_news(news: DataFrame, mirror: MemberMirror) -> Write:
-        names = news.selectExpr("explode(array(before.username, username)) AS username")
+        names = news.select(F.explode(F.array("before.username", "username")).alias("username"))
         touched = sized(names.where("username <> ''").distinct())
         holders = live_members(mirror.read_keys(touched, ["username"]).unionByName(news.drop("before")))
         settled = touched.rows.join(by_username(holders), "username", "left")
-        return users.upserting(settled.selectExpr("*", f"f IS NULL AS {DELETED}"))
+        return users.upserting(settled.withColumn(DELETED, F.isnull("f")))
 
     return _follow(spark, snapshot, changes, checkpoint, pace, on_snapshot, on_news)
 
@@ -58,7 +59,7 @@ def start_member_counts(
 
     def on_news(news: DataFrame, _: MemberMirror) -> Write:
         left = news.where("before IS NOT NULL").selectExpr("before.*", "-1 AS member_count")
-        joined = news.where(IS_LIVE).selectExpr(*schemas.MEMBER, "1 AS member_count")
+        joined = news.where(is_live()).selectExpr(*schemas.MEMBER, "1 AS member_count")
         return adding(counts, left.unionByName(joined))
 
     return _follow(spark, snapshot, changes, checkpoint, pace, on_snapshot, on_news)

@@ -1,11 +1,11 @@
--- What each event would find on arrival and 5, 10 and 15 seconds later. A miss gives no row.
+-- What each event would find on arrival and on six retries, five seconds apart. A miss gives no row.
 WITH entries AS (
     SELECT *, min(changed_at) OVER (
         PARTITION BY id ORDER BY seq NULLS FIRST ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS outdated_at
     FROM {{member_log}}
 ), looks AS (
     SELECT *, received_at + to_seconds(5 * retries) AS moment
-    FROM (SELECT msg_id, username, received_at, unnest([0, 1, 2, 3]) AS retries FROM mall_events WHERE username <> '')
+    FROM (SELECT msg_id, username, received_at, unnest(range(7))::INTEGER AS retries FROM mall_events WHERE username <> '')
 )
 SELECT msg_id, id AS user_id, phone AS register_phone, status AS user_status, city AS register_city,
        job AS register_job, retries

@@ -2,19 +2,23 @@
 
 The enrichment job looks users up by the wall clock, so its answers depend on timing. This job takes
 ``changed_at`` and ``received_at`` as one clock instead, and gives the same answers live and in a replay.
+Moments on that clock are epoch microseconds.
 """
 
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
+from clickloom.dimensions.arrival import MEMBER_COLUMNS, NO_RETRY, Retry, members_on_arrival
+from clickloom.dimensions.members import latest_entries, snapshot_entries
 from clickloom.functions.clock import epoch_micros
-from clickloom.operators.lookup import sized
-from clickloom.plans.arrival import MEMBER_COLUMNS, NO_RETRY, Retry, members_on_arrival
-from clickloom.plans.members import latest_entries, snapshot_entries
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed, measured, work_folder
 from clickloom.sources.tables import Inputs, TableSource, read_table
 from clickloom.sources.topics import Topic, event_stream, member_change_stream
@@ -41,84 +45,107 @@ def start_user_lookup(
     *,
     retry: Retry = NO_RETRY,
     quiet_seconds: float = 30,
-    input_ended: bool = False,
+    changes_ended: bool = False,
     pace: Pace = CONTINUOUS,
     clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Write each event's member as of its arrival, or as of its first retry that hits, to ``target``.
 
     Changes must be delivered in the order of ``changed_at``; events may come in any order. An event is
-    written once the change stream has passed its last look, and waits in the checkpoint folder until
+    written once the change stream has passed its deciding look, and waits in the checkpoint folder until
     then. A change stream that is silent for ``quiet_seconds`` counts as caught up, so waiting events
-    finish without further input. ``input_ended`` finishes them as soon as a batch brings nothing.
+    finish without further input. With ``changes_ended`` all changes are there already and no event waits.
     """
     log = KeyedTable(spark, f"{checkpoint}/log", schemas.MEMBER_CHANGE, ["id", "seq"])
-    waiting = KeyedTable(spark, f"{checkpoint}/waiting", ANSWER, ["msg_id"])
-    output = answers_table(spark, target)
     Journal(spark, checkpoint).commit_once(
         "snapshot", lambda _: [log.replacing(snapshot_entries(read_table(spark, snapshot, schemas.MEMBER)))]
     )
-    last_look = f"{epoch_micros('received_at')} + {retry.patience_micros}"
-
-    def step(batch: DataFrame, memo: Memo) -> list[Write]:
-        [(first_event, last_event, last_change)] = batch.selectExpr(
-            *map(epoch_micros, ["min(received_at)", "max(received_at)", "max(changed_at)"])
-        ).collect()
-        has_input = last_event is not None or last_change is not None
-        known = _changes_known_until(memo, last_event, last_change, clock(), quiet_seconds)
-        if input_ended and not has_input:
-            known = _END
-
-        new_entries = batch.where("seq IS NOT NULL").selectExpr(*schemas.MEMBER_CHANGE)
-        writes = [] if last_change is None else [log.upserting(new_entries.distinct())]
-        oldest = min({first_event, memo.get("oldest_waiting")} - {None}, default=None)
-        if oldest is None or (not has_input and oldest + retry.patience_micros >= known):
-            return writes
-
-        # Waiting events are stored with their answers so far, which only new input can change.
-        answers = waiting.read()
-        if has_input:
-            arrivals = batch.where("seq IS NULL").selectExpr(*ARRIVAL).union(answers.selectExpr(*ARRIVAL))
-            answers = members_on_arrival(arrivals, _entries_for(arrivals, oldest, log.read().union(new_entries)), retry)
-        waits = f"{last_look} >= {known}"
-        answers, outcome = measured(answers, oldest=epoch_micros(f"min(if({waits}, received_at, NULL))"))
-        memo["oldest_waiting"] = outcome["oldest"]
-        return [*writes, waiting.replacing(answers.where(waits)), output.appending(answers.where(f"NOT {waits}"))]
-
-    both = event_stream(spark, events, pace.batch_bytes).selectExpr(*ARRIVAL)
+    step = _UserLookup(
+        log=log,
+        waiting=KeyedTable(spark, f"{checkpoint}/waiting", ARRIVAL, ["msg_id"]),
+        output=answers_table(spark, target),
+        retry=retry,
+        quiet_seconds=quiet_seconds,
+        changes_ended=changes_ended,
+        clock=clock,
+    )
+    both = event_stream(spark, events, pace.batch_bytes).select(*ARRIVAL)
     both = both.unionByName(member_change_stream(spark, changes), allowMissingColumns=True)
     return start_steps(with_heartbeat(both), step, checkpoint, pace)
 
 
-def _changes_known_until(
-    memo: Memo, last_event: int | None, last_change: int | None, now: float, quiet_seconds: float
-) -> int:
-    """The moment before which every change has been seen, in epoch microseconds. Updates the memo."""
-    memo.setdefault("change_seen_at", now)
-    memo.setdefault("input_seen_at", now)
-    if last_change is not None:
-        memo["changes_until"] = max(last_change, memo.get("changes_until", _BEGINNING))
-        memo["change_seen_at"] = now
-    for moment in (last_event, last_change):
-        if moment is not None:
-            memo["input_until"] = max(moment, memo.get("input_until", _BEGINNING))
-            memo["input_seen_at"] = now
-    if last_change is not None or now - memo["change_seen_at"] < quiet_seconds:
-        return memo.get("changes_until", _BEGINNING)
-    return memo.get("input_until", _BEGINNING) + round((now - memo["input_seen_at"]) * 1_000_000)
+@dataclass(frozen=True)
+class _UserLookup:
+    """The work on one batch, in which the rows with a ``seq`` are changes and the others events."""
 
+    log: KeyedTable
+    waiting: KeyedTable
+    output: AppendTable
+    retry: Retry
+    quiet_seconds: float
+    changes_ended: bool
+    clock: Callable[[], float]
 
-def _entries_for(arrivals: DataFrame, oldest: int, log: DataFrame) -> DataFrame:
-    """The log entries that can matter to the arrivals, so that a batch doesn't replay all history.
+    def __call__(self, batch: DataFrame, memo: Memo) -> list[Write]:
+        [seen] = batch.agg(
+            F.count("msg_id").alias("events"),
+            F.max(epoch_micros("received_at")).alias("last_event"),
+            F.max(epoch_micros("changed_at")).alias("last_change"),
+        ).collect()
+        known = self._changes_known_until(seen, memo)
+
+        writes, log = [], self.log.read()
+        if seen.last_change is not None:
+            entries = checkpointed(batch.where("seq IS NOT NULL").select(*schemas.MEMBER_CHANGE).distinct())
+            writes, log = [self.log.upserting(entries)], log.union(entries)
+        next_due = memo.get("next_due")
+        if seen.events or (next_due is not None and (next_due < known or writes)):
+            arrivals = batch.where("seq IS NULL").select(*ARRIVAL).union(self.waiting.read())
+            relevant = _entries_for(arrivals, log) if seen.events < log.count() else log
+            writes += self._release(members_on_arrival(arrivals, relevant, self.retry), known, memo)
+        return writes
+
+    def _changes_known_until(self, seen: Row, memo: Memo) -> int:
+        """The moment before which every change has been delivered. Notes in the memo how far the input has come."""
+        now = self.clock()
+        memo.setdefault("change_seen_at", now)
+        memo.setdefault("input_seen_at", now)
+        if seen.last_change is not None:
+            memo.update(changes_until=max(seen.last_change, memo.get("changes_until", _BEGINNING)), change_seen_at=now)
+        for moment in {seen.last_event, seen.last_change} - {None}:
+            memo.update(input_until=max(moment, memo.get("input_until", _BEGINNING)), input_seen_at=now)
+
+        if self.changes_ended:
+            return _END
+        if seen.last_change is not None or now - memo["change_seen_at"] < self.quiet_seconds:
+            return memo.get("changes_until", _BEGINNING)
+        return memo.get("input_until", _BEGINNING) + round((now - memo["input_seen_at"]) * 1_000_000)
+
+    def _release(self, answers: DataFrame, known: int, memo: Memo) -> list[Write]:
+        """Write the answers that no future change can alter, and let the other events wait."""
+        if memo.get("next_due") is None and memo["input_until"] + self.retry.patience_micros < known:
+            return [self.output.appending(answers)]
+        deciding_look = epoch_micros("received_at") + F.col("retries").cast("bigint") * self.retry.delay_micros
+        is_final = deciding_look < known
+        answers, outcome = measured(answers, next_due=F.min(F.when(~is_final, deciding_look)))
+        memo["next_due"] = outcome["next_due"]
+        return [self.waiting.replacing(answers.where(~is_final)), self.output.appending(answers.where(is_final))]
+
+
+def _entries_for(arrivals: DataFrame, log: DataFrame) -> DataFrame:
+    """The log entries that can matter to the arrivals, so that a small batch doesn't replay all history.
 
     They belong to members who ever had one of the usernames, and of a member's entries up to the
     oldest arrival only the latest counts.
     """
-    usernames = sized(arrivals.select("username").distinct())
-    holders = log.select("username", "id").distinct().join(usernames.for_join, "username", "left_semi")
-    entries = log.join(sized(holders.select("id").distinct()).for_join, "id", "left_semi")
-    is_recent = f"({epoch_micros('changed_at')} > {oldest}) IS TRUE"
-    return checkpointed(latest_entries(entries.where(f"NOT {is_recent}")).unionByName(entries.where(is_recent)))
+    usernames = sized(arrivals.groupBy("username").agg(F.min(epoch_micros("received_at")).alias("arrived")))
+    [(oldest,)] = usernames.rows.agg(F.min("arrived")).collect()
+    names = log.select("username", "id", F.xxhash64("id", "seq").alias("entry"))
+    holders = lookup(names, usernames, "username", spread_by="entry").where("arrived IS NOT NULL")
+    wanted = sized(holders.selectExpr("id", "true AS wanted").distinct())
+    entries = lookup(log, wanted, "id", spread_by="seq").where("wanted").drop("wanted")
+    is_recent = (epoch_micros("changed_at") > oldest).eqNullSafe(True)
+    return latest_entries(entries.where(~is_recent)).unionByName(entries.where(is_recent))
 
 
 def user_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +158,15 @@ def user_lookup_retry_stream(
 ) -> DataFrame:
     """Each event with the member it finds on arrival or on a retry, and the number of retries it took."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "user-lookup")
-    sources = map(inputs.path, ("mall_events", "members", "member_changes"))
-    places = *sources, f"{folder}/answers", f"{folder}/checkpoint"
-    retry = Retry(retries, delay_seconds)
-    for input_ended in (False, True):
-        start_user_lookup(spark, *places, retry=retry, input_ended=input_ended, pace=DRAIN).awaitTermination()
+    start_user_lookup(
+        spark,
+        inputs.path("mall_events"),
+        inputs.path("members"),
+        inputs.path("member_changes"),
+        f"{folder}/answers",
+        f"{folder}/checkpoint",
+        retry=Retry(retries, delay_seconds),
+        changes_ended=True,
+        pace=DRAIN,
+    ).awaitTermination()
     return answers_table(spark, f"{folder}/answers").read().drop("received_at")

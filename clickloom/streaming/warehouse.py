@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickloom.dimensions.arrival import DEFAULT_RETRY, NO_RETRY, Retry
+from clickloom.dimensions.stored import DimensionPaths
 from clickloom.jobs.geo import load_areas
-from clickloom.plans.arrival import NO_RETRY, Retry
 from clickloom.runtime import work_folder
 from clickloom.sinks.analytic import AnalyticOutput
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import Inputs, TableSource
 from clickloom.sources.topics import StartPosition, Topic
-from clickloom.storage.dimensions import DimensionPaths
-from clickloom.streaming.batches import CONTINUOUS, DRAIN, Journal, Pace
-from clickloom.streaming.enrichment import DEFAULT_RETRY, quarantine_table, start_enrichment
+from clickloom.streaming.batches import CONTINUOUS, DRAIN, Pace, stop_between_batches
+from clickloom.streaming.enrichment import is_idle, quarantine_table, start_enrichment
 from clickloom.streaming.member_sync import start_member_sync
 
 _POLL_SECONDS = 0.2
@@ -74,11 +74,9 @@ class Warehouse:
 
         With ``until_idle`` they stop once all input is processed and no event waits for a retry.
         """
-        journal = Journal(self.spark, self._enrichment_checkpoint)
         with self.live(start, retry, pace) as (sync, enrichment):
             while not (sync.awaitTermination(_POLL_SECONDS) or enrichment.awaitTermination(_POLL_SECONDS)):
-                memo = journal.latest_memo() if until_idle and enrichment.lastProgress else {}
-                if memo.get("caught_up") and memo.get("next_look") is None:
+                if until_idle and enrichment.lastProgress and is_idle(self.spark, self._enrichment_checkpoint):
                     sync.processAllAvailable()
                     return
 
@@ -88,9 +86,9 @@ class Warehouse:
         self._load_areas()
         with ExitStack() as running:
             sync = self._start_sync(pace)
-            running.callback(sync.stop)
+            running.callback(stop_between_batches, sync)
             enrichment = self._start_enrichment(start, retry, pace)
-            running.callback(enrichment.stop)
+            running.callback(stop_between_batches, enrichment)
             yield sync, enrichment
 
     def reconcile(self, messages: DataFrame) -> DataFrame:
@@ -112,11 +110,11 @@ class Warehouse:
             self.analytic.read_rejects(self.spark).selectExpr("msg_id", "1 AS rejected"),
         ]
         counts = ["messages", "quarantined", "published", "loaded", "rejected", "user_hits", "geo_hits", "page_hits"]
-        sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]
+        sums = [F.sum(F.zeroifnull(name)).alias(name) for name in counts]
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
             .groupBy("msg_id")
-            .agg(F.expr("max(received_day) AS received_day"), *sums)
+            .agg(F.max("received_day").alias("received_day"), *sums)
             .groupBy("received_day")
             .agg(*sums)
         )
