@@ -6,12 +6,12 @@ included, and the number ``1.50`` becomes ``"1.50~"``. A *marked value* is what
 returns for a field, and its first character tells its JSON type.
 """
 
-from collections.abc import Iterable
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.schemas import struct_of
+from clickloom.schemas import Schema, struct_of
 
 MARK = "~"
 
@@ -29,31 +29,30 @@ _TYPE_BY_FIRST_CHARACTER = {MARK: "string", "{": "object", "[": "array", "t": "b
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = secrets.token_hex(8)
+
 
 def marked(text: Column) -> Column:
     """JSON text with its strings and numbers marked."""
     return F.regexp_replace(text, _SCALAR, f'"$2{MARK}$1"')
 
 
-def parse_document(text: Column, fields: Iterable[str] | None = None) -> Column:
-    """Parse text for ``only_object``: into a struct of ``fields`` as text, or else into a map of all its fields.
+def parse_document(text: Column, fields: Schema | None = None) -> Column:
+    """Parse text for ``only_object``: into a struct of ``fields``, or else into a map of all its fields as text.
 
     ``from_json`` ignores whatever follows the first value. So the text is put in an array before a seal
-    that holds the text's own hash. If the seal comes back as the second item, nothing followed.
+    that no sender can guess. If the seal comes back as the second item, nothing followed.
     """
-    item = struct_of(dict.fromkeys([*fields, "seal"], "string")) if fields else TEXT_MAP
-    seal = F.xxhash64(text).cast("string")
-    document = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    item = struct_of({**fields, "seal": "string"}) if fields else TEXT_MAP
+    document = F.concat(F.lit('{"items":['), text, F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    parsed = F.from_json(document, f"items array<{item}>, unreadable string", options)
-    return F.struct(parsed.alias("parsed"), seal.alias("seal"))
+    return F.from_json(document, f"items array<{item}>, unreadable string", options)
 
 
 def only_object(document: str) -> Column:
-    """The object of a parsed document; null unless its text was exactly one standard JSON object."""
-    items = f"{document}.parsed.items"
-    is_sealed = F.get(items, 1)["seal"] == F.col(f"{document}.seal")
-    return F.when(F.isnull(f"{document}.parsed.unreadable") & is_sealed, F.get(items, 0))
+    """The object of a parsed document; null unless its text was one standard JSON object that fits the fields."""
+    items = f"{document}.items"
+    return F.expr(f"if({document}.unreadable IS NULL AND get({items}, 1)['seal'] = '{_SEAL}', get({items}, 0), NULL)")
 
 
 def json_type(value: Column) -> Column:

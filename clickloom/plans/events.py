@@ -7,12 +7,12 @@ from clickloom.dimensions.widening import PAGE
 from clickloom.functions.catalog import register_functions
 from clickloom.functions.clock import event_day
 from clickloom.functions.geohash import geohash
-from clickloom.functions.json_values import MARK, json_type, last_per_name, marked
+from clickloom.functions.json_values import MARK, json_type, last_per_name, marked, only_object, parse_document
 from clickloom.functions.text import map_json
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
 from clickloom.operators.skew import over_all_cores
-from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode, with_object
+from clickloom.sources.messages import MESSAGE_FIELDS, accepted, decode
 from clickloom.sources.tables import Inputs
 
 
@@ -69,7 +69,8 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")
     unmarked_name = F.substr("key", F.lit(len(MARK) + 1))
     return (
-        with_object(messages, "sent", marked(F.col("payload")))
+        messages.withColumn("sent", parse_document(marked(F.col("payload"))))
+        .withColumn("sent", only_object("sent"))
         .select("received_at", F.explode(last_per_name("sent")))
         .groupBy(unmarked_name.alias("field"), json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("messages"), *arrival_span())

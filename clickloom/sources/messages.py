@@ -1,12 +1,11 @@
 """Decode the clients' raw JSON messages into typed events, or say why that isn't possible."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions import json_values as json
+from clickloom.operators.columns import with_costly_column
 
 # The nine fields that clients send, with the event column that each one fills.
 MESSAGE_FIELDS = {
@@ -21,8 +20,8 @@ MESSAGE_FIELDS = {
     "properties": "properties",
 }
 
-_NUMBER_FIELDS = {"eventTime": "bigint", "lat": "double", "lng": "double"}
-_CONVERTED_FIELDS = [*_NUMBER_FIELDS, "properties"]
+_DECLARED = {name: schemas.EVENT_FIELDS[column] for name, column in MESSAGE_FIELDS.items()}
+_NOT_TEXT = [name for name, kind in _DECLARED.items() if kind != "string"]
 
 
 def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -32,27 +31,24 @@ def decode(messages: DataFrame, strict: bool = False) -> DataFrame:
     value is accepted where text belongs. The reasons are ``empty``, ``not_object`` and ``bad_field``;
     the last names the first field that doesn't convert. If ``strict``, a malformed message fails the
     job, which names it. Works on batches and streams alike.
-    """
-    sent, converted, payload = F.col("sent"), F.col("converted"), F.col("payload")
-    rows = _settle_doubts(_convert_texts(with_object(messages, "sent", payload, MESSAGE_FIELDS)))
 
-    is_malformed = sent.isNull() | F.isnotnull("field")
-    reason = (
+    A message whose fields have their declared types is parsed once. Only the others are read leniently.
+    """
+    payload = F.col("payload")
+    fault = (
         F.when(F.isnotnull("field"), "bad_field")
         .when(F.btrim(payload, F.lit(" \t\r\n")) != "", "not_object")
         .otherwise("empty")
     )
     if strict:
-        complaint = F.concat_ws(" ", F.lit("Message"), "msg_id", F.lit("is malformed:"), reason, "field")
-        reason = F.raise_error(complaint).cast("string")
-    values = {
-        column: (converted if name in _CONVERTED_FIELDS else sent)[name] for name, column in MESSAGE_FIELDS.items()
-    }
-    outcome = {"reason": F.when(is_malformed, reason), "payload": F.when(is_malformed, payload)}
-    return (
-        rows.withColumns({**values, "field": _first_unconverted()})
-        .withColumns({**outcome, "properties": json.last_per_name("properties")})
-        .select(*schemas.EVENT, "reason", "field", "payload")
+        complaint = F.concat_ws(" ", F.lit("Message"), "msg_id", F.lit("is malformed:"), fault, "field")
+        fault = F.raise_error(complaint).cast("string")
+    reason = F.when((F.isnull("typed") & F.isnull("texts")) | F.isnotnull("field"), fault)
+    return with_costly_column(_with_fields(_with_readings(messages)), "reason", reason).select(
+        *(json.last_per_name(name).alias(name) if name == "properties" else name for name in schemas.EVENT),
+        "reason",
+        "field",
+        F.when(F.isnotnull("reason"), payload).alias("payload"),
     )
 
 
@@ -66,43 +62,37 @@ def malformed(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*schemas.QUARANTINE)
 
 
-def with_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str] | None = None) -> DataFrame:
-    """Add a column with the JSON object in ``text``, its fields as text; null if the text is anything else."""
-    return _computed_once(rows, name, json.parse_document(text, fields)).withColumn(name, json.only_object(name))
+def _with_readings(messages: DataFrame) -> DataFrame:
+    """Add the payload's object as ``typed`` if it fits the declared types, else as ``texts`` and ``marked``."""
+    typed = json.only_object("typed")
+    odd_payload = F.when(typed.isNull(), F.col("payload"))
+    lenient = {
+        "texts": json.parse_document(odd_payload, dict.fromkeys(_DECLARED, "string")),
+        "marked": json.parse_document(json.marked(odd_payload), {json.MARK + name: "string" for name in _NOT_TEXT}),
+    }
+    return (
+        messages.withColumn("typed", json.parse_document(F.col("payload"), _DECLARED))
+        .withColumns({"typed": typed, **lenient})
+        .withColumns({name: json.only_object(name) for name in lenient})
+    )
 
 
-def _convert_texts(rows: DataFrame) -> DataFrame:
-    """Add the struct ``converted``, judging each field by its text alone. That settles nearly all messages."""
-    sent = F.col("sent")
-    numbers = (json.text_as_number(sent[name], kind).alias(name) for name, kind in _NUMBER_FIELDS.items())
-    properties = F.from_json(F.when(sent["properties"].startswith("{"), sent["properties"]), json.TEXT_MAP)
-    return _computed_once(rows, "converted", F.struct(*numbers, properties.alias("properties")))
+def _with_fields(readings: DataFrame) -> DataFrame:
+    """Add the event columns, and the name of the first ``field`` that was sent but doesn't convert."""
+    values = {column: F.coalesce(f"typed.{name}", _converted(name)) for name, column in MESSAGE_FIELDS.items()}
+    failures = (F.when(F.isnotnull(f"texts.{name}") & F.isnull(MESSAGE_FIELDS[name]), name) for name in _NOT_TEXT)
+    return readings.withColumns(values).withColumn("field", F.coalesce(*failures))
 
 
-def _settle_doubts(rows: DataFrame) -> DataFrame:
-    """Correct ``converted`` where a field's JSON type matters, by parsing just those messages again.
+def _converted(name: str) -> Column:
+    """A field read leniently.
 
-    The number 1.5 is a time but the string "1.5" is none, and a string that spells an object is no object.
+    That takes both its text and its JSON type: the number 1.5 is a time but the string "1.5" is none,
+    and a string that spells an object is no object.
     """
-    payload, typed, converted = F.col("payload"), F.col("typed"), F.col("converted")
-    may_quote_object = payload.contains('"{') | payload.contains('"\\u007')
-    doubtful = F.when(_first_unconverted().isNotNull() | may_quote_object, payload)
-    rows = with_object(rows, "typed", json.marked(doubtful), [json.MARK + name for name in _CONVERTED_FIELDS])
-
-    numbers = (
-        F.coalesce(converted[name], json.marked_as_number(typed[json.MARK + name], kind)).alias(name)
-        for name, kind in _NUMBER_FIELDS.items()
-    )
-    properties = F.when(typed.isNull() | typed[json.MARK + "properties"].startswith("{"), converted["properties"])
-    return _computed_once(rows, "converted", F.struct(*numbers, properties.alias("properties")))
-
-
-def _first_unconverted() -> Column:
-    """The name of the first field that was sent but has no converted value."""
-    failures = (F.when(F.isnotnull(f"sent.{name}") & F.isnull(f"converted.{name}"), name) for name in _CONVERTED_FIELDS)
-    return F.coalesce(*failures)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a one-row generator, so that later filters reuse rather than repeat it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    kind, text, marked = _DECLARED[name], F.col(f"texts.{name}"), F.col(f"marked.{json.MARK}{name}")
+    if kind == "string":
+        return text
+    if kind == json.TEXT_MAP:
+        return F.from_json(F.when(marked.startswith("{"), text), kind)
+    return F.coalesce(json.text_as_number(text, kind), json.marked_as_number(marked, kind))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.lookup import join_groups
 from clickloom.operators.ranking import first_per_key
-from clickloom.operators.sizing import Sized
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import in_parallel
 from clickloom.schemas import Schema, ddl
 from clickloom.storage.files import Files
@@ -157,15 +157,23 @@ class KeyedTable(Table):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
-        layers = self.layers(self.version if version is None else version)
-        if not layers:
-            return self.no_rows()
-        return self._overlay([self._layer(number) for number in layers]).where(~F.col(DELETED)).drop(DELETED)
+        return self._visible([self._layer(number) for number in self.layers(version or self.version)])
 
     def read_keys(self, wanted: Sized, on: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows that agree with a wanted row in the columns ``on``, by default the key."""
+        """The stored rows that agree with a wanted row in the columns ``on``, by default the key.
+
+        Each layer is narrowed before the layers meet, so a small batch never shuffles the table.
+        """
         on = self.keys if on is None else on
-        return join_groups(self.read(), wanted.select(*on).for_join, on, "left_semi")
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return join_groups(rows, wanted.select(*on).for_join, on, "left_semi")
+
+        layers = [matching(self._layer(number)) for number in self.layers(self.version)]
+        if len(layers) < 2 or set(on) <= set(self.keys):
+            return self._visible(layers)
+        # A matching row may since have been replaced by one that doesn't match.
+        return matching(self.read_keys(sized(reduce(DataFrame.union, layers).select(*self.keys))))
 
     def replacing(self, rows: DataFrame) -> Write:
         """``rows``, unique by key, become the whole table."""
@@ -212,6 +220,9 @@ class KeyedTable(Table):
     def _layer(self, version: int) -> DataFrame:
         return self.spark.read.schema(ddl({**self.schema, DELETED: "boolean"})).parquet(self.folder(version))
 
+    def _visible(self, layers: list[DataFrame]) -> DataFrame:
+        return self._overlay(layers).where(~F.col(DELETED)).drop(DELETED) if layers else self.no_rows()
+
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """The newest row per key. The oldest layer, usually far the largest, is only filtered."""
         oldest, *newer = layers

@@ -15,7 +15,10 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
+    derby_home = f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     settings = {
+        # Jobs on so few rows end before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_home}",
         "spark.driver.memory": "6g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",

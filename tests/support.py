@@ -1,6 +1,7 @@
 """Write small inputs without Spark, and compare results with their SQL statements in DuckDB."""
 
 import json
+import time
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -60,13 +61,22 @@ def change(seq, op, member_id, username, seconds=0, **columns):
     return {"seq": seq, "op": op, "changed_at": at(seconds), "id": member_id, "username": username, **columns}
 
 
+def arrow_table(schema, rows):
+    """Dictionaries, whose missing columns are null, or tuples in the schema's order, as an Arrow table."""
+    named = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
+
+
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows), schemas.ddl(schema))
+
+
 def write_rows(path, schema, rows):
-    """Write dictionaries, whose missing columns are null, as a Parquet file that appears all at once."""
+    """Write rows as a Parquet file that appears all at once."""
     path = Path(path)
     path.parent.mkdir(parents=True, exist_ok=True)
     draft = path.with_name(f"_{path.name}")
-    columns = pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), columns), draft)
+    pq.write_table(arrow_table(schema, rows), draft)
     return str(draft.replace(path))
 
 
@@ -83,6 +93,21 @@ def send(topic, schema, rows):
     return str(topic)
 
 
+def lose_last_commit(checkpoint):
+    """Leave a stream's checkpoint as if it had been stopped after writing its last batch but before recording it."""
+    commits = Path(checkpoint, "stream", "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def wait_until(is_done, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not is_done():
+        assert time.monotonic() < deadline, "waited in vain"
+        time.sleep(0.3)
+
+
 def in_parts(rows, parts):
     return [rows[len(rows) * part // parts : len(rows) * (part + 1) // parts] for part in range(parts)]
 
