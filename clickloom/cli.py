@@ -5,6 +5,7 @@ CLICKLOOM_DB_PASSWORD. A topic is a folder of Parquet files or kafka://<servers>
 """
 
 import inspect
+import logging
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.dimensions.arrival import DEFAULT_RETRY, Retry
 from clickloom.dimensions.stored import DimensionPaths
 from clickloom.functions.catalog import register_functions
-from clickloom.jobs.analytic import backfill
+from clickloom.jobs.analytic import backfill, compact
 from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import load_areas
 from clickloom.jobs.quarantine import quarantine_messages
@@ -49,6 +50,8 @@ _CREDENTIALS = {"user": "CLICKLOOM_DB_USER", "password": "CLICKLOOM_DB_PASSWORD"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command's job, and wait for it if it is a stream."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("clickloom").setLevel(logging.INFO)
     started = options.job(build_session(f"clickloom {options.command}"), **_job_arguments(options))
     if isinstance(started, StreamingQuery):
         started.awaitTermination()
@@ -91,8 +94,8 @@ def build_parser() -> ArgumentParser:
     command("order-payments", start_order_payments, _stream, source=str, target=str)
 
     command("quarantine", quarantine_messages, _strict, source=table, target=str)
-    reloading = command("backfill", backfill, _dimensions, _zone, source=table, target=str)
-    reloading.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"))
+    command("backfill", backfill, _dimensions, _zone, _day_range, source=table, target=str)
+    command("compact", compact, partial(_day_range, required=True), target=str)
     daily = command("daily-traffic", load_arrival_days, source=table, target=str)
     daily.add_argument("--days", type=date.fromisoformat, nargs="+", required=True)
 
@@ -210,6 +213,10 @@ def _outputs(parser: ArgumentParser) -> None:
     parser.add_argument("--analytic", nargs=2, metavar=("TABLE", "REJECTS"), help="the analytic table and its rejects")
 
 
+def _day_range(parser: ArgumentParser, required: bool = False) -> None:
+    parser.add_argument("--days", type=date.fromisoformat, nargs=2, metavar=("FIRST", "LAST"), required=required)
+
+
 def _initial(parser: ArgumentParser) -> None:
     parser.add_argument("--initial", help="a Parquet table with which a new geo dimension starts")
 

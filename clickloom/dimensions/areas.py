@@ -22,13 +22,13 @@ def towns_with_ancestors(areas: DataFrame) -> DataFrame:
 
     ``has_ancestors`` tells whether all three exist. Only then does a town get a ``geohash``, reversed.
     """
-    parent_ids = areas.selectExpr("parentid AS id").distinct()
-    parents = sized(areas.join(parent_ids, "id", "left_semi").select("id", "parentid", "areaname"))
+    nodes = sized(areas)
+    parents = nodes if nodes.is_few else sized(_with_children(nodes.rows))
     regions = parents.rows.selectExpr("id AS region_id", "areaname AS region", "parentid AS city_id")
     cities = parents.rows.selectExpr("id AS city_id", "areaname AS city", "parentid AS province_id")
     provinces = parents.rows.selectExpr("id AS province_id", "areaname AS province", "true AS reached")
 
-    towns = areas.where(F.col("level") == TOWN_LEVEL).selectExpr(
+    towns = nodes.rows.where(F.col("level") == TOWN_LEVEL).selectExpr(
         "id AS area_id", "bd09_lat AS lat", "bd09_lng AS lng", "parentid AS region_id"
     )
     for key, ancestors in {"region_id": regions, "city_id": cities, "province_id": provinces}.items():
@@ -43,6 +43,12 @@ def towns_with_ancestors(areas: DataFrame) -> DataFrame:
     )
 
 
+def _with_children(areas: DataFrame) -> DataFrame:
+    """The areas that are some area's parent, which is a small part of them."""
+    parent_ids = areas.selectExpr("parentid AS id").distinct()
+    return areas.join(parent_ids, "id", "left_semi").select("id", "parentid", "areaname")
+
+
 def has_cell() -> Column:
     """True for the towns that have a geohash, without computing it."""
     return F.col("has_ancestors") & on_globe("lat", "lng")

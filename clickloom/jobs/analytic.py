@@ -1,4 +1,4 @@
-"""Batch work on the analytic table: backfills, and what its column widths cost."""
+"""Batch work on the analytic table: backfills, compaction, and what its column widths cost."""
 
 from datetime import date
 
@@ -12,7 +12,7 @@ from clickloom.operators.quantiles import percentile, ranked_histogram
 from clickloom.operators.skew import over_all_cores
 from clickloom.plans.wide import fully_widened
 from clickloom.runtime import work_folder
-from clickloom.sinks.analytic import TEXT_LIMITS, analytic_rows, analytic_table, split_by_limits
+from clickloom.sinks.analytic import TEXT_LIMITS, analytic_rows, analytic_table, faults
 from clickloom.sources.tables import Inputs, TableSource, as_events, read_table
 from clickloom.storage.tables import AppendTable, commit
 
@@ -43,6 +43,16 @@ def backfill(
     return table
 
 
+def compact(spark: SparkSession, target: str, days: tuple[date, date]) -> AppendTable:
+    """Rewrite days of the analytic table, which a stream leaves in many small files, into few.
+
+    ``days`` are the first and last day. The rows stay the same, and the stream may keep running.
+    """
+    table = analytic_table(spark, target)
+    commit(table.compacting(F.col("dt").between(*days)))
+    return table
+
+
 def wide_olap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic table after a backfill of the whole event archive."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "backfill")
@@ -52,8 +62,7 @@ def wide_olap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_olap_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide events that the analytic table's length limits refuse, and the columns at fault."""
-    _, rejected = split_by_limits(analytic_rows(fully_widened(Inputs(spark, data_dir))))
-    return rejected.select("msg_id", "dt", "over_limit", "excess_bytes")
+    return faults(analytic_rows(fully_widened(Inputs(spark, data_dir))))
 
 
 def olap_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:

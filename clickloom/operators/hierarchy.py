@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
-from clickloom.runtime import measured, written
+from clickloom.runtime import written
 
 
 def paths_to_top(nodes: DataFrame, separator: str = "/") -> DataFrame:
@@ -21,15 +21,10 @@ def paths_to_top(nodes: DataFrame, separator: str = "/") -> DataFrame:
     finished, climbing = [walks.where("parent IS NULL")], walks.where("parent IS NOT NULL")
     while True:
         all_walks = reduce(DataFrame.union, [*finished, climbing])
-        walks, count = measured(
-            _jump(climbing, all_walks, separator),
-            written,
-            arrived=F.count_if(F.isnull("parent")),
-            climbing=F.count("parent"),
-        )
-        finished.append(walks.where("parent IS NULL"))
-        climbing = walks.where("parent IS NOT NULL")
-        if not count["climbing"] or not count["arrived"]:
+        jumped = sized(_jump(climbing, all_walks, separator), written, arrived=F.count_if(F.isnull("parent")))
+        finished.append(jumped.rows.where("parent IS NULL"))
+        climbing = jumped.rows.where("parent IS NOT NULL")
+        if jumped.measures["arrived"] in (0, jumped.count):
             resolved = reduce(DataFrame.union, finished).drop("parent")
             return resolved.unionByName(climbing.select("id"), allowMissingColumns=True)
 

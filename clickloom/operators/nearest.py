@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.geohash import unit_vector
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import Sized, sized
-from clickloom.runtime import checkpointed, measured, written
+from clickloom.runtime import written
 
 EARTH_RADIUS_M = 6_371_000
 
@@ -37,19 +37,19 @@ def nearest_sites(points: DataFrame, sites: DataFrame, radius_m: int) -> DataFra
     reach = radius_m + 1
     edge = 2.0 * reach
     places = sites.groupBy("lat", "lng").agg(F.min("site").alias("site")).withColumns(in_space)
-    places = checkpointed(places.select("site", *_AXES))
+    places = sized(places.select("site", *_AXES)).rows
     searches = _first_searches(points.distinct().withColumns(in_space), reach, edge)
 
     found = []
     while True:
         cubes, places = _list_cubes(places, edge)
-        visited, left = measured(_visit(searches, cubes), written, promising=F.count_if("promising"))
-        found.append(visited.where("best.site IS NOT NULL").select("lat", "lng", "best"))
-        if not left["promising"] or edge < _SMALLEST_EDGE_M:
+        visited = sized(_visit(searches, cubes), written, promising=F.count_if("promising"))
+        found.append(visited.rows.where("best.site IS NOT NULL").select("lat", "lng", "best"))
+        if not visited.measures["promising"] or edge < _SMALLEST_EDGE_M:
             break
         edge /= _SPLIT
         sub_cube = {f"cube_{axis}": _index(f"place.{axis}", edge) for axis in _AXES}
-        searches = visited.where("promising").withColumns(sub_cube).drop("place", "promising")
+        searches = visited.rows.where("promising").withColumns(sub_cube).drop("place", "promising")
     best = reduce(DataFrame.union, found).groupBy("lat", "lng").agg(F.min("best").alias("best"))
     return best.select("lat", "lng", "best.*")
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from clickloom.operators.lookup import join_groups
 from clickloom.operators.sizing import Sized
-from clickloom.operators.skew import SLICES_PER_TASK, HotKeys, key_hash, min_slice_rows
+from clickloom.operators.skew import HotKeys, key_hash
 
 
 class Scan(ABC):
@@ -154,7 +154,7 @@ def in_order(
     few. ``sample_from`` offers that pass a cheaper frame with about the same distribution.
     """
     if isinstance(rows, Sized):
-        if rows.count <= SLICES_PER_TASK * min_slice_rows(rows.rows.sparkSession):
+        if rows.is_few:
             return Ordered(rows.rows, keys, order)
         rows = rows.rows
     hot_keys = HotKeys(rows if sample_from is None else sample_from, keys, order)

@@ -1,18 +1,23 @@
 """Rows of measured size. Nothing is broadcast on a guess: Spark's estimates for joins and groups are far off."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickloom.operators.skew import min_slice_rows
 from clickloom.runtime import checkpointed, measured
 
 # Session setting: the largest uncompressed size that may be broadcast.
 BROADCAST_BYTES_SETTING = "spark.clickloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# One task gets through this many of the smallest slices in the time that it takes to schedule a shuffle.
+_FEW_SLICES = 8
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Bytes up to which rows may be broadcast; negative if the session has turned broadcasts off."""
@@ -23,16 +28,22 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Sized:
-    """Rows with upper bounds on their number and uncompressed size."""
+    """Rows with upper bounds on their number and uncompressed size, and any other ``measures`` taken of them."""
 
     rows: DataFrame
     count: int
     size_bytes: int
+    measures: Mapping[str, Any]
 
     @property
     def is_small(self) -> bool:
         return self.size_bytes <= broadcast_limit(self.rows.sparkSession)
 
+    @property
+    def is_few(self) -> bool:
+        """True if the rows are too few to be worth dividing among tasks."""
+        return self.count <= _FEW_SLICES * min_slice_rows(self.rows.sparkSession)
+
     @property
     def for_join(self) -> DataFrame:
         """The rows, marked for the cheapest join that their size allows.
@@ -54,11 +65,15 @@ class Sized:
         return replace(self, rows=rows)
 
 
-def sized(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed) -> Sized:
-    """Compute ``rows`` into the shared folder and measure them in the same pass."""
+def sized(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed, **measures: Column) -> Sized:
+    """Compute ``rows`` into the shared folder and measure them in the same pass.
+
+    Rows that prove to be few and small are read as one partition, which needs no shuffle to be grouped or sorted.
+    """
     width = " + ".join(["16L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)])
-    kept, found = measured(rows, keep, row_count=F.count("*"), size_bytes=F.sum(F.expr(width)))
-    return Sized(kept, found["row_count"], found["size_bytes"] or 0)
+    kept, found = measured(rows, keep, row_count=F.count("*"), size_bytes=F.sum(F.expr(width)), **measures)
+    result = Sized(kept, found.pop("row_count"), found.pop("size_bytes") or 0, found)
+    return result.with_rows(kept.coalesce(1)) if result.is_few and result.is_small else result
 
 
 def _width(column: str, kind: T.DataType) -> str:

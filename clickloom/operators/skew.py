@@ -23,6 +23,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A key's hash. Keys that collide are merely split together, which changes no result."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -66,9 +71,7 @@ class HotKeys:
 
         The sample's size is fixed: rows are hashed into buckets, and each bucket keeps its lowest draw.
         """
-        spark = self.rows.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        buckets = min(SLICES_PER_TASK * tasks, MAX_SLICES) * SAMPLES_PER_SLICE
+        buckets = min(SLICES_PER_TASK * task_count(self.rows.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
         thinning = max(1, min_rows // SAMPLES_PER_SLICE**2)
         draw = F.xxhash64("position")
         return (

@@ -13,7 +13,6 @@ from clickloom.operators.lookup import lookup
 from clickloom.operators.ordered import CountBefore, Following, Previous, SumBefore, in_order
 from clickloom.operators.ranking import first_per_key
 from clickloom.operators.sizing import sized
-from clickloom.runtime import measured
 
 
 def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
@@ -26,7 +25,7 @@ def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
     opening = F.struct(F.col("since").alias("moment"), F.lit(True).alias("opens"), "value")
     closing = F.struct(F.col("until").alias("moment"), F.lit(False).alias("opens"), F.lit(None).alias("value"))
     edges = claims.select(key, "strength", F.inline(F.array(opening, closing))).where("opens OR moment IS NOT NULL")
-    steps, count = measured(
+    steps = sized(
         in_order(sized(edges), [key], ["moment", "opens", "strength"])
         .scan(
             earlier=CountBefore(),
@@ -42,8 +41,8 @@ def strongest_claims(claims: DataFrame, key: str) -> DataFrame:
         contested=F.expr("count_if(last_of_moment AND NOT alone)"),
     )
     # An edge with no other claim open decides the value by itself, which is the usual case.
-    timeline = steps.where("last_of_moment AND alone").select(key, "moment", "value")
-    return timeline.unionByName(_settle_contests(steps, key)) if count["contested"] else timeline
+    timeline = steps.rows.where("last_of_moment AND alone").select(key, "moment", "value")
+    return timeline.unionByName(_settle_contests(steps.rows, key)) if steps.measures["contested"] else timeline
 
 
 def _settle_contests(steps: DataFrame, key: str) -> DataFrame:

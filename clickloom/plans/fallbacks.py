@@ -49,7 +49,7 @@ def geo_nearest_fallback(spark: SparkSession, data_dir: str, radius_m: int = 10_
     names = sites.fillna("", "region").select("site", *GEO.columns.values()).toDF("site", *GEO.columns)
 
     located = GEO.keyed(inputs.events().where(on_globe("lat", "lng")))
-    missed = lookup(located, towns.with_rows(loaded), "geo_key", spread_by="msg_id").where("loaded IS NULL")
+    missed = lookup(located, sized(loaded), "geo_key", spread_by="msg_id").where("loaded IS NULL")
     nearest = nearest_sites(missed.select("lat", "lng"), sites, radius_m)
     answers = sized(lookup(nearest, towns.with_rows(names), "site", spread_by="lat"))
     return lookup(missed, answers, ["lat", "lng"], spread_by="msg_id").selectExpr(

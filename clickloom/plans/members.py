@@ -17,7 +17,6 @@ from clickloom.operators.components import with_components
 from clickloom.operators.lookup import lookup
 from clickloom.operators.ordered import Previous, in_order
 from clickloom.operators.sizing import sized
-from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
 
@@ -101,7 +100,7 @@ def username_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that are linked, by chains of any length, through a username or phone."""
     log = member_log(Inputs(spark, data_dir))
-    handles = log.unpivot("id", ["username", "phone"], "kind", "handle").where("handle <> ''")
+    handles = sized(log.unpivot("id", ["username", "phone"], "kind", "handle").where("handle <> ''").distinct()).rows
     # Linking each holder to the handle's smallest id connects them all without pairing them.
     hubs = (
         handles.groupBy("kind", "handle")
@@ -110,7 +109,7 @@ def member_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("other")
     )
     links = lookup(handles, sized(hubs), ["kind", "handle"], spread_by="id").selectExpr("id AS a", "hub AS b")
-    accounts = checkpointed(with_components(log.select("id").distinct(), "id", links.distinct()))
+    accounts = sized(with_components(log.select("id").distinct(), "id", links.distinct())).rows
     groups = accounts.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(accounts, sized(groups.where("group_size > 1")), "component", spread_by="id").selectExpr(
         "id", "coalesce(group_id, id) AS group_id", "coalesce(group_size, 1) AS group_size"

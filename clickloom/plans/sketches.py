@@ -8,6 +8,7 @@ from clickloom.functions.clock import SECOND_MS, epoch_millis, is_plausible
 from clickloom.operators.bloom import build_filter, probe_filter
 from clickloom.operators.ordered import CountBefore, in_order
 from clickloom.operators.sizing import Sized, sized
+from clickloom.operators.skew import task_count
 from clickloom.plans.traffic import dated
 from clickloom.runtime import in_parallel, work_folder
 from clickloom.sources.tables import Inputs
@@ -25,6 +26,14 @@ def _user_sketch() -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull("username"), F.xxhash64("username")), _LOG_REGISTERS).alias("users")
 
 
+def _events_in_long_tasks(inputs: Inputs) -> DataFrame:
+    """The event log with many files per task.
+
+    A group's sketches, one from each task, are merged in one place. Their number must not grow with the data.
+    """
+    return inputs.events().coalesce(task_count(inputs.spark))
+
+
 def visitor_totals(summaries: DataFrame) -> DataFrame:
     """Events and estimated visitors at every grain, from the summaries per day and province alone."""
     return (
@@ -84,8 +93,7 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of how late events arrive per channel, to judge the five-second watermark."""
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     return (
-        Inputs(spark, data_dir)
-        .events()
+        _events_in_long_tasks(Inputs(spark, data_dir))
         .where(is_plausible("event_time"))
         .withColumn("delay", epoch_millis("received_at") - F.col("event_time"))
         .groupBy("release_channel")
@@ -107,7 +115,7 @@ def approx_hot_lookup_keys(spark: SparkSession, data_dir: str, share: float = 0.
     """
     listed, tracked = F.lit(round(2 / share)), F.lit(round(70 / share))
     return (
-        lookup_keys(Inputs(spark, data_dir).events())
+        lookup_keys(_events_in_long_tasks(Inputs(spark, data_dir)))
         .where("lookup_key <> ''")
         .groupBy("lookup")
         .agg(

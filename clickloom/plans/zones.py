@@ -7,7 +7,6 @@ from clickloom.functions.geohash import GRID_COLUMNS, cell_geohash, grid_column,
 from clickloom.operators.components import with_components
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
-from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
 # East, north-west, north and north-east. The other four neighbours find the cell from their side.
@@ -34,7 +33,7 @@ def busy_geo_zones(spark: SparkSession, data_dir: str, min_events: int = 10) ->
     adjacent = cells.rows.select(F.col("cell").alias("a"), neighbours.alias("b"))
     touching = adjacent.join(cells.select(F.col("cell").alias("b")).for_join, "b", "left_semi")
 
-    zoned = checkpointed(with_components(cells.rows, "cell", touching))
+    zoned = sized(with_components(cells.rows, "cell", touching)).rows
     zones = zoned.groupBy("component").agg(
         F.min("geohash").alias("zone_id"), F.count("*").alias("zone_cells"), F.sum("events").alias("zone_events")
     )

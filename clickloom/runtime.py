@@ -12,17 +12,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Recommended for any session that runs the jobs. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # The batches of the live warehouse generate more classes than Spark's default cache of 100 holds.
+    # With these three, each class is compiled once and shared by all batches and streams.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(name: str = "clickloom") -> SparkSession:
     """A session for the command line. Master, memory and shared folder come from spark-submit."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,18 +3,18 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.dimensions.widening import GEO, flat
 from clickloom.functions.clock import event_day
+from clickloom.operators.columns import with_costly_column
+from clickloom.runtime import checkpointed
 from clickloom.schemas import FLAT_WIDE_EVENT, pick
 from clickloom.storage.tables import AppendTable, Write
 
 ANALYTIC_ROW = {**pick(FLAT_WIDE_EVENT, ["msg_id", *GEO.columns]), "dt": "date", **FLAT_WIDE_EVENT}
 
-REJECTED_ROW = {**ANALYTIC_ROW, "over_limit": "string", "excess_bytes": "bigint"}
-
 # Widths of the analytic table's text columns, in UTF-8 bytes.
 DEFAULT_WIDTH = 20
 SPECIAL_WIDTHS = {"gps_province": 16, "gps_city": 16, "gps_region": 16, "event_id": 10, "properties": 40}
@@ -23,30 +23,31 @@ TEXT_LIMITS = {name: SPECIAL_WIDTHS.get(name, DEFAULT_WIDTH) for name, kind in A
 
 
 def analytic_table(spark: SparkSession, path: str) -> AppendTable:
+    """The analytic table, or that of its rejects, which can thus be loaded as they are once columns are widened."""
     return AppendTable(spark, path, ANALYTIC_ROW, day_column="dt")
 
 
-def rejects_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, REJECTED_ROW)
-
-
 def analytic_rows(wide: DataFrame, zone: str = "UTC") -> DataFrame:
     """Wide events in the table's layout. ``dt`` is the event's own day, null for an absurd clock."""
     return flat(wide).withColumn("dt", event_day("event_time", zone)).selectExpr(*ANALYTIC_ROW)
 
 
-def split_by_limits(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The analytic rows that fit every limit, and the others.
+def is_too_long() -> Column:
+    """True for the analytic rows with any text over its limit, false for those that fit."""
+    return F.greatest(F.lit(0), *_excess().values()) > 0
 
-    The others get ``over_limit``, the sorted names of their columns that are too long, and ``excess_bytes``.
-    """
-    excess = {name: F.octet_length(name) - limit for name, limit in sorted(TEXT_LIMITS.items())}
-    is_too_long = F.greatest(F.lit(0), *excess.values()) > 0
-    faults = {
-        "over_limit": F.concat_ws(",", *(F.when(extra > 0, name) for name, extra in excess.items())),
-        "excess_bytes": sum((F.greatest(extra, F.lit(0)) for extra in excess.values()), F.lit(0).cast("bigint")),
-    }
-    return rows.where(~is_too_long), rows.where(is_too_long).withColumns(faults)
+
+def faults(rows: DataFrame) -> DataFrame:
+    """For each analytic row that is too long, the sorted names of its columns ``over_limit`` and its excess."""
+    excess = _excess()
+    total = sum((F.greatest(extra, F.lit(0)) for extra in excess.values()), F.lit(0).cast("bigint"))
+    over_limit = F.concat_ws(",", *(F.when(extra > 0, name) for name, extra in excess.items()))
+    too_long = with_costly_column(rows, "excess_bytes", total).where("excess_bytes > 0")
+    return too_long.select("msg_id", "dt", over_limit.alias("over_limit"), "excess_bytes")
+
+
+def _excess() -> dict[str, Column]:
+    return {name: F.expr(f"octet_length({name}) - {limit}") for name, limit in sorted(TEXT_LIMITS.items())}
 
 
 @dataclass(frozen=True)
@@ -58,17 +59,14 @@ class AnalyticOutput:
     zone: str = "UTC"
 
     def writes(self, wide: DataFrame) -> list[Write]:
-        fitting, rejected = split_by_limits(analytic_rows(wide, self.zone))
-        return [
-            analytic_table(wide.sparkSession, self.path).appending(fitting),
-            rejects_table(wide.sparkSession, self.rejects_path).appending(rejected),
-        ]
+        table, rejects = (analytic_table(wide.sparkSession, path) for path in (self.path, self.rejects_path))
+        return [table.appending_unless(analytic_rows(wide, self.zone), is_too_long(), aside=rejects)]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return analytic_table(spark, self.path).read()
 
     def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return rejects_table(spark, self.rejects_path).read()
+        return analytic_table(spark, self.rejects_path).read()
 
 
 @dataclass(frozen=True)
@@ -84,6 +82,6 @@ class AnalyticDatabase:
     zone: str = "UTC"
 
     def writes(self, wide: DataFrame) -> list[Write]:
-        fitting, rejected = split_by_limits(analytic_rows(wide, self.zone))
-        fitting.write.format(self.data_source).options(**self.options).mode("append").save()
-        return [rejects_table(wide.sparkSession, self.rejects_path).appending(rejected)]
+        rows = checkpointed(analytic_rows(wide, self.zone))
+        rows.where(~is_too_long()).write.format(self.data_source).options(**self.options).mode("append").save()
+        return [analytic_table(wide.sparkSession, self.rejects_path).appending(rows.where(is_too_long()))]

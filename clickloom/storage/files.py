@@ -30,6 +30,7 @@ class Files:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must still be free."""
+        self._system.mkdirs(self._path(target).getParent())
         renamed = not self.exists(target) and self._system.rename(self._path(source), self._path(target))
         # If another writer takes the name first, Hadoop moves the source into that writer's folder.
         if not renamed or self.exists(f"{target}/{source.rsplit('/', 1)[-1]}"):

@@ -27,6 +27,7 @@ DELETED = "_deleted"
 
 MAX_LAYERS = 8
 
+_ASIDE = "set_aside"
 _LAYERS_FILE = "_layers.json"
 _REPLACES_FILE = "_replaces.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,7 +48,7 @@ class Table:
 
     def versions(self, pattern: str = "version=*") -> list[int]:
         """The versions in the paths that match a pattern, by default all, oldest first."""
-        return sorted(int(re.findall(r"/version=(\d+)", path)[-1]) for path in self.files.glob(self.path, pattern))
+        return sorted(map(_version_of, self.files.glob(self.path, pattern)))
 
     @property
     def version(self) -> int:
@@ -72,33 +73,43 @@ class Staged(NamedTuple):
     version: int | None
 
     def publish(self, table: Table) -> None:
-        """Make the version visible. Publishing it again does nothing."""
+        """Make the version visible. That does nothing if it is visible already or was never written."""
         if table.files.exists(self.folder):
             table.files.rename(self.folder, table.folder(self.version or table.version + 1))
 
 
 @dataclass(frozen=True)
 class Write:
-    """A change to a table that takes effect when it is passed to ``commit``."""
+    """A change to a table, and perhaps to one for the rows set ``aside``, that ``commit`` puts into effect."""
 
     table: Table
     rows: DataFrame
     partition_by: Sequence[str] = ()
     version: int | None = None
     side_files: dict[str, Any] = field(default_factory=dict)
+    aside: Table | None = None
 
-    def stage(self) -> Staged:
-        folder = f"{self.table.path}/_staged-{uuid.uuid4().hex}"
+    def stage(self) -> list[Staged]:
+        folder = f"{self.table.path}/_staged/{uuid.uuid4().hex}"
         self.rows.write.partitionBy(*self.partition_by).parquet(folder)
         for name, content in self.side_files.items():
             self.table.files.create_json(f"{folder}/{name}", content)
-        return Staged(self.table.path, folder, self.version)
+        parts = {self.table: folder}
+        if self.aside:
+            parts = {self.table: f"{folder}/{_ASIDE}=false", self.aside: f"{folder}/{_ASIDE}=true"}
+        return [Staged(table.path, part, self.version) for table, part in parts.items()]
+
+
+def stage(spark: SparkSession, writes: Sequence[Write]) -> list[Staged]:
+    """Compute writes to different tables side by side, without making them visible."""
+    return [staged for parts in in_parallel(spark, Write.stage, writes) for staged in parts]
 
 
 def commit(*writes: Write) -> None:
-    """Compute writes to different tables side by side, then publish them in the order given."""
-    for write, staged in zip(writes, in_parallel(writes[0].table.spark, Write.stage, writes)):
-        staged.publish(write.table)
+    """Stage the writes, then publish them in the order given."""
+    tables = {table.path: table for write in writes for table in (write.table, write.aside) if table}
+    for staged in stage(writes[0].table.spark, writes):
+        staged.publish(tables[staged.table])
 
 
 class AppendTable(Table):
@@ -109,35 +120,68 @@ class AppendTable(Table):
         self.day_column = day_column
 
     def appending(self, rows: DataFrame) -> Write:
-        return Write(self, rows.selectExpr(*self.schema), [self.day_column] if self.day_column else [])
+        return Write(self, rows.selectExpr(*self.schema), self._partitioning)
+
+    def appending_unless(self, rows: DataFrame, condition: Column, aside: "AppendTable") -> Write:
+        """Append the rows that meet the condition to ``aside`` and the others here, in a single pass.
+
+        Both tables must have the same layout and lie on the same file system.
+        """
+        marked = rows.select(*self.schema, condition.eqNullSafe(True).alias(_ASIDE))
+        return Write(self, marked, [_ASIDE, *self._partitioning], aside=aside)
 
     def replacing_days(self, rows: DataFrame) -> Write:
-        """Each day that occurs in ``rows``, null included, replaces that day's stored rows."""
+        """Each day that occurs in ``rows``, null included, replaces the rows that the day has by now."""
+        return self._replacing(rows, self.version)
+
+    def compacting(self, days: Column) -> Write:
+        """Rewrite the days that meet a condition into few files. Appends may go on meanwhile."""
+        newest = self.version
+        return self._replacing(self._read(newest).where(days), newest)
+
+    def read(self) -> DataFrame:
+        return self._read(self.version)
+
+    def superseded(self) -> list[str]:
+        """The folders of days that have since been replaced, which a retention policy may clear."""
+        return [
+            path
+            for day, through in self._replaced_through(self.version).items()
+            for path in self.files.glob(self.path, f"version=*/{self.day_column}={day}")
+            if _version_of(path) <= through
+        ]
+
+    @property
+    def _partitioning(self) -> list[str]:
+        return [self.day_column] if self.day_column else []
+
+    def _replacing(self, rows: DataFrame, through: int) -> Write:
         # Rebalancing gathers small days into one file each and splits large ones over many tasks.
         by_day = rows.selectExpr(*self.schema).hint("rebalance", self.day_column)
-        return Write(self, by_day, [self.day_column], side_files={_REPLACES_FILE: self.day_column})
+        return Write(self, by_day, self._partitioning, side_files={_REPLACES_FILE: through})
 
-    def read(self) -> DataFrame:
-        newest = self.version
+    def _read(self, newest: int) -> DataFrame:
+        """The table as of a version. The conditions on version and day prune folders, not rows."""
         if not newest:
             return self.no_rows()
         stored = self.spark.read.schema(ddl({**self.schema, "version": "bigint"})).parquet(self.path)
-        return stored.where(F.col("version").between(self._first_valid(newest), newest)).selectExpr(*self.schema)
-
-    def _first_valid(self, newest: int) -> Column:
-        """The version that last replaced a row's day. Comparing with it prunes folders, not rows."""
+        if replaced := self._replaced_through(newest):
+            through = F.map_from_arrays(F.lit(list(replaced)), F.lit(list(replaced.values())))
+            day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NULL_PARTITION))
+            stored = stored.where(F.col("version") > F.zeroifnull(F.try_element_at(through, day)))
+        return stored.where(F.col("version") <= newest).selectExpr(*self.schema)
+
+    def _replaced_through(self, newest: int) -> dict[str, int]:
+        """For each day that has been replaced, the last version whose rows of that day no longer count."""
         replacing = self.versions(f"version=*/{_REPLACES_FILE}") if self.day_column else []
-        replaced_at = {
-            partition.rsplit("=", 1)[1]: version
-            for version in replacing
-            if version <= newest
-            for partition in self.files.glob(self.folder(version), f"{self.day_column}=*")
+        folders = (self.folder(version) for version in replacing if version <= newest)
+        replacements = sorted((self.files.read_json(f"{folder}/{_REPLACES_FILE}"), folder) for folder in folders)
+        return {
+            partition.rsplit("=", 1)[1]: through
+            for through, folder in replacements
+            if through
+            for partition in self.files.glob(folder, f"{self.day_column}=*")
         }
-        if not replaced_at:
-            return F.lit(0)
-        by_day = F.map_from_arrays(F.lit(list(replaced_at)), F.lit(list(replaced_at.values())))
-        day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NULL_PARTITION))
-        return F.zeroifnull(F.try_element_at(by_day, day))
 
 
 class KeyedTable(Table):
@@ -240,3 +284,7 @@ def store(rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
     table = KeyedTable(rows.sparkSession, path, dict(rows.dtypes), keys)
     commit(table.replacing(rows))
     return table
+
+
+def _version_of(path: str) -> int:
+    return int(re.findall(r"/version=(\d+)", path)[-1])

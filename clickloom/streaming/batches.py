@@ -6,6 +6,7 @@ has no record, and left nothing visible, or has one, and just finishes publishin
 with each other even if a dimension or the clock has moved between the two attempts.
 """
 
+import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -15,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.operators.sizing import sized
-from clickloom.runtime import in_parallel
 from clickloom.storage.files import Files
-from clickloom.storage.tables import KeyedTable, Staged, Table, Write, commit
+from clickloom.storage.tables import KeyedTable, Staged, Table, Write, commit, stage
+
+_log = logging.getLogger(__name__)
 
 # A few JSON values that a job carries from one batch to the next, saved together with its writes.
 Memo = dict[str, Any]
@@ -61,19 +63,20 @@ class Journal:
 
     def commit_once(self, name: int | str, work: Callable[[Memo], list[Write]]) -> None:
         """Do the named work unless it is on record. Work that changes nothing leaves no record."""
-        path = f"{self._folder}/{name}.json"
+        path, started = f"{self._folder}/{name}.json", time.monotonic()
         if not self._files.exists(path):
             memo = dict(self.memo)
             writes = work(memo)
             if not writes and memo == self.memo:
                 return
-            self._files.create_json(path, {"staged": in_parallel(self._spark, Write.stage, writes), "memo": memo})
+            self._files.create_json(path, {"staged": stage(self._spark, writes), "memo": memo})
         record = self._files.read_json(path)
         for staged in map(Staged._make, record["staged"]):
             if staged.table not in self._tables:
                 self._tables[staged.table] = Table(self._spark, staged.table, schema={})
             staged.publish(self._tables[staged.table])
         self.memo = record["memo"]
+        _log.info("Committed %s to %d tables in %.1f s", path, len(record["staged"]), time.monotonic() - started)
 
 
 def start_steps(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> StreamingQuery:

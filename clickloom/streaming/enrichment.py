@@ -103,7 +103,7 @@ class _Enrichment:
         writes = [self.quarantine.appending(malformed(decoded))] if count["malformed"] else []
         events = accepted(decoded)
         if not self.retry.times and next_look is None:
-            return writes + deliver(self.dimensions.widen(events, for_reuse=True), self.outputs)
+            return writes + deliver(self.dimensions.widen(events, for_reuse=len(self.outputs) > 1), self.outputs)
         return writes + self._look_up(events.unionByName(self.waiting.read(), allowMissingColumns=True), memo)
 
     def _look_up(self, events: DataFrame, memo: Memo) -> list[Write]:

@@ -30,7 +30,7 @@ def start_widening(
     stored = StoredDimensions(spark, dimensions)
 
     def step(events: DataFrame, _: Memo) -> list[Write]:
-        return deliver(stored.widen(over_all_cores(events, "msg_id"), for_reuse=True), outputs)
+        return deliver(stored.widen(over_all_cores(events, "msg_id"), for_reuse=len(outputs) > 1), outputs)
 
     return start_steps(event_stream(spark, source, pace.batch_bytes), step, checkpoint, pace)
 

@@ -1,33 +1,42 @@
-"""Sessions and input folders that all tests share."""
+"""Sessions and input folders that all tests share.
 
+Jobs on few rows leave most cores idle, so the tests that need nothing but these run side by side.
+"""
+
+import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+from clickloom.dimensions.stored import store_dimensions
 from clickloom.operators.skew import MIN_SLICE_ROWS_SETTING
+from clickloom.runtime import SESSION_SETTINGS
+from clickloom.sources.tables import Inputs
 from tests.awkward import awkward_tables
 from tests.support import write_inputs
 
+SHARED = ("spark", "cramped", "many_tasks", "small_dir", "large_dir", "awkward", "awkward_dir", "dimensions")
+
+CRAMPED = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "8"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     derby_home = f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     settings = {
+        **SESSION_SETTINGS,
         # Jobs on so few rows end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_home}",
         "spark.driver.memory": "6g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(conf=SparkConf().setAll(settings.items())).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -36,9 +45,19 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def cramped(spark):
     """A session that treats small data like huge data: nothing is broadcast and busy keys are split."""
+    return session_with(spark, CRAMPED)
+
+
+@pytest.fixture(scope="session")
+def many_tasks(spark):
+    """A cramped session whose shuffles keep all of their 32 tasks."""
+    return session_with(spark, {**CRAMPED, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+
+
+def session_with(spark, settings):
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "8")
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 
@@ -47,6 +66,11 @@ def either_session(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def either_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
@@ -67,25 +91,36 @@ def awkward_dir(awkward, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward)
 
 
-@pytest.fixture(scope="module")
-def running_cases():
-    pool = ThreadPoolExecutor(5)
-    yield pool, {}
+@pytest.fixture(scope="session")
+def dimensions(spark, awkward_dir, tmp_path_factory):
+    """The stored dimensions of the awkward inputs."""
+    return store_dimensions(Inputs(spark, awkward_dir), str(tmp_path_factory.mktemp("dimensions")))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """Start the selected tests that take only parameters, shared fixtures and a folder of their own."""
+
+    def value_of(argument):
+        if argument == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(argument) if argument in SHARED else argument
+
+    calls = {}
+    for item in request.session.items:
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.function).parameters
+        if all(name in (*parameters, *SHARED, "tmp_path") for name in names):
+            calls[item] = {name: value_of(parameters.get(name, name)) for name in names}
+    pool = ThreadPoolExecutor(8)
+    yield {item: pool.submit(item.function, **arguments) for item, arguments in calls.items()}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.fixture
-def side_by_side(request, running_cases):
-    """Call ``work`` with this test's parameters, and meanwhile with those of its other selected cases.
-
-    Small Spark jobs mostly wait for each other, so the cases finish far sooner together than in turn.
-    """
-    pool, cases = running_cases
-
-    def result_of(work):
-        for item in request.session.items:
-            if item.function is request.function and item.nodeid not in cases:
-                cases[item.nodeid] = pool.submit(work, **item.callspec.params)
-        return cases[request.node.nodeid].result()
-
-    return result_of
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that has been started already, instead of calling it."""
+    started = pyfuncitem.funcargs["started_tests"].get(pyfuncitem)
+    if started is None:
+        return None
+    started.result()
+    return True

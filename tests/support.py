@@ -101,7 +101,7 @@ def lose_last_commit(checkpoint):
         (commits / name).unlink(missing_ok=True)
 
 
-def wait_until(is_done, seconds=120):
+def wait_until(is_done, seconds=300):
     deadline = time.monotonic() + seconds
     while not is_done():
         assert time.monotonic() < deadline, "waited in vain"

@@ -49,12 +49,8 @@ class Enrichment:
         return by_key(self.output.read(self.spark), "msg_id", "user_id")
 
 
-@pytest.fixture
-def job(spark, tmp_path):
-    return Enrichment(spark, tmp_path)
-
-
-def test_a_missed_user_is_retried_for_fifteen_seconds_across_restarts_without_holding_up_others(job):
+def test_a_missed_user_is_retried_for_fifteen_seconds_across_restarts_without_holding_up_others(spark, tmp_path):
+    job = Enrichment(spark, tmp_path)
     job.send(message(1, username="ann"), message(2), message(3, username="bob"), message(4, username="nobody"))
     assert job.run(seconds=0) == {1: 1, 2: None}
     job.add_user("bob", 2)
@@ -65,7 +61,8 @@ def test_a_missed_user_is_retried_for_fifteen_seconds_across_restarts_without_ho
     assert job.run(seconds=20) == {1: 1, 2: None, 3: 2, 4: None, 5: None}
 
 
-def test_latest_skips_only_what_the_topic_held_at_the_first_start(job):
+def test_latest_skips_only_what_the_topic_held_at_the_first_start(spark, tmp_path):
+    job = Enrichment(spark, tmp_path)
     job.send(message(1))
     assert job.run(start="latest") == {}
     job.send(message(2))
@@ -74,7 +71,8 @@ def test_latest_skips_only_what_the_topic_held_at_the_first_start(job):
     assert job.run(start="earliest").keys() == {2, 3}
 
 
-def test_a_malformed_message_stops_a_strict_job_and_is_quarantined_otherwise(job):
+def test_a_malformed_message_stops_a_strict_job_and_is_quarantined_otherwise(spark, tmp_path):
+    job = Enrichment(spark, tmp_path)
     job.send(message(1, username="ann"), (2, at(0), '{"username":'))
     with pytest.raises(StreamingQueryException, match="Message 2 is malformed: not_object"):
         job.run(strict=True)
@@ -83,14 +81,16 @@ def test_a_malformed_message_stops_a_strict_job_and_is_quarantined_otherwise(job
     assert tuples(quarantined) == [(2, at(0), "not_object", None, '{"username":')]
 
 
-def test_a_dimension_with_a_repeated_key_stops_the_job(job):
+def test_a_dimension_with_a_repeated_key_stops_the_job(spark, tmp_path):
+    job = Enrichment(spark, tmp_path)
     send(job.dimensions.pages, schemas.PAGE_DIMENSION, [("/a/", {"pt": "one"}), ("/a/", {"pt": "two"})])
     job.send(message(1))
     with pytest.raises(StreamingQueryException, match="page dimension has several rows for the key /a/"):
         job.run()
 
 
-def test_the_console_shows_wide_events(job, capsys):
+def test_the_console_shows_wide_events(spark, tmp_path, capsys):
+    job = Enrichment(spark, tmp_path)
     job.send(message(1, username="ann"))
     job.run(outputs=[Console()], retry=NO_RETRY)
     assert "|ann" in capsys.readouterr().out

@@ -9,32 +9,26 @@ from clickloom.plans import sketches
 from tests.support import exact
 
 
-@pytest.fixture(params=[("spark", "small_dir"), ("cramped", "awkward_dir")], ids=["plain", "awkward"])
-def setting(request):
-    """A session and an input folder."""
-    return tuple(map(request.getfixturevalue, request.param))
-
-
 def close_to(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
-def test_visitors_by_province(setting):
+def test_visitors_by_province(either_session, either_dir):
     grains = exact(
-        setting[1],
+        either_dir,
         """SELECT ['day_province', 'day', 'province', 'all'][grouping(dt, gps_province) + 1], dt, gps_province,
                   count(*), count(DISTINCT username)
            FROM {events} GROUP BY CUBE (dt, gps_province)""",
         events="timed_wide_events",
     )
-    found = sketches.approx_visitors_by_province(*setting).collect()
+    found = sketches.approx_visitors_by_province(either_session, either_dir).collect()
     assert len(found) == len(grains)
     assert {row[:4]: row[4] for row in found} == {row[:4]: close_to(row[4]) for row in grains}
 
 
-def test_rolling_visitors(setting):
+def test_rolling_visitors(either_session, either_dir):
     days = exact(
-        setting[1],
+        either_dir,
         """WITH seen AS (SELECT DISTINCT dt, release_channel, username FROM {events})
            SELECT day.dt, day.release_channel, count(DISTINCT username) FILTER (seen.dt = day.dt),
                   count(DISTINCT username)
@@ -44,16 +38,16 @@ def test_rolling_visitors(setting):
            GROUP BY ALL""",
         events="timed_events",
     )
-    found = sketches.approx_rolling_visitors(*setting).collect()
+    found = sketches.approx_rolling_visitors(either_session, either_dir).collect()
     assert len(found) == len(days)
     assert {row[:2]: row[2:] for row in found} == {row[:2]: close_to(row[2:]) for row in days}
 
 
-def test_arrival_delay(setting):
+def test_arrival_delay(either_session, either_dir):
     delay = "epoch_us(received_at) // 1000 - eventtime"
     statement = f"SELECT release_channel, list_sort(list({delay})) FROM {{events}} GROUP BY ALL"
-    channels = dict(exact(setting[1], statement, events="timed_events"))
-    found = sketches.approx_arrival_delay(*setting).collect()
+    channels = dict(exact(either_dir, statement, events="timed_events"))
+    found = sketches.approx_arrival_delay(either_session, either_dir).collect()
     assert len(found) == len(channels)
     for channel, events, over_5s, *quantiles in found:
         delays = channels[channel]
@@ -63,9 +57,9 @@ def test_arrival_delay(setting):
             assert first <= last and first - slack <= share * events <= last + slack
 
 
-def test_hot_lookup_keys(setting):
+def test_hot_lookup_keys(either_session, either_dir):
     keys = exact(
-        setting[1],
+        either_dir,
         """WITH keyed AS (SELECT username AS user, geo_key AS geo, url_prefix AS page
                           FROM {keys} JOIN mall_events USING (msg_id))
            SELECT lookup, key, count(*), sum(count(*)) OVER (PARTITION BY lookup)
@@ -73,27 +67,27 @@ def test_hot_lookup_keys(setting):
         keys="event_lookup_keys",
     )
     truth = {row[:2]: row[2:] for row in keys}
-    found = {row[:2]: row[2:] for row in sketches.approx_hot_lookup_keys(*setting).collect()}
+    found = {row[:2]: row[2:] for row in sketches.approx_hot_lookup_keys(either_session, either_dir).collect()}
     assert {key for key, (count, total) in truth.items() if count >= 0.01 * total} <= found.keys()
     for key, (estimate, keyed_events) in found.items():
         count, total = truth[key]
         assert keyed_events == total and count >= 0.005 * total and abs(estimate - count) <= 0.002 * total
 
 
-def test_known_user_screen(setting):
-    known = {name for (name,) in exact(setting[1], "SELECT username FROM {users}", users="dim_user_info")}
-    sent = exact(setting[1], "SELECT username, count(*) FROM mall_events WHERE username <> '' GROUP BY ALL")
-    found = sketches.approx_known_user_screen(*setting).collect()
+def test_known_user_screen(either_session, either_dir):
+    known = {name for (name,) in exact(either_dir, "SELECT username FROM {users}", users="dim_user_info")}
+    sent = exact(either_dir, "SELECT username, count(*) FROM mall_events WHERE username <> '' GROUP BY ALL")
+    found = sketches.approx_known_user_screen(either_session, either_dir).collect()
     assert sorted(row[:2] for row in found) == sorted(sent)
     assert all(row.maybe_known for row in found if row.username in known)
     strangers = [row.maybe_known for row in found if row.username not in known]
     assert sum(strangers) <= 0.01 * len(strangers) + 3
 
 
-def test_store_split_keys(setting):
-    found = sketches.approx_store_split_keys(*setting).collect()
+def test_store_split_keys(either_session, either_dir):
+    found = sketches.approx_store_split_keys(either_session, either_dir).collect()
     for dimension, statement in {"user": "dim_user_info", "geo": "dim_geo_area"}.items():
-        keys = sorted(row[0] for row in exact(setting[1], "FROM {rows}", rows=statement))
+        keys = sorted(row[0] for row in exact(either_dir, "FROM {rows}", rows=statement))
         splits = sorted(row[1:] for row in found if row.dimension == dimension)
         assert [(number, total) for number, _, total in splits] == [(number, len(keys)) for number in range(1, 16)]
         assert all(abs(keys.index(key) + 1 - number * total / 16) <= 0.005 * total + 1 for number, key, total in splits)

@@ -100,11 +100,13 @@ def test_a_leap_day_birthday_is_completed_on_the_first_of_march(spark):
 
 
 def test_sql_users_can_call_the_functions_by_name(spark):
-    register_functions(spark)
+    session = spark.newSession()
+    register_functions(session)
     statement = "SELECT geohash5(42.6, -5.6), url_prefix('/a/b'), map_json(map('b', '1', 'a', '2', 'c', NULL))"
-    assert spark.sql(statement).collect() == [("ezs42", "/a/", '{"a":"2","b":"1"}')]
+    assert session.sql(statement).collect() == [("ezs42", "/a/", '{"a":"2","b":"1"}')]
 
 
 def test_sql_users_can_query_the_wide_view(spark, awkward, awkward_dir):
-    wide_events(spark, awkward_dir)
-    assert spark.sql(f"SELECT count(DISTINCT msg_id) FROM {WIDE_VIEW}").first() == (len(awkward["mall_events"]),)
+    session = spark.newSession()
+    wide_events(session, awkward_dir)
+    assert session.sql(f"SELECT count(DISTINCT msg_id) FROM {WIDE_VIEW}").first() == (len(awkward["mall_events"]),)

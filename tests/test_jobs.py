@@ -7,12 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom import cli, schemas
-from clickloom.dimensions.stored import store_dimensions
 from clickloom.dimensions.widening import GEO
 from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import load_areas, restate_areas
 from clickloom.jobs.members import mirror_members, repair_user_misses
-from clickloom.sinks.analytic import AnalyticDatabase, analytic_table
+from clickloom.sinks.analytic import AnalyticDatabase, analytic_table, faults
 from clickloom.sinks.outputs import WideFolder
 from clickloom.sources.tables import DatabaseTable, Inputs
 from clickloom.sources.topics import KafkaTopic, event_stream, kafka_messages, with_event_time
@@ -25,15 +24,14 @@ DAY = 24 * 3600
 
 @pytest.fixture
 def command(spark, monkeypatch):
-    """Run a command line in the test session."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    """Run a command line in a new session of the tests' Spark."""
+    monkeypatch.setattr(cli, "build_session", lambda name: spark.newSession())
     return lambda line, *more: cli.main([*line.split(), *more])
 
 
-@pytest.fixture(scope="module")
-def dimension_options(spark, awkward_dir, tmp_path_factory):
-    paths = store_dimensions(Inputs(spark, awkward_dir), str(tmp_path_factory.mktemp("dimensions")))
-    return f"--users {paths.users} --areas {paths.areas} --pages {paths.pages}"
+@pytest.fixture
+def dimension_options(dimensions):
+    return f"--users {dimensions.users} --areas {dimensions.areas} --pages {dimensions.pages}"
 
 
 @pytest.fixture
@@ -63,13 +61,14 @@ def test_an_area_source_without_a_needed_column_is_refused(spark, tmp_path):
         load_areas(spark, source, f"{tmp_path}/target")
 
 
-def test_a_backfill_replaces_only_its_days(spark, command, dimension_options, tmp_path):
+def test_a_backfill_replaces_only_its_days_and_compaction_alters_none(spark, command, dimension_options, tmp_path):
     old = send(tmp_path / "old", schemas.EVENT_LOG, [event(1), event(2, DAY), event(3, DAY, eventtime=-1)])
     new = send(tmp_path / "new", schemas.EVENT_LOG, [event(4), event(5, DAY), event(6, 2 * DAY)])
     backfill = f"backfill {dimension_options} --target {tmp_path}/analytic"
     command(f"{backfill} --source {old}")
     for _ in range(2):
         command(f"{backfill} --source {new} --days 2024-03-02 2024-03-02")
+    command(f"compact --target {tmp_path}/analytic --days 2024-03-01 2024-03-01")
     stored = analytic_table(spark, f"{tmp_path}/analytic").read()
     assert by_key(stored, "msg_id", "dt") == {1: date(2024, 3, 1), 5: date(2024, 3, 2), 3: None}
 
@@ -112,7 +111,7 @@ def test_fitting_events_can_be_loaded_into_a_database(spark, in_memory_database,
     wide = frame(spark, schemas.WIDE_EVENT, [{"msg_id": 1, "event_id": "x" * 10}, {"msg_id": 2, "event_id": "é" * 6}])
     [rejects] = AnalyticDatabase("jdbc", options, str(tmp_path)).writes(wide.coalesce(1))
     assert tuples(spark.read.format("jdbc").options(**options).load(), "msg_id") == [(1,)]
-    assert tuples(rejects.rows, "msg_id", "over_limit", "excess_bytes") == [(2, "event_id", 2)]
+    assert tuples(faults(rejects.rows), "msg_id", "over_limit", "excess_bytes") == [(2, "event_id", 2)]
 
 
 def test_a_draining_enrichment_ends_only_when_no_event_waits(spark, command, dimension_options, tmp_path):

@@ -1,6 +1,8 @@
 """The models' quality on rows that they didn't learn from, and their behaviour on awkward rows."""
 
 from collections import Counter, defaultdict
+from datetime import date
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -15,18 +17,20 @@ from clickloom.models.recommendations import sku_recommendations
 from tests.brute_force import area_under_curve
 from tests.support import by_key, event, exact, write_inputs
 
-SCORED = {
-    session_order_model: "score",
-    member_gender_model: "score",
-    page_label_model: "confidence",
-    automated_session_scores: "score",
-}
 
-
-@pytest.mark.parametrize("model", SCORED)
-def test_awkward_rows_get_scores_from_zero_to_one(model, cramped, awkward_dir, side_by_side):
-    rows = side_by_side(lambda model: model(cramped, awkward_dir).collect())
-    assert rows and all(0 <= row[SCORED[model]] <= 1 for row in rows)
+@pytest.mark.parametrize(
+    ("model", "score"),
+    [
+        # Every awkward session starts before the default day, and some of them in 1970.
+        (partial(session_order_model, learn_before=date(2024, 1, 1)), "score"),
+        (member_gender_model, "score"),
+        (page_label_model, "confidence"),
+        (automated_session_scores, "score"),
+    ],
+)
+def test_awkward_rows_get_scores_from_zero_to_one(model, score, cramped, awkward_dir):
+    rows = model(cramped, awkward_dir).collect()
+    assert rows and all(0 <= row[score] <= 1 for row in rows)
 
 
 def test_a_sessions_opening_predicts_later_orders(spark, large_dir):
@@ -102,11 +106,10 @@ def on_sphere(places):
     return np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
 
 
-@pytest.mark.parametrize(("folder", "clusters"), [("small_dir", 20), ("awkward_dir", 5)])
-def test_location_centres_are_settled_and_their_costs_true(spark, request, folder, clusters):
-    folder = request.getfixturevalue(folder)
-    points = on_sphere(exact(folder, "SELECT lat, lng FROM mall_events WHERE abs(lat) <= 90 AND abs(lng) <= 180"))
-    rows = sorted(location_clusters(spark, folder, clusters).collect())
+@pytest.mark.parametrize(("either_dir", "clusters"), [("small_dir", 20), ("awkward_dir", 5)], indirect=["either_dir"])
+def test_location_centres_are_settled_and_their_costs_true(spark, either_dir, clusters):
+    points = on_sphere(exact(either_dir, "SELECT lat, lng FROM mall_events WHERE abs(lat) <= 90 AND abs(lng) <= 180"))
+    rows = sorted(location_clusters(spark, either_dir, clusters).collect())
     distances = ((points[:, None] - on_sphere([(row.lat, row.lng) for row in rows])) ** 2).sum(axis=2)
     nearest, cost = distances.argmin(axis=1), distances.min(axis=1).sum()
 

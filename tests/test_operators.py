@@ -33,17 +33,6 @@ def largest_task_share(rows):
     return max(tasks.values()) / tasks.total()
 
 
-@pytest.fixture(scope="module")
-def many_tasks(spark, cramped):
-    """A cramped session whose shuffles keep all of their 32 tasks."""
-    session = spark.newSession()
-    for name, value in cramped.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    return session
-
-
 def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(many_tasks):
     dimension = sized(many_tasks.range(0, 60_000, 2).selectExpr("id AS key", "id + 1 AS value"))
     found = lookup(skewed(many_tasks), dimension, "key", spread_by="id")

@@ -10,27 +10,23 @@ STATED = [name for name in QUERIES if has_sql_spec(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(name, spark, small_dir, side_by_side):
-    def run(name):
-        result = QUERIES[name](spark, small_dir)
-        return result.toArrow(), plan_of(result)
-
-    rows, plan = side_by_side(run)
-    assert_same_rows(rows, sql_spec(name), small_dir)
+def test_query_equals_its_statement(name, spark, small_dir):
+    result = QUERIES[name](spark, small_dir)
+    assert_same_rows(result.toArrow(), sql_spec(name), small_dir)
+    plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_handles_awkward_rows_and_hot_keys_without_broadcasts(name, cramped, awkward_dir, side_by_side):
-    rows = side_by_side(lambda name: QUERIES[name](cramped, awkward_dir).toArrow())
+def test_query_handles_awkward_rows_and_hot_keys_without_broadcasts(name, cramped, awkward_dir):
+    rows = QUERIES[name](cramped, awkward_dir).toArrow()
     assert rows.num_rows
     assert_same_rows(rows, sql_spec(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_empty_inputs(name, spark, tmp_path, side_by_side):
-    empty_dir = write_inputs(tmp_path)
-    rows = side_by_side(lambda name: QUERIES[name](spark, empty_dir).collect())
+def test_query_handles_empty_inputs(name, spark, tmp_path):
+    rows = QUERIES[name](spark, write_inputs(tmp_path)).collect()
     if name == "olap_column_widths":
         assert [(row.filled, row.over_limit, row.max_bytes) for row in rows] == [(0, 0, None)] * 15
     else:

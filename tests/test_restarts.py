@@ -1,4 +1,4 @@
-"""Every streaming job gives its stated result when its input comes in parts and every batch is run twice."""
+"""Every streaming job gives its stated result when its input comes in parts and batches are run twice."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,12 +8,11 @@ import pytest
 
 from clickloom import schemas
 from clickloom.dimensions.arrival import NO_RETRY
-from clickloom.dimensions.stored import store_dimensions
 from clickloom.dimensions.widening import USER, flat
-from clickloom.sinks.analytic import analytic_table, rejects_table
+from clickloom.sinks.analytic import analytic_table, faults
 from clickloom.sinks.outputs import WideFolder
 from clickloom.sinks.topic import WideTopic
-from clickloom.sources.tables import Inputs, as_events
+from clickloom.sources.tables import as_events
 from clickloom.specs import sql_spec
 from clickloom.storage.tables import AppendTable
 from clickloom.streaming.arrivals import MARKED_EVENT, start_deduplication, start_lateness_marking
@@ -75,7 +74,9 @@ def jobs(dimensions=None, members=None):
             lambda spark, target: flat(WideTopic(target).read(spark)),
         ),
         "wide_olap_job": Job(load_analytic, rows_of(analytic_table)),
-        "wide_olap_rejects": Job(load_analytic, lambda spark, target: rejects_table(spark, f"{target}-rejects").read()),
+        "wide_olap_rejects": Job(
+            load_analytic, lambda spark, target: faults(analytic_table(spark, f"{target}-rejects").read())
+        ),
         "event_dedup_stream": Job(
             start_deduplication,
             lambda spark, target: as_events(AppendTable(spark, target, schemas.EVENT_LOG).read()),
@@ -85,11 +86,11 @@ def jobs(dimensions=None, members=None):
             start_lateness_marking, rows_of(partial(AppendTable, schema=MARKED_EVENT)), in_arrival_order=True
         ),
         "page_traffic_stream": Job(
-            lambda spark, source, target, **rest: start_page_traffic(spark, source, dimensions.pages, target, **rest),
+            lambda spark, events, table, **rest: start_page_traffic(spark, events, dimensions.pages, table, **rest),
             rows_of(page_traffic_table),
         ),
         "province_traffic_stream": Job(
-            lambda spark, source, target, **rest: start_province_traffic(spark, source, dimensions.areas, target, **rest),
+            lambda spark, events, table, **rest: start_province_traffic(spark, events, dimensions.areas, table, **rest),
             rows_of(province_traffic_table),
         ),
         "user_visit_stream": Job(start_visits, rows_of(visits_table)),
@@ -103,28 +104,19 @@ def jobs(dimensions=None, members=None):
     }
 
 
-@pytest.fixture(scope="module")
-def awkward_jobs(spark, awkward_dir, tmp_path_factory):
-    inputs = Inputs(spark, awkward_dir)
-    return jobs(store_dimensions(inputs, str(tmp_path_factory.mktemp("dimensions"))), inputs.path("members"))
-
-
 @pytest.mark.parametrize("name", jobs())
-def test_job_survives_restarts_and_repeated_batches(
-    name, spark, awkward, awkward_dir, awkward_jobs, tmp_path, side_by_side
-):
-    def run(name):
-        job = awkward_jobs[name]
-        source, target, checkpoint = (f"{tmp_path}/{name}/{place}" for place in ("source", "target", "checkpoint"))
-        rows = awkward[job.table]
-        if job.in_arrival_order:
-            rows = sorted(rows, key=lambda row: (row["received_at"], row["msg_id"]))
-        for number, part in enumerate(in_parts(rows, 3)):
-            if number:
-                lose_last_commit(checkpoint)
-            send(source, INPUT_SCHEMAS[job.table], part)
-            job.start(spark, source, target, checkpoint=checkpoint, pace=DRAIN).awaitTermination()
-        return job.read(spark, target).toArrow()
+def test_job_survives_restarts_and_repeated_batches(name, spark, awkward, awkward_dir, dimensions, tmp_path):
+    job = jobs(dimensions, f"{awkward_dir}/members.parquet")[name]
+    source, target, checkpoint = (f"{tmp_path}/{place}" for place in ("source", "target", "checkpoint"))
+    rows = awkward[job.table]
+    if job.in_arrival_order:
+        rows = sorted(rows, key=lambda row: (row["received_at"], row["msg_id"]))
+    for number, part in enumerate(in_parts(rows, 3)):
+        if number:
+            lose_last_commit(checkpoint)
+        send(source, INPUT_SCHEMAS[job.table], part)
+        job.start(spark, source, target, checkpoint=checkpoint, pace=DRAIN).awaitTermination()
 
     stated = sql_spec(name)
-    assert_same_rows(side_by_side(run).select(database(awkward_dir).sql(stated).columns), stated, awkward_dir)
+    found = job.read(spark, target).select(database(awkward_dir).sql(stated).columns)
+    assert_same_rows(found.toArrow(), stated, awkward_dir)

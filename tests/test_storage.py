@@ -55,6 +55,19 @@ def test_replacing_days_leaves_other_days_and_later_appends(spark, tmp_path):
     assert by_key(table.read(), "value", "dt") == {2: tuesday, 4: monday, 5: None, 6: monday}
 
 
+def test_compaction_leaves_one_file_per_day_and_keeps_what_is_appended_meanwhile(spark, tmp_path):
+    schema, monday, tuesday = {"dt": "date", "value": "bigint"}, date(2024, 3, 4), date(2024, 3, 5)
+    table = AppendTable(spark, str(tmp_path), schema, day_column="dt")
+    commit(table.appending(frame(spark, schema, [(monday, 1), (tuesday, 2)])))
+    commit(table.appending(frame(spark, schema, [(monday, 3)])))
+    compaction = table.compacting(F.col("dt") == monday)
+    commit(table.appending(frame(spark, schema, [(monday, 4)])))
+    commit(compaction)
+    assert len(list(tmp_path.glob("version=4/*/*.parquet"))) == 1
+    assert by_key(table.read(), "value", "dt") == {1: monday, 2: tuesday, 3: monday, 4: monday}
+    assert table.superseded() == [f"file:{tmp_path}/version={version}/dt={monday}" for version in (1, 2)]
+
+
 def test_a_stop_between_two_tables_is_finished_with_the_first_attempts_rows(spark, tmp_path, monkeypatch):
     tables = [AppendTable(spark, f"{tmp_path}/{name}", PAIR) for name in ("first", "second")]
     publish = Staged.publish
