@@ -60,9 +60,7 @@ class StoredDimension:
             return self._whole
         self.version_read, self._whole = version, None
         if self._is_large or self._stored_bytes(version) > broadcast_limit(self.table.spark):
-            key = self.dimension.stored_key
-            wanted = sized(events.select(self.dimension.event_key().alias(key)).distinct())
-            return self._checked(self._read(version).join(wanted.for_join, key, "left_semi"))
+            return self._checked(self._read_for(events, version))
         rows = self._checked(self._read(version))
         self._is_large = not rows.is_small
         self._whole = None if self._is_large else rows
@@ -72,6 +70,13 @@ class StoredDimension:
         table = self.table
         return table.read(version) if version else table.spark.read.schema(ddl(table.schema)).parquet(table.path)
 
+    def _read_for(self, events: DataFrame, version: int) -> DataFrame:
+        key = self.dimension.stored_key
+        wanted = sized(events.select(self.dimension.event_key().alias(key)).distinct())
+        if version:
+            return self.table.read_keys(wanted, version=version)
+        return self._read(version).join(wanted.for_join, key, "left_semi")
+
     def _stored_bytes(self, version: int) -> int:
         folders = map(self.table.folder, self.table.layers(version)) if version else [self.table.path]
         return sum(map(self.table.files.size, folders))

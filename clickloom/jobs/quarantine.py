@@ -1,13 +1,20 @@
-"""Set aside the archived messages that can't be decoded, for repair and replay."""
+"""Set aside the archived messages that can't be decoded, and replay those that can be repaired."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.operators.sizing import sized
 from clickloom.operators.skew import over_all_cores
 from clickloom.runtime import work_folder
-from clickloom.sources.messages import decode, malformed
+from clickloom.sources.messages import accepted, decode, malformed
 from clickloom.sources.tables import Inputs, TableSource, read_table
-from clickloom.storage.tables import KeyedTable, commit
+from clickloom.storage.tables import AppendTable, KeyedTable, commit
+
+# Turns a malformed payload into one that may decode.
+Repair = Callable[[Column], Column]
 
 
 def quarantine_messages(spark: SparkSession, source: TableSource, target: str, strict: bool = False) -> KeyedTable:
@@ -18,7 +25,36 @@ def quarantine_messages(spark: SparkSession, source: TableSource, target: str, s
     return table
 
 
+def standardised(payload: Column) -> Column:
+    """An object with single quotes or raw control characters, rewritten as standard JSON; null if it is cut off.
+
+    The brackets keep any second value in the text, so that two messages run together aren't taken for one.
+    """
+    return F.get_json_object(F.concat(F.lit("["), payload, F.lit("]")), "$[*]")
+
+
+def replay_quarantined(quarantined: DataFrame, topic: str, repair: Repair = standardised) -> AppendTable:
+    """Add the quarantined messages that decode after ``repair`` to a folder topic, each once however often it runs.
+
+    They keep their ``msg_id`` and time of arrival, so an enrichment job on that topic fills the gaps they left.
+    """
+    table = AppendTable(quarantined.sparkSession, topic, schemas.MESSAGE)
+    repaired = sized(
+        quarantined.join(table.read(), "msg_id", "left_anti")
+        .select(*schemas.MESSAGE)
+        .withColumn("payload", repair(F.col("payload")))
+    )
+    decodable = repaired.with_rows(accepted(decode(repaired.rows)).select("msg_id"))
+    commit(table.appending(repaired.rows.join(decodable.for_join, "msg_id", "left_semi")))
+    return table
+
+
 def events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: each malformed message with the reason, the field at fault and its raw text."""
     source = Inputs(spark, data_dir).path("event_messages")
     return quarantine_messages(spark, source, work_folder(spark, "quarantine")).read()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined messages that could be repaired, as they stand on the topic for their replay."""
+    return replay_quarantined(events_quarantine(spark, data_dir), work_folder(spark, "replay-topic")).read()

@@ -32,11 +32,9 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     population = sized(nodes.selectExpr("node", "0D AS mass", "1D AS residual"))
     outflow = sized(links.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    network = checkpointed(
-        lookup(links, outflow, "source", spread_by="target").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
-    )
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    shared_out = lookup(links, outflow, "source", spread_by="target")
+    network = sized(shared_out.select(F.col("source").alias("node"), "target", share)).rows
     hubs = HotKeys(network, ["node"], ["target"])
     target, inflow = F.col("target").alias("node"), F.sum(F.col("share") * F.col("residual")).alias("residual")
 

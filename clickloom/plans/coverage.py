@@ -5,9 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.dimensions.areas import cell_winners, is_named, towns_with_ancestors
 from clickloom.dimensions.arrival import Retry, members_on_arrival
 from clickloom.dimensions.members import is_live, live_members, member_log
 from clickloom.dimensions.widening import DIMENSIONS, EVENT_URL, PAGE, lookup_keys
+from clickloom.functions.geohash import geo_key
 from clickloom.functions.text import loose_spelling
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
@@ -91,6 +93,33 @@ def user_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geo_miss_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why area lookups miss, per release channel, to tell faults of a client from gaps in the area table.
+
+    A client sent ``no_point``, the ``zero_point`` of a device without a fix, coordinates that would hit if
+    they weren't ``swapped``, or a ``bad_point``. Otherwise the load ``dropped`` the cell for a blank name,
+    or no town lies in it and it is ``uncovered``.
+    """
+    inputs = Inputs(spark, data_dir)
+    cells = sized(cell_winners(towns_with_ancestors(inputs.areas())).select("geohash", is_named().alias("loaded")))
+    unset = F.when(F.isnull("lat") | F.isnull("lng"), "no_point").when(F.expr("lat = 0 AND lng = 0"), "zero_point")
+    keys = {"cell": geo_key("lat", "lng"), "mirror": geo_key("lng", "lat")}
+    demand = inputs.events().withColumns({**keys, "unset": unset}).groupBy("release_channel", *keys, "unset").count()
+    found = sized(demand.withColumn("spread", F.xxhash64("release_channel", *keys))).rows
+    for key in keys:
+        known = cells.select(F.col("geohash").alias(key), F.col("loaded").alias(f"{key}_loaded"))
+        found = lookup(found, known, key, spread_by="spread")
+    reason = (
+        F.when(F.isnotnull("unset"), F.col("unset"))
+        .when(~F.col("cell_loaded"), "dropped")
+        .when(F.col("mirror_loaded"), "swapped")
+        .when(F.isnull("cell"), "bad_point")
+        .otherwise("uncovered")
+    )
+    missed = found.where("cell_loaded IS NOT TRUE").groupBy("release_channel", reason.alias("reason"))
+    return missed.agg(F.sum("count").alias("events"), F.count_distinct("cell").alias("cells"))
+
+
 def lookup_retry_yield(spark: SparkSession, data_dir: str, retries: int = 6, delay_seconds: float = 5) -> DataFrame:
     """How many events each further retry of the user lookup would win, to choose how long they should wait.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.dimensions.widening import PAGE
 from clickloom.functions.catalog import register_functions
-from clickloom.functions.clock import event_day
+from clickloom.functions.clock import DAY_MS, MINUTE_MS, epoch_millis, event_day
 from clickloom.functions.geohash import geohash
 from clickloom.functions.json_values import MARK, json_type, last_per_name, marked, only_object, parse_document
 from clickloom.functions.text import map_json
@@ -64,6 +64,34 @@ def event_day_by_zone(spark: SparkSession, data_dir: str, zone: str = "Asia/Shan
     )
 
 
+def event_clock_faults(spark: SparkSession, data_dir: str, max_delay_days: int = 30) -> DataFrame:
+    """Which clients send wrong event times, which would put their events into the wrong day of a table.
+
+    A time is sound from ``max_delay_days`` before its event's arrival to a minute after. Any other is ``unset``,
+    would be sound if it weren't in ``seconds`` or ``microseconds``, or is simply ``ahead`` or ``behind``.
+    """
+    sent, arrived = F.col("event_time"), F.col("arrived")
+
+    def is_sound(millis: Column) -> Column:
+        return millis.between(arrived - max_delay_days * DAY_MS, arrived + MINUTE_MS)
+
+    fault = (
+        F.when(sent.isNull() | (sent <= 0), "unset")
+        .when(is_sound(sent * 1000.0), "seconds")
+        .when(is_sound(sent / 1000.0), "microseconds")
+        .when(sent > arrived, "ahead")
+        .otherwise("behind")
+    )
+    return (
+        Inputs(spark, data_dir)
+        .events()
+        .withColumn("arrived", epoch_millis("received_at"))
+        .where(sent.isNull() | ~is_sound(sent))
+        .groupBy("release_channel", "device_type", fault.alias("fault"))
+        .agg(F.count("*").alias("events"), *arrival_span())
+    )
+
+
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level JSON fields clients send, with which types and since when: schema drift."""
     messages = over_all_cores(Inputs(spark, data_dir).messages(), "msg_id")

@@ -16,7 +16,6 @@ from clickloom.operators.ordered import Following, Ordered, Previous, in_order
 from clickloom.operators.pagerank import pagerank
 from clickloom.operators.quantiles import median, ranked_histogram
 from clickloom.operators.sizing import sized
-from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
 
 SESSION_ORDER = ["event_time", "msg_id"]
@@ -45,6 +44,9 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     def position_with(column: str) -> Column:
         return F.when(F.isnotnull(column), F.struct(*SESSION_ORDER))
 
+    def first_known(column: str) -> Column:
+        return F.min_by(column, position_with(column))
+
     return (
         events_with(Inputs(spark, data_dir), "user_id", "gps_province", "page_type")
         .where(in_session())
@@ -55,8 +57,8 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("events"),
             count_of("page_load").alias("page_loads"),
             F.bool_or(is_event("order")).alias("ordered"),
-            *(F.min_by(name, position_with(name)).alias(name) for name in ("user_id", "release_channel", "gps_province")),
-            F.min_by("page_type", position_with("page_type")).alias("entry_page_type"),
+            *(first_known(name).alias(name) for name in ("user_id", "release_channel", "gps_province")),
+            first_known("page_type").alias("entry_page_type"),
             F.max_by("page_type", position_with("page_type")).alias("exit_page_type"),
         )
     )
@@ -169,13 +171,13 @@ def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     visits = inputs.events().withColumn("target", PAGE.event_key()).where("target IS NOT NULL")
     # A null source marks a visit that is no move, which still makes its prefix a node.
-    arrivals = checkpointed(
+    arrivals = sized(
         in_session_order(inputs, visits, "target")
         .scan(source=Previous("target"))
         .rows.withColumn("source", F.nullif("source", "target"))
         .groupBy("source", "target")
         .agg(F.count("source").alias("weight"))
-    )
+    ).rows
     nodes = arrivals.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("moves_in"))
     scores = pagerank(nodes, arrivals.where("source IS NOT NULL"))
     return nodes.join(scores, "node").withColumnRenamed("node", "url_prefix")

@@ -1,6 +1,7 @@
 -- The geohash of every point in the inputs: find its cell among the cell edges, then interleave the bits.
 WITH points AS (
     SELECT lat, lng FROM mall_events
+    UNION SELECT lng, lat FROM mall_events
     UNION SELECT bd09_lat, bd09_lng FROM areas
     UNION SELECT lat, lng FROM {{decoded_messages}}
 ), edges AS (

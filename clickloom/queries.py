@@ -8,7 +8,7 @@ from clickloom.jobs.analytic import olap_column_widths, wide_olap_backfill, wide
 from clickloom.jobs.daily_traffic import daily_traffic_incremental
 from clickloom.jobs.geo import geo_area_load_job, geo_cell_export, wide_geo_restatement
 from clickloom.jobs.members import member_activity_profile, member_current, member_history, wide_user_repair
-from clickloom.jobs.quarantine import events_quarantine
+from clickloom.jobs.quarantine import events_quarantine, quarantine_replay
 from clickloom.models.automation import automated_session_scores
 from clickloom.models.labels import member_gender_model, page_label_model
 from clickloom.models.locations import location_clusters
@@ -23,12 +23,14 @@ from clickloom.plans.areas import (
     geo_load_diff,
 )
 from clickloom.plans.coverage import (
+    geo_miss_reasons,
     lookup_coverage_daily,
     lookup_retry_yield,
     unmatched_url_prefixes,
     user_miss_reasons,
 )
 from clickloom.plans.events import (
+    event_clock_faults,
     event_day_by_zone,
     event_lookup_keys,
     events_decode,
@@ -102,6 +104,7 @@ _ALL: list[Query] = [
     daily_traffic_incremental,
     dim_geo_area,
     dim_user_info,
+    event_clock_faults,
     event_day_by_zone,
     event_dedup_stream,
     event_enrich_job,
@@ -114,6 +117,7 @@ _ALL: list[Query] = [
     geo_cell_export,
     geo_load_diff,
     geo_lookup_reload_stream,
+    geo_miss_reasons,
     geo_nearest_fallback,
     geo_traffic_rollup,
     home_vs_gps_province,
@@ -142,6 +146,7 @@ _ALL: list[Query] = [
     property_key_profile,
     province_traffic_stream,
     purchase_funnel,
+    quarantine_replay,
     session_order_model,
     session_summary,
     session_user_stitch,

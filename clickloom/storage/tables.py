@@ -203,21 +203,22 @@ class KeyedTable(Table):
         """The table as of a version, by default the newest."""
         return self._visible([self._layer(number) for number in self.layers(version or self.version)])
 
-    def read_keys(self, wanted: Sized, on: Sequence[str] | None = None) -> DataFrame:
+    def read_keys(self, wanted: Sized, on: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
         """The stored rows that agree with a wanted row in the columns ``on``, by default the key.
 
         Each layer is narrowed before the layers meet, so a small batch never shuffles the table.
         """
-        on = self.keys if on is None else on
+        on, version = on or self.keys, version or self.version
 
         def matching(rows: DataFrame) -> DataFrame:
             return join_groups(rows, wanted.select(*on).for_join, on, "left_semi")
 
-        layers = [matching(self._layer(number)) for number in self.layers(self.version)]
+        layers = [matching(self._layer(number)) for number in self.layers(version)]
         if len(layers) < 2 or set(on) <= set(self.keys):
             return self._visible(layers)
         # A matching row may since have been replaced by one that doesn't match.
-        return matching(self.read_keys(sized(reduce(DataFrame.union, layers).select(*self.keys))))
+        candidates = sized(reduce(DataFrame.union, layers).select(*self.keys))
+        return matching(self.read_keys(candidates, version=version))
 
     def replacing(self, rows: DataFrame) -> Write:
         """``rows``, unique by key, become the whole table."""

@@ -61,6 +61,14 @@ def test_a_missed_user_is_retried_for_fifteen_seconds_across_restarts_without_ho
     assert job.run(seconds=20) == {1: 1, 2: None, 3: 2, 4: None, 5: None}
 
 
+def test_a_dimension_too_large_to_broadcast_is_read_with_its_updates(cramped, tmp_path):
+    job = Enrichment(cramped, tmp_path)
+    job.add_user("bob", 2)
+    job.add_user("ann", 3)
+    job.send(message(1, username="ann"), message(2, username="bob"), message(3, username="nobody"))
+    assert job.run(retry=NO_RETRY) == {1: 3, 2: 2, 3: None}
+
+
 def test_latest_skips_only_what_the_topic_held_at_the_first_start(spark, tmp_path):
     job = Enrichment(spark, tmp_path)
     job.send(message(1))

@@ -11,6 +11,7 @@ from clickloom.dimensions.widening import GEO
 from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import load_areas, restate_areas
 from clickloom.jobs.members import mirror_members, repair_user_misses
+from clickloom.jobs.quarantine import quarantine_messages, replay_quarantined
 from clickloom.sinks.analytic import AnalyticDatabase, analytic_table, faults
 from clickloom.sinks.outputs import WideFolder
 from clickloom.sources.tables import DatabaseTable, Inputs
@@ -106,6 +107,17 @@ def test_repair_and_restatement_touch_only_their_rows_and_can_be_repeated(spark,
     ]
 
 
+def test_repairable_messages_are_replayed_once_and_the_others_stay_behind(spark, tmp_path):
+    # The damaged payloads are made up for the test.
+    repairs = {"{'username': 'a\"b', 'lat': 1.5}": '{"username":"a\\"b","lat":1.5}', '{"a":"\t"}': '{"a":"\\t"}'}
+    hopeless = [None, "", '{"username":', "{'lat': 'north'}", "{} {}", "{},{}", "{} x", "[{},{}]", "1"]
+    rows = [(number, NOON, payload) for number, payload in enumerate([*repairs, *hopeless, "{}"])]
+    quarantined = quarantine_messages(spark, send(tmp_path / "raw", schemas.MESSAGE, rows), f"{tmp_path}/quarantine")
+    for _ in range(2):
+        topic = replay_quarantined(quarantined.read(), f"{tmp_path}/replay")
+    assert by_key(topic.read(), "msg_id", "payload") == dict(enumerate(repairs.values()))
+
+
 def test_fitting_events_can_be_loaded_into_a_database(spark, in_memory_database, tmp_path):
     options = {"url": in_memory_database, "dbtable": "wide"}
     wide = frame(spark, schemas.WIDE_EVENT, [{"msg_id": 1, "event_id": "x" * 10}, {"msg_id": 2, "event_id": "é" * 6}])
