@@ -1,7 +1,8 @@
 """Run the warehouse's jobs and queries.
 
 A table is a Parquet path or jdbc:<url>#<table>, with the credentials in CLICKLOOM_DB_USER and
-CLICKLOOM_DB_PASSWORD. A topic is a folder of Parquet files or kafka://<servers>/<topic>.
+CLICKLOOM_DB_PASSWORD. A topic is a folder of Parquet files or kafka://<servers>/<topic>, which may
+be followed by the connector's options, as in ?maxOffsetsPerTrigger=1000000.
 """
 
 import inspect
@@ -12,6 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from typing import Any
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +23,12 @@ from clickloom.dimensions.stored import DimensionPaths
 from clickloom.functions.catalog import register_functions
 from clickloom.jobs.analytic import backfill, compact
 from clickloom.jobs.daily_traffic import load_arrival_days
-from clickloom.jobs.geo import load_areas
+from clickloom.jobs.geo import export_areas, load_areas
 from clickloom.jobs.quarantine import quarantine_messages
 from clickloom.plans.wide import wide_events
 from clickloom.queries import QUERIES
 from clickloom.runtime import build_session
-from clickloom.sinks.analytic import AnalyticOutput
+from clickloom.sinks.analytic import AnalyticDatabase, AnalyticOutput
 from clickloom.sinks.outputs import Console, Output, WideFolder
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import DatabaseTable, TableSource
@@ -38,7 +40,7 @@ from clickloom.streaming.geo_lookup import start_geo_lookup
 from clickloom.streaming.member_sync import start_member_counts, start_member_sync
 from clickloom.streaming.orders import start_order_payments
 from clickloom.streaming.publishing import start_analytic_load, start_wide_topic
-from clickloom.streaming.raw_topic import start_archiving, start_topic_health
+from clickloom.streaming.raw_topic import start_archiving, start_topic_health, start_watching
 from clickloom.streaming.traffic import start_page_traffic, start_province_traffic
 from clickloom.streaming.user_lookup import start_user_lookup
 from clickloom.streaming.visits import start_visits
@@ -81,6 +83,7 @@ def build_parser() -> ArgumentParser:
 
     command("publish", start_wide_topic, _dimensions, _stream, source=str, topic=topic)
     command("load-analytic", start_analytic_load, _dimensions, _zone, _stream, source=str, target=str, rejects=str)
+    command("watch", start_watching, _stream, _start, source=topic)
     command("archive", start_archiving, _stream, _start, source=topic, target=str)
     command("topic-health", start_topic_health, _stream, _start, source=topic, target=str)
     command("deduplicate", start_deduplication, _stream, source=str, target=str)
@@ -94,6 +97,7 @@ def build_parser() -> ArgumentParser:
     command("order-payments", start_order_payments, _stream, source=str, target=str)
 
     command("quarantine", quarantine_messages, _strict, source=table, target=str)
+    command("export-areas", export_areas, areas=str, target=str)
     command("backfill", backfill, _dimensions, _zone, _day_range, source=table, target=str)
     command("compact", compact, partial(_day_range, required=True), target=str)
     daily = command("daily-traffic", load_arrival_days, source=table, target=str)
@@ -117,10 +121,11 @@ def table(text: str) -> TableSource:
 def topic(text: str) -> Topic:
     if not text.startswith("kafka://"):
         return text
-    servers, _, name = text.removeprefix("kafka://").partition("/")
+    address, _, options = text.removeprefix("kafka://").partition("?")
+    servers, _, name = address.partition("/")
     if not (servers and name):
         raise ArgumentTypeError("a Kafka topic is written as kafka://<servers>/<topic>")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, dict(parse_qsl(options)))
 
 
 def enrich(
@@ -133,7 +138,7 @@ def enrich(
     if topic:
         outputs.append(WideTopic(topic))
     if analytic:
-        outputs.append(AnalyticOutput(*analytic, zone))
+        outputs.append(_analytic_output(table(analytic[0]), analytic[1], zone))
     start = partial(start_enrichment, spark, outputs=outputs or [Console()], **settings)
     if settings["pace"].drain:
         drain_enrichment(spark, start, settings["checkpoint"])
@@ -164,6 +169,12 @@ def run_sql(spark: SparkSession, statement: str, inputs: str, output: str | None
     _present(spark.sql(statement), output)
 
 
+def _analytic_output(target: TableSource, rejects: str, zone: str) -> Output:
+    if isinstance(target, DatabaseTable):
+        return AnalyticDatabase("jdbc", {"url": target.url, "dbtable": target.name, **target.options}, rejects, zone)
+    return AnalyticOutput(target, rejects, zone)
+
+
 def _present(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

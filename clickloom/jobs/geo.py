@@ -32,6 +32,11 @@ def export_cells(dimension: DataFrame, target: str) -> KeyedTable:
     return store(dimension_cells(dimension, "geohash").orderBy(*CELL_KEY), target, CELL_KEY)
 
 
+def export_areas(spark: SparkSession, areas: str, target: str) -> KeyedTable:
+    """Export the stored geo dimension ``areas`` as byte cells for a wide-column store."""
+    return export_cells(GEO.table(spark, areas).read(), target)
+
+
 def restate_areas(events: KeyedTable, stored: DataFrame, loaded: DataFrame) -> None:
     """Correct the GPS names of the stored events whose cell a load added or changed.
 

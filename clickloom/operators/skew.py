@@ -70,6 +70,7 @@ class HotKeys:
         """One row with a sorted uniform ``sample`` of positions and the estimated ``total`` of rows.
 
         The sample's size is fixed: rows are hashed into buckets, and each bucket keeps its lowest draw.
+        It only decides how the work is divided. Rows are drawn by hash, which Spark can push below joins.
         """
         buckets = min(SLICES_PER_TASK * task_count(self.rows.sparkSession), MAX_SLICES) * SAMPLES_PER_SLICE
         thinning = max(1, min_rows // SAMPLES_PER_SLICE**2)

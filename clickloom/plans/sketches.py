@@ -17,9 +17,6 @@ from clickloom.storage.tables import store
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
-# With this many sampled keys, a rank is off by over 0.5 percent less than once in 10^8 runs.
-_SPLIT_SAMPLE_KEYS = 400_000
-
 
 def _user_sketch() -> Column:
     """A HyperLogLog sketch of a group's usernames. They are hashed first, or it would skip the empty one."""
@@ -47,17 +44,15 @@ def visitor_totals(summaries: DataFrame) -> DataFrame:
     )
 
 
-def split_keys(keys: Sized, ranges: int, sample_keys: int = _SPLIT_SAMPLE_KEYS) -> DataFrame:
-    """The values of ``key`` that cut distinct keys into even ranges, from the ranks in a uniform sample."""
-    one_in = keys.count // sample_keys
-    sample = sized(keys.rows.where(F.xxhash64("key") % one_in == 0)) if one_in > 1 else keys
+def split_keys(keys: Sized, ranges: int) -> DataFrame:
+    """The values of ``key`` that cut distinct keys into even ranges."""
 
     def splits_up_to(rank: Column) -> Column:
-        return F.floor(rank * ranges / max(sample.count, 1)).cast("int")
+        return F.floor(rank * ranges / max(keys.count, 1)).cast("int")
 
     first, last = splits_up_to(F.col("below")) + 1, F.least(splits_up_to(F.col("below") + 1), F.lit(ranges - 1))
     return (
-        in_order(sample, [], ["key"])
+        in_order(keys, [], ["key"])
         .scan(below=CountBefore())
         .rows.where(first <= last)
         .select(F.explode(F.sequence(first, last)).alias("split_no"), F.col("key").alias("split_key"))

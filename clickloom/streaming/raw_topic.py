@@ -1,4 +1,4 @@
-"""Jobs on the raw topic itself: archiving its messages and watching its health."""
+"""Jobs on the raw topic itself: showing and archiving its messages, and watching its health."""
 
 from datetime import datetime
 
@@ -25,6 +25,14 @@ def topic_health_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TOPIC_HEALTH, ["window_start"])
 
 
+def start_watching(
+    spark: SparkSession, source: Topic, checkpoint: str, start: StartPosition = "latest", pace: Pace = CONTINUOUS
+) -> StreamingQuery:
+    """Print the first decoded messages of every batch, to see what clients are sending."""
+    decoded = decode(message_stream(spark, source, checkpoint, start, pace.batch_bytes))
+    return pace.writer(decoded, checkpoint).foreachBatch(lambda rows, _: rows.show(truncate=False)).start()
+
+
 def start_archiving(
     spark: SparkSession,
     source: Topic,

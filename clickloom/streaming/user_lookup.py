@@ -8,8 +8,9 @@ Moments on that clock are epoch microseconds.
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +20,7 @@ from clickloom.dimensions.members import latest_entries, snapshot_entries
 from clickloom.functions.clock import epoch_micros
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
-from clickloom.runtime import checkpointed, measured, work_folder
+from clickloom.runtime import measured, work_folder
 from clickloom.sources.tables import Inputs, TableSource, read_table
 from clickloom.sources.topics import Topic, event_stream, member_change_stream
 from clickloom.storage.tables import AppendTable, KeyedTable, Write
@@ -74,6 +75,14 @@ def start_user_lookup(
     return start_steps(with_heartbeat(both), step, checkpoint, pace)
 
 
+class _Seen(NamedTuple):
+    """How many events a batch holds, and the moments of its last event and last change."""
+
+    events: int
+    last_event: int | None
+    last_change: int | None
+
+
 @dataclass(frozen=True)
 class _UserLookup:
     """The work on one batch, in which the rows with a ``seq`` are changes and the others events."""
@@ -87,17 +96,12 @@ class _UserLookup:
     clock: Callable[[], float]
 
     def __call__(self, batch: DataFrame, memo: Memo) -> list[Write]:
-        [seen] = batch.agg(
-            F.count("msg_id").alias("events"),
-            F.max(epoch_micros("received_at")).alias("last_event"),
-            F.max(epoch_micros("changed_at")).alias("last_change"),
-        ).collect()
+        changes, seen = _take_stock(batch)
         known = self._changes_known_until(seen, memo)
 
         writes, log = [], self.log.read()
         if seen.last_change is not None:
-            entries = checkpointed(batch.where("seq IS NOT NULL").select(*schemas.MEMBER_CHANGE).distinct())
-            writes, log = [self.log.upserting(entries)], log.union(entries)
+            writes, log = [self.log.upserting(changes.distinct())], log.union(changes)
         next_due = memo.get("next_due")
         if seen.events or (next_due is not None and (next_due < known or writes)):
             arrivals = batch.where("seq IS NULL").select(*ARRIVAL).union(self.waiting.read())
@@ -105,7 +109,7 @@ class _UserLookup:
             writes += self._release(members_on_arrival(arrivals, relevant, self.retry), known, memo)
         return writes
 
-    def _changes_known_until(self, seen: Row, memo: Memo) -> int:
+    def _changes_known_until(self, seen: _Seen, memo: Memo) -> int:
         """The moment before which every change has been delivered. Notes in the memo how far the input has come."""
         now = self.clock()
         memo.setdefault("change_seen_at", now)
@@ -132,6 +136,19 @@ class _UserLookup:
         return [self.waiting.replacing(answers.where(~is_final)), self.output.appending(answers.where(is_final))]
 
 
+def _take_stock(batch: DataFrame) -> tuple[DataFrame, _Seen]:
+    """Set the batch's changes aside, and see in the same pass how far it reaches."""
+    seen = Observation()
+    watched = batch.observe(
+        seen,
+        F.count("msg_id").alias("events"),
+        F.max(epoch_micros("received_at")).alias("last_event"),
+        F.max(epoch_micros("changed_at")).alias("last_change"),
+    )
+    changes = sized(watched.where("seq IS NOT NULL").select(*schemas.MEMBER_CHANGE))
+    return changes.rows, _Seen(**seen.get)
+
+
 def _entries_for(arrivals: DataFrame, log: DataFrame) -> DataFrame:
     """The log entries that can matter to the arrivals, so that a small batch doesn't replay all history.
 

@@ -93,7 +93,7 @@ def test_store_split_keys(either_session, either_dir):
         assert all(abs(keys.index(key) + 1 - number * total / 16) <= 0.005 * total + 1 for number, key, total in splits)
 
 
-def test_split_keys_of_more_keys_than_are_sampled(spark):
+def test_split_keys_are_exact_for_more_keys_than_one_task_sorts(spark):
     keys = sized(spark.range(1_000_000).toDF("key"))
     splits = dict(sketches.split_keys(keys, ranges=4).collect())
-    assert splits == pytest.approx({1: 250_000, 2: 500_000, 3: 750_000}, abs=5000)
+    assert splits == {1: 249_999, 2: 499_999, 3: 749_999}

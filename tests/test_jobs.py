@@ -12,7 +12,7 @@ from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import load_areas, restate_areas
 from clickloom.jobs.members import mirror_members, repair_user_misses
 from clickloom.jobs.quarantine import quarantine_messages, replay_quarantined
-from clickloom.sinks.analytic import AnalyticDatabase, analytic_table, faults
+from clickloom.sinks.analytic import analytic_table, faults
 from clickloom.sinks.outputs import WideFolder
 from clickloom.sources.tables import DatabaseTable, Inputs
 from clickloom.sources.topics import KafkaTopic, event_stream, kafka_messages, with_event_time
@@ -118,12 +118,27 @@ def test_repairable_messages_are_replayed_once_and_the_others_stay_behind(spark,
     assert by_key(topic.read(), "msg_id", "payload") == dict(enumerate(repairs.values()))
 
 
-def test_fitting_events_can_be_loaded_into_a_database(spark, in_memory_database, tmp_path):
-    options = {"url": in_memory_database, "dbtable": "wide"}
-    wide = frame(spark, schemas.WIDE_EVENT, [{"msg_id": 1, "event_id": "x" * 10}, {"msg_id": 2, "event_id": "é" * 6}])
-    [rejects] = AnalyticDatabase("jdbc", options, str(tmp_path)).writes(wide.coalesce(1))
-    assert tuples(spark.read.format("jdbc").options(**options).load(), "msg_id") == [(1,)]
-    assert tuples(faults(rejects.rows), "msg_id", "over_limit", "excess_bytes") == [(2, "event_id", 2)]
+def test_fitting_events_can_be_loaded_into_a_database(spark, command, dimension_options, in_memory_database, tmp_path):
+    source = send(tmp_path / "topic", schemas.MESSAGE, [message(1, eventId="x" * 10), message(2, eventId="é" * 6)])
+    places = " ".join(f"--{name} {tmp_path}/{name}" for name in ("quarantine", "checkpoint"))
+    outputs = f"--analytic {in_memory_database}#wide {tmp_path}/rejects"
+    command(f"enrich --source {source} {dimension_options} {places} {outputs} --start earliest --drain")
+    assert tuples(spark.read.jdbc(in_memory_database, "wide"), "msg_id") == [(1,)]
+    rejected = faults(analytic_table(spark, f"{tmp_path}/rejects").read())
+    assert tuples(rejected, "msg_id", "over_limit", "excess_bytes") == [(2, "event_id", 2)]
+
+
+def test_watching_prints_decoded_messages(command, tmp_path, capsys):
+    source = send(tmp_path / "topic", schemas.MESSAGE, [message(1, eventId="watched")])
+    command(f"watch --source {source} --checkpoint {tmp_path}/checkpoint --start earliest --drain")
+    assert "|watched" in capsys.readouterr().out
+
+
+def test_a_stored_geo_dimension_is_exported_as_bytes_without_its_nulls(spark, command, tmp_path):
+    store(frame(spark, schemas.GEO_DIMENSION, [("k", ("山", None, ""))]), f"{tmp_path}/areas", ["geohash"])
+    command(f"export-areas --areas {tmp_path}/areas --target {tmp_path}/cells")
+    cells = spark.read.parquet(f"{tmp_path}/cells").select("row_key", "family", "qualifier", "value")
+    assert tuples(cells) == [(b"k", b"f", b"province", "山".encode()), (b"k", b"f", b"region", b"")]
 
 
 def test_a_draining_enrichment_ends_only_when_no_event_waits(spark, command, dimension_options, tmp_path):
@@ -142,10 +157,11 @@ def test_queries_and_statements_run_from_the_command_line(spark, command, awkwar
 
 def test_a_kafka_address_gives_the_connectors_options():
     assert cli.topic("kafka://one:9092,two:9092/clicks") == KafkaTopic("one:9092,two:9092", "clicks")
-    assert KafkaTopic("one:9092", "clicks").read_options("latest") == {
+    assert cli.topic("kafka://one:9092/clicks?kafka.group.id=mall").read_options("latest") == {
         "kafka.bootstrap.servers": "one:9092",
         "subscribe": "clicks",
         "startingOffsets": "latest",
+        "kafka.group.id": "mall",
     }
 
 
