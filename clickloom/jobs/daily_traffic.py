@@ -1,7 +1,7 @@
 """Daily traffic per channel, maintained from one day of arrivals at a time."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def load_arrival_days(spark: SparkSession, source: TableSource, target: str, day
     is_loaded = F.col("received_day").isin(*days)
     arrived = (
         dated(as_events(read_table(spark, source, schemas.EVENT_LOG)))
-        .where(F.col("received_at").between(utc_moment(min(days)), utc_moment(max(days) + timedelta(days=1))))
+        .where(F.col("received_at").between(utc_moment(min(days)), utc_moment(datetime.combine(max(days), time.max))))
         .withColumn("received_day", F.col("received_at").cast("date"))
         .where(is_loaded)
         .groupBy("received_day", *_GROUP, "username")

@@ -38,6 +38,17 @@ def lookup(
     return dealt.join(repeated.for_join, [*keys, "_salt"], "left").drop("_salt")
 
 
+def rows_matching(rows: DataFrame, wanted: Sized, on: Sequence[str], *, unique_by: Sequence[str]) -> DataFrame:
+    """The rows that agree with a wanted row in the columns ``on``, where null is a value like any other."""
+    if wanted.is_small or set(unique_by) <= set(on):
+        return join_groups(rows, wanted.select(*on).for_join, on, "left_semi")
+    # Any number of rows may share a value, so the shuffle has to spread them.
+    value = F.struct(*on).alias("_value")
+    values = wanted.with_rows(wanted.rows.select(value, F.lit(True).alias("_wanted")).distinct())
+    found = lookup(rows.select("*", value, F.xxhash64(*unique_by).alias("_row")), values, "_value", spread_by="_row")
+    return found.where("_wanted").select(*rows.columns)
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping columns, where null is a value like any other. The left keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -123,7 +123,8 @@ class Ordered:
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per scan, named by its keyword."""
         groups = [*self.keys, "_slice"] if self.split_hashes else self.keys
-        rows = self.sliced.withColumns({name: scan.over(scan.value, groups, self.order) for name, scan in scans.items()})
+        within_slice = {name: scan.over(scan.value, groups, self.order) for name, scan in scans.items()}
+        rows = self.sliced.withColumns(within_slice)
         others = dict.fromkeys(scans, F.lit(None))
         if self.split_hashes:
             # At most two rows per cut, so this broadcast doesn't grow with the data.

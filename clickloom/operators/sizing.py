@@ -18,6 +18,9 @@ DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # One task gets through this many of the smallest slices in the time that it takes to schedule a shuffle.
 _FEW_SLICES = 8
 
+# Rows that are scattered over more files than this would keep a single task busy just opening them.
+_FEW_FILES = 64
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Bytes up to which rows may be broadcast; negative if the session has turned broadcasts off."""
@@ -73,7 +76,8 @@ def sized(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpointed
     width = " + ".join(["16L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)])
     kept, found = measured(rows, keep, row_count=F.count("*"), size_bytes=F.sum(F.expr(width)), **measures)
     result = Sized(kept, found.pop("row_count"), found.pop("size_bytes") or 0, found)
-    return result.with_rows(kept.coalesce(1)) if result.is_few and result.is_small else result
+    fits_one_task = result.is_few and result.is_small and kept.rdd.getNumPartitions() <= _FEW_FILES
+    return result.with_rows(kept.coalesce(1)) if fits_one_task else result
 
 
 def _width(column: str, kind: T.DataType) -> str:

@@ -55,8 +55,8 @@ class HotKeys:
         min_rows = min_slice_rows(self.rows.sparkSession)
         stride = F.expr(f"int(greatest({SAMPLES_PER_SLICE}, ceil({min_rows}L * size(sample) / total)))")
         cuts = F.expr(
-            """filter(sample, (position, place) ->
-                   place % stride = 0 AND get(sample, place - stride).key_hash = get(sample, place + stride).key_hash)"""
+            """filter(sample, (position, place) -> place % stride = 0
+                      AND get(sample, place - stride).key_hash = get(sample, place + stride).key_hash)"""
         )
         [(listed,)] = self._sample(min_rows).withColumn("stride", stride).select(F.to_json(cuts)).collect()
         return json.loads(listed)

@@ -7,7 +7,7 @@ work on far fewer rows and no busy account or city weighs on a single task.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.dimensions.widening import GEO, PAGE, USER, events_with
+from clickloom.dimensions.widening import GEO, USER, events_with
 from clickloom.functions.clock import completed_years, event_day, is_plausible
 from clickloom.functions.events import count_of, is_event
 from clickloom.operators.ranking import top_per_key

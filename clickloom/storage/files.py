@@ -33,8 +33,13 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         renamed = not self.exists(target) and self._system.rename(self._path(source), self._path(target))
         # If another writer takes the name first, Hadoop moves the source into that writer's folder.
-        if not renamed or self.exists(f"{target}/{source.rsplit('/', 1)[-1]}"):
-            raise FileExistsError(f"Could not rename {source} to {target}; is another job writing there?")
+        strayed = f"{target}/{source.rsplit('/', 1)[-1]}"
+        if renamed and self.exists(strayed):
+            self.rename(strayed, source)
+            renamed = False
+        if not renamed:
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"Could not rename {source} to {target}.")
 
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))

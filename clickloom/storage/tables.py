@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.lookup import join_groups
+from clickloom.operators.lookup import join_groups, rows_matching
 from clickloom.operators.ranking import first_per_key
 from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import in_parallel
@@ -74,8 +74,12 @@ class Staged(NamedTuple):
 
     def publish(self, table: Table) -> None:
         """Make the version visible. That does nothing if it is visible already or was never written."""
-        if table.files.exists(self.folder):
-            table.files.rename(self.folder, table.folder(self.version or table.version + 1))
+        while table.files.exists(self.folder):
+            try:
+                table.files.rename(self.folder, table.folder(self.version or table.version + 1))
+            except FileExistsError:
+                if self.version:
+                    raise
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,10 @@ def commit(*writes: Write) -> None:
 
 
 class AppendTable(Table):
-    """A table that grows version by version, optionally partitioned by a date column."""
+    """A table that grows version by version, optionally partitioned by a date column.
+
+    Any number of jobs may append to it, but only one at a time may replace or compact days.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, day_column: str | None = None):
         super().__init__(spark, path, schema)
@@ -211,7 +218,7 @@ class KeyedTable(Table):
         on, version = on or self.keys, version or self.version
 
         def matching(rows: DataFrame) -> DataFrame:
-            return join_groups(rows, wanted.select(*on).for_join, on, "left_semi")
+            return rows_matching(rows, wanted, on, unique_by=self.keys)
 
         layers = [matching(self._layer(number)) for number in self.layers(version)]
         if len(layers) < 2 or set(on) <= set(self.keys):

@@ -18,7 +18,7 @@ from clickloom import schemas
 from clickloom.dimensions.arrival import MEMBER_COLUMNS, NO_RETRY, Retry, members_on_arrival
 from clickloom.dimensions.members import latest_entries, snapshot_entries
 from clickloom.functions.clock import epoch_micros
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import rows_matching
 from clickloom.operators.sizing import sized
 from clickloom.runtime import measured, work_folder
 from clickloom.sources.tables import Inputs, TableSource, read_table
@@ -157,10 +157,9 @@ def _entries_for(arrivals: DataFrame, log: DataFrame) -> DataFrame:
     """
     usernames = sized(arrivals.groupBy("username").agg(F.min(epoch_micros("received_at")).alias("arrived")))
     [(oldest,)] = usernames.rows.agg(F.min("arrived")).collect()
-    names = log.select("username", "id", F.xxhash64("id", "seq").alias("entry"))
-    holders = lookup(names, usernames, "username", spread_by="entry").where("arrived IS NOT NULL")
-    wanted = sized(holders.selectExpr("id", "true AS wanted").distinct())
-    entries = lookup(log, wanted, "id", spread_by="seq").where("wanted").drop("wanted")
+    entry = ["id", "seq"]
+    holders = rows_matching(log, usernames, ["username"], unique_by=entry).select("id").distinct()
+    entries = rows_matching(log, sized(holders), ["id"], unique_by=entry)
     is_recent = (epoch_micros("changed_at") > oldest).eqNullSafe(True)
     return latest_entries(entries.where(~is_recent)).unionByName(entries.where(is_recent))
 

@@ -132,7 +132,8 @@ def _event(dice):
 def _message(dice, row):
     renamed = {"eventid": "eventId", "eventtime": "eventTime"}
     sent = {renamed.get(name, name): value for name, value in row.items() if name not in ("msg_id", "received_at")}
-    oddities = [{"eventTime": "12"}, {"eventTime": 1.5}, {"lat": ""}, {"properties": []}, {"Extra": True, "username": 5}]
+    oddities = [{"eventTime": "12"}, {"eventTime": 1.5}, {"lat": ""}, {"properties": []}]
+    oddities += [{"Extra": True, "username": 5}]
     text = json.dumps(sent | dice.choice([{}] * 12 + oddities), indent=dice.choice([None, 1]))
     payload = dice.choice([text] * 30 + [None, " \n", text[:-1], text + "x", f"[{text}]", "{}"])
     return {"msg_id": row["msg_id"], "received_at": row["received_at"], "payload": payload}

@@ -24,13 +24,15 @@ CRAMPED = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend. Generated code must compile."""
     derby_home = f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     settings = {
         **SESSION_SETTINGS,
         # Jobs on so few rows end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_home}",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.fallback": "false",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -21,7 +21,8 @@ Infinity "" "12" "+12" "-12" "1.5" "1e2" ".5" "1." "1d" "0x1" "NaN" "Infinity" "
 "9223372036854775808" "{}" "{\"a\":1}" "\u007b}" "\u0031" "\x" 'a' [] [1,"a"] [{}] {} {"a":null} {"a":{"b":[1]},"c":2}
 {"seal":"1"}""".split() + ['" 12 "', '" "', '"a\tb"', '{ "a" : [ 1 , true ] }']
 
-SHAPES = [None, "", " \t\r\n", "\x0b", "\ufeff{}", "{}", " {} ", "{}{}", "{},{}", "{}]", "{} x", "[{}]", "null", "1", '"{}"']
+SHAPES = [None, "", " \t\r\n", "\x0b", "\ufeff{}", "{}", " {} ", "{}{}", "{},{}", "{}]", "{} x"]
+SHAPES += ["[{}]", "null", "1", '"{}"']
 SHAPES += ["{", '{"a":1,}', "{a:1}", "{1:1}", '{"a":1}/**/', '{},{"seal":"0"}]}', '{"seal":{}}', '{"unreadable":1}']
 SHAPES += ['{"Username":"a"}', '{"\\u0075sername":"a"}', '{"lat":"x","lat":1}', '{"lat":1,"lat":"x"}']
 SHAPES += ['{"lat":1,"lat":null}', '{"properties":[],"lng":[],"lat":[]}', '{"lat":[1,{"a":2}],"username":"a"}']
@@ -58,6 +59,11 @@ def test_only_one_standard_object_is_a_message(spark):
     assert_decoded_like_python(spark, SHAPES)
 
 
+def test_very_long_texts_full_of_escapes_are_decoded_whole(spark):
+    url = "\\/x" * 200_000
+    assert_decoded_like_python(spark, [f'{{"lat":{lat},"properties":{{"url":"{url}"}}}}' for lat in ("1", '"1"')])
+
+
 def test_random_damage_is_judged_like_a_strict_parser_does(spark):
     dice = random.Random(7)
     sent = {"username": 'a"\\é', "eventTime": 17, "lat": -1.5, "lng": "2.5", "properties": {"url": "/a/", "x": None}}

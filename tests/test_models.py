@@ -37,7 +37,8 @@ def test_a_sessions_opening_predicts_later_orders(spark, large_dir):
     sessions = exact(
         large_dir,
         """SELECT session_id, coalesce(list_contains(kinds, 'order'), false)
-           FROM (SELECT session_id, min(dt) AS first_day, list(coalesce(eventid, '') ORDER BY eventtime, msg_id) AS kinds
+           FROM (SELECT session_id, min(dt) AS first_day,
+                        list(coalesce(eventid, '') ORDER BY eventtime, msg_id) AS kinds
                  FROM {events} WHERE session_id <> '' GROUP BY ALL)
            WHERE first_day >= '2024-03-03' AND len(kinds) >= 3 AND NOT list_contains(kinds[:3], 'order')""",
         events="timed_events",
@@ -79,7 +80,8 @@ def test_recommendations_are_unseen_and_beat_the_bestsellers_on_later_contacts(s
     early, later, recommended = defaultdict(set), defaultdict(set), defaultdict(list)
     for user_id, sku, is_early in exact(
         large_dir,
-        """SELECT id, properties['sku'] AS sku, received_at < '2024-03-03' FROM mall_events JOIN {users} USING (username)
+        """SELECT id, properties['sku'] AS sku, received_at < '2024-03-03'
+           FROM mall_events JOIN {users} USING (username)
            WHERE eventid IN ('item_view', 'add_cart') AND sku IS NOT NULL""",
         users="dim_user_info",
     ):

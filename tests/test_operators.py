@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.bloom import WORDS_PER_BLOCK, build_filter, probe_filter
 from clickloom.operators.components import with_components
 from clickloom.operators.hierarchy import paths_to_top
-from clickloom.operators.lookup import lookup
+from clickloom.operators.lookup import lookup, rows_matching
 from clickloom.operators.nearest import nearest_sites
 from clickloom.operators.ordered import CountBefore, Following, MaxBefore, MinAfter, Previous, SumBefore, in_order
 from clickloom.operators.pagerank import pagerank
@@ -40,6 +40,13 @@ def test_lookup_spreads_hot_and_null_keys_and_keeps_every_row(many_tasks):
     assert largest_task_share(found) < 0.08
 
 
+def test_matching_spreads_hot_values_and_matches_null(many_tasks):
+    wanted = sized(frame(many_tasks, numbers("key"), [(None,), (0,), (0,), (2,), (3,)]))
+    found = rows_matching(skewed(many_tasks), wanted, ["key"], unique_by=["id"])
+    assert by_key(found.groupBy("key").count(), "key", "count") == {None: 20_000, 0: 20_000, 2: 1}
+    assert largest_task_share(found) < 0.12
+
+
 def test_scans_spread_hot_keys_over_many_tasks(many_tasks):
     counted = in_order(skewed(many_tasks), ["key"], ["id"]).scan(before=CountBefore()).rows
     assert counted.where("before <> if(id % 3 = 2, 0, id DIV 3)").count() == 0

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.sizing import sized
-from clickloom.runtime import shared_folder, written
-from clickloom.storage.tables import DELETED, MAX_LAYERS, AppendTable, KeyedTable, Staged, commit
+from clickloom.runtime import in_parallel, shared_folder, written
+from clickloom.storage.tables import DELETED, MAX_LAYERS, AppendTable, KeyedTable, Staged, commit, stage
 from clickloom.streaming.batches import Journal
 from tests.support import by_key, frame, tuples
 
@@ -45,6 +45,14 @@ def test_a_second_writer_fails_instead_of_losing_the_first_ones_update(spark, tm
     assert tuples(table.read()) == [(1, 0)]
 
 
+def test_appends_that_race_for_a_version_number_are_all_kept(spark, tmp_path):
+    tables = [AppendTable(spark, str(tmp_path), PAIR) for _ in range(6)]
+    staged = stage(spark, [table.appending(frame(spark, PAIR, [(key, 0)])) for key, table in enumerate(tables)])
+    in_parallel(spark, lambda number: staged[number].publish(tables[number]), range(6))
+    assert tables[0].versions() == [1, 2, 3, 4, 5, 6]
+    assert tuples(tables[0].read()) == [(key, 0) for key in range(6)]
+
+
 def test_replacing_days_leaves_other_days_and_later_appends(spark, tmp_path):
     schema, monday, tuesday = {"dt": "date", "value": "bigint"}, date(2024, 3, 4), date(2024, 3, 5)
     table = AppendTable(spark, str(tmp_path), schema, day_column="dt")
