@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """A path in full, with the scheme that Hadoop would assume for it."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
