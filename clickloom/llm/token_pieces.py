@@ -86,6 +86,8 @@ class CachingEncoder:
         for text, start in zip(texts, borders):
             if not self._may_cut or any(token in text for token in self._added):
                 is_cut[start : start + len(text)] = False
+        # A text's last byte was judged by the first of the next text.
+        is_cut[borders - 1] = False
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(to_binaries(np.frombuffer(data, np.uint8), cuts))
