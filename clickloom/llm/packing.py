@@ -93,7 +93,7 @@ def pack_pieces(pieces: DataFrame, best_fit: BestFit = BestFit(), group_pieces:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``lengths`` that delimit attention."""
+    """One row per packed sequence: its ``ids``, and the ``doc_ids`` and ``lengths`` that delimit attention."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

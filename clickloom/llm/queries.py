@@ -94,7 +94,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_layout(_documents(spark, folder))
 
 
-def sequence_layout(documents: DataFrame, tokenizer_file: str | None = None, best_fit: BestFit = BestFit()) -> DataFrame:
+def sequence_layout(
+    documents: DataFrame, tokenizer_file: str | None = None, best_fit: BestFit = BestFit()
+) -> DataFrame:
     """The packed pieces of documents, each with a checksum in place of its ids."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = token_pieces(documents, tokenizer_file, best_fit.max_tokens, end_id=0)
