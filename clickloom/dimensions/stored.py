@@ -12,6 +12,9 @@ from clickloom.schemas import ddl
 from clickloom.sources.tables import Inputs
 from clickloom.storage.tables import commit
 
+# After a change, a dimension is read whole again only when it has stood still for this many batches.
+_STEADY_BATCHES = 12
+
 
 @dataclass(frozen=True)
 class DimensionPaths:
@@ -44,22 +47,25 @@ class StoredDimension:
         self.version_read = 0
         self._whole: Sized | None = None
         self._is_large = False
+        self._steady_for = _STEADY_BATCHES
 
-    def all_rows(self) -> Sized:
-        """The current rows, checked to be one per key."""
-        return self._checked(self._read(self.table.version))
+    def read(self) -> DataFrame:
+        """The current rows as they are stored."""
+        return self._read(self.table.version)
 
     def rows_for(self, events: DataFrame) -> Sized:
         """The current rows that the events may need, checked to be one per key.
 
-        A dimension that may be broadcast is read whole and kept until it changes. A larger one is
-        first narrowed to the events' keys, which usually makes it small enough after all.
+        A dimension that may be broadcast is read whole and kept until it changes. A larger one, or one that
+        keeps changing, is first narrowed to the events' keys, which usually makes it small enough after all.
         """
         version = self.table.version
         if self._whole and 0 < version == self.version_read:
             return self._whole
+        self._steady_for = 0 if self.version_read not in (0, version) else self._steady_for + 1
         self.version_read, self._whole = version, None
-        if self._is_large or self._stored_bytes(version) > broadcast_limit(self.table.spark):
+        is_changing = self._steady_for < _STEADY_BATCHES
+        if is_changing or self._is_large or self._stored_bytes(version) > broadcast_limit(self.table.spark):
             return self._checked(self._read_for(events, version))
         rows = self._checked(self._read(version))
         self._is_large = not rows.is_small
@@ -78,8 +84,7 @@ class StoredDimension:
         return self._read(version).join(wanted.for_join, key, "left_semi")
 
     def _stored_bytes(self, version: int) -> int:
-        folders = map(self.table.folder, self.table.layers(version)) if version else [self.table.path]
-        return sum(map(self.table.files.size, folders))
+        return self.table.size(version) if version else self.table.files.size(self.table.path)
 
     def _checked(self, stored: DataFrame) -> Sized:
         key = self.dimension.stored_key

@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# The files and folders that this run of the program has made. Nothing else is ever removed.
+_made: set[str] = set()
+
 
 class Files:
     """Operations on the file system that holds ``path``."""
@@ -32,6 +35,10 @@ class Files:
         found = self._system.globStatus(self._path(f"{literal_folder}/{pattern}")) or []
         return [status.getPath().toString() for status in found]
 
+    def create_folder(self, path: str) -> None:
+        """Make sure that a folder exists."""
+        self._system.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that must still be free."""
         self._system.mkdirs(self._path(target).getParent())
@@ -44,6 +51,21 @@ class Files:
         if not renamed:
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"Could not rename {source} to {target}.")
+        if self._is_made(source):
+            _made.discard(self._full(source))
+            self.note_made(target)
+
+    def note_made(self, path: str) -> None:
+        """Record that this run has just created a file or folder under a new name."""
+        _made.add(self._full(path))
+
+    def discard(self, path: str) -> bool:
+        """Remove a file or folder if this run made it, and say whether it did."""
+        if not self._is_made(path):
+            return False
+        self._system.delete(self._path(path), True)
+        _made.discard(self._full(path))
+        return True
 
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
@@ -61,4 +83,12 @@ class Files:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
+        self.note_made(draft)
         self.rename(draft, path)
+
+    def _full(self, path: str) -> str:
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def _is_made(self, path: str) -> bool:
+        parts = self._full(path).split("/")
+        return any("/".join(parts[:depth]) in _made for depth in range(len(parts), 0, -1))

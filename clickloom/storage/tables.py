@@ -1,14 +1,16 @@
 """Parquet tables made of numbered, immutable versions.
 
 A write goes to a hidden folder and becomes visible when that folder is renamed to ``version=<n>``.
-Nothing is changed in place or deleted, so readers always see a whole table and a stopped job leaves no
-trace in it. Like Spark's own checkpoints, this needs a file system that renames folders atomically.
+Nothing is changed in place, so readers always see a whole table and a stopped job leaves no trace in it.
+Like Spark's own checkpoints, this needs a file system that renames folders atomically.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -21,16 +23,22 @@ from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import in_parallel
 from clickloom.schemas import Schema, ddl
 from clickloom.storage.files import Files
+from clickloom.storage.pruning import SMALL_PAGES, covering, days_of, on_days
 
 # An optional column of upserted rows: true removes the row's key.
 DELETED = "_deleted"
 
 MAX_LAYERS = 8
 
+# A smaller table is read sooner than a filter for it is worked out.
+_WORTH_PRUNING_BYTES = 1024 * 1024
+
 _ASIDE = "set_aside"
+_CLEARED = "_cleared"
 _LAYERS_FILE = "_layers.json"
 _REPLACES_FILE = "_replaces.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTED_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 class Table:
@@ -53,17 +61,39 @@ class Table:
     @property
     def version(self) -> int:
         """The newest version; 0 before the first write. The folder is listed once and then only probed."""
+        # Clearing leaves gaps, and a mark that lies beyond them.
+        self._last_seen = max([self._last_seen, *self.versions(f"{_CLEARED}/version=*")])
         if not self.files.exists(self.folder(self._last_seen)):
             self._last_seen = max(self.versions(), default=0)
         while self.files.exists(self.folder(self._last_seen + 1)):
             self._last_seen += 1
         return self._last_seen
 
-    def no_rows(self) -> DataFrame:
-        """An empty frame with the table's schema, which the optimizer knows to be empty."""
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
+    def no_rows(self, schema: Schema | None = None) -> DataFrame:
+        """An empty frame, by default with the table's schema, which the optimizer knows to be empty."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in (schema or self.schema).items())
         return self.spark.sql(f"SELECT {nulls} WHERE false")
 
+    def superseded(self) -> list[str]:
+        """The folders whose rows no longer count."""
+        return []
+
+    def clear(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and return those of earlier runs, which stay.
+
+        A read that was planned before its folders were superseded must have ended.
+        """
+        superseded, mark = self.superseded(), f"{self.path}/{_CLEARED}/version={self.version}"
+        if self.version and not self.files.exists(mark):
+            older_marks = self.files.glob(self.path, f"{_CLEARED}/version=*")
+            self.files.create_json(mark, None)
+            for older in older_marks:
+                self.files.discard(older)
+        for staged in self.files.glob(self.path, "_staged/*"):
+            if all(path.endswith("/_SUCCESS") for path in self.files.glob(staged, "*")):
+                self.files.discard(staged)
+        return [folder for folder in superseded if not self.files.discard(folder)]
+
 
 class Staged(NamedTuple):
     """A written but still hidden version. Without a number it takes the next free one."""
@@ -92,10 +122,12 @@ class Write:
     version: int | None = None
     side_files: dict[str, Any] = field(default_factory=dict)
     aside: Table | None = None
+    options: dict[str, Any] = field(default_factory=dict)
 
     def stage(self) -> list[Staged]:
         folder = f"{self.table.path}/_staged/{uuid.uuid4().hex}"
-        self.rows.write.partitionBy(*self.partition_by).parquet(folder)
+        self.rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
+        self.table.files.note_made(folder)
         for name, content in self.side_files.items():
             self.table.files.create_json(f"{folder}/{name}", content)
         parts = {self.table: folder}
@@ -127,76 +159,98 @@ class AppendTable(Table):
         self.day_column = day_column
 
     def appending(self, rows: DataFrame) -> Write:
-        return Write(self, rows.selectExpr(*self.schema), self._partitioning)
+        return self._write(rows.selectExpr(*self.schema))
 
     def appending_unless(self, rows: DataFrame, condition: Column, aside: "AppendTable") -> Write:
         """Append the rows that meet the condition to ``aside`` and the others here, in a single pass.
 
         Both tables must have the same layout and lie on the same file system.
         """
-        marked = rows.select(*self.schema, condition.eqNullSafe(True).alias(_ASIDE))
-        return Write(self, marked, [_ASIDE, *self._partitioning], aside=aside)
+        return self._write(rows.select(*self.schema, condition.eqNullSafe(True).alias(_ASIDE)), aside=aside)
 
-    def replacing_days(self, rows: DataFrame) -> Write:
-        """Each day that occurs in ``rows``, null included, replaces the rows that the day has by now."""
-        return self._replacing(rows, self.version)
+    def replacing_days(self, rows: DataFrame, days: Sequence[date | None] = (), through: int | None = None) -> Write:
+        """Each day that occurs in ``rows`` or in ``days``, null included, loses the rows that it has by now.
+
+        Rows that were derived from the table itself name the version that they read as ``through``, so that
+        whatever has been appended since then stays.
+        """
+        named = [day.isoformat() if day else _NULL_PARTITION for day in days]
+        replaces = {"through": self.version if through is None else through, "days": named}
+        return self._write(rows.selectExpr(*self.schema), side_files={_REPLACES_FILE: replaces})
 
     def compacting(self, days: Column) -> Write:
         """Rewrite the days that meet a condition into few files. Appends may go on meanwhile."""
         newest = self.version
-        return self._replacing(self._read(newest).where(days), newest)
+        return self.replacing_days(self.read(newest).where(days), through=newest)
 
-    def read(self) -> DataFrame:
-        return self._read(self.version)
+    def revise(self, revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite just the days on which ``revision``, given all rows, marks one as ``revised``."""
+        newest = self.version
+        rows = revision(self.read(newest))
+        if days := days_of(rows.where("revised"), self.day_column):
+            commit(self.replacing_days(rows.where(self.on_days(days)), through=newest))
 
-    def superseded(self) -> list[str]:
-        """The folders of days that have since been replaced, which a retention policy may clear."""
-        return [
-            path
-            for day, through in self._replaced_through(self.version).items()
-            for path in self.files.glob(self.path, f"version=*/{self.day_column}={day}")
-            if _version_of(path) <= through
-        ]
+    def on_days(self, days: Sequence[date | None]) -> Column:
+        return on_days(self.day_column, days)
 
-    @property
-    def _partitioning(self) -> list[str]:
-        return [self.day_column] if self.day_column else []
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the newest."""
+        return self._read("parquet", self.schema, self.version if version is None else version)
 
-    def _replacing(self, rows: DataFrame, through: int) -> Write:
-        # Rebalancing gathers small days into one file each and splits large ones over many tasks.
-        by_day = rows.selectExpr(*self.schema).hint("rebalance", self.day_column)
-        return Write(self, by_day, self._partitioning, side_files={_REPLACES_FILE: through})
+    def data_files(self) -> DataFrame:
+        """The day and the size in ``bytes`` of each file whose rows count."""
+        listed = self._read("binaryFile", {**_LISTED_FILE, self.day_column: "date"}, self.version)
+        return listed.select(self.day_column, F.col("length").alias("bytes"))
 
-    def _read(self, newest: int) -> DataFrame:
-        """The table as of a version. The conditions on version and day prune folders, not rows."""
+    def superseded(self) -> list[str]:
+        """The folders of days that have since been replaced."""
+        replaced = self._replaced_through(self.version)
+        folders = self.files.glob(self.path, f"version=*/{self.day_column}=*") if replaced else []
+        return [folder for folder in folders if _version_of(folder) <= replaced.get(_day_of(folder), 0)]
+
+    def clear(self) -> list[str]:
+        """Also remove the versions that are left without rows, unless they hide rows that had to stay."""
+        newest, staying = self.version, super().clear()
+        needed = self.versions("version=*/[!_]*") + (self.versions(f"version=*/{_REPLACES_FILE}") if staying else [])
+        for version in set(self.versions()) - set(needed):
+            if version < newest:
+                self.files.discard(self.folder(version))
+        return staying
+
+    def _read(self, data_source: str, schema: Schema, newest: int) -> DataFrame:
+        """The conditions on version and day prune folders, not rows."""
         if not newest:
-            return self.no_rows()
-        stored = self.spark.read.schema(ddl({**self.schema, "version": "bigint"})).parquet(self.path)
+            return self.no_rows(schema)
+        stored = self.spark.read.format(data_source).schema(ddl({**schema, "version": "bigint"})).load(self.path)
         if replaced := self._replaced_through(newest):
-            through = F.map_from_arrays(F.lit(list(replaced)), F.lit(list(replaced.values())))
+            through = F.from_json(F.lit(json.dumps(replaced)), "map<string, bigint>")
             day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NULL_PARTITION))
             stored = stored.where(F.col("version") > F.zeroifnull(F.try_element_at(through, day)))
-        return stored.where(F.col("version") <= newest).selectExpr(*self.schema)
+        return stored.where(F.col("version") <= newest).select(*schema)
+
+    def _write(self, rows: DataFrame, **settings: Any) -> Write:
+        partitioning = [name for name in (_ASIDE, self.day_column) if name in rows.columns]
+        # Rebalancing gathers small days into one file each and splits large ones over many tasks.
+        return Write(self, rows.hint("rebalance", *partitioning) if partitioning else rows, partitioning, **settings)
 
     def _replaced_through(self, newest: int) -> dict[str, int]:
         """For each day that has been replaced, the last version whose rows of that day no longer count."""
+        replaced: dict[str, int] = {}
         replacing = self.versions(f"version=*/{_REPLACES_FILE}") if self.day_column else []
-        folders = (self.folder(version) for version in replacing if version <= newest)
-        replacements = sorted((self.files.read_json(f"{folder}/{_REPLACES_FILE}"), folder) for folder in folders)
-        return {
-            partition.rsplit("=", 1)[1]: through
-            for through, folder in replacements
-            if through
-            for partition in self.files.glob(folder, f"{self.day_column}=*")
-        }
+        for folder in (self.folder(version) for version in replacing if version <= newest):
+            replaces = self.files.read_json(f"{folder}/{_REPLACES_FILE}")
+            for day in [*replaces["days"], *map(_day_of, self.files.glob(folder, f"{self.day_column}=*"))]:
+                if replaces["through"] > replaced.get(day, 0):
+                    replaced[day] = replaces["through"]
+        return replaced
 
 
 class KeyedTable(Table):
     """A table with one row per key and one writer at a time. Null is a key like any other.
 
     An upsert writes only the changed rows, as a layer over the earlier ones. When there are
-    ``MAX_LAYERS``, the next upsert also takes in the newest layers, so reads stay cheap. Files are
-    sorted by ``time_column``, if there is one, so that a read of a few days skips the others.
+    ``MAX_LAYERS``, the next upsert also takes in the newest layers, so reads stay cheap. Layers are sorted
+    by ``time_column`` or else by the first key, so that a read of a few days or keys skips the rest.
     """
 
     def __init__(
@@ -205,6 +259,7 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.time_column = time_column
+        self._order = list(dict.fromkeys([time_column, *keys] if time_column else keys))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
@@ -213,14 +268,17 @@ class KeyedTable(Table):
     def read_keys(self, wanted: Sized, on: Sequence[str] | None = None, version: int | None = None) -> DataFrame:
         """The stored rows that agree with a wanted row in the columns ``on``, by default the key.
 
-        Each layer is narrowed before the layers meet, so a small batch never shuffles the table.
+        Each layer is narrowed before the layers meet, so a small batch never shuffles the table. If ``on`` has
+        the column by which layers are sorted, only the pages that can hold the wanted values are read at all.
         """
         on, version = on or self.keys, version or self.version
+        can_prune = self._order[0] in on and self.size(version) >= _WORTH_PRUNING_BYTES
+        near = covering(wanted, self._order[0]) if can_prune else F.lit(True)
 
         def matching(rows: DataFrame) -> DataFrame:
             return rows_matching(rows, wanted, on, unique_by=self.keys)
 
-        layers = [matching(self._layer(number)) for number in self.layers(version)]
+        layers = [matching(self._layer(number).where(near)) for number in self.layers(version)]
         if len(layers) < 2 or set(on) <= set(self.keys):
             return self._visible(layers)
         # A matching row may since have been replaced by one that doesn't match.
@@ -229,7 +287,7 @@ class KeyedTable(Table):
 
     def replacing(self, rows: DataFrame) -> Write:
         """``rows``, unique by key, become the whole table."""
-        return self._write(self._flagged(rows), self.version, beneath=[])
+        return self._write(self._flagged(rows).orderBy(*self._order), self.version, beneath=[])
 
     def upserting(self, rows: DataFrame, retain: Column | None = None) -> Write:
         """``rows``, unique by key, replace or remove the stored rows of their keys.
@@ -238,22 +296,30 @@ class KeyedTable(Table):
         """
         newest = self.version
         beneath, changes = self.layers(newest), self._flagged(rows)
-        if len(beneath) >= MAX_LAYERS:
+        is_merge = len(beneath) >= MAX_LAYERS
+        if is_merge:
             kept = self._layers_to_keep(beneath)
             changes = self._overlay([*map(self._layer, beneath[kept:]), changes])
             beneath = beneath[:kept]
         if not beneath:
             changes = changes.where(~F.col(DELETED) if retain is None else ~F.col(DELETED) & retain)
-        return self._write(changes, newest, beneath)
+        # The layers that can be large give each file a range of its own. A batch's changes aren't worth that shuffle.
+        sort = changes.orderBy if is_merge or not beneath else changes.sortWithinPartitions
+        return self._write(sort(*self._order), newest, beneath)
 
     def layers(self, version: int) -> list[int]:
         """The versions that make up a version, oldest first."""
         return [*self.files.read_json(f"{self.folder(version)}/{_LAYERS_FILE}"), version] if version else []
 
     def superseded(self) -> list[str]:
-        """The folders from before the oldest layer in use, which a retention policy may clear, oldest first."""
-        in_use = self.layers(self.version)
-        return [self.folder(version) for version in self.versions() if version < min(in_use, default=0)]
+        """The layers that have been merged or replaced, oldest first."""
+        newest = self.version
+        in_use = self.layers(newest)
+        return [self.folder(version) for version in self.versions() if version < newest and version not in in_use]
+
+    def size(self, version: int) -> int:
+        """The stored bytes of a version."""
+        return sum(self.files.size(self.folder(layer)) for layer in self.layers(version))
 
     def _layers_to_keep(self, layers: list[int]) -> int:
         """An old layer is rewritten only once the newer ones together have reached its size."""
@@ -262,9 +328,7 @@ class KeyedTable(Table):
         return next(outgrown, len(sizes) - 2)
 
     def _write(self, rows: DataFrame, newest: int, beneath: list[int]) -> Write:
-        if self.time_column:
-            rows = rows.sortWithinPartitions(self.time_column)
-        return Write(self, rows, version=newest + 1, side_files={_LAYERS_FILE: beneath})
+        return Write(self, rows, version=newest + 1, side_files={_LAYERS_FILE: beneath}, options=SMALL_PAGES)
 
     def _flagged(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema, DELETED if DELETED in rows.columns else f"false AS {DELETED}")
@@ -294,5 +358,22 @@ def store(rows: DataFrame, path: str, keys: Sequence[str]) -> KeyedTable:
     return table
 
 
+def store_by_day(rows: DataFrame, path: str, day_column: str) -> AppendTable:
+    """Make ``rows`` the whole content of their days in the table at ``path``."""
+    table = AppendTable(rows.sparkSession, path, dict(rows.dtypes), day_column)
+    commit(table.replacing_days(rows))
+    return table
+
+
+def keyed_tables_in(spark: SparkSession, folder: str) -> list[KeyedTable]:
+    """The keyed tables directly below a folder, without their columns: enough to clear them."""
+    layers = Files(spark, folder).glob(folder, f"*/version=*/{_LAYERS_FILE}")
+    return [KeyedTable(spark, path, {}, []) for path in sorted({layer.rsplit("/", 2)[0] for layer in layers})]
+
+
 def _version_of(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])
+
+
+def _day_of(folder: str) -> str:
+    return folder.rsplit("=", 1)[1]

@@ -8,16 +8,17 @@ with each other even if a dimension or the clock has moved between the two attem
 
 import logging
 import time
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.operators.sizing import sized
 from clickloom.storage.files import Files
-from clickloom.storage.tables import KeyedTable, Staged, Table, Write, commit, stage
+from clickloom.storage.tables import Staged, Table, Write, stage
 
 _log = logging.getLogger(__name__)
 
@@ -26,10 +27,15 @@ Memo = dict[str, Any]
 
 Step = Callable[[DataFrame, Memo], list[Write]]
 
+# A restart repeats only the last batch. A few more records are kept for whoever is reading them just then.
+_KEPT_RECORDS = 10
+
+_POLL_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Pace:
-    """When a job takes a batch and records its progress, and how much a batch may read from a folder.
+    """When a job takes a batch and records its progress, and about how much a batch may read.
 
     With ``drain`` the job works off the input that is there and then stops.
     """
@@ -58,12 +64,12 @@ class Journal:
         self._files = Files(spark, checkpoint)
         self._tables: dict[str, Table] = {}
         records = self._files.glob(self._folder, "[0-9]*.json")
-        newest = max(records, key=lambda path: (len(path), path), default=None)
-        self.memo: Memo = self._files.read_json(newest)["memo"] if newest else {}
+        self._numbers = deque(sorted(int(path.rsplit("/", 1)[1].removesuffix(".json")) for path in records))
+        self.memo: Memo = self._files.read_json(self._path(self._numbers[-1]))["memo"] if records else {}
 
     def commit_once(self, name: int | str, work: Callable[[Memo], list[Write]]) -> None:
         """Do the named work unless it is on record. Work that changes nothing leaves no record."""
-        path, started = f"{self._folder}/{name}.json", time.monotonic()
+        path, started = self._path(name), time.monotonic()
         if not self._files.exists(path):
             memo = dict(self.memo)
             writes = work(memo)
@@ -77,6 +83,23 @@ class Journal:
             staged.publish(self._tables[staged.table])
         self.memo = record["memo"]
         _log.info("Committed %s to %d tables in %.1f s", path, len(record["staged"]), time.monotonic() - started)
+        if isinstance(name, int) and name not in self._numbers:
+            self._numbers.append(name)
+            while len(self._numbers) > _KEPT_RECORDS:
+                self._files.discard(self._path(self._numbers.popleft()))
+
+    def commit_next(self, work: Callable[[Memo], list[Write]]) -> None:
+        """Finish publishing the last work, in case it was stopped, and then do this work under the next number."""
+        if self._numbers:
+            self.commit_once(self._numbers[-1], work)
+        self.commit_once(self._numbers[-1] + 1 if self._numbers else 0, work)
+
+    def superseded(self) -> list[str]:
+        """The records that no restart needs. A run removes its own as it goes, so these are of earlier runs."""
+        return [self._path(number) for number in list(self._numbers)[:-_KEPT_RECORDS]]
+
+    def _path(self, name: int | str) -> str:
+        return f"{self._folder}/{name}.json"
 
 
 def start_steps(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> StreamingQuery:
@@ -89,23 +112,29 @@ def start_steps(stream: DataFrame, step: Step, checkpoint: str, pace: Pace) -> S
     return pace.writer(stream, checkpoint).foreachBatch(on_batch).start()
 
 
-def start_upserts(aggregate: DataFrame, table: KeyedTable, checkpoint: str, pace: Pace) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate. Updates carry totals, so a repeated batch does no harm."""
-
-    def on_batch(rows: DataFrame, _: int) -> None:
-        updates = sized(rows)
-        if updates.count:
-            commit(table.upserting(updates.rows))
-
-    return pace.writer(aggregate, checkpoint).outputMode("update").foreachBatch(on_batch).start()
-
-
 def with_heartbeat(stream: DataFrame) -> DataFrame:
     """The same rows, but with a batch at every trigger, so that waiting events finish without new input."""
     ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     return stream.unionByName(ticks.where("value < 0").select(), allowMissingColumns=True)
 
 
+@contextmanager
+def running(*starts: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """Start queries in turn and keep them running inside the block."""
+    with ExitStack() as stops:
+        queries = []
+        for start in starts:
+            queries.append(start())
+            stops.callback(stop_between_batches, queries[-1])
+        yield queries
+
+
+def await_any(queries: Sequence[StreamingQuery], is_done: Callable[[], bool] = lambda: False) -> None:
+    """Wait until one of the queries ends or the work is done. The failure of a query is raised."""
+    while not (any(query.awaitTermination(_POLL_SECONDS) for query in queries) or is_done()):
+        continue
+
+
 def stop_between_batches(query: StreamingQuery, patience_seconds: float = 30) -> None:
     """Stop a query, if possible without interrupting a batch that the next start would have to repeat."""
     deadline = time.monotonic() + patience_seconds

@@ -3,29 +3,13 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.clock import DAY_MS, floor_to
 from clickloom.operators.sizing import Sized, sized
+from clickloom.storage.pruning import near_in_time
 from clickloom.storage.tables import DELETED, KeyedTable, Write
 
-_MAX_RANGES = 64
-
-
-def near_in_time(batch: DataFrame, start: str, end: str, margin: int = 0) -> Column:
-    """A condition that holds at least for the stored rows within ``margin`` of a row in the batch.
-
-    Rows last from ``start`` to ``end``, in epoch milliseconds. The condition has one range per day of the
-    batch, by which Parquet skips the rest of a long history. For a batch that is scattered over very many
-    days it simply holds everywhere.
-    """
-    days = batch.groupBy(floor_to(start, DAY_MS)).agg(F.min(start), F.max(end)).take(_MAX_RANGES + 1)
-    if len(days) > _MAX_RANGES:
-        return F.lit(True)
-    ranges = ((F.col(end) >= low - margin) & (F.col(start) <= high + margin) for _, low, high in days)
-    return reduce(operator.or_, ranges, F.lit(False))
-
 
 def stored_matches(table: KeyedTable, batch: Sized) -> DataFrame:
     """The stored rows with the key of a row in the batch."""

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
-from clickloom.functions.clock import epoch_micros
+from clickloom.functions.clock import MINUTE_MS, epoch_millis, floor_to
+from clickloom.operators.skew import over_all_cores
 from clickloom.runtime import work_folder
 from clickloom.sources.messages import decode
 from clickloom.sources.replay import replay
 from clickloom.sources.tables import Inputs
 from clickloom.sources.topics import StartPosition, Topic, message_stream
-from clickloom.storage.tables import KeyedTable
-from clickloom.streaming.batches import CONTINUOUS, DRAIN, Pace, start_upserts
+from clickloom.storage.tables import KeyedTable, Write
+from clickloom.streaming.batches import CONTINUOUS, DRAIN, Memo, Pace, start_steps
+from clickloom.streaming.counters import adding
 
 _REASONS = ("empty", "not_object", "bad_field")
 
@@ -22,7 +24,7 @@ TOPIC_HEALTH = dict.fromkeys(["window_start", "messages", *_REASONS], "bigint")
 
 
 def topic_health_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, TOPIC_HEALTH, ["window_start"])
+    return KeyedTable(spark, path, TOPIC_HEALTH, ["window_start"], time_column="window_start")
 
 
 def start_watching(
@@ -53,21 +55,24 @@ def start_topic_health(
     checkpoint: str,
     start: StartPosition = "latest",
     pace: Pace = CONTINUOUS,
-    window: str = "5 minutes",
+    window_ms: int = 5 * MINUTE_MS,
 ) -> StreamingQuery:
     """Keep the number of messages, and of malformed ones by reason, in windows of arrival time.
 
-    A topic fills in arrival order, so a generous watermark bounds the state without losing a message.
+    A message counts however old its time of arrival is, as that of a replayed one will be.
     """
-    counts = (
-        decode(message_stream(spark, source, checkpoint, start))
-        .withColumn("arrived", F.timestamp_micros(epoch_micros("received_at")))
-        .withWatermark("arrived", "1 day")
-        .groupBy(F.window("arrived", window))
-        .agg(F.count("*").alias("messages"), *(F.count_if(F.col("reason") == name).alias(name) for name in _REASONS))
-        .withColumn("window_start", F.unix_millis("window.start"))
-    )
-    return start_upserts(counts, topic_health_table(spark, target), checkpoint, pace)
+    health = topic_health_table(spark, target)
+    amounts = {
+        "window_start": floor_to("arrived", window_ms),
+        "messages": F.lit(1),
+        **{name: F.col("reason").eqNullSafe(name).cast("int") for name in _REASONS},
+    }
+
+    def step(messages: DataFrame, _: Memo) -> list[Write]:
+        decoded = decode(over_all_cores(messages, "msg_id")).withColumn("arrived", epoch_millis("received_at"))
+        return [adding(health, decoded.withColumns(amounts))]
+
+    return start_steps(message_stream(spark, source, checkpoint, start, pace.batch_bytes), step, checkpoint, pace)
 
 
 def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """Live traffic in windows of event time. Every event with a plausible clock counts, however late it is."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.dimensions.stored import StoredDimension, store_dimension
 from clickloom.dimensions.widening import GEO, PAGE, widen
-from clickloom.functions.clock import MINUTE_MS, floor_to
+from clickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from clickloom.functions.events import count_of
-from clickloom.operators.lookup import join_groups, lookup
+from clickloom.operators.lookup import join_groups
 from clickloom.operators.sizing import sized
-from clickloom.operators.skew import HotKeys
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs
-from clickloom.sources.topics import events_so_far
 from clickloom.storage.tables import KeyedTable, Write
-from clickloom.streaming.batches import CONTINUOUS, Memo, Pace, start_steps, start_upserts
+from clickloom.streaming.batches import CONTINUOUS, Memo, Pace, start_steps
 from clickloom.streaming.counters import adding, stored_matches
 from clickloom.streaming.event_log import drain_event_log, timed_events
 
@@ -78,23 +78,29 @@ def start_province_traffic(
     target: str,
     checkpoint: str,
     pace: Pace = CONTINUOUS,
-    window: str = "1 hour",
-    slide: str = "15 minutes",
+    window_ms: int = HOUR_MS,
+    slide_ms: int = 15 * MINUTE_MS,
 ) -> StreamingQuery:
-    """Keep events and orders per GPS province in sliding windows, by the geo dimension as it is at the start.
+    """Keep events and orders per GPS province in sliding windows, by the geo dimension as each batch finds it.
 
-    There is no watermark, so no event is ever too late. The state is one small row per window and province.
+    Events are first counted in panes, which no window border crosses, and only the panes are repeated.
     """
-    provinces = StoredDimension(spark, GEO, areas).all_rows().select(GEO.key, "gps_province")
-    busy_cells = HotKeys(GEO.keyed(events_so_far(spark, source)), [GEO.key], ["msg_id"])
-    events = GEO.keyed(timed_events(spark, source, pace))
-    counts = (
-        lookup(events, provinces, GEO.key, spread_by="msg_id", hot_keys=busy_cells)
-        .groupBy(F.window(F.timestamp_millis("event_time"), window, slide), "gps_province")
-        .agg(F.count("*").alias("events"), count_of("order").alias("orders"))
-        .withColumn("window_start", F.unix_millis("window.start"))
-    )
-    return start_upserts(counts, province_traffic_table(spark, target), checkpoint, pace)
+    dimension = StoredDimension(spark, GEO, areas)
+    traffic = province_traffic_table(spark, target)
+    starts = F.array(*(floor_to("pane", slide_ms) - earlier for earlier in range(0, window_ms, slide_ms)))
+
+    def step(events: DataFrame, _: Memo) -> list[Write]:
+        amounts = (
+            widen(events, {GEO: dimension.rows_for(events)})
+            .groupBy(floor_to("event_time", math.gcd(window_ms, slide_ms)).alias("pane"), "gps_province")
+            .agg(F.count("*").alias("events"), count_of("order").alias("orders"))
+            .withColumn("window_start", F.explode(starts))
+            .where(F.col("pane") < F.col("window_start") + window_ms)
+        )
+        return [adding(traffic, amounts)]
+
+    events = timed_events(spark, source, pace).select("msg_id", "event_time", "event_id", "lat", "lng")
+    return start_steps(events, step, checkpoint, pace)
 
 
 def page_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:

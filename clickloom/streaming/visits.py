@@ -9,9 +9,9 @@ from clickloom.functions.events import count_of
 from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
 from clickloom.sources.tables import Inputs
+from clickloom.storage.pruning import near_in_time
 from clickloom.storage.tables import DELETED, KeyedTable, Write
 from clickloom.streaming.batches import CONTINUOUS, Memo, Pace, start_steps
-from clickloom.streaming.counters import near_in_time
 from clickloom.streaming.event_log import drain_event_log, timed_events
 
 VISIT = {"username": "string", **dict.fromkeys(["visit_start", "visit_end", "events", "page_loads"], "bigint")}

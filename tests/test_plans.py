@@ -13,8 +13,8 @@ from clickloom.plans.areas import dim_geo_area
 from clickloom.plans.members import dim_user_info
 from clickloom.plans.traffic import geo_traffic_rollup
 from clickloom.sources.tables import Inputs
+from clickloom.storage.pruning import near_in_time
 from clickloom.storage.tables import AppendTable, commit, store
-from clickloom.streaming.counters import near_in_time
 from tests.support import frame, plan_of, tuples
 
 
@@ -43,6 +43,29 @@ def test_a_few_stored_keys_are_picked_out_of_every_layer_before_anything_else(sp
     assert plan.count("LeftSemi") == plan.count("FileScan")
 
 
+def rows_scanned(frame):
+    """The rows that the Parquet reader handed over when the frame was computed."""
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    leaves = [scans.apply(place) for place in range(scans.size())]
+    return sum(leaf.metrics().apply("numOutputRows").value() for leaf in leaves if "parquet" in leaf.nodeName())
+
+
+@pytest.mark.parametrize("wanted", [range(0, 1_000_000, 10_000), range(500_000, 502_000)], ids=["few", "a range"])
+def test_a_small_batch_reads_a_small_part_of_a_large_table(many_tasks, tmp_path, wanted):
+    keyed = ["format_string('user%07d', id) AS name", "xxhash64(id) AS value"]
+    table = store(many_tasks.range(1_000_000).repartition(4).selectExpr(*keyed), str(tmp_path), ["name"])
+    found = table.read_keys(sized(many_tasks.range(wanted.start, wanted.stop, wanted.step).selectExpr(*keyed)))
+    assert len(found.collect()) == len(wanted)
+    assert re.search(r"PushedFilters: \[.*(In|LessThanOrEqual)\(name", plan_of(found)), plan_of(found)
+    assert len(wanted) <= rows_scanned(found) <= 110_000
+
+
+def test_the_files_of_a_batch_follow_its_days_and_not_its_tasks(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), {"dt": "date", "id": "bigint"}, day_column="dt")
+    commit(table.appending(spark.range(900, numPartitions=30).selectExpr("make_date(2024, 3, 1 + id % 3) AS dt", "id")))
+    assert table.data_files().count() == 3
+
+
 def test_days_and_replaced_versions_are_skipped_by_folder(spark, tmp_path):
     schema, day = {"dt": "date", "value": "bigint"}, date(2024, 3, 4)
     table = AppendTable(spark, str(tmp_path), schema, day_column="dt")

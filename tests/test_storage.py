@@ -100,6 +100,34 @@ def test_a_stop_between_two_tables_is_finished_with_the_first_attempts_rows(spar
     assert Journal(spark, f"{tmp_path}/checkpoint").memo == {"attempt": 1}
 
 
+def test_a_writer_that_missed_a_clearing_still_appends_after_the_newest_version(spark, tmp_path):
+    schema, monday, tuesday = {"dt": "date", "value": "bigint"}, date(2024, 3, 4), date(2024, 3, 5)
+    sleeper, table = (AppendTable(spark, str(tmp_path), schema, day_column="dt") for _ in range(2))
+    commit(sleeper.appending(frame(spark, schema, [(monday, 1)])))
+    assert sleeper.version == 1
+    for value in (2, 3):
+        commit(table.replacing_days(frame(spark, schema, [(tuesday, value)])))
+    assert table.clear() == [] and table.versions() == [1, 3]
+    commit(sleeper.appending(frame(spark, schema, [(tuesday, 4)])))
+    assert tuples(table.read(), "value") == [(1,), (3,), (4,)]
+
+
+def test_clearing_leaves_only_the_layers_in_use(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    for write in (table.upserting, table.replacing, table.upserting):
+        commit(write(frame(spark, PAIR, [(table.version, 0)])))
+    assert table.clear() == [] and table.versions() == [2, 3]
+    assert tuples(table.read(), "key") == [(1,), (2,)]
+
+
+def test_a_journal_keeps_only_its_last_records(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for number in range(30):
+        journal.commit_once(number, lambda memo: memo.update(batches=memo.get("batches", 0) + 1) or [])
+    assert len(list(tmp_path.glob("batches/*.json"))) == 10
+    assert Journal(spark, str(tmp_path)).memo == {"batches": 30}
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in written(spark.range(3)).inputFiles())
 
