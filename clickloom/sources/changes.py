@@ -5,30 +5,42 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.clock import from_epoch_millis
+from clickloom.operators.columns import with_costly_column
 
 # Envelopes carry timestamps as epoch milliseconds and dates as epoch days.
 _ROW_IMAGE = schemas.struct_of({**schemas.MEMBER, "create_time": "bigint", "birthday": "int"})
-_ENVELOPE = f"op string, before {_ROW_IMAGE}, after {_ROW_IMAGE}"
+_ENVELOPE = {"op": "string", "before": _ROW_IMAGE, "after": _ROW_IMAGE, "source": "struct<file string, pos bigint>"}
+_PLAIN_OR_WRAPPED = {**_ENVELOPE, "payload": schemas.struct_of(_ENVELOPE)}
+
+# A position within one file of the source's log has at most this many bits.
+_POSITION_BITS = 40
 
 
 def decode_member_changes(messages: DataFrame) -> DataFrame:
-    """Member changes from messages of the form ``{"op": ..., "before": ..., "after": ...}``.
+    """Member changes from envelopes ``{"op", "before", "after", "source"}``, plain or as the ``payload`` of a wrapper.
 
-    A change's ``seq`` is its message's place in the topic. That orders all changes if the topic has one
-    partition, and each member's changes if it is keyed by member id. The null messages that follow deletes
-    are skipped. An unreadable envelope fails the job, since skipping it would leave the dimension wrong.
+    A change's ``seq`` is its position in the source's log: ``source.pos``, after the number that ends
+    ``source.file`` if there is one. So changes keep their order however the topic is partitioned. A snapshot
+    row (``op`` r) without a position ranks below all changes; any other takes its message's place in the topic.
+    The tombstones that follow deletes are skipped. An unreadable envelope fails the job, since skipping it
+    would leave the dimension wrong.
     """
-    envelope = F.from_json("payload", _ENVELOPE, {"mode": "FAILFAST"})
-    complaint = F.format_string("Change message %d lacks its operation or member id", "seq")
+    sent = F.from_json("payload", schemas.ddl(_PLAIN_OR_WRAPPED), {"mode": "FAILFAST"})
+    envelope = F.coalesce("sent.payload", F.col("sent").dropFields("payload"))
+    log_file = F.zeroifnull(F.regexp_substr("source.file", F.lit(r"\d+$")).cast("bigint"))
+    position = F.shiftleft(log_file, _POSITION_BITS) + F.col("source.pos")
+    complaint = F.format_string("Change message %d lacks its operation or member id", "msg_id")
     converted = {
+        "seq": F.coalesce(position, F.when(F.col("op") != "r", F.col("msg_id"))),
         "id": F.when(F.isnull("id") | F.isnull("op"), F.raise_error(complaint)).otherwise(F.col("id")),
         "create_time": from_epoch_millis(F.col("create_time")),
         "birthday": F.date_from_unix_date("birthday"),
     }
     return (
-        messages.where("payload IS NOT NULL")
-        .select(F.col("msg_id").alias("seq"), F.col("received_at").alias("changed_at"), F.inline(F.array(envelope)))
+        with_costly_column(messages.where("payload IS NOT NULL"), "sent", sent)
+        .select("msg_id", F.col("received_at").alias("changed_at"), F.inline(F.array(envelope)))
         .withColumn("image", F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after")))
-        .select("seq", "op", "changed_at", "image.*")
+        .select("*", "image.*")
         .withColumns(converted)
+        .select(*schemas.MEMBER_CHANGE)
     )

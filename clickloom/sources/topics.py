@@ -1,14 +1,16 @@
 """Unbounded inputs: Kafka topics, and folders of Parquet files that serve as topics."""
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.clock import from_epoch_millis, is_plausible
+from clickloom.operators.sizing import sized
 from clickloom.schemas import Schema, ddl
 from clickloom.sources.changes import decode_member_changes
 from clickloom.sources.tables import as_events
@@ -18,6 +20,14 @@ StartPosition = Literal["latest", "earliest"]
 
 _OFFSET_BITS = 48
 
+# Kafka bounds a batch by its messages, which are taken to be of about this size.
+_MESSAGE_BYTES = 1024
+
+# Spark ignores a file that is this much older than the newest that it has seen; by default, a week.
+_ANY_AGE = "3650000d"
+
+_HASHED_PATH = "xxhash64(_metadata.file_path)"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -27,8 +37,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_options(self, start: StartPosition) -> dict[str, str]:
+    def read_options(self, start: StartPosition, batch_bytes: int | None = None) -> dict[str, str]:
         subscription = {"subscribe": self.name, "startingOffsets": start}
+        if batch_bytes:
+            subscription["maxOffsetsPerTrigger"] = str(max(1, batch_bytes // _MESSAGE_BYTES))
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def write_options(self) -> dict[str, str]:
@@ -48,9 +60,15 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: Schema, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of all files that are or come to be below a folder, oldest files first."""
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+def kafka_records(spark: SparkSession, topic: KafkaTopic, start: StartPosition, batch_bytes: int | None) -> DataFrame:
+    return spark.readStream.format("kafka").options(**topic.read_options(start, batch_bytes)).load()
+
+
+def folder_stream(
+    spark: SparkSession, folder: str, schema: Schema, batch_bytes: int | None = None, **options: bool
+) -> DataFrame:
+    """The rows of all files that are or come to be below a folder, oldest files first and however old."""
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, maxFileAge=_ANY_AGE, **options)
     return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(folder)
 
 
@@ -69,9 +87,10 @@ def message_stream(
     if start not in ("latest", "earliest"):
         raise ValueError(f"The start position must be 'latest' or 'earliest', not {start!r}.")
     if isinstance(topic, KafkaTopic):
-        return _kafka_stream(spark, topic, start)
+        return kafka_messages(kafka_records(spark, topic, start, batch_bytes))
     messages = folder_stream(spark, topic, schemas.MESSAGE, batch_bytes)
-    return messages.where(_after_start(spark, topic, f"{checkpoint}/start_position.json", start))
+    skipped = _files_before_start(spark, topic, checkpoint, start)
+    return messages if skipped is None else _without_files(messages, skipped)
 
 
 def event_stream(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
@@ -79,11 +98,6 @@ def event_stream(spark: SparkSession, folder: str, batch_bytes: int | None = Non
     return as_events(folder_stream(spark, folder, schemas.EVENT_LOG, batch_bytes))
 
 
-def events_so_far(spark: SparkSession, folder: str) -> DataFrame:
-    """What the typed event log holds at this moment, as a batch."""
-    return as_events(spark.read.schema(ddl(schemas.EVENT_LOG)).option("recursiveFileLookup", True).parquet(folder))
-
-
 def with_event_time(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Add the timestamp ``event_at`` with a watermark, for consumers that use Spark's event-time operators.
 
@@ -96,37 +110,34 @@ def with_event_time(events: DataFrame, delay: str = "5 seconds") -> DataFrame:
 def member_change_stream(spark: SparkSession, topic: Topic, batch_bytes: int | None = None) -> DataFrame:
     """The member table's changes, from the first: typed rows in a folder, or envelopes in Kafka."""
     if isinstance(topic, KafkaTopic):
-        return decode_member_changes(_kafka_stream(spark, topic, "earliest"))
+        return envelope_stream(spark, topic, batch_bytes)
     return folder_stream(spark, topic, schemas.MEMBER_CHANGE, batch_bytes)
 
 
-def _kafka_stream(spark: SparkSession, topic: KafkaTopic, start: StartPosition) -> DataFrame:
-    return kafka_messages(spark.readStream.format("kafka").options(**topic.read_options(start)).load())
-
+def envelope_stream(spark: SparkSession, topic: Topic, batch_bytes: int | None = None) -> DataFrame:
+    """The member table's changes, from the first, out of a topic whose messages are change envelopes."""
+    if isinstance(topic, KafkaTopic):
+        return decode_member_changes(kafka_messages(kafka_records(spark, topic, "earliest", batch_bytes)))
+    return decode_member_changes(folder_stream(spark, topic, schemas.MESSAGE, batch_bytes))
 
-def _after_start(spark: SparkSession, folder: str, saved_at: str, start: StartPosition) -> Column:
-    """A condition that leaves out the files before the reader's start position without opening them.
 
-    The position is the time of the folder's newest file and the files of just that time.
-    """
-    files = Files(spark, saved_at)
+def _files_before_start(spark: SparkSession, folder: str, checkpoint: str, start: StartPosition) -> DataFrame | None:
+    """The hashed ``path`` of each file that the folder held when a ``latest`` reader first started."""
+    files, saved_at = Files(spark, checkpoint), f"{checkpoint}/start_position.json"
     if not files.exists(saved_at):
-        files.create_json(saved_at, _newest_files(spark, folder) if start == "latest" else None)
-    position = files.read_json(saved_at)
-    if position is None:
-        return F.lit(True)
-    written = F.unix_millis("_metadata.file_modification_time")
-    is_other_file = ~F.col("_metadata.file_path").isin(position["paths"])
-    return (written > position["written"]) | ((written == position["written"]) & is_other_file)
-
-
-def _newest_files(spark: SparkSession, folder: str) -> dict | None:
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    newest = (
-        listing.selectExpr("unix_millis(modificationTime) AS written", "_metadata.file_path")
-        .groupBy("written")
-        .agg(F.collect_list("file_path").alias("paths"))
-        .orderBy(F.desc("written"))
-        .first()
-    )
-    return newest and newest.asDict()
+        table = f"skipped-{uuid.uuid4().hex}" if start == "latest" else None
+        if table:
+            listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+            listing.selectExpr(f"{_HASHED_PATH} AS path").write.parquet(f"{checkpoint}/{table}")
+        files.create_json(saved_at, table)
+    table = files.read_json(saved_at)
+    return table and spark.read.schema("path bigint").parquet(f"{checkpoint}/{table}")
+
+
+def _without_files(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """Leave out the rows of some files. If those are few enough to be listed, they aren't even opened."""
+    skipped = sized(paths)
+    if not skipped.is_few:
+        return rows.join(skipped.for_join, F.expr(f"{_HASHED_PATH} = path"), "left_anti")
+    listed = ", ".join(f"{path}L" for (path,) in skipped.rows.collect())
+    return rows.where(f"{_HASHED_PATH} NOT IN ({listed})") if listed else rows

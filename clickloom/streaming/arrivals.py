@@ -1,7 +1,6 @@
 """Jobs on the order in which events arrive: marking late ones and dropping resends.
 
-Both need a source that is filled in arrival order. Within a batch they establish that order themselves,
-so they take all waiting files at once.
+Both need a source whose files are written in arrival order. Within a batch they establish that order themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +52,7 @@ def start_lateness_marking(
         return [output.appending(marked)]
 
     is_timed = is_plausible("event_time")
-    events = event_stream(spark, source).select(
+    events = event_stream(spark, source, pace.batch_bytes).select(
         *schemas.ARRIVAL,
         F.when(is_timed, F.least("event_time", epoch_millis("received_at"))).alias("progress"),
         F.when(is_timed, F.col("event_time")).alias("event_time"),
@@ -99,7 +98,7 @@ def start_deduplication(
             recent.upserting(latest, retain=still_matters),
         ]
 
-    return start_steps(event_stream(spark, source), step, checkpoint, pace)
+    return start_steps(event_stream(spark, source, pace.batch_bytes), step, checkpoint, pace)
 
 
 def _sightings(events: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
-from clickloom.dimensions.members import by_username, change_entries, is_live, live_members, snapshot_entries
+from clickloom.dimensions.members import by_username, change_entries, is_live, snapshot_entries
 from clickloom.dimensions.mirror import MemberMirror
 from clickloom.dimensions.widening import USER
 from clickloom.operators.sizing import sized
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs, TableSource, read_table
-from clickloom.sources.topics import Topic, member_change_stream
+from clickloom.sources.topics import Topic, envelope_stream, member_change_stream
 from clickloom.storage.tables import DELETED, KeyedTable, Write
 from clickloom.streaming.batches import CONTINUOUS, DRAIN, Journal, Memo, Pace, start_steps
 from clickloom.streaming.counters import adding
@@ -33,19 +33,24 @@ def start_member_sync(
     The source is keyed by id, so each batch settles every username that a changed member had or has:
     a rename frees the old one, and removing a shared username's holder uncovers the next.
     """
-    users = USER.table(spark, target)
+    return _sync_users(snapshot, member_change_stream(spark, changes, pace.batch_bytes), target, checkpoint, pace)
 
-    def on_snapshot(members: DataFrame) -> Write:
-        return users.replacing(by_username(members))
 
-    def on_news(news: DataFrame, mirror: MemberMirror) -> Write:
-        names = news.select(F.explode(F.array("before.username", "username")).alias("username"))
-        touched = sized(names.where("username <> ''").distinct())
-        holders = live_members(mirror.read_keys(touched, ["username"]).unionByName(news.drop("before")))
-        settled = touched.rows.join(by_username(holders), "username", "left")
-        return users.upserting(settled.withColumn(DELETED, F.isnull("f")))
+def start_envelope_sync(
+    spark: SparkSession, envelopes: Topic, target: str, checkpoint: str, pace: Pace = CONTINUOUS
+) -> StreamingQuery:
+    """Keep the user dimension at ``target`` current from a topic of change envelopes that begins with the snapshot.
+
+    Only the source's log position orders the changes, so the topic may have any number of partitions.
+    """
+    return _sync_users(None, envelope_stream(spark, envelopes, pace.batch_bytes), target, checkpoint, pace)
 
-    return _follow(spark, snapshot, changes, checkpoint, pace, on_snapshot, on_news)
+
+def users_with_positions(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
+    """A synced user dimension with ``source_pos``, the position of each member's last change, to audit the sync."""
+    positions = _mirror(spark, checkpoint).read().select("id", F.col("seq").alias("source_pos"))
+    users = USER.table(spark, target).read().select("username", "f.*")
+    return users.join(positions, "id").select(*users.columns, "source_pos")
 
 
 def start_member_counts(
@@ -54,44 +59,75 @@ def start_member_counts(
     """Keep member counts by province, status and source current, taking back replaced rows."""
     counts = member_counts_table(spark, target)
 
-    def on_snapshot(members: DataFrame) -> Write:
-        return counts.replacing(members.groupBy(*_SEGMENT).count().withColumnRenamed("count", "member_count"))
+    def on_snapshot(members: DataFrame) -> list[Write]:
+        return [counts.replacing(members.groupBy(*_SEGMENT).count().withColumnRenamed("count", "member_count"))]
 
-    def on_news(news: DataFrame, _: MemberMirror) -> Write:
+    def on_news(news: DataFrame) -> list[Write]:
         left = news.where("before IS NOT NULL").selectExpr("before.*", "-1 AS member_count")
         joined = news.where(is_live()).selectExpr(*schemas.MEMBER, "1 AS member_count")
-        return adding(counts, left.unionByName(joined))
+        return [adding(counts, left.unionByName(joined))]
+
+    changed = member_change_stream(spark, changes, pace.batch_bytes)
+    return _follow(snapshot, changed, checkpoint, pace, on_snapshot, on_news)
+
+
+def _sync_users(
+    snapshot: TableSource | None, changes: DataFrame, target: str, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """All holders of a username are kept beside the one who shows, so that a batch reads just its own names."""
+    users = USER.table(changes.sparkSession, target)
+    holders = KeyedTable(changes.sparkSession, f"{checkpoint}/holders", schemas.MEMBER_CHANGE, ["username", "id"])
+
+    def on_snapshot(members: DataFrame) -> list[Write]:
+        return [holders.replacing(members.where("username <> ''")), users.replacing(by_username(members))]
+
+    def on_news(news: DataFrame) -> list[Write]:
+        held = news.where(is_live() & (F.col("username") != "")).drop("before")
+        keeps_name = is_live() & F.col("username").eqNullSafe(F.col("before.username"))
+        given_up = news.where(~keeps_name).selectExpr("seq", "'d' AS op", "id", "before.username")
+        moves = held.unionByName(given_up.where("username <> ''"), allowMissingColumns=True)
+        touched = sized(moves.select("username").distinct())
+        unmoved = holders.read_keys(touched, ["username"]).join(moves, holders.keys, "left_anti")
+        settled = touched.rows.join(by_username(unmoved.unionByName(held)), "username", "left")
+        return [
+            holders.upserting(moves.withColumn(DELETED, ~is_live())),
+            users.upserting(settled.withColumn(DELETED, F.isnull("f"))),
+        ]
+
+    return _follow(snapshot, changes, checkpoint, pace, on_snapshot, on_news)
+
 
-    return _follow(spark, snapshot, changes, checkpoint, pace, on_snapshot, on_news)
+def _mirror(spark: SparkSession, checkpoint: str) -> MemberMirror:
+    return MemberMirror(spark, f"{checkpoint}/members")
 
 
 def _follow(
-    spark: SparkSession,
-    snapshot: TableSource,
-    changes: Topic,
+    snapshot: TableSource | None,
+    changes: DataFrame,
     checkpoint: str,
     pace: Pace,
-    on_snapshot: Callable[[DataFrame], Write],
-    on_news: Callable[[DataFrame, MemberMirror], Write],
+    on_snapshot: Callable[[DataFrame], list[Write]],
+    on_news: Callable[[DataFrame], list[Write]],
 ) -> StreamingQuery:
-    """Mirror the members in the checkpoint folder, and update a derived table along with the mirror.
+    """Mirror the members in the checkpoint folder, and update derived tables along with the mirror.
 
     The snapshot is read once, at the first start. Changes that are repeated, or older than the
-    mirror's entry, never reach the derived table.
+    mirror's entry, never reach the derived tables.
     """
-    mirror = MemberMirror(spark, f"{checkpoint}/members")
+    spark = changes.sparkSession
+    mirror = _mirror(spark, checkpoint)
 
     def load_snapshot(_: Memo) -> list[Write]:
-        return [mirror.replacing(snapshot_entries(read_table(spark, snapshot, schemas.MEMBER)))]
+        members = sized(snapshot_entries(read_table(spark, snapshot, schemas.MEMBER))).rows
+        return [mirror.replacing(members), *on_snapshot(members)]
 
     def step(batch: DataFrame, _: Memo) -> list[Write]:
         news = sized(mirror.news(change_entries(batch)))
-        return [mirror.upserting(news.rows), on_news(news.rows, mirror)] if news.count else []
+        return [mirror.upserting(news.rows), *on_news(news.rows)] if news.count else []
 
-    journal = Journal(spark, checkpoint)
-    journal.commit_once("snapshot", load_snapshot)
-    journal.commit_once("snapshot-derived", lambda _: [on_snapshot(mirror.live())])
-    return start_steps(member_change_stream(spark, changes, pace.batch_bytes), step, checkpoint, pace)
+    if snapshot:
+        Journal(spark, checkpoint).commit_once("snapshot", load_snapshot)
+    return start_steps(changes, step, checkpoint, pace)
 
 
 def member_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
