@@ -29,7 +29,12 @@ _TYPE_BY_FIRST_CHARACTER = {MARK: "string", "{": "object", "[": "array", "t": "b
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_SEAL = secrets.token_hex(8)
+# The parser's own limits would pass valid messages off as malformed.
+_NO_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
+SEAL = secrets.token_hex(8)
+
+_ITEMS = f"items_{SEAL}"
 
 
 def marked(text: Column) -> Column:
@@ -40,19 +45,19 @@ def marked(text: Column) -> Column:
 def parse_document(text: Column, fields: Schema | None = None) -> Column:
     """Parse text for ``only_object``: into a struct of ``fields``, or else into a map of all its fields as text.
 
-    ``from_json`` ignores whatever follows the first value. So the text is put in an array before a seal
-    that no sender can guess. If the seal comes back as the second item, nothing followed.
+    ``from_json`` ignores whatever follows the first value. So the text is put in an array before a seal.
+    No sender can guess the seal or the array's name, so if the seal comes back as the second item, nothing followed.
     """
     item = struct_of({**fields, "seal": "string"}) if fields else TEXT_MAP
-    document = F.concat(F.lit('{"items":['), text, F.lit(f',{{"seal":"{_SEAL}"}}]}}'))
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "unreadable"}
-    return F.from_json(document, f"items array<{item}>, unreadable string", options)
+    document = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"seal":"{SEAL}"}}]}}'))
+    options = {**_STANDARD_JSON, **_NO_LIMITS, "columnNameOfCorruptRecord": "unreadable"}
+    return F.from_json(document, f"{_ITEMS} array<{item}>, unreadable string", options)
 
 
 def only_object(document: str) -> Column:
     """The object of a parsed document; null unless its text was one standard JSON object that fits the fields."""
-    items = f"{document}.items"
-    return F.expr(f"if({document}.unreadable IS NULL AND get({items}, 1)['seal'] = '{_SEAL}', get({items}, 0), NULL)")
+    items = f"{document}.{_ITEMS}"
+    return F.expr(f"if({document}.unreadable IS NULL AND get({items}, 1)['seal'] = '{SEAL}', get({items}, 0), NULL)")
 
 
 def json_type(value: Column) -> Column:

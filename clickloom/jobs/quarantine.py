@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
+from clickloom.functions.json_values import SEAL
 from clickloom.operators.sizing import sized
 from clickloom.operators.skew import over_all_cores
 from clickloom.runtime import work_folder
@@ -28,9 +29,10 @@ def quarantine_messages(spark: SparkSession, source: TableSource, target: str, s
 def standardised(payload: Column) -> Column:
     """An object with single quotes or raw control characters, rewritten as standard JSON; null if it is cut off.
 
-    The brackets keep any second value in the text, so that two messages run together aren't taken for one.
+    It is null too if anything follows the first value, which shows by a seal that is then not the second.
     """
-    return F.get_json_object(F.concat(F.lit("["), payload, F.lit("]")), "$[*]")
+    second = F.get_json_object(F.concat(F.lit("["), payload, F.lit(f',"{SEAL}"]')), "$[1]")
+    return F.when(second == SEAL, F.get_json_object(F.concat(F.lit("["), payload, F.lit("]")), "$[*]"))
 
 
 def replay_quarantined(quarantined: DataFrame, topic: str, repair: Repair = standardised) -> AppendTable:

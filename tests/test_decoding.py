@@ -27,6 +27,10 @@ SHAPES += ["{", '{"a":1,}', "{a:1}", "{1:1}", '{"a":1}/**/', '{},{"seal":"0"}]}'
 SHAPES += ['{"Username":"a"}', '{"\\u0075sername":"a"}', '{"lat":"x","lat":1}', '{"lat":1,"lat":"x"}']
 SHAPES += ['{"lat":1,"lat":null}', '{"properties":[],"lng":[],"lat":[]}', '{"lat":[1,{"a":2}],"username":"a"}']
 SHAPES += ['{"properties":{"a":"1","b":"","a":"2"}}', '{"lat":"1","properties":{"a":"1","a":null}}']
+SHAPES += ['{"username":"a"}],"items":[{"username":"b"}', '{"username":"a"}] {"username":"b"}']
+
+# Standard JSON beyond the limits that Spark's parser has by default.
+HUGE_VALUES = ["[" * 1100 + "]" * 1100, "7" * 1200]
 
 
 def messages_of(spark, payloads):
@@ -59,6 +63,18 @@ def test_only_one_standard_object_is_a_message(spark):
     assert_decoded_like_python(spark, SHAPES)
 
 
+def test_unknown_fields_may_be_deeply_nested_or_very_long_numbers(spark):
+    payloads = [f'{{"unknown":{value},"lat":{lat}}}' for value in HUGE_VALUES for lat in ("1", '"1"')]
+    assert tuples(decode(messages_of(spark, payloads)), "reason", "lat") == [(None, 1)] * 4
+
+
+def test_field_profile_takes_a_long_number_but_no_text_that_reopens_the_message(spark, tmp_path):
+    payloads = [f'{{"long":{HUGE_VALUES[1]}}}', *SHAPES[-2:], '{"a":1}],"~items":[{"b":1}']
+    rows = [(number, NOON, payload) for number, payload in enumerate(payloads)]
+    profile = message_field_profile(spark, write_inputs(tmp_path, event_messages=rows))
+    assert tuples(profile, "field", "json_type") == [("long", "number")]
+
+
 def test_very_long_texts_full_of_escapes_are_decoded_whole(spark):
     url = "\\/x" * 200_000
     assert_decoded_like_python(spark, [f'{{"lat":{lat},"properties":{{"url":"{url}"}}}}' for lat in ("1", '"1"')])
@@ -109,6 +125,13 @@ def test_change_envelopes_give_the_row_after_or_for_a_delete_the_row_before(spar
     ]
 
 
+def test_a_later_file_of_the_sources_log_outranks_any_position_in_an_earlier_one(spark):
+    sources = [{"file": "log.000010", "pos": 4}, {"file": "log.000009", "pos": 999_999}]
+    payloads = [json.dumps({"op": "u", "after": {"id": 1}, "source": source}) for source in sources]
+    later, earlier = (row.seq for row in decode_member_changes(messages_of(spark, payloads)).collect())
+    assert later > earlier
+
+
 @pytest.mark.parametrize("payload", ['{"op":"u","after":{"username":"a"}}', '{"after":{"id":1}}', '{"op":"u"'])
 def test_an_unusable_change_envelope_fails_the_job(spark, payload):
     with pytest.raises(Exception, match="lacks its operation or member id|MALFORMED_RECORD"):
