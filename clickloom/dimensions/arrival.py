@@ -39,6 +39,9 @@ class Retry:
 DEFAULT_RETRY = Retry()
 NO_RETRY = Retry(times=0)
 
+# For a run over an archive, where nothing is gained by waiting long.
+QUICK_RETRY = Retry(delay_seconds=0.1)
+
 
 def members_on_arrival(
     events: DataFrame, log: DataFrame, retry: Retry = NO_RETRY, columns: Sequence[str] = MEMBER_COLUMNS

@@ -61,6 +61,11 @@ def event_day(millis: str, zone: str = "UTC") -> Column:
     return F.when(is_plausible(millis), day)
 
 
+def arrival_day() -> Column:
+    """The date of a row's ``received_at``."""
+    return F.col("received_at").cast("date")
+
+
 def completed_years(birthday: str, day: str) -> Column:
     """Age on a day, null before birth. In common years 29 February is completed on 1 March."""
 

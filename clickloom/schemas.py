@@ -26,6 +26,9 @@ def pick(schema: Schema, names: Iterable[str]) -> dict[str, str]:
 
 ARRIVAL = {"msg_id": "bigint", "received_at": "timestamp_ntz"}
 
+# Outputs keep the day of arrival beside each row, so that they can be reconciled day by day.
+ARRIVAL_DAY = {"received_day": "date"}
+
 MESSAGE = {**ARRIVAL, "payload": "string"}
 
 EVENT_FIELDS = {
@@ -104,5 +107,8 @@ WIDE_FIELDS = {
 
 WIDE_EVENT = {"msg_id": "bigint", **WIDE_FIELDS}
 
+# The name under which SQL users find the wide events.
+WIDE_VIEW = "wide_view"
+
 # The wide event for stores without a map type: properties is JSON text.
 FLAT_WIDE_EVENT = {**WIDE_EVENT, "properties": "string"}

@@ -1,23 +1,26 @@
 """User lookups on the data's own clock, while member changes keep flowing.
 
 The enrichment job looks users up by the wall clock, so its answers depend on timing. This job takes
-``changed_at`` and ``received_at`` as one clock instead, and gives the same answers live and in a replay.
-Moments on that clock are epoch microseconds.
+``changed_at`` and ``received_at`` as one clock instead, and ends with the same answers however its input
+is ordered, cut into batches or delayed. Moments on that clock are epoch microseconds.
 """
 
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
 from clickloom.dimensions.arrival import MEMBER_COLUMNS, NO_RETRY, Retry, members_on_arrival
-from clickloom.dimensions.members import latest_entries, snapshot_entries
-from clickloom.functions.clock import epoch_micros
+from clickloom.dimensions.history import MemberHistory
+from clickloom.dimensions.members import snapshot_entries
+from clickloom.functions.clock import arrival_day, epoch_micros, utc_moment
 from clickloom.operators.lookup import rows_matching
 from clickloom.operators.sizing import sized
 from clickloom.runtime import measured, work_folder
@@ -31,9 +34,25 @@ ANSWER = {**ARRIVAL, **schemas.pick(schemas.WIDE_EVENT, MEMBER_COLUMNS), "retrie
 
 _BEGINNING, _END = -(2**62), 2**62
 
+# About what an entry of the member log takes on disk.
+_ENTRY_BYTES = 64
 
-def answers_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, ANSWER)
+
+class Answers:
+    """Each event's answer, written once, and beside them the few that a late change has corrected."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.first = AppendTable(spark, f"{path}/first", {**ANSWER, **schemas.ARRIVAL_DAY}, "received_day")
+        self.corrected = KeyedTable(spark, f"{path}/corrected", ANSWER, list(schemas.ARRIVAL), "received_at")
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """One current answer per event, if need be only for those that arrived from a moment on."""
+        first, corrected = self.first.read(), self.corrected.read()
+        if since:
+            is_recent = F.col("received_at") >= utc_moment(since)
+            first = first.where(is_recent & (F.col("received_day") >= since.date()))
+            corrected = corrected.where(is_recent)
+        return first.select(*ANSWER).join(corrected, "msg_id", "left_anti").union(corrected)
 
 
 def start_user_lookup(
@@ -46,124 +65,138 @@ def start_user_lookup(
     *,
     retry: Retry = NO_RETRY,
     quiet_seconds: float = 30,
-    changes_ended: bool = False,
     pace: Pace = CONTINUOUS,
     clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Write each event's member as of its arrival, or as of its first retry that hits, to ``target``.
 
-    Changes must be delivered in the order of ``changed_at``; events may come in any order. An event is
-    written once the change stream has passed its deciding look, and waits in the checkpoint folder until
-    then. A change stream that is silent for ``quiet_seconds`` counts as caught up, so waiting events
-    finish without further input. With ``changes_ended`` all changes are there already and no event waits.
+    An event waits in the checkpoint folder until the change stream has passed its deciding look, or has been
+    silent for ``quiet_seconds``. That only decides when it is written: should an earlier change still come,
+    the answers that it bears on are corrected. So events and changes may come in any order.
     """
-    log = KeyedTable(spark, f"{checkpoint}/log", schemas.MEMBER_CHANGE, ["id", "seq"])
-    Journal(spark, checkpoint).commit_once(
-        "snapshot", lambda _: [log.replacing(snapshot_entries(read_table(spark, snapshot, schemas.MEMBER)))]
-    )
+    history = MemberHistory(spark, f"{checkpoint}/members")
+
+    def load_snapshot(_: Memo) -> list[Write]:
+        return history.recording(sized(snapshot_entries(read_table(spark, snapshot, schemas.MEMBER))).rows)
+
+    Journal(spark, checkpoint).commit_once("snapshot", load_snapshot)
     step = _UserLookup(
-        log=log,
-        waiting=KeyedTable(spark, f"{checkpoint}/waiting", ARRIVAL, ["msg_id"]),
-        output=answers_table(spark, target),
+        history=history,
+        waiting=KeyedTable(spark, f"{checkpoint}/waiting", ANSWER, ["msg_id"]),
+        answers=Answers(spark, target),
         retry=retry,
         quiet_seconds=quiet_seconds,
-        changes_ended=changes_ended,
         clock=clock,
     )
     both = event_stream(spark, events, pace.batch_bytes).select(*ARRIVAL)
-    both = both.unionByName(member_change_stream(spark, changes), allowMissingColumns=True)
+    both = both.unionByName(member_change_stream(spark, changes, pace.batch_bytes), allowMissingColumns=True)
     return start_steps(with_heartbeat(both), step, checkpoint, pace)
 
 
+def drain_user_lookup(spark: SparkSession, start_drain: Callable[..., StreamingQuery], checkpoint: str) -> None:
+    """Run a draining lookup job. No more changes are to come, so the events that still wait are then written too."""
+    start_drain().awaitTermination()
+    while Journal(spark, checkpoint).memo.get("next_due") is not None:
+        start_drain(quiet_seconds=0).awaitTermination()
+
+
 class _Seen(NamedTuple):
-    """How many events a batch holds, and the moments of its last event and last change."""
+    """How many events a batch holds, and the moments of its earliest and latest change."""
 
     events: int
-    last_event: int | None
+    first_change: int | None
     last_change: int | None
 
 
 @dataclass(frozen=True)
 class _UserLookup:
-    """The work on one batch, in which the rows with a ``seq`` are changes and the others events."""
+    """The work on one batch, in which the rows with an ``op`` are changes and the others events.
+
+    The memo holds ``next_due``, the earliest deciding look that waits, and ``last_look``, the latest written.
+    """
 
-    log: KeyedTable
+    history: MemberHistory
     waiting: KeyedTable
-    output: AppendTable
+    answers: Answers
     retry: Retry
     quiet_seconds: float
-    changes_ended: bool
     clock: Callable[[], float]
 
     def __call__(self, batch: DataFrame, memo: Memo) -> list[Write]:
         changes, seen = _take_stock(batch)
-        known = self._changes_known_until(seen, memo)
-
-        writes, log = [], self.log.read()
-        if seen.last_change is not None:
-            writes, log = [self.log.upserting(changes.distinct())], log.union(changes)
-        next_due = memo.get("next_due")
-        if seen.events or (next_due is not None and (next_due < known or writes)):
-            arrivals = batch.where("seq IS NULL").select(*ARRIVAL).union(self.waiting.read())
-            relevant = _entries_for(arrivals, log) if seen.events < log.count() else log
-            writes += self._release(members_on_arrival(arrivals, relevant, self.retry), known, memo)
+        passed, next_due, writes = self._changes_passed(seen, memo), memo.get("next_due"), []
+        if seen.first_change is not None:
+            writes += self.history.recording(changes)
+            if seen.first_change <= memo.get("last_look", _BEGINNING):
+                writes += self._correct(changes, seen.first_change, memo)
+
+        if seen.events or (next_due is not None and seen.first_change is not None):
+            arrivals = batch.where("op IS NULL").select(*ARRIVAL).union(self.waiting.read().select(*ARRIVAL))
+            writes += self._release(self._answer(arrivals, seen.events, changes), passed, memo)
+        elif next_due is not None and next_due < passed:
+            writes += self._release(self.waiting.read(), passed, memo)
         return writes
 
-    def _changes_known_until(self, seen: _Seen, memo: Memo) -> int:
-        """The moment before which every change has been delivered. Notes in the memo how far the input has come."""
-        now = self.clock()
-        memo.setdefault("change_seen_at", now)
-        memo.setdefault("input_seen_at", now)
+    def _changes_passed(self, seen: _Seen, memo: Memo) -> int:
+        """The moment before which no further change is expected."""
+        memo.setdefault("change_seen_at", self.clock())
         if seen.last_change is not None:
-            memo.update(changes_until=max(seen.last_change, memo.get("changes_until", _BEGINNING)), change_seen_at=now)
-        for moment in {seen.last_event, seen.last_change} - {None}:
-            memo.update(input_until=max(moment, memo.get("input_until", _BEGINNING)), input_seen_at=now)
-
-        if self.changes_ended:
+            memo.update(passed=max(seen.last_change, memo.get("passed", _BEGINNING)), change_seen_at=self.clock())
+        elif self.clock() - memo["change_seen_at"] >= self.quiet_seconds:
             return _END
-        if seen.last_change is not None or now - memo["change_seen_at"] < self.quiet_seconds:
-            return memo.get("changes_until", _BEGINNING)
-        return memo.get("input_until", _BEGINNING) + round((now - memo["input_seen_at"]) * 1_000_000)
-
-    def _release(self, answers: DataFrame, known: int, memo: Memo) -> list[Write]:
-        """Write the answers that no future change can alter, and let the other events wait."""
-        if memo.get("next_due") is None and memo["input_until"] + self.retry.patience_micros < known:
-            return [self.output.appending(answers)]
-        deciding_look = epoch_micros("received_at") + F.col("retries").cast("bigint") * self.retry.delay_micros
-        is_final = deciding_look < known
-        answers, outcome = measured(answers, next_due=F.min(F.when(~is_final, deciding_look)))
+        return memo.get("passed", _BEGINNING)
+
+    def _answer(self, arrivals: DataFrame, count: int, changes: DataFrame) -> DataFrame:
+        """Fewer arrivals than the log has entries are answered from the entries behind their usernames alone."""
+        if count * _ENTRY_BYTES < self.history.size_bytes:
+            log = self.history.of_usernames(sized(arrivals.select("username").distinct()), changes)
+        else:
+            log = self.history.read(changes)
+        return members_on_arrival(arrivals, log, self.retry)
+
+    def _release(self, answers: DataFrame, passed: int, memo: Memo) -> list[Write]:
+        """Write the answers whose deciding look the change stream has passed, and let the others wait."""
+        look = self._deciding_look()
+        is_due = look < passed
+        answers, outcome = measured(answers, next_due=F.min(F.when(~is_due, look)), last=F.max(F.when(is_due, look)))
+        writes = []
+        if outcome["next_due"] is not None or memo.get("next_due") is not None:
+            writes.append(self.waiting.replacing(answers.where(~is_due)))
         memo["next_due"] = outcome["next_due"]
-        return [self.waiting.replacing(answers.where(~is_final)), self.output.appending(answers.where(is_final))]
+        if outcome["last"] is not None:
+            memo["last_look"] = max(outcome["last"], memo.get("last_look", _BEGINNING))
+            writes.append(self.answers.first.appending(answers.where(is_due).withColumn("received_day", arrival_day())))
+        return writes
+
+    def _correct(self, changes: DataFrame, first_change: int, memo: Memo) -> list[Write]:
+        """Answer again the written events that looked for a changed member's usernames after the earliest change."""
+        entries = self.history.of_members(changes, changes)
+        usernames = sized(entries.where("username <> ''").select("username").distinct())
+        earliest_arrival = datetime(1970, 1, 1) + timedelta(microseconds=first_change - self.retry.patience_micros)
+        later = self.answers.read(earliest_arrival).where(self._deciding_look() >= first_change)
+        doubtful = sized(rows_matching(later, usernames, ["username"], unique_by=["msg_id"]))
+        if not doubtful.count:
+            return []
+        again = self._answer(doubtful.rows, doubtful.count, changes).select(*ANSWER)
+        altered = sized(again.subtract(doubtful.rows), last=F.max(self._deciding_look()))
+        if not altered.count:
+            return []
+        memo["last_look"] = max(altered.measures["last"], memo["last_look"])
+        return [self.answers.corrected.upserting(altered.rows)]
+
+    def _deciding_look(self) -> Column:
+        return epoch_micros("received_at") + F.col("retries").cast("bigint") * self.retry.delay_micros
 
 
 def _take_stock(batch: DataFrame) -> tuple[DataFrame, _Seen]:
-    """Set the batch's changes aside, and see in the same pass how far it reaches."""
-    seen = Observation()
-    watched = batch.observe(
-        seen,
-        F.count("msg_id").alias("events"),
-        F.max(epoch_micros("received_at")).alias("last_event"),
-        F.max(epoch_micros("changed_at")).alias("last_change"),
-    )
-    changes = sized(watched.where("seq IS NOT NULL").select(*schemas.MEMBER_CHANGE))
+    """Set the batch's changes aside, and see in the same pass how far they reach."""
+    seen, changed = Observation(), epoch_micros("changed_at")
+    reach = F.min(changed).alias("first_change"), F.max(changed).alias("last_change")
+    watched = batch.observe(seen, F.count("msg_id").alias("events"), *reach)
+    changes = sized(watched.where("op IS NOT NULL").select(*schemas.MEMBER_CHANGE))
     return changes.rows, _Seen(**seen.get)
 
 
-def _entries_for(arrivals: DataFrame, log: DataFrame) -> DataFrame:
-    """The log entries that can matter to the arrivals, so that a small batch doesn't replay all history.
-
-    They belong to members who ever had one of the usernames, and of a member's entries up to the
-    oldest arrival only the latest counts.
-    """
-    usernames = sized(arrivals.groupBy("username").agg(F.min(epoch_micros("received_at")).alias("arrived")))
-    [(oldest,)] = usernames.rows.agg(F.min("arrived")).collect()
-    entry = ["id", "seq"]
-    holders = rows_matching(log, usernames, ["username"], unique_by=entry).select("id").distinct()
-    entries = rows_matching(log, sized(holders), ["id"], unique_by=entry)
-    is_recent = (epoch_micros("changed_at") > oldest).eqNullSafe(True)
-    return latest_entries(entries.where(~is_recent)).unionByName(entries.where(is_recent))
-
-
 def user_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the member who held its username when it arrived."""
     return user_lookup_retry_stream(spark, data_dir, retries=0).drop("retries")
@@ -174,15 +207,8 @@ def user_lookup_retry_stream(
 ) -> DataFrame:
     """Each event with the member it finds on arrival or on a retry, and the number of retries it took."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "user-lookup")
-    start_user_lookup(
-        spark,
-        inputs.path("mall_events"),
-        inputs.path("members"),
-        inputs.path("member_changes"),
-        f"{folder}/answers",
-        f"{folder}/checkpoint",
-        retry=Retry(retries, delay_seconds),
-        changes_ended=True,
-        pace=DRAIN,
-    ).awaitTermination()
-    return answers_table(spark, f"{folder}/answers").read().drop("received_at")
+    target, checkpoint, retry = f"{folder}/answers", f"{folder}/checkpoint", Retry(retries, delay_seconds)
+    sources = map(inputs.path, ("mall_events", "members", "member_changes"))
+    start_drain = partial(start_user_lookup, spark, *sources, target, checkpoint, retry=retry, pace=DRAIN)
+    drain_user_lookup(spark, start_drain, checkpoint)
+    return Answers(spark, target).read().drop("received_at")

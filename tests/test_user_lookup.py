@@ -1,10 +1,12 @@
 """User lookups on the data's own clock, with events and changes that come bit by bit."""
 
+import random
+
 from clickloom import schemas
 from clickloom.dimensions.arrival import DEFAULT_RETRY
 from clickloom.specs import sql_spec
 from clickloom.streaming.batches import DRAIN
-from clickloom.streaming.user_lookup import answers_table, start_user_lookup
+from clickloom.streaming.user_lookup import Answers, start_user_lookup
 from tests.support import assert_same_rows, change, event, in_parts, lose_last_commit, send, tuples
 
 
@@ -21,27 +23,38 @@ def answers_after(spark, folder, members, events=(), changes=(), seconds=0):
         pace=DRAIN,
         clock=lambda: seconds,
     ).awaitTermination()
-    return answers_table(spark, f"{folder}/answers").read().drop("received_at")
+    return Answers(spark, f"{folder}/answers").read().drop("received_at")
+
 
+def lookup_job(spark, folder):
+    """A function that delivers input to a job whose snapshot is just ann, and gives ids, members and retries."""
+    members = send(folder / "members", schemas.MEMBER, [(1, "ann")])
+    return lambda **delivery: tuples(answers_after(spark, folder, members, **delivery), "msg_id", "user_id", "retries")
 
-def test_answers_depend_on_neither_batches_nor_restarts(spark, awkward, awkward_dir, tmp_path):
-    members = f"{awkward_dir}/members.parquet"
-    changes = sorted(awkward["member_changes"], key=lambda row: row["changed_at"])
-    for some_events, some_changes in zip(in_parts(awkward["mall_events"], 2), in_parts(changes, 2)):
-        answers_after(spark, tmp_path, members, some_events, some_changes)
+
+def test_answers_depend_on_neither_order_nor_batches_stalls_or_restarts(spark, awkward, awkward_dir, tmp_path):
+    members, changes = f"{awkward_dir}/members.parquet", list(awkward["member_changes"])
+    random.Random(1).shuffle(changes)
+    for part, (events, some_changes) in enumerate(zip(in_parts(awkward["mall_events"], 3), in_parts(changes, 3))):
+        answers_after(spark, tmp_path, members, events, some_changes, seconds=60 * part)
         lose_last_commit(tmp_path / "checkpoint")
-    answers = answers_after(spark, tmp_path, members, seconds=60)
+        if part:
+            answers = answers_after(spark, tmp_path, members, seconds=60 * part + 31)
     assert_same_rows(answers.toArrow(), sql_spec("user_lookup_retry_stream"), awkward_dir)
 
 
 def test_an_event_waits_until_the_change_stream_has_passed_its_deciding_look_or_fallen_silent(spark, tmp_path):
-    members = send(tmp_path / "members", schemas.MEMBER, [(1, "ann")])
-
-    def answers(**delivery):
-        return tuples(answers_after(spark, tmp_path, members, **delivery), "msg_id", "user_id", "retries")
-
+    answers = lookup_job(spark, tmp_path)
     events = [event(number, username=name) for number, name in enumerate(["ann", "bob", "fleeting"])]
     assert answers(events=events, changes=[change(1, "c", 3, "fleeting", seconds=1)]) == [(0, 1, 0)]
     changes = [change(2, "d", 3, "fleeting", seconds=4), change(3, "c", 2, "bob", 10), change(4, "d", 1, "ann", 11)]
     assert answers(changes=changes) == [(0, 1, 0), (1, 2, 2)]
     assert answers(seconds=30) == [(0, 1, 0), (1, 2, 2), (2, None, 3)]
+
+
+def test_a_change_that_comes_after_a_later_one_corrects_the_written_answers(spark, tmp_path):
+    answers = lookup_job(spark, tmp_path)
+    events = [event(0, username="bob"), event(1, username="ann")]
+    assert answers(events=events, changes=[change(3, "c", 3, "cy", seconds=60)]) == [(0, None, 3), (1, 1, 0)]
+    late = [change(1, "u", 1, "renamed", seconds=-50), change(2, "c", 2, "bob", seconds=2)]
+    assert answers(changes=late) == [(0, 2, 1), (1, None, 3)]
