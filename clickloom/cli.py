@@ -1,8 +1,8 @@
 """Run the warehouse's jobs and queries.
 
-A table is a Parquet path or jdbc:<url>#<table>, with the credentials in CLICKLOOM_DB_USER and
-CLICKLOOM_DB_PASSWORD. A topic is a folder of Parquet files or kafka://<servers>/<topic>, which may
-be followed by the connector's options, as in ?maxOffsetsPerTrigger=1000000.
+A table is a Parquet path or jdbc:<url>#<table>, which may be followed by ?partitions=<connections>, with
+the credentials in CLICKLOOM_DB_USER and CLICKLOOM_DB_PASSWORD. A topic is a folder of Parquet files or
+kafka://<servers>/<topic>, which may be followed by the connector's options, as in ?kafka.group.id=mall.
 """
 
 import inspect
@@ -24,29 +24,33 @@ from clickloom.functions.catalog import register_functions
 from clickloom.jobs.analytic import backfill, compact
 from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import export_areas, load_areas
-from clickloom.jobs.quarantine import quarantine_messages
+from clickloom.jobs.quarantine import quarantine_messages, replay_quarantined
+from clickloom.jobs.repairs import erase_members, repair_analytic
+from clickloom.jobs.upkeep import keep_up
 from clickloom.plans.wide import wide_events
 from clickloom.queries import QUERIES
 from clickloom.runtime import build_session
-from clickloom.sinks.analytic import AnalyticDatabase, AnalyticOutput
+from clickloom.sinks.analytic import analytic_output
 from clickloom.sinks.outputs import Console, Output, WideFolder
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import DatabaseTable, TableSource
 from clickloom.sources.topics import KafkaTopic, StartPosition, Topic
 from clickloom.streaming.arrivals import start_deduplication, start_lateness_marking
 from clickloom.streaming.batches import CONTINUOUS, Pace
-from clickloom.streaming.enrichment import drain_enrichment, start_enrichment
+from clickloom.streaming.enrichment import drain_enrichment, quarantine_table, start_enrichment
 from clickloom.streaming.geo_lookup import start_geo_lookup
-from clickloom.streaming.member_sync import start_member_counts, start_member_sync
+from clickloom.streaming.member_sync import start_envelope_sync, start_member_counts, start_member_sync
 from clickloom.streaming.orders import start_order_payments
 from clickloom.streaming.publishing import start_analytic_load, start_wide_topic
 from clickloom.streaming.raw_topic import start_archiving, start_topic_health, start_watching
+from clickloom.streaming.sales import run_live_sales, start_sales
 from clickloom.streaming.traffic import start_page_traffic, start_province_traffic
-from clickloom.streaming.user_lookup import start_user_lookup
+from clickloom.streaming.user_lookup import drain_user_lookup, start_user_lookup
 from clickloom.streaming.visits import start_visits
-from clickloom.streaming.warehouse import Sources, Warehouse
+from clickloom.streaming.warehouse import Sources, StoredWarehouse, Warehouse
 
 _CREDENTIALS = {"user": "CLICKLOOM_DB_USER", "password": "CLICKLOOM_DB_PASSWORD"}
+_STARTS = ["latest", "earliest"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -76,10 +80,15 @@ def build_parser() -> ArgumentParser:
 
     command("load-areas", load_areas, _initial, source=table, target=str)
     command("sync-members", start_member_sync, _stream, snapshot=table, changes=topic, target=str)
+    command("sync-envelopes", start_envelope_sync, _stream, envelopes=topic, target=str)
     enrichment = _dimensions, _outputs, _zone, _stream, _start, _retry, _strict
     command("enrich", enrich, *enrichment, source=topic, quarantine=str)
     sources = {"areas": table, "members": table, "member_changes": topic, "messages": topic, "pages": str}
-    command("warehouse", run_warehouse, _initial, _zone, _pace, _start, _retry, **sources, folder=str)
+    whole = command("warehouse", run_warehouse, _warehouse, _initial, _zone, _pace, _retry, **sources, folder=str)
+    whole.add_argument("--start", choices=_STARTS, help="where a first start begins; earliest only if draining")
+    whole.add_argument("--upkeep", action="store_true", help="merge and clear files when the run ends")
+    places = dict.fromkeys(["log", "quarantine", "target"], str)
+    command("live-sales", run_live_sales, _dimensions, _stream, _start, _retry, source=topic, topic=topic, **places)
 
     command("publish", start_wide_topic, _dimensions, _stream, source=str, topic=topic)
     command("load-analytic", start_analytic_load, _dimensions, _zone, _stream, source=str, target=str, rejects=str)
@@ -88,15 +97,20 @@ def build_parser() -> ArgumentParser:
     command("topic-health", start_topic_health, _stream, _start, source=topic, target=str)
     command("deduplicate", start_deduplication, _stream, source=str, target=str)
     command("mark-late", start_lateness_marking, _stream, source=str, target=str)
-    command("look-up-users", start_user_lookup, _stream, _retry, events=str, snapshot=table, changes=topic, target=str)
+    command("look-up-users", look_up_users, _stream, _retry, events=str, snapshot=table, changes=topic, target=str)
     command("look-up-areas", start_geo_lookup, _stream, source=str, areas=str, target=str)
     command("count-members", start_member_counts, _stream, snapshot=table, changes=topic, target=str)
     command("page-traffic", start_page_traffic, _stream, source=str, pages=str, target=str)
     command("province-traffic", start_province_traffic, _stream, source=str, areas=str, target=str)
     command("visits", start_visits, _stream, source=str, target=str)
     command("order-payments", start_order_payments, _stream, source=str, target=str)
+    command("sales", start_sales, _stream, topic=topic, target=str)
 
     command("quarantine", quarantine_messages, _strict, source=table, target=str)
+    command("replay", replay_repairable, quarantine=str, topic=str)
+    command("repair", repair_analytic, _day_range, target=str, rejects=str, users=str, areas=str)
+    command("erase", erase_members, target=str, rejects=str, snapshot=table, changes=table)
+    command("upkeep", run_upkeep, _warehouse, folder=str)
     command("export-areas", export_areas, areas=str, target=str)
     command("backfill", backfill, _dimensions, _zone, _day_range, source=table, target=str)
     command("compact", compact, partial(_day_range, required=True), target=str)
@@ -105,17 +119,21 @@ def build_parser() -> ArgumentParser:
 
     command("query", run_query, _result, inputs=str).add_argument("name", choices=list(QUERIES))
     command("sql", run_sql, _result, inputs=str).add_argument("statement")
+    stored = command("warehouse-sql", run_warehouse_sql, _result, _warehouse, folder=str)
+    stored.add_argument("--pages", help="the page dimension")
+    stored.add_argument("statement")
     return parser
 
 
 def table(text: str) -> TableSource:
     if not text.startswith("jdbc:"):
         return text
-    url, _, name = text.rpartition("#")
+    url, _, address = text.rpartition("#")
+    name, _, partitions = address.partition("?partitions=")
     if not (url and name):
         raise ArgumentTypeError("a database table is written as jdbc:<url>#<table>")
     credentials = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
-    return DatabaseTable(url, name, credentials)
+    return DatabaseTable(url, name, credentials, partitions=int(partitions or DatabaseTable.partitions))
 
 
 def topic(text: str) -> Topic:
@@ -138,7 +156,7 @@ def enrich(
     if topic:
         outputs.append(WideTopic(topic))
     if analytic:
-        outputs.append(_analytic_output(table(analytic[0]), analytic[1], zone))
+        outputs.append(analytic_output(table(analytic[0]), analytic[1], zone))
     start = partial(start_enrichment, spark, outputs=outputs or [Console()], **settings)
     if settings["pace"].drain:
         drain_enrichment(spark, start, settings["checkpoint"])
@@ -146,15 +164,44 @@ def enrich(
         start().awaitTermination()
 
 
+def look_up_users(spark: SparkSession, **settings: Any) -> None:
+    """Write each event's member as of its arrival, or as of its first retry that hits, whatever the input's order."""
+    start = partial(start_user_lookup, spark, **settings)
+    if settings["pace"].drain:
+        drain_user_lookup(spark, start, settings["checkpoint"])
+    else:
+        start().awaitTermination()
+
+
 def run_warehouse(
-    spark: SparkSession, folder: str, zone: str, start: StartPosition, retry: Retry, pace: Pace, **sources: Any
+    spark: SparkSession,
+    folder: str,
+    outputs: dict[str, Any],
+    zone: str,
+    start: StartPosition | None,
+    retry: Retry,
+    pace: Pace,
+    upkeep: bool,
+    **sources: Any,
 ) -> None:
-    """Run area load, member sync and enrichment together. Draining runs them in turn on all their input."""
-    warehouse = Warehouse(spark, Sources(initial_areas=sources.pop("initial"), **sources), folder, zone)
+    """Run area load, member sync and enrichment together. Draining runs them in turn on the input that is there."""
+    warehouse = Warehouse(spark, Sources(initial_areas=sources.pop("initial"), **sources), folder, zone, **outputs)
     if pace.drain:
-        warehouse.run_once()
+        warehouse.run_once(start or "earliest", retry, pace)
     else:
-        warehouse.run_live(start, retry, pace)
+        warehouse.run_live(start or "latest", retry, pace)
+    if upkeep:
+        keep_up(warehouse)
+
+
+def run_upkeep(spark: SparkSession, folder: str, outputs: dict[str, Any]) -> None:
+    """Merge the small files of a warehouse's outputs, and log the paths that are no longer needed."""
+    keep_up(StoredWarehouse(spark, folder, **outputs))
+
+
+def replay_repairable(spark: SparkSession, quarantine: str, topic: str) -> None:
+    """Add the messages of an enrichment job's quarantine that decode as lenient JSON to a folder topic, each once."""
+    replay_quarantined(quarantine_table(spark, quarantine).read(), topic)
 
 
 def run_query(spark: SparkSession, name: str, inputs: str, output: str | None) -> None:
@@ -169,10 +216,11 @@ def run_sql(spark: SparkSession, statement: str, inputs: str, output: str | None
     _present(spark.sql(statement), output)
 
 
-def _analytic_output(target: TableSource, rejects: str, zone: str) -> Output:
-    if isinstance(target, DatabaseTable):
-        return AnalyticDatabase("jdbc", {"url": target.url, "dbtable": target.name, **target.options}, rejects, zone)
-    return AnalyticOutput(target, rejects, zone)
+def run_warehouse_sql(
+    spark: SparkSession, statement: str, folder: str, pages: str | None, outputs: dict[str, Any], output: str | None
+) -> None:
+    """Run a query on what a warehouse has written: users, areas, pages, topic, analytic, rejects and quarantine."""
+    _present(StoredWarehouse(spark, folder, pages=pages, **outputs).sql(statement), output)
 
 
 def _present(rows: DataFrame, output: str | None) -> None:
@@ -186,10 +234,13 @@ def _job_arguments(options: Namespace) -> dict[str, Any]:
     """The options as a job's keyword arguments, with those that belong together combined."""
     values = {name: value for name, value in vars(options).items() if name not in ("command", "job")}
     if "drain" in values:
-        values["pace"] = Pace(values.pop("interval"), values.pop("drain"))
+        values["pace"] = Pace(values.pop("interval"), values.pop("drain"), values.pop("batch_bytes"))
     if "retries" in values:
         values["retry"] = Retry(values.pop("retries"), values.pop("retry_delay"))
-    if "users" in values:
+    if "statements" in values:
+        values["outputs"] = {name: values.pop(name) for name in ("topic", "analytic")}
+        values["outputs"]["statements"] = dict(values.pop("statements"))
+    if "users" in values and "pages" in values:
         values["dimensions"] = DimensionPaths(values.pop("users"), values.pop("areas"), values.pop("pages"))
     return values
 
@@ -197,6 +248,7 @@ def _job_arguments(options: Namespace) -> dict[str, Any]:
 def _pace(parser: ArgumentParser) -> None:
     parser.add_argument("--interval", type=float, default=CONTINUOUS.interval_seconds, help="seconds between batches")
     parser.add_argument("--drain", action="store_true", help="work off the input that is there, then stop")
+    parser.add_argument("--batch-bytes", type=int, default=CONTINUOUS.batch_bytes, help="about the most a batch reads")
 
 
 def _stream(parser: ArgumentParser) -> None:
@@ -205,7 +257,7 @@ def _stream(parser: ArgumentParser) -> None:
 
 
 def _start(parser: ArgumentParser) -> None:
-    parser.add_argument("--start", choices=["latest", "earliest"], default="latest", help="where a first start begins")
+    parser.add_argument("--start", choices=_STARTS, default="latest", help="where a first start begins")
 
 
 def _retry(parser: ArgumentParser) -> None:
@@ -218,7 +270,15 @@ def _dimensions(parser: ArgumentParser) -> None:
         parser.add_argument(f"--{name}", required=True, help=f"the stored dimension of {name}")
 
 
+def _warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("--topic", type=topic, help="the topic of wide events, if it isn't below the folder")
+    parser.add_argument("--analytic", type=table, help="the analytic table, if it isn't below the folder")
+    about = "a table, and the query on wide_view whose rows it collects"
+    parser.add_argument("--statements", action="append", nargs=2, default=[], metavar=("NAME", "SQL"), help=about)
+
+
 def _outputs(parser: ArgumentParser) -> None:
+    parser.add_argument("--log", help="a folder for the typed event log, which the other streaming jobs read")
     parser.add_argument("--wide", help="a folder for the wide events")
     parser.add_argument("--topic", type=topic, help="a topic for the wide events as JSON")
     parser.add_argument("--analytic", nargs=2, metavar=("TABLE", "REJECTS"), help="the analytic table and its rejects")

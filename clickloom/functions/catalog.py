@@ -13,7 +13,8 @@ SQL_FUNCTIONS = {
 }
 
 
-def register_functions(spark: SparkSession) -> None:
-    """Define the functions for this session. Spark inlines their bodies, so a call costs nothing extra."""
+def register_functions(spark: SparkSession, mentioned_in: str | None = None) -> None:
+    """Define the functions, or those that a statement mentions, for this session. Spark inlines their bodies."""
     for name, (parameters, body) in SQL_FUNCTIONS.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS STRING RETURN {body}")
+        if mentioned_in is None or name in mentioned_in.lower():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS STRING RETURN {body}")

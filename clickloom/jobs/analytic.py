@@ -57,7 +57,7 @@ def wide_olap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analytic table after a backfill of the whole event archive."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "backfill")
     dimensions = store_dimensions(inputs, folder)
-    return backfill(spark, inputs.path("mall_events"), dimensions, f"{folder}/analytic").read()
+    return backfill(spark, inputs.path("mall_events"), dimensions, f"{folder}/analytic").read().drop("received_day")
 
 
 def wide_olap_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.functions.clock import utc_moment
+from clickloom.functions.clock import arrival_day, utc_moment
 from clickloom.operators.sizing import sized
 from clickloom.plans.traffic import dated
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs, TableSource, as_events, read_table
+from clickloom.storage.pruning import days_of
 from clickloom.storage.tables import AppendTable, KeyedTable, commit
 
 _GROUP = {"dt": "date", "release_channel": "string"}
@@ -21,44 +22,43 @@ INCREMENT = {"received_day": "date", **_GROUP, "username": "string", **_COUNTS}
 SUMMARY = {**_GROUP, **_COUNTS, "users": "bigint"}
 
 
+def summary_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{target}/summary", SUMMARY, list(_GROUP))
+
+
 def load_arrival_days(spark: SparkSession, source: TableSource, target: str, days: Sequence[date]) -> KeyedTable:
     """Merge the events that arrived on the given days into the summary below ``target``.
 
     Each arrival day is one increment. It is stored condensed to one row per event day, channel and
-    user, since distinct users can't be added up, and it replaces any earlier load of itself. Then the
-    event days that it touches are summed anew from the increments. Neither step adds to anything, so
-    a repeated or interrupted load counts nothing twice.
+    user, since distinct users can't be added up, and it replaces any earlier load of itself. Increments lie
+    under their event days, so only the days that a load touches are read and summed anew. Neither step adds
+    to anything, so a repeated or interrupted load counts nothing twice.
     """
-    increments = AppendTable(spark, f"{target}/increments", INCREMENT, day_column="received_day")
-    summary = KeyedTable(spark, f"{target}/summary", SUMMARY, list(_GROUP))
+    increments = AppendTable(spark, f"{target}/increments", INCREMENT, day_column="dt")
+    summary = summary_table(spark, target)
     if not days:
         return summary
 
     is_loaded = F.col("received_day").isin(*days)
-    arrived = (
+    arrived = sized(
         dated(as_events(read_table(spark, source, schemas.EVENT_LOG)))
         .where(F.col("received_at").between(utc_moment(min(days)), utc_moment(datetime.combine(max(days), time.max))))
-        .withColumn("received_day", F.col("received_at").cast("date"))
+        .withColumn("received_day", arrival_day())
         .where(is_loaded)
         .groupBy("received_day", *_GROUP, "username")
         .agg(F.count("*").alias("events"), F.count_if(F.expr("received_day > dt")).alias("late_events"))
+    ).rows
+    touched = increments.read().where(increments.on_days(days_of(arrived, "dt")) & ~is_loaded).unionByName(arrived)
+    totals = touched.groupBy(*_GROUP).agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("username").alias("users")
     )
-    commit(increments.replacing_days(arrived))
-
-    stored = increments.read()
-    touched = sized(stored.where(is_loaded).select("dt").distinct())
-    totals = (
-        stored.join(touched.for_join, "dt", "left_semi")
-        .groupBy(*_GROUP)
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.count_distinct("username").alias("users"))
-    )
-    commit(summary.upserting(totals))
+    commit(increments.replacing_days(touched), summary.upserting(totals))
     return summary
 
 
 def daily_traffic_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic summary after catching up on all earlier arrival days and then loading the newest."""
+    """The traffic summary after every arrival day has been loaded in turn."""
     inputs, target = Inputs(spark, data_dir), work_folder(spark, "daily-traffic")
-    days = sorted(day for (day,) in inputs.events().selectExpr("date(received_at)").distinct().collect())
-    load_arrival_days(spark, inputs.path("mall_events"), target, days[:-1])
-    return load_arrival_days(spark, inputs.path("mall_events"), target, days[-1:]).read()
+    for day in sorted(days_of(inputs.events().select(arrival_day().alias("day")), "day")):
+        load_arrival_days(spark, inputs.path("mall_events"), target, [day])
+    return summary_table(spark, target).read()

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.dimensions.areas import compare_geo_dimensions, geo_dimension
 from clickloom.dimensions.widening import GEO, widen
+from clickloom.functions.clock import arrival_day
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
 from clickloom.runtime import work_folder
 from clickloom.sinks.cells import CELL_KEY, dimension_cells
 from clickloom.sources.tables import Inputs, TableSource, read_table
-from clickloom.storage.tables import KeyedTable, commit, store
+from clickloom.storage.tables import AppendTable, KeyedTable, commit, store, store_by_day
 
 
 def load_areas(spark: SparkSession, source: TableSource, target: str, initial: str | None = None) -> KeyedTable:
@@ -29,7 +30,7 @@ def load_areas(spark: SparkSession, source: TableSource, target: str, initial: s
 
 def export_cells(dimension: DataFrame, target: str) -> KeyedTable:
     """Write the geo dimension as byte cells, in sorted files that each cover one range of keys."""
-    return store(dimension_cells(dimension, "geohash").orderBy(*CELL_KEY), target, CELL_KEY)
+    return store(dimension_cells(dimension, "geohash"), target, CELL_KEY)
 
 
 def export_areas(spark: SparkSession, areas: str, target: str) -> KeyedTable:
@@ -37,21 +38,28 @@ def export_areas(spark: SparkSession, areas: str, target: str) -> KeyedTable:
     return export_cells(GEO.table(spark, areas).read(), target)
 
 
-def restate_areas(events: KeyedTable, stored: DataFrame, loaded: DataFrame) -> None:
+def restate_areas(events: AppendTable, stored: DataFrame, loaded: DataFrame) -> None:
     """Correct the GPS names of the stored events whose cell a load added or changed.
 
-    ``events`` needs ``msg_id``, ``geo_key``, the GPS columns and ``restated``. Only the affected rows
-    are written.
+    ``events`` needs ``msg_id``, ``geo_key``, the GPS columns and ``restated``. Only the days with an affected
+    row are written.
     """
-    new_names = (F.col(f"new_{field}").alias(column) for column, field in GEO.columns.items())
-    corrections = (
+    new_names = F.struct(*(F.col(f"new_{field}").alias(column) for column, field in GEO.columns.items()))
+    corrections = sized(
         compare_geo_dimensions(stored, loaded)
         .where("outcome IN ('added', 'changed')")
-        .select(F.col("geohash").alias("geo_key"), *new_names, F.lit(True).alias("restated"))
+        .select(F.col("geohash").alias("geo_key"), new_names.alias("new"))
     )
-    other_columns = events.read().drop(*GEO.columns, "restated")
-    corrected = lookup(other_columns, sized(corrections), "geo_key", spread_by="msg_id").where("restated")
-    commit(events.upserting(corrected))
+    names = {column: F.expr(f"if(revised, new.{column}, {column})") for column in GEO.columns}
+
+    def restated(rows: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, corrections, "geo_key", spread_by="msg_id")
+            .withColumn("revised", F.isnotnull("new"))
+            .withColumns({**names, "restated": F.expr("restated OR revised")})
+        )
+
+    events.revise(restated)
 
 
 def geo_area_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +78,8 @@ def geo_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_geo_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored under the older geo dimension, after their names were corrected for a new load."""
     inputs = Inputs(spark, data_dir)
-    located = widen(inputs.events(), {GEO: GEO.prepare(inputs.geo_store())}).select("msg_id", "geo_key", *GEO.columns)
-    events = store(located.withColumn("restated", F.lit(False)), work_folder(spark, "located-events"), ["msg_id"])
+    located = widen(inputs.events(), {GEO: GEO.prepare(inputs.geo_store())})
+    rows = located.select("msg_id", "geo_key", *GEO.columns, F.lit(False).alias("restated"), arrival_day().alias("day"))
+    events = store_by_day(rows, work_folder(spark, "located-events"), "day")
     restate_areas(events, inputs.geo_store(), geo_dimension(inputs.areas()))
-    return events.read()
+    return events.read().drop("day")

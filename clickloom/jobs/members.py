@@ -8,11 +8,12 @@ from clickloom.dimensions.arrival import members_on_arrival
 from clickloom.dimensions.members import change_entries, member_log, member_versions, snapshot_entries
 from clickloom.dimensions.mirror import MemberMirror
 from clickloom.dimensions.widening import USER, events_with
+from clickloom.functions.clock import arrival_day
 from clickloom.operators.lookup import lookup
 from clickloom.plans.traffic import activity_profiles
 from clickloom.runtime import work_folder
 from clickloom.sources.tables import Inputs
-from clickloom.storage.tables import KeyedTable, commit, store
+from clickloom.storage.tables import AppendTable, commit, store, store_by_day
 
 
 def mirror_members(snapshot: DataFrame, changes: DataFrame, target: str) -> MemberMirror:
@@ -24,15 +25,24 @@ def mirror_members(snapshot: DataFrame, changes: DataFrame, target: str) -> Memb
     return mirror
 
 
-def repair_user_misses(events: KeyedTable, users: DataFrame) -> None:
+def repair_user_misses(events: AppendTable, users: DataFrame) -> None:
     """Fill in the member on stored events whose lookup missed, from a user dimension that has caught up.
 
     ``events`` needs ``msg_id``, ``username``, ``user_id`` and ``repaired``, and may have any other member
-    column. Events that found a member keep it, and only the repaired rows are written.
+    column. Events that found a member keep it, and only the days with a repaired row are written.
     """
-    missed = events.read().where("user_id IS NULL AND username <> ''").drop(*USER.columns)
-    found = lookup(missed, USER.prepare(users, events.schema), "username", spread_by="msg_id")
-    commit(events.upserting(found.where("user_id IS NOT NULL").withColumn("repaired", F.lit(True))))
+    columns = [name for name in USER.columns if name in events.schema]
+    members = USER.prepare(users, columns).select("username", F.struct(*columns).alias("found"))
+    filled = {name: F.expr(f"if(revised, found.{name}, {name})") for name in columns}
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        return (
+            lookup(rows, members, "username", spread_by="msg_id")
+            .withColumn("revised", F.isnull("user_id") & F.isnotnull("found"))
+            .withColumns({**filled, "repaired": F.expr("repaired OR revised")})
+        )
+
+    events.revise(repaired)
 
 
 def member_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -58,7 +68,8 @@ def member_activity_profile(spark: SparkSession, data_dir: str, target: str | No
 def wide_user_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored with the member they found on arrival, after their misses were looked up again."""
     inputs = Inputs(spark, data_dir)
-    on_arrival = members_on_arrival(inputs.events(), member_log(inputs)).drop("received_at", "retries")
-    events = store(on_arrival.withColumn("repaired", F.lit(False)), work_folder(spark, "looked-up-events"), ["msg_id"])
+    on_arrival = members_on_arrival(inputs.events(), member_log(inputs))
+    rows = on_arrival.withColumns({"repaired": F.lit(False), "received_day": arrival_day()})
+    events = store_by_day(rows.drop("received_at", "retries"), work_folder(spark, "looked-up-events"), "received_day")
     repair_user_misses(events, USER.build(inputs))
-    return events.read()
+    return events.read().drop("received_day")

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.dimensions.widening import build_dimensions, flat, widen
 from clickloom.operators.skew import over_all_cores
+from clickloom.schemas import WIDE_VIEW
 from clickloom.sources.tables import Inputs
 
-WIDE_VIEW = "wide_view"
-
 
 def fully_widened(inputs: Inputs) -> DataFrame:
     """The event log with every column of the three dimensions."""

@@ -9,6 +9,8 @@ from clickloom.jobs.daily_traffic import daily_traffic_incremental
 from clickloom.jobs.geo import geo_area_load_job, geo_cell_export, wide_geo_restatement
 from clickloom.jobs.members import member_activity_profile, member_current, member_history, wide_user_repair
 from clickloom.jobs.quarantine import events_quarantine, quarantine_replay
+from clickloom.jobs.repairs import member_erasure_job, warehouse_repair_job
+from clickloom.jobs.upkeep import warehouse_upkeep_job
 from clickloom.models.automation import automated_session_scores
 from clickloom.models.labels import member_gender_model, page_label_model
 from clickloom.models.locations import location_clusters
@@ -80,10 +82,16 @@ from clickloom.streaming.member_sync import member_count_stream, member_sync_job
 from clickloom.streaming.orders import order_payment_stream
 from clickloom.streaming.publishing import wide_olap_job, wide_topic_job
 from clickloom.streaming.raw_topic import stream_start_position, topic_health_stream
+from clickloom.streaming.sales import live_sales_job
 from clickloom.streaming.traffic import page_traffic_stream, province_traffic_stream
 from clickloom.streaming.user_lookup import user_lookup_retry_stream, user_lookup_stream
 from clickloom.streaming.visits import user_visit_stream
-from clickloom.streaming.warehouse import warehouse_end_to_end, warehouse_live_run
+from clickloom.streaming.warehouse import (
+    warehouse_database_job,
+    warehouse_end_to_end,
+    warehouse_live_run,
+    warehouse_sql_job,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -121,12 +129,14 @@ _ALL: list[Query] = [
     geo_nearest_fallback,
     geo_traffic_rollup,
     home_vs_gps_province,
+    live_sales_job,
     location_clusters,
     lookup_coverage_daily,
     lookup_retry_yield,
     member_activity_profile,
     member_count_stream,
     member_current,
+    member_erasure_job,
     member_gender_model,
     member_history,
     member_identity_groups,
@@ -162,8 +172,12 @@ _ALL: list[Query] = [
     user_miss_reasons,
     user_visit_stream,
     username_conflicts,
+    warehouse_database_job,
     warehouse_end_to_end,
     warehouse_live_run,
+    warehouse_repair_job,
+    warehouse_sql_job,
+    warehouse_upkeep_job,
     wide_events,
     wide_geo_restatement,
     wide_olap_backfill,

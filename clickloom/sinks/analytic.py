@@ -1,16 +1,21 @@
 """The analytic table: wide events split by day, in text columns of limited width."""
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.dimensions.widening import GEO, flat
-from clickloom.functions.clock import event_day
+from clickloom.dimensions.widening import GEO
+from clickloom.functions.clock import arrival_day, event_day
+from clickloom.functions.text import map_json
 from clickloom.operators.columns import with_costly_column
+from clickloom.operators.sizing import sized
 from clickloom.runtime import checkpointed
-from clickloom.schemas import FLAT_WIDE_EVENT, pick
+from clickloom.schemas import ARRIVAL_DAY, FLAT_WIDE_EVENT, pick
+from clickloom.sources.tables import DatabaseTable, TableSource, read_table
+from clickloom.storage.pruning import near_in_time
 from clickloom.storage.tables import AppendTable, Write
 
 ANALYTIC_ROW = {**pick(FLAT_WIDE_EVENT, ["msg_id", *GEO.columns]), "dt": "date", **FLAT_WIDE_EVENT}
@@ -24,12 +29,13 @@ TEXT_LIMITS = {name: SPECIAL_WIDTHS.get(name, DEFAULT_WIDTH) for name, kind in A
 
 def analytic_table(spark: SparkSession, path: str) -> AppendTable:
     """The analytic table, or that of its rejects, which can thus be loaded as they are once columns are widened."""
-    return AppendTable(spark, path, ANALYTIC_ROW, day_column="dt")
+    return AppendTable(spark, path, {**ANALYTIC_ROW, **ARRIVAL_DAY}, day_column="dt")
 
 
 def analytic_rows(wide: DataFrame, zone: str = "UTC") -> DataFrame:
     """Wide events in the table's layout. ``dt`` is the event's own day, null for an absurd clock."""
-    return flat(wide).withColumn("dt", event_day("event_time", zone)).selectExpr(*ANALYTIC_ROW)
+    derived = {"properties": map_json("properties"), "dt": event_day("event_time", zone), "received_day": arrival_day()}
+    return wide.withColumns(derived).selectExpr(*ANALYTIC_ROW, *ARRIVAL_DAY)
 
 
 def is_too_long() -> Column:
@@ -58,20 +64,52 @@ class AnalyticOutput:
     rejects_path: str
     zone: str = "UTC"
 
+    def table(self, spark: SparkSession) -> AppendTable:
+        return analytic_table(spark, self.path)
+
     def writes(self, wide: DataFrame) -> list[Write]:
         table, rejects = (analytic_table(wide.sparkSession, path) for path in (self.path, self.rejects_path))
         return [table.appending_unless(analytic_rows(wide, self.zone), is_too_long(), aside=rejects)]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return analytic_table(spark, self.path).read()
-
-    def read_rejects(self, spark: SparkSession) -> DataFrame:
-        return analytic_table(spark, self.rejects_path).read()
+        return self.table(spark).read()
 
 
 @dataclass(frozen=True)
 class AnalyticDatabase:
-    """Loads the events that fit into an outside store, through any Spark data source such as ``jdbc``.
+    """Loads the events that fit into a database table, each once: a repeated batch inserts only what is missing.
+
+    The table should have ``msg_id`` as its primary key, which also stops a repeated task. Few databases hold
+    an infinite number, so a row with such a coordinate goes to the rejects as well.
+    """
+
+    database_table: DatabaseTable
+    rejects_path: str
+    zone: str = "UTC"
+
+    def table(self, spark: SparkSession) -> None:
+        """The rows are in no folder."""
+
+    def writes(self, wide: DataFrame) -> list[Write]:
+        spark, batch = wide.sparkSession, sized(analytic_rows(wide, self.zone))
+        is_refused = is_too_long() | (F.greatest(F.abs("lat"), F.abs("lng"), F.lit(0)) >= math.inf)
+        nearby = self._created(spark).read_unsplit(spark).where(near_in_time(batch.rows, "msg_id", "msg_id"))
+        inserted = nearby.select("msg_id").join(batch.select("msg_id").for_join, "msg_id", "left_semi")
+        missing = batch.rows.where(~is_refused).join(sized(inserted).for_join, "msg_id", "left_anti")
+        self.database_table.insert(missing.select(*ANALYTIC_ROW))
+        return [analytic_table(spark, self.rejects_path).appending(batch.rows.where(is_refused))]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_table(spark, replace(self._created(spark), split_column="msg_id"), ANALYTIC_ROW)
+
+    def _created(self, spark: SparkSession) -> DatabaseTable:
+        self.database_table.insert(analytic_table(spark, self.rejects_path).no_rows(ANALYTIC_ROW))
+        return self.database_table
+
+
+@dataclass(frozen=True)
+class AnalyticStore:
+    """Loads the events that fit into an outside store, through any Spark data source.
 
     A batch may be sent again after a stop, so the store should keep one row per ``msg_id``.
     """
@@ -83,5 +121,11 @@ class AnalyticDatabase:
 
     def writes(self, wide: DataFrame) -> list[Write]:
         rows = checkpointed(analytic_rows(wide, self.zone))
-        rows.where(~is_too_long()).write.format(self.data_source).options(**self.options).mode("append").save()
+        fitting = rows.where(~is_too_long()).select(*ANALYTIC_ROW)
+        fitting.write.format(self.data_source).options(**self.options).mode("append").save()
         return [analytic_table(wide.sparkSession, self.rejects_path).appending(rows.where(is_too_long()))]
+
+
+def analytic_output(target: TableSource, rejects: str, zone: str = "UTC") -> AnalyticOutput | AnalyticDatabase:
+    """The output for an analytic table in a folder or in a database."""
+    return (AnalyticDatabase if isinstance(target, DatabaseTable) else AnalyticOutput)(target, rejects, zone)

@@ -1,12 +1,14 @@
 """Wide events as JSON messages for downstream consumers."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.schemas import WIDE_FIELDS, ddl
-from clickloom.sources.topics import KafkaTopic, Topic
+from clickloom.functions.clock import arrival_day
+from clickloom.schemas import ARRIVAL_DAY, WIDE_FIELDS, ddl, pick
+from clickloom.sources.topics import KafkaTopic, Topic, folder_stream, kafka_records
 from clickloom.storage.tables import AppendTable, Write
 
 RECORD = {"key": "string", "value": "string"}
@@ -14,16 +16,17 @@ RECORD = {"key": "string", "value": "string"}
 _JSON_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS", "dateFormat": "yyyy-MM-dd"}
 
 
-def encode_wide(wide: DataFrame) -> DataFrame:
+def encode_wide(wide: DataFrame, *kept: str) -> DataFrame:
     """One record per wide event: its ``msg_id`` as the key and its other columns as a JSON object."""
     value = F.to_json(F.struct(*WIDE_FIELDS), _JSON_FORMATS)
-    return wide.select(F.col("msg_id").cast("string").alias("key"), value.alias("value"))
+    return wide.select(F.col("msg_id").cast("string").alias("key"), value.alias("value"), *kept)
 
 
-def decode_wide(records: DataFrame) -> DataFrame:
-    """The wide events in records. Missing fields give null; a damaged record fails the job."""
-    fields = F.from_json(F.col("value").cast("string"), ddl(WIDE_FIELDS), {**_JSON_FORMATS, "mode": "FAILFAST"})
-    return records.select(F.col("key").cast("string").cast("bigint").alias("msg_id"), F.inline(F.array(fields)))
+def decode_wide(records: DataFrame, fields: Iterable[str] = WIDE_FIELDS, *kept: str) -> DataFrame:
+    """The wide events in records, or just some of their fields. Missing fields give null; damage fails the job."""
+    schema, options = ddl(pick(WIDE_FIELDS, fields)), {**_JSON_FORMATS, "mode": "FAILFAST"}
+    event = F.from_json(F.col("value").cast("string"), schema, options)
+    return records.select(F.col("key").cast("string").cast("bigint").alias("msg_id"), F.inline(F.array(event)), *kept)
 
 
 @dataclass(frozen=True)
@@ -32,16 +35,33 @@ class WideTopic:
 
     topic: Topic
 
-    def writes(self, wide: DataFrame) -> list[Write]:
-        records = encode_wide(wide)
+    def table(self, spark: SparkSession) -> AppendTable | None:
+        """The table in which a folder topic keeps its records, by their day of arrival."""
         if isinstance(self.topic, KafkaTopic):
-            records.write.format("kafka").options(**self.topic.write_options()).save()
-            return []
-        return [AppendTable(wide.sparkSession, self.topic, RECORD).appending(records)]
+            return None
+        return AppendTable(spark, self.topic, {**RECORD, **ARRIVAL_DAY}, day_column="received_day")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every event on the topic once, from its earliest message."""
-        if isinstance(self.topic, KafkaTopic):
-            records = spark.read.format("kafka").options(**self.topic.read_options("earliest")).load()
-            return decode_wide(records.dropDuplicates(["key"]))
-        return decode_wide(AppendTable(spark, self.topic, RECORD).read())
+    def writes(self, wide: DataFrame) -> list[Write]:
+        if table := self.table(wide.sparkSession):
+            return [table.appending(encode_wide(wide.withColumn("received_day", arrival_day()), "received_day"))]
+        encode_wide(wide).write.format("kafka").options(**self.topic.write_options()).save()
+        return []
+
+    def read(self, spark: SparkSession, fields: Iterable[str] = WIDE_FIELDS) -> DataFrame:
+        """Every event on the topic once, from its earliest message. A folder also tells its ``received_day``."""
+        if table := self.table(spark):
+            return decode_wide(table.read(), fields, "received_day")
+        records = spark.read.format("kafka").options(**self.topic.read_options("earliest")).load()
+        return decode_wide(records.dropDuplicates(["key"]), fields)
+
+    def stream(
+        self, spark: SparkSession, fields: Iterable[str] = WIDE_FIELDS, batch_bytes: int | None = None
+    ) -> DataFrame:
+        """Every event at least once, from the earliest message on. A consumer may start before the producer.
+
+        Kafka may repeat a batch, and a folder repeats the events of files that upkeep has merged.
+        """
+        if table := self.table(spark):
+            table.files.create_folder(table.path)
+            return decode_wide(folder_stream(spark, table.path, RECORD, batch_bytes, ignoreMissingFiles=True), fields)
+        return decode_wide(kafka_records(spark, self.topic, "earliest", batch_bytes), fields)

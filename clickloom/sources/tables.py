@@ -11,9 +11,9 @@ from clickloom.schemas import Schema, ddl
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table read over JDBC, in ``partitions`` parallel ranges of a whole-number column.
+    """A table reached over JDBC, which is read in ``partitions`` parallel ranges of a whole-number column.
 
-    ``options`` go to Spark's JDBC reader and usually hold the user and password.
+    ``options`` go to Spark's JDBC source and usually hold the user and password.
     """
 
     url: str
@@ -23,13 +23,13 @@ class DatabaseTable:
     partitions: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
-        def reader(**options: object) -> DataFrameReader:
-            settings = {"url": self.url, "preferTimestampNTZ": True, **self.options, **options}
-            return spark.read.format("jdbc").options(**settings)
-
-        span = f"SELECT min({self.split_column}) AS lowest, max({self.split_column}) AS highest FROM {self.name}"
-        [(lowest, highest)] = reader(query=span).load().collect()
-        return reader(
+        spelled = {name.lower(): name for name in self.read_unsplit(spark).columns}
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(spelled.get(self.split_column.lower(), self.split_column))
+        span = f"SELECT min({column}) AS lowest, max({column}) AS highest FROM {self.name}"
+        [(lowest, highest)] = self._reader(spark, query=span).load().collect()
+        return self._reader(
+            spark,
             dbtable=self.name,
             partitionColumn=self.split_column,
             lowerBound=int(lowest or 0),
@@ -37,6 +37,19 @@ class DatabaseTable:
             numPartitions=self.partitions,
         ).load()
 
+    def read_unsplit(self, spark: SparkSession) -> DataFrame:
+        """The table through a single connection, for a filter that leaves few rows."""
+        return self._reader(spark, dbtable=self.name).load()
+
+    def insert(self, rows: DataFrame) -> None:
+        """Append rows through at most ``partitions`` connections. A missing table is created."""
+        writer = rows.write.format("jdbc").options(url=self.url, dbtable=self.name, numPartitions=self.partitions)
+        writer.options(**self.options).mode("append").save()
+
+    def _reader(self, spark: SparkSession, **options: object) -> DataFrameReader:
+        settings = {"url": self.url, "preferTimestampNTZ": True, **self.options, **options}
+        return spark.read.format("jdbc").options(**settings)
+
 
 # A Parquet path or a database table.
 TableSource = str | DatabaseTable

@@ -6,16 +6,18 @@ Each batch sees the dimensions as they are stored when it runs, and a written ro
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas
-from clickloom.dimensions.arrival import DEFAULT_RETRY, NO_RETRY, Retry
+from clickloom.dimensions.arrival import DEFAULT_RETRY, QUICK_RETRY, Retry
 from clickloom.dimensions.stored import DimensionPaths, StoredDimensions, store_dimensions
+from clickloom.functions.clock import arrival_day
 from clickloom.operators.skew import over_all_cores
-from clickloom.runtime import measured, work_folder
+from clickloom.runtime import checkpointed, measured, work_folder
 from clickloom.sinks.outputs import Output, WideFolder, deliver
 from clickloom.sources.messages import accepted, decode, malformed
 from clickloom.sources.tables import Inputs
@@ -28,7 +30,7 @@ WAITING_EVENT = {**schemas.EVENT, "first_look": "bigint", "next_look": "bigint"}
 
 
 def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
-    return AppendTable(spark, path, schemas.QUARANTINE)
+    return AppendTable(spark, path, {**schemas.QUARANTINE, **schemas.ARRIVAL_DAY}, day_column="received_day")
 
 
 def start_enrichment(
@@ -39,6 +41,7 @@ def start_enrichment(
     quarantine: str,
     checkpoint: str,
     *,
+    log: str | None = None,
     start: StartPosition = "latest",
     strict: bool = False,
     retry: Retry = DEFAULT_RETRY,
@@ -50,11 +53,14 @@ def start_enrichment(
     Malformed messages go to the ``quarantine`` table, or stop the job if it is ``strict``. An event
     whose username the dimension lacks waits, without holding up the others, and is looked up again by
     the wall ``clock`` as ``retry`` says. After its last miss it is written without a member.
+
+    With ``log``, the decoded events also go to a typed event log as they arrive, for the jobs that stream one.
     """
     step = _Enrichment(
         dimensions=StoredDimensions(spark, dimensions),
         outputs=outputs,
         quarantine=quarantine_table(spark, quarantine),
+        log=AppendTable(spark, log, schemas.EVENT_LOG) if log else None,
         waiting=KeyedTable(spark, f"{checkpoint}/waiting", WAITING_EVENT, ["msg_id"]),
         strict=strict,
         retry=retry,
@@ -87,6 +93,7 @@ class _Enrichment:
     dimensions: StoredDimensions
     outputs: Sequence[Output]
     quarantine: AppendTable
+    log: AppendTable | None
     waiting: KeyedTable
     strict: bool
     retry: Retry
@@ -100,8 +107,11 @@ class _Enrichment:
             return self._look_up(self.waiting.read(), memo) if is_due else []
 
         decoded, count = measured(decode(over_all_cores(messages, "msg_id"), self.strict), malformed=F.count("reason"))
-        writes = [self.quarantine.appending(malformed(decoded))] if count["malformed"] else []
+        set_aside = malformed(decoded).withColumn("received_day", arrival_day())
+        writes = [self.quarantine.appending(set_aside)] if count["malformed"] else []
         events = accepted(decoded)
+        if self.log:
+            writes.append(self.log.appending(events.withColumnsRenamed(schemas.EVENT_LOG_NAMES).hint("rebalance")))
         if not self.retry.times and next_look is None:
             return writes + deliver(self.dimensions.widen(events, for_reuse=len(self.outputs) > 1), self.outputs)
         return writes + self._look_up(events.unionByName(self.waiting.read(), allowMissingColumns=True), memo)
@@ -109,17 +119,19 @@ class _Enrichment:
     def _look_up(self, events: DataFrame, memo: Memo) -> list[Write]:
         """Deliver the events that are finished after a look at the dimensions, and let the others wait."""
         now = F.lit(self._now()).cast("bigint")
-        wide, outcome = measured(
-            self.dimensions.widen(events)
+        wide = (
+            self.dimensions.widen(events, for_reuse=True)
             .withColumn("first_look", F.coalesce("first_look", now))
-            .withColumn("next_look", self._next_look(now)),
-            finished=F.count_if(F.isnull("next_look")),
-            next_look=F.min("next_look"),
+            .withColumn("next_look", self._next_look(now))
         )
-        writes = deliver(wide.where("next_look IS NULL"), self.outputs) if outcome["finished"] else []
-        if outcome["next_look"] is not None or memo.get("next_look") is not None:
-            writes.append(self.waiting.replacing(wide.where("next_look IS NOT NULL")))
-        memo["next_look"] = outcome["next_look"]
+        # Only the few misses are stored. The outputs repeat the lookups, which are cheap unless they were kept.
+        outcome = Observation()
+        measures = F.count_if(F.isnull("next_look")).alias("finished"), F.min("next_look").alias("next_look")
+        misses = checkpointed(wide.select(*WAITING_EVENT).observe(outcome, *measures).where("next_look IS NOT NULL"))
+        writes = deliver(wide.where("next_look IS NULL"), self.outputs) if outcome.get["finished"] else []
+        if outcome.get["next_look"] is not None or memo.get("next_look") is not None:
+            writes.append(self.waiting.replacing(misses))
+        memo["next_look"] = outcome.get["next_look"]
         return writes
 
     def _next_look(self, now: Column) -> Column:
@@ -135,22 +147,11 @@ class _Enrichment:
         return round(self.clock() * 1_000_000)
 
 
-def event_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide events that the enrichment job writes for the raw topic.
-
-    The dimensions are complete before the stream starts, so no retry could turn a miss into a hit.
-    """
+def event_enrich_job(spark: SparkSession, data_dir: str, retry: Retry = QUICK_RETRY) -> DataFrame:
+    """The wide events that the enrichment job writes for the raw topic, once no event waits any more."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "enrichment")
-    output = WideFolder(f"{folder}/wide")
-    start_enrichment(
-        spark,
-        inputs.path("event_messages"),
-        store_dimensions(inputs, folder),
-        [output],
-        f"{folder}/quarantine",
-        f"{folder}/checkpoint",
-        start="earliest",
-        retry=NO_RETRY,
-        pace=DRAIN,
-    ).awaitTermination()
+    output, checkpoint = WideFolder(f"{folder}/wide"), f"{folder}/checkpoint"
+    job = inputs.path("event_messages"), store_dimensions(inputs, folder), [output], f"{folder}/quarantine", checkpoint
+    start_drain = partial(start_enrichment, spark, *job, start="earliest", retry=retry, pace=DRAIN)
+    drain_enrichment(spark, start_drain, checkpoint)
     return output.read(spark)

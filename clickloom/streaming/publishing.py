@@ -71,4 +71,4 @@ def wide_olap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     start_analytic_load(
         spark, source, dimensions, target, f"{folder}/rejects", f"{folder}/checkpoint", pace=DRAIN
     ).awaitTermination()
-    return analytic_table(spark, target).read()
+    return analytic_table(spark, target).read().drop("received_day")

@@ -1,16 +1,5 @@
-WITH wide AS (
-    SELECT w.* REPLACE (g.province AS gps_province, g.city AS gps_city, g.region AS gps_region)
-    FROM {{event_enrich_job}} w
-    LEFT JOIN {{point_cells}} cell ON cell.lat = w.lat AND cell.lng = w.lng
-    LEFT JOIN {{geo_area_load_job}} g ON g.geohash = reverse(cell.geohash)
-), too_long AS (
-    SELECT DISTINCT msg_id
-    FROM (SELECT msg_id, to_json(w) AS fields, unnest(json_keys(fields)) AS column_name FROM wide w)
-    JOIN {{text_limits}} USING (column_name)
-    WHERE strlen(fields ->> column_name) > limit_bytes
-)
 SELECT received_at::DATE AS received_day, count(*) AS messages, count(*) - count(w.msg_id) AS quarantined,
-       count(w.msg_id) AS published, count(w.msg_id) - count(t.msg_id) AS loaded, count(t.msg_id) AS rejected,
+       count(w.msg_id) AS published, count(*) FILTER (NOT too_long) AS loaded, count(*) FILTER (too_long) AS rejected,
        count(user_id) AS user_hits, count(gps_province) AS geo_hits, count(page_type) AS page_hits
-FROM event_messages m LEFT JOIN wide w ON w.msg_id = m.msg_id LEFT JOIN too_long t ON t.msg_id = m.msg_id
+FROM event_messages m LEFT JOIN {{warehouse_events}} w ON w.msg_id = m.msg_id
 GROUP BY received_day

@@ -1,27 +1,46 @@
-"""The whole warehouse: area load, member sync and event enrichment, and the reconciliation of its outputs."""
+"""The whole warehouse: area load, member sync and event enrichment, and SQL on what they have written."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.dimensions.arrival import DEFAULT_RETRY, NO_RETRY, Retry
-from clickloom.dimensions.stored import DimensionPaths
+from clickloom.dimensions.arrival import DEFAULT_RETRY, QUICK_RETRY, Retry
+from clickloom.dimensions.stored import DimensionPaths, StoredDimension
+from clickloom.dimensions.widening import GEO, PAGE, USER
+from clickloom.functions.clock import arrival_day
 from clickloom.jobs.geo import load_areas
-from clickloom.runtime import work_folder
-from clickloom.sinks.analytic import AnalyticOutput
+from clickloom.runtime import checkpointed, work_folder
+from clickloom.sinks.analytic import analytic_output, analytic_table
+from clickloom.sinks.statements import RunningStatement, run_statement
 from clickloom.sinks.topic import WideTopic
-from clickloom.sources.tables import Inputs, TableSource
+from clickloom.sources.replay import replay
+from clickloom.sources.tables import DatabaseTable, Inputs, TableSource
 from clickloom.sources.topics import StartPosition, Topic
-from clickloom.streaming.batches import CONTINUOUS, DRAIN, Pace, stop_between_batches
-from clickloom.streaming.enrichment import is_idle, quarantine_table, start_enrichment
+from clickloom.streaming.batches import CONTINUOUS, DRAIN, Pace, await_any, running
+from clickloom.streaming.enrichment import drain_enrichment, is_idle, quarantine_table, start_enrichment
 from clickloom.streaming.member_sync import start_member_sync
 
-_POLL_SECONDS = 0.2
+_HITS = {"user_hits": "user_id", "geo_hits": "gps_province", "page_hits": "page_type"}
+
+SEARCHES = """
+SELECT msg_id, user_id, gps_province, properties['keyword'] AS keyword
+FROM wide_view
+WHERE event_id = 'search' AND properties['keyword'] IS NOT NULL
+"""
+
+SEARCH_TOTALS = """
+SELECT gps_province, keyword, count(*) AS searches, count(DISTINCT user_id) AS members
+FROM search_events
+GROUP BY gps_province, keyword
+"""
 
 
 @dataclass(frozen=True)
@@ -41,27 +60,98 @@ class Sources:
         return cls(*map(inputs.path, names))
 
 
-class Warehouse:
-    """The three jobs with their dimensions, outputs and checkpoints below one folder.
+class StoredWarehouse:
+    """What a warehouse keeps below its folder, for any program to read, also while the warehouse runs.
 
-    Running it again on the same folder continues where it stopped.
+    The wide ``topic`` may be in Kafka instead, and the ``analytic`` table in a database. ``statements`` are
+    queries on the stream's ``wide_view``, each by the name of the table that collects its rows.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sources, folder: str, zone: str = "UTC"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        zone: str = "UTC",
+        pages: str | None = None,
+        topic: Topic | None = None,
+        analytic: TableSource | None = None,
+        statements: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.users, self.areas = USER.table(spark, f"{folder}/users"), GEO.table(spark, f"{folder}/areas")
+        self.pages = pages
+        self.topic = WideTopic(topic or f"{folder}/topic")
+        self.rejects = analytic_table(spark, f"{folder}/rejects")
+        self.analytic = analytic_output(analytic or f"{folder}/analytic", self.rejects.path, zone)
+        self.quarantine = quarantine_table(spark, f"{folder}/quarantine")
+        self.statements = {
+            name: RunningStatement(statement, f"{folder}/statements/{name}")
+            for name, statement in (statements or {}).items()
+        }
+        self.sync_checkpoint = f"{folder}/checkpoints/member-sync"
+        self.enrichment_checkpoint = f"{folder}/checkpoints/enrichment"
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a query on what has been written so far.
+
+        Its tables are users, areas, pages, topic, analytic, rejects, quarantine and those of the statements.
+        """
+        outputs = {"topic": self.topic, "analytic": self.analytic, **self.statements}
+        tables = {"users": self.users, "areas": self.areas, "rejects": self.rejects, "quarantine": self.quarantine}
+        if self.pages:
+            tables["pages"] = StoredDimension(self.spark, PAGE, self.pages)
+        readers = {name: table.read for name, table in tables.items()}
+        readers |= {name: partial(output.read, self.spark) for name, output in outputs.items()}
+        return run_statement(self.spark, statement, readers)
+
+    def reconcile(self, messages: DataFrame, days: tuple[date, date] | None = None) -> DataFrame:
+        """Per arrival day, or from a first to a last one, the input messages against the rows in each output.
+
+        When nothing is in flight, messages = quarantined + published and published = loaded + rejected.
+        Each output is counted by itself. Only Kafka and databases, which don't keep the day, need a join.
+        """
+        arrivals = messages.select("msg_id", arrival_day().alias("received_day"))
+
+        def tally(rows: DataFrame, **counted: str) -> DataFrame:
+            rows = rows if "received_day" in rows.columns else rows.join(arrivals, "msg_id", "left")
+            rows = rows.where(F.col("received_day").between(*days)) if days else rows
+            return rows.groupBy("received_day").agg(*(F.count(column).alias(name) for name, column in counted.items()))
+
+        tallies = [
+            tally(arrivals, messages="*"),
+            tally(self.quarantine.read(), quarantined="*"),
+            tally(self.topic.read(self.spark, _HITS.values()), published="*", **_HITS),
+            tally(self.analytic.read(self.spark), loaded="*"),
+            tally(self.rejects.read(), rejected="*"),
+        ]
+        counts = ["messages", "quarantined", "published", "loaded", "rejected", *_HITS]
+        return (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+            .groupBy("received_day")
+            .agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in counts))
+        )
+
+
+class Warehouse(StoredWarehouse):
+    """The three jobs that fill a warehouse. Running it again on the same folder continues where it stopped."""
+
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str, zone: str = "UTC", **outputs: Any):
+        super().__init__(spark, folder, zone, sources.pages, **outputs)
         self.sources = sources
-        self.dimensions = DimensionPaths(f"{folder}/users", f"{folder}/areas", sources.pages)
-        self.topic = WideTopic(f"{folder}/topic")
-        self.analytic = AnalyticOutput(f"{folder}/analytic", f"{folder}/rejects", zone)
-        self.quarantine = f"{folder}/quarantine"
-        self._sync_checkpoint = f"{folder}/checkpoints/member-sync"
-        self._enrichment_checkpoint = f"{folder}/checkpoints/enrichment"
-
-    def run_once(self) -> None:
-        """Run the jobs one after the other on all input that is there. No event can outrun the sync."""
+
+    def run_once(self, start: StartPosition = "earliest", retry: Retry = DEFAULT_RETRY, pace: Pace = DRAIN) -> None:
+        """Run the jobs one after the other on all input that is there."""
+        self.update_dimensions(pace)
+        self.enrich_waiting_messages(start, retry, pace)
+
+    def update_dimensions(self, pace: Pace = DRAIN) -> None:
+        """Load the areas and apply the member changes that are there."""
         self._load_areas()
-        self._start_sync(DRAIN).awaitTermination()
-        self._start_enrichment("earliest", NO_RETRY, DRAIN).awaitTermination()
+        self._start_sync(pace).awaitTermination()
+
+    def enrich_waiting_messages(self, start: StartPosition, retry: Retry, pace: Pace = DRAIN) -> None:
+        """Work off the raw topic, until no event waits for a retry."""
+        drain_enrichment(self.spark, partial(self._start_enrichment, start, retry, pace), self.enrichment_checkpoint)
 
     def run_live(
         self,
@@ -75,65 +165,33 @@ class Warehouse:
         With ``until_idle`` they stop once all input is processed and no event waits for a retry.
         """
         with self.live(start, retry, pace) as (sync, enrichment):
-            while not (sync.awaitTermination(_POLL_SECONDS) or enrichment.awaitTermination(_POLL_SECONDS)):
-                if until_idle and enrichment.lastProgress and is_idle(self.spark, self._enrichment_checkpoint):
-                    sync.processAllAvailable()
-                    return
 
-    @contextmanager
-    def live(self, start: StartPosition, retry: Retry, pace: Pace) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
-        """Load the areas, then keep the member sync and the enrichment running inside the block."""
-        self._load_areas()
-        with ExitStack() as running:
-            sync = self._start_sync(pace)
-            running.callback(stop_between_batches, sync)
-            enrichment = self._start_enrichment(start, retry, pace)
-            running.callback(stop_between_batches, enrichment)
-            yield sync, enrichment
+            def is_done() -> bool:
+                return until_idle and bool(enrichment.lastProgress) and is_idle(self.spark, self.enrichment_checkpoint)
 
-    def reconcile(self, messages: DataFrame) -> DataFrame:
-        """Per arrival day, the input messages against the rows found in each written output.
+            await_any([sync, enrichment], is_done)
+            sync.processAllAvailable()
 
-        When nothing is in flight, messages = quarantined + published and published = loaded + rejected.
-        """
-        tallies = [
-            messages.selectExpr("msg_id", "date(received_at) AS received_day", "1 AS messages"),
-            quarantine_table(self.spark, self.quarantine).read().selectExpr("msg_id", "1 AS quarantined"),
-            self.topic.read(self.spark).selectExpr(
-                "msg_id",
-                "1 AS published",
-                "int(user_id IS NOT NULL) AS user_hits",
-                "int(gps_province IS NOT NULL) AS geo_hits",
-                "int(page_type IS NOT NULL) AS page_hits",
-            ),
-            self.analytic.read(self.spark).selectExpr("msg_id", "1 AS loaded"),
-            self.analytic.read_rejects(self.spark).selectExpr("msg_id", "1 AS rejected"),
-        ]
-        counts = ["messages", "quarantined", "published", "loaded", "rejected", "user_hits", "geo_hits", "page_hits"]
-        sums = [F.sum(F.zeroifnull(name)).alias(name) for name in counts]
-        return (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
-            .groupBy("msg_id")
-            .agg(F.max("received_day").alias("received_day"), *sums)
-            .groupBy("received_day")
-            .agg(*sums)
-        )
+    def live(self, start: StartPosition, retry: Retry, pace: Pace) -> AbstractContextManager[list[StreamingQuery]]:
+        """Load the areas, then keep the member sync and the enrichment running inside the block."""
+        self._load_areas()
+        return running(partial(self._start_sync, pace), partial(self._start_enrichment, start, retry, pace))
 
     def _load_areas(self) -> None:
-        load_areas(self.spark, self.sources.areas, self.dimensions.areas, self.sources.initial_areas)
+        load_areas(self.spark, self.sources.areas, self.areas.path, self.sources.initial_areas)
 
     def _start_sync(self, pace: Pace) -> StreamingQuery:
         members, changes = self.sources.members, self.sources.member_changes
-        return start_member_sync(self.spark, members, changes, self.dimensions.users, self._sync_checkpoint, pace)
+        return start_member_sync(self.spark, members, changes, self.users.path, self.sync_checkpoint, pace)
 
     def _start_enrichment(self, start: StartPosition, retry: Retry, pace: Pace) -> StreamingQuery:
         return start_enrichment(
             self.spark,
             self.sources.messages,
-            self.dimensions,
-            [self.topic, self.analytic],
-            self.quarantine,
-            self._enrichment_checkpoint,
+            DimensionPaths(self.users.path, self.areas.path, self.sources.pages),
+            [self.topic, self.analytic, *self.statements.values()],
+            self.quarantine.path,
+            self.enrichment_checkpoint,
             start=start,
             retry=retry,
             pace=pace,
@@ -144,7 +202,7 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reconciliation after the three jobs have run in order, from raw inputs to all outputs."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse(spark, Sources.of(inputs), work_folder(spark, "warehouse"))
-    warehouse.run_once()
+    warehouse.run_once(retry=QUICK_RETRY)
     return warehouse.reconcile(inputs.messages())
 
 
@@ -158,3 +216,26 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, beat_seconds: float =
     warehouse = Warehouse(spark, Sources.of(inputs), work_folder(spark, "warehouse"))
     warehouse.run_live("earliest", Retry(delay_seconds=beat_seconds), Pace(beat_seconds), until_idle=True)
     return warehouse.reconcile(inputs.messages())
+
+
+def warehouse_database_job(spark: SparkSession, data_dir: str, table: DatabaseTable | None = None) -> DataFrame:
+    """The analytic table as read back from a database, after the warehouse has run on all its input.
+
+    Without a ``table``, that is a Derby database inside Spark's own process, which suits a single machine only.
+    """
+    table = table or DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "analytic")
+    warehouse = Warehouse(spark, Sources.of(Inputs(spark, data_dir)), work_folder(spark, "warehouse"), analytic=table)
+    warehouse.run_once(retry=QUICK_RETRY)
+    return warehouse.analytic.read(spark)
+
+
+def warehouse_sql_job(spark: SparkSession, data_dir: str, midway: datetime = datetime(2024, 3, 1)) -> DataFrame:
+    """Searches per province and keyword, by SQL on the stream and on its table, midway and at the end of a replay."""
+    inputs, folder = Inputs(spark, data_dir), work_folder(spark, "warehouse")
+    sources = replace(Sources.of(inputs), messages=f"{folder}/raw")
+    warehouse, answers = Warehouse(spark, sources, folder, statements={"search_events": SEARCHES}), []
+    warehouse.update_dimensions()
+    for _, stage in zip(replay(inputs.messages(), sources.messages, [midway]), ("midway", "final")):
+        warehouse.enrich_waiting_messages("earliest", QUICK_RETRY)
+        answers.append(checkpointed(warehouse.sql(SEARCH_TOTALS).select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.union, answers)

@@ -133,6 +133,8 @@ def _message(dice, row):
     renamed = {"eventid": "eventId", "eventtime": "eventTime"}
     sent = {renamed.get(name, name): value for name, value in row.items() if name not in ("msg_id", "received_at")}
     oddities = [{"eventTime": "12"}, {"eventTime": 1.5}, {"lat": ""}, {"properties": []}]
+    oddities += [{"eventId": "search", "properties": {"keyword": keyword}} for keyword in ("tea", "Tea ", "", None)]
+    oddities += [{"eventId": "pay", "properties": {"order_id": text, "amount": text}} for text in ("1.5", "2\n", "-3")]
     oddities += [{"Extra": True, "username": 5}]
     text = json.dumps(sent | dice.choice([{}] * 12 + oddities), indent=dice.choice([None, 1]))
     payload = dice.choice([text] * 30 + [None, " \n", text[:-1], text + "x", f"[{text}]", "{}"])

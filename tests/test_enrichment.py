@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickloom import schemas
-from clickloom.dimensions.arrival import NO_RETRY, Retry
+from clickloom.dimensions.arrival import NO_RETRY, QUICK_RETRY, Retry
 from clickloom.dimensions.stored import DimensionPaths
 from clickloom.dimensions.widening import USER
 from clickloom.sinks.outputs import Console, WideFolder
@@ -86,7 +86,7 @@ def test_a_malformed_message_stops_a_strict_job_and_is_quarantined_otherwise(spa
         job.run(strict=True)
     assert job.run() == {1: 1}
     quarantined = quarantine_table(job.spark, f"{job.folder}/quarantine").read()
-    assert tuples(quarantined) == [(2, at(0), "not_object", None, '{"username":')]
+    assert tuples(quarantined) == [(2, at(0), "not_object", None, '{"username":', at(0).date())]
 
 
 def test_a_dimension_with_a_repeated_key_stops_the_job(spark, tmp_path):
@@ -125,9 +125,9 @@ def test_a_warehouse_stopped_between_two_outputs_ends_without_gap_or_repeat(spar
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(Staged, "publish", stop_before_the_analytic_table)
-        warehouse.run_once()
+        warehouse.run_once(retry=QUICK_RETRY)
     assert warehouse.topic.read(spark).count() and not warehouse.analytic.read(spark).count()
-    warehouse.run_once()
+    warehouse.run_once(retry=QUICK_RETRY)
     assert_same_rows(warehouse.reconcile(inputs.messages()).toArrow(), sql_spec("warehouse_end_to_end"), awkward_dir)
 
 

@@ -12,13 +12,14 @@ from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import load_areas, restate_areas
 from clickloom.jobs.members import mirror_members, repair_user_misses
 from clickloom.jobs.quarantine import quarantine_messages, replay_quarantined
-from clickloom.sinks.analytic import analytic_table, faults
+from clickloom.sinks.analytic import AnalyticDatabase, AnalyticStore, analytic_table, faults
 from clickloom.sinks.outputs import WideFolder
 from clickloom.sources.tables import DatabaseTable, Inputs
 from clickloom.sources.topics import KafkaTopic, event_stream, kafka_messages, with_event_time
 from clickloom.specs import sql_spec
-from clickloom.storage.tables import store
-from tests.support import NOON, assert_same_rows, by_key, event, frame, message, millis, send, tuples
+from clickloom.storage.tables import store, store_by_day
+from clickloom.streaming.user_lookup import Answers
+from tests.support import NOON, assert_same_rows, by_key, event, frame, message, millis, send, tuples, write_inputs
 
 DAY = 24 * 3600
 
@@ -91,8 +92,8 @@ def test_merging_old_changes_again_leaves_the_member_mirror_as_it_is(spark, awkw
 def test_repair_and_restatement_touch_only_their_rows_and_can_be_repeated(spark, tmp_path):
     columns = {**schemas.pick(schemas.WIDE_EVENT, ["msg_id", "username", "user_id", *GEO.columns]), "geo_key": "string"}
     rows = [(1, "ann", None, "Old", "C", "", "k"), (2, "ann", 9, "P", "C", "", "same"), (3, "bob")]
-    flags = dict.fromkeys(["repaired", "restated"], F.lit(False))
-    events = store(frame(spark, columns, rows).withColumns(flags), str(tmp_path), ["msg_id"])
+    added = {"repaired": F.lit(False), "restated": F.lit(False), "day": F.expr("make_date(2024, 3, msg_id)")}
+    events = store_by_day(frame(spark, columns, rows).withColumns(added), str(tmp_path), "day")
     stored, loaded = (
         frame(spark, schemas.GEO_DIMENSION, [("k", (province, "C", "")), ("same", ("P", "C", ""))])
         for province in ("Old", "New")
@@ -105,12 +106,14 @@ def test_repair_and_restatement_touch_only_their_rows_and_can_be_repeated(spark,
         (2, 9, False, "P", False),
         (3, None, False, None, False),
     ]
+    assert events.versions("version=*/day=2024-03-03") == [1]
 
 
 def test_repairable_messages_are_replayed_once_and_the_others_stay_behind(spark, tmp_path):
     # The damaged payloads are made up for the test.
     repairs = {"{'username': 'a\"b', 'lat': 1.5}": '{"username":"a\\"b","lat":1.5}', '{"a":"\t"}': '{"a":"\\t"}'}
     hopeless = [None, "", '{"username":', "{'lat': 'north'}", "{} {}", "{},{}", "{} x", "[{},{}]", "1"]
+    hopeless += ['{"username":"a"}] {"username":"b"}', '{"username":"a"}],"items":[{"username":"b"}']
     rows = [(number, NOON, payload) for number, payload in enumerate([*repairs, *hopeless, "{}"])]
     quarantined = quarantine_messages(spark, send(tmp_path / "raw", schemas.MESSAGE, rows), f"{tmp_path}/quarantine")
     for _ in range(2):
@@ -128,6 +131,50 @@ def test_fitting_events_can_be_loaded_into_a_database(spark, command, dimension_
     assert tuples(rejected, "msg_id", "over_limit", "excess_bytes") == [(2, "event_id", 2)]
 
 
+def test_a_batch_that_is_delivered_again_adds_only_its_missing_rows_to_a_database(spark, in_memory_database, tmp_path):
+    output = AnalyticDatabase(DatabaseTable(in_memory_database, "wide"), f"{tmp_path}/rejects")
+    batch = frame(spark, {**schemas.WIDE_EVENT, **schemas.ARRIVAL}, [{"msg_id": msg_id} for msg_id in (1, 2, 2**50)])
+    for delivered in (batch.where("msg_id > 1"), batch, batch):
+        output.writes(delivered)
+    assert sorted(tuples(output.read(spark), "msg_id")) == [(1,), (2,), (2**50,)]
+
+
+def test_fitting_events_can_go_to_any_data_source(spark, tmp_path):
+    batch = frame(spark, {**schemas.WIDE_EVENT, **schemas.ARRIVAL}, [{"msg_id": 1}, {"event_id": "x" * 11}])
+    [rejected] = AnalyticStore("orc", {"path": f"{tmp_path}/store"}, f"{tmp_path}/rejects").writes(batch)
+    assert tuples(spark.read.orc(f"{tmp_path}/store"), "msg_id") == [(1,)] and rejected.rows.count() == 1
+
+
+def test_a_draining_user_lookup_writes_every_event(spark, command, tmp_path):
+    events = send(tmp_path / "events", schemas.EVENT_LOG, [event(1, username="ann"), event(2, username="nobody")])
+    snapshot = send(tmp_path / "members", schemas.MEMBER, [(7, "ann")])
+    changes = send(tmp_path / "changes", schemas.MEMBER_CHANGE, [])
+    places = f"--target {tmp_path}/answers --checkpoint {tmp_path}/checkpoint"
+    command(f"look-up-users --events {events} --snapshot {snapshot} --changes {changes} {places} --drain")
+    assert by_key(Answers(spark, f"{tmp_path}/answers").read(), "msg_id", "user_id") == {1: 7, 2: None}
+
+
+def test_a_warehouse_is_drained_from_its_latest_message_replayed_repaired_and_queried(command, tmp_path, capsys):
+    inputs, folder = write_inputs(tmp_path / "in"), f"{tmp_path}/warehouse"
+    tables = {"areas": "areas", "members": "members", "member-changes": "member_changes", "pages": "page_info"}
+    sources = " ".join(f"--{option} {inputs}/{name}.parquet" for option, name in tables.items())
+    drain = f"warehouse {sources} --messages {tmp_path}/raw --folder {folder} --drain --start latest --batch-bytes 9999"
+    # The single-quoted payload is made up for the test.
+    for messages in ([message(1)], [message(20), (300, NOON, "{'username': 'a'}")]):
+        send(tmp_path / "raw", schemas.MESSAGE, messages)
+        command(drain)
+    command(f"replay --quarantine {folder}/quarantine --topic {tmp_path}/raw/replayed")
+    command(f"{drain} --upkeep")
+    stored = " ".join(f"--{name} {folder}/{name}" for name in ("rejects", "users", "areas"))
+    command(f"repair --target {folder}/analytic {stored}")
+    command(f"warehouse-sql --folder {folder}", "SELECT sum(msg_id) FROM analytic")
+    assert " 320|" in capsys.readouterr().out
+
+
+def test_a_database_address_may_give_the_number_of_connections():
+    assert cli.table("jdbc:derby:x#areas?partitions=3") == DatabaseTable("jdbc:derby:x", "areas", partitions=3)
+
+
 def test_watching_prints_decoded_messages(command, tmp_path, capsys):
     source = send(tmp_path / "topic", schemas.MESSAGE, [message(1, eventId="watched")])
     command(f"watch --source {source} --checkpoint {tmp_path}/checkpoint --start earliest --drain")

@@ -29,5 +29,7 @@ def test_query_handles_empty_inputs(name, spark, tmp_path):
     rows = QUERIES[name](spark, write_inputs(tmp_path)).collect()
     if name == "olap_column_widths":
         assert [(row.filled, row.over_limit, row.max_bytes) for row in rows] == [(0, 0, None)] * 15
+    elif name == "warehouse_upkeep_job":
+        assert [row[1:] for row in rows] == [(0, None, None, 0, 0)] * 4
     else:
         assert rows == []

@@ -96,10 +96,7 @@ def jobs(dimensions=None, members=None):
         "user_visit_stream": Job(start_visits, rows_of(visits_table)),
         "order_payment_stream": Job(start_order_payments, rows_of(orders_table)),
         "topic_health_stream": Job(
-            partial(start_topic_health, start="earliest"),
-            rows_of(topic_health_table),
-            table="event_messages",
-            in_arrival_order=True,
+            partial(start_topic_health, start="earliest"), rows_of(topic_health_table), table="event_messages"
         ),
     }
 
