@@ -54,7 +54,7 @@ class Ftrl:
 
     alpha: float = 1.5
     beta: float = 0.1
-    l1: float = 2.0
+    l1: float = 3.0
     l2: float = 0.0
     epochs: int = 4
 
