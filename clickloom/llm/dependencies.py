@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.runtime import measured
+from clickloom.runtime import checkpointed, measured
 
 # Paths around a cycle double in every pass. They are cut off here, above the length of any true path.
 _LONGEST = 2**60
@@ -39,7 +39,8 @@ def _shortened(paths: DataFrame) -> DataFrame:
     settled, waiting = paths.where("needs IS NULL"), paths.where("needs IS NOT NULL")
     path, is_open = F.struct("needs", "steps", "ready"), F.col("needs").isNotNull()
     onward = F.array_compact(F.array(F.max(F.when(~is_open, path)), F.max(F.when(is_open, path))))
-    shortcuts = (
+    # Stored, so that Spark can split the join's partition for a node that very many others need.
+    shortcuts = checkpointed(
         paths.groupBy("node")
         .agg(onward.alias("onward"), F.count("needs").alias("open"))
         .where("open <= 1")

@@ -34,10 +34,11 @@ def link_tool_calls(log: DataFrame, tools: DataFrame) -> DataFrame:
     rows = log.select("conv_id", "turn", "role", "text", "call_id", "tool", "depends_on", call.alias("call"))
     keyed = rows.where("call IS NOT NULL")
     schemas = tools.groupBy("tool").agg(F.max("parameters").alias("parameters"), F.lit(True).alias("is_known"))
+    # Against a stored side, Spark splits the partition of a dominant id or tool; against an aggregate it can't.
     linked = (
-        keyed.join(_links(keyed).hint("shuffle_hash"), "call")
+        keyed.join(checkpointed(_links(keyed)).hint("shuffle_hash"), "call")
         .unionByName(rows.where("call IS NULL"), allowMissingColumns=True)
-        .join(schemas, "tool", "left")
+        .join(written(schemas), "tool", "left")
         .withColumn("arguments", F.when(is_call, F.try_parse_json("text")))
     )
     described = linked.select(
