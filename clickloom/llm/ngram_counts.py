@@ -1,9 +1,8 @@
 """For every token of a corpus, how often the n-grams that end with it occur in the training part.
 
 No count is pruned, so the table of counts is as large as the corpus and can be neither broadcast nor joined
-row by row at a bearable cost. Instead the corpus is cut into blocks. Each block sends its distinct n-grams,
-sorted and compressed, to the tasks that own their hash ranges. These sum them and answer with bare counts in
-the same order. However common an n-gram is, its owner sees it once per block.
+row by row at a bearable cost. Instead the corpus is cut into blocks, which exchange the counts of their
+distinct n-grams, one order at a time.
 """
 
 import math
@@ -15,22 +14,20 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import offsets_of
+from clickloom.llm.count_exchange import QUESTIONS, Exchange, Tally, answer_all, pack, totals_in, unpack
 from clickloom.llm.texts import NOT_SPACE, PORTION_BYTES, ROW_BYTES, Tokens, split_words, text_portions, utf8
 from clickloom.operators.skew import task_count
-from clickloom.runtime import checkpointed, measured
+from clickloom.runtime import checkpointed
 
 # The parts of a corpus. Training uses the last two, and mixture weights are tuned on the deleted one.
 UNSEEN, RETAINED, DELETED = range(3)
 
 _END = 1
 _BLOCKS = "block long, part int, doc_ids array<long>, tokens long, lengths binary, vocabulary binary, words binary"
-_QUESTIONS = "owner long, block long, part int, gaps binary, counts binary"
-_ANSWERS = "owner long, block long, part int, training binary, retained binary, distinct long"
 
 
 @dataclass(frozen=True)
@@ -64,20 +61,21 @@ class CountedCorpus:
 
     def map_all(self, work: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Work on every block, with the counts of all training documents."""
-        return self._map(F.lit(True), "training", work, schema)
+        return _map_blocks(self.blocks, self.answers, "training", work, schema)
 
     def map_deleted(self, work: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
         """Work on the blocks of the deleted part, with the counts of the retained part alone."""
-        return self._map(F.col("part") == DELETED, "retained", work, schema)
-
-    def _map(self, wanted: Column, counts: str, work: Callable[[CountedBlock], pa.Table], schema: str) -> DataFrame:
-        answers = self.answers.where(wanted).select("block", "size", "owner", F.col(counts).alias("counts"))
-        met = self.blocks.where(wanted).groupBy("block").cogroup(answers.groupBy("block"))
-        return met.applyInArrow(lambda block, answered: work(_counted_block(block, answered)), schema)
+        deleted = self.blocks.where(F.col("part") == DELETED)
+        return _map_blocks(deleted, self.answers.where("wants_retained"), "retained", work, schema)
 
 
 def count_ngrams(
-    documents: DataFrame, part: Column, order: int, block_bytes: int = 4 << 20, owner_tokens: int = 1_500_000
+    documents: DataFrame,
+    part: Column,
+    order: int,
+    block_bytes: int = 4 << 20,
+    owner_tokens: int = 1_500_000,
+    fanout: int = 8192,
 ) -> CountedCorpus:
     """Count the n-grams of up to ``order`` tokens for ``documents(doc_id, text)``, each in the given ``part``.
 
@@ -97,33 +95,22 @@ def count_ngrams(
     blocks = checkpointed(rows.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS))
     sums = blocks.select(totals(F.lit(True)), totals(F.col("part") != UNSEEN), totals(F.col("part") == RETAINED))
     everything, training, retained = (Totals(*numbers) for numbers in sums.first())
-    owners = max(task_count(documents.sparkSession), math.ceil(everything.tokens / owner_tokens))
+    exchange = Exchange(max(task_count(documents.sparkSession), math.ceil(everything.tokens / owner_tokens)), fanout)
 
     answers, distinct = [], []
     for size in range(1, order + 1):
-        questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, size, owners), _QUESTIONS)
-        answered = questions.groupBy("owner").applyInArrow(_answer, _ANSWERS).withColumn("size", F.lit(size))
-        answered, found = measured(answered, _checkpointed_without_shuffle, distinct=F.sum("distinct"))
-        answers.append(answered)
-        distinct.append(found["distinct"] or 0)
+        questions = blocks.drop("doc_ids").mapInArrow(partial(_ask, size, exchange), QUESTIONS)
+        answered, occurring = answer_all(questions, exchange)
+        answers.append(answered.withColumn("size", F.lit(size)))
+        distinct.append(occurring)
     return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, training, retained, distinct[0])
 
 
-def _checkpointed_without_shuffle(rows: DataFrame) -> DataFrame:
-    """The questions are many times larger than their answers, so their files are given up at once."""
-    kept = checkpointed(rows)
-    rows.rdd.cleanShuffleDependencies(blocking=True)
-    return kept
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers. Their bytes are grouped by significance first, since most high bytes are zero."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1)
-    return np.stack(planes, axis=1).view("<u8").ravel()
+def _map_blocks(
+    blocks: DataFrame, answers: DataFrame, counted: str, work: Callable[[CountedBlock], pa.Table], schema: str
+) -> DataFrame:
+    met = blocks.groupBy("block").cogroup(answers.select("sender", "target", "size", counted).groupBy("sender"))
+    return met.applyInArrow(lambda block, answered: work(_counted_block(block, answered, counted)), schema)
 
 
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,56 +136,29 @@ def _encode_block(rows: pa.RecordBatch) -> pa.RecordBatch:
         "part": rows["part"][:1],
         "doc_ids": pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"]),
         "tokens": [len(encoded)],
-        "lengths": [_pack(words.lengths + 1)],
-        "vocabulary": [_pack(encoded.dictionary.to_numpy())],
-        "words": [_pack(encoded.indices.to_numpy())],
+        "lengths": [pack(words.lengths + 1)],
+        "vocabulary": [pack(encoded.dictionary.to_numpy())],
+        "words": [pack(encoded.indices.to_numpy())],
     })
 
 
 def _decode_block(block: pa.RecordBatch | pa.Table) -> Tokens:
-    vocabulary, words, lengths = (_unpack(block[name][0]) for name in ("vocabulary", "words", "lengths"))
+    vocabulary, words, lengths = (unpack(block[name][0]) for name in ("vocabulary", "words", "lengths"))
     return Tokens(vocabulary[words.view(np.int64)], offsets_of(lengths))
 
 
-def _ask(size: int, owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block and owner, the gaps between the block's sorted n-grams in the owner's range, and their counts."""
+def _ask(size: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         ngrams, counts = np.unique(_decode_block(block).ngrams(size), return_counts=True)
-        owned_by = ((ngrams >> 32) * np.uint64(owners) >> 32).view(np.int64)
-        starts = np.flatnonzero(np.diff(owned_by, prepend=-1))
-        yield pa.record_batch({
-            "owner": owned_by[starts],
-            "block": pa.repeat(block["block"][0], len(starts)),
-            "part": pa.repeat(block["part"][0], len(starts)),
-            "gaps": [_pack(np.diff(own, prepend=np.uint64(0))) for own in np.split(ngrams, starts[1:])],
-            "counts": [_pack(own) for own in np.split(counts, starts[1:])],
-        })
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Sum one owner's n-grams. Its first answer also says how many of them occur in training."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"]]
-    lengths, parts = [len(ngrams) for ngrams in asked], questions["part"].to_numpy()
-    _, slots = np.unique(np.concatenate(asked), return_inverse=True)
-    counts, counted_in = np.concatenate([_unpack(own) for own in questions["counts"]]), np.repeat(parts, lengths)
-    training = np.bincount(slots, counts * (counted_in != UNSEEN))
-    retained = np.bincount(slots, counts * (counted_in == RETAINED))
-
-    by_question = np.split(slots, offsets_of(lengths)[1:-1])
-    for_tuning = [_pack(retained[own]) if part == DELETED else b"" for own, part in zip(by_question, parts)]
-    return pa.table({
-        **{name: questions[name] for name in ("owner", "block", "part")},
-        "training": [_pack(training[own]) for own in by_question],
-        "retained": for_tuning,
-        "distinct": np.pad([np.count_nonzero(training)], (0, len(parts) - 1)),
-    })
+        part = block["part"][0].as_py()
+        tally = Tally(ngrams, training=counts * (part != UNSEEN), retained=counts * (part == RETAINED))
+        yield from exchange.questions(block["block"][0].as_py(), tally, wants_retained=part == DELETED).to_batches()
 
 
-def _counted_block(block: pa.Table, answers: pa.Table) -> CountedBlock:
+def _counted_block(block: pa.Table, answers: pa.Table, counted: str) -> CountedBlock:
     """Spread the answers, which follow the order of the sorted n-grams, over the block's tokens."""
     tokens, counts = _decode_block(block), []
     for size in range(1, pc.max(answers["size"]).as_py() + 1):
-        packed = answers.filter(pc.equal(answers["size"], size)).sort_by("owner")["counts"]
         _, slots = np.unique(tokens.ngrams(size), return_inverse=True)
-        counts.append(np.concatenate([_unpack(own) for own in packed]).astype(np.float64)[slots])
+        counts.append(totals_in(answers.filter(pc.equal(answers["size"], size)), counted)[slots])
     return CountedBlock(block["part"][0].as_py(), block["doc_ids"][0].values, tokens.offsets, counts)

@@ -43,19 +43,20 @@ class Counts:
         return [1 / (vocabulary + 1), *(self.ngrams[ngram] / max(1, self.contexts[ngram[:-1]]) for ngram in event)]
 
 
-def counted(spark, rows):
+def counted(spark, rows, fanout=100):
     """The corpus in many small blocks. The remainder of a row's id decides its part."""
     part = F.expr("pmod(nvl(doc_id, 0), 3)")
-    return count_ngrams(documents(spark, rows), part, order=3, block_bytes=4000, owner_tokens=5000)
+    return count_ngrams(documents(spark, rows), part, order=3, block_bytes=4000, owner_tokens=5000, fanout=fanout)
 
 
 def texts_in(rows, *parts):
     return [text for doc_id, text in rows if (doc_id or 0) % 3 in parts]
 
 
-def test_scores_equal_those_from_plain_counts(spark):
+@pytest.mark.parametrize("fanout", [100, 3], ids=["direct", "through relays"])
+def test_scores_equal_those_from_plain_counts(spark, fanout):
     rows = [(number, chained_text(number)) for number in range(300)] + ODD_DOCUMENTS
-    corpus, counts = counted(spark, rows), Counts(texts_in(rows, RETAINED, DELETED))
+    corpus, counts = counted(spark, rows, fanout), Counts(texts_in(rows, RETAINED, DELETED))
     weights, total, vocabulary = learn_weights(corpus), counts.contexts[()], counts.vocabulary
 
     def scores(doc_id, own):
