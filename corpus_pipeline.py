@@ -26,8 +26,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``docs`` name."""
-    return keep_languages(docs, train_language_id(docs))
+    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``docs`` name.
+
+    If they name none, there is nothing to judge by and nothing is dropped.
+    """
+    model = train_language_id(docs)
+    return keep_languages(docs, model) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

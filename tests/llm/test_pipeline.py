@@ -1,6 +1,6 @@
 """The stages together, on documents with one planted case for each. The insult is made up for the tests."""
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, remove_unidentified, run
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, write_table
 from tests.support import tuples
 
@@ -34,5 +34,10 @@ def test_only_clean_documents_are_packed(spark, tmp_path):
     assert sorted(tuples(packed, "doc_id", "piece")) == [(doc_id, 0) for doc_id, _ in CLEAN]
 
 
+def test_documents_that_name_no_language_all_stay(spark, tmp_path):
+    docs = documents(spark, CLEAN + ODD_DOCUMENTS)
+    assert tuples(remove_unidentified(spark, docs, str(tmp_path))) == tuples(docs)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert run(spark, write_corpus(spark, tmp_path, [])).isEmpty()
