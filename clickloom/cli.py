@@ -26,7 +26,7 @@ from clickloom.jobs.daily_traffic import load_arrival_days
 from clickloom.jobs.geo import export_areas, load_areas
 from clickloom.jobs.quarantine import quarantine_messages, replay_quarantined
 from clickloom.jobs.repairs import erase_members, repair_analytic
-from clickloom.jobs.upkeep import keep_up
+from clickloom.jobs.upkeep import keep_up, live_with_upkeep
 from clickloom.plans.wide import wide_events
 from clickloom.queries import QUERIES
 from clickloom.runtime import build_session
@@ -86,7 +86,7 @@ def build_parser() -> ArgumentParser:
     sources = {"areas": table, "members": table, "member_changes": topic, "messages": topic, "pages": str}
     whole = command("warehouse", run_warehouse, _warehouse, _initial, _zone, _pace, _retry, **sources, folder=str)
     whole.add_argument("--start", choices=_STARTS, help="where a first start begins; earliest only if draining")
-    whole.add_argument("--upkeep", action="store_true", help="merge and clear files when the run ends")
+    whole.add_argument("--upkeep", type=float, metavar="SECONDS", help="merge and clear files so often, or on draining")
     places = dict.fromkeys(["log", "quarantine", "target"], str)
     command("live-sales", run_live_sales, _dimensions, _stream, _start, _retry, source=topic, topic=topic, **places)
 
@@ -181,17 +181,20 @@ def run_warehouse(
     start: StartPosition | None,
     retry: Retry,
     pace: Pace,
-    upkeep: bool,
+    upkeep: float | None,
     **sources: Any,
 ) -> None:
     """Run area load, member sync and enrichment together. Draining runs them in turn on the input that is there."""
     warehouse = Warehouse(spark, Sources(initial_areas=sources.pop("initial"), **sources), folder, zone, **outputs)
     if pace.drain:
         warehouse.run_once(start or "earliest", retry, pace)
+        if upkeep:
+            keep_up(warehouse)
+    elif upkeep:
+        for outcome in live_with_upkeep(warehouse, upkeep, start or "latest", retry, pace):
+            logging.getLogger(__name__).info("Files before and after upkeep: %s", outcome.files)
     else:
         warehouse.run_live(start or "latest", retry, pace)
-    if upkeep:
-        keep_up(warehouse)
 
 
 def run_upkeep(spark: SparkSession, folder: str, outputs: dict[str, Any]) -> None:

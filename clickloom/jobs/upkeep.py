@@ -1,19 +1,22 @@
 """Merge the small files that a running warehouse leaves, and clear what that supersedes."""
 
 import logging
+import time
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.dimensions.arrival import QUICK_RETRY
+from clickloom.dimensions.arrival import DEFAULT_RETRY, QUICK_RETRY, Retry
 from clickloom.runtime import in_parallel, work_folder
 from clickloom.sources.replay import replay
 from clickloom.sources.tables import Inputs
+from clickloom.sources.topics import StartPosition
 from clickloom.storage.pruning import days_of
 from clickloom.storage.tables import AppendTable, commit, keyed_tables_in
-from clickloom.streaming.batches import Journal
+from clickloom.streaming.batches import CONTINUOUS, Journal, Pace, await_any
 from clickloom.streaming.warehouse import Sources, StoredWarehouse, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -52,7 +55,7 @@ def keep_up(warehouse: StoredWarehouse) -> Upkeep:
 
     No row changes, and a stop at any point leaves every table whole. Only what this run of the program wrote
     is removed; the rest is logged and returned, for a retention tool. A stream that is reading a layer just as
-    it goes has to be restarted, so call this between runs or at a quiet moment.
+    it goes has to be restarted, which ``live_with_upkeep`` avoids.
     """
     spark, outputs = warehouse.spark, stored_outputs(warehouse)
     files = dict(zip(outputs, in_parallel(spark, merge_small_files, outputs.values())))
@@ -65,6 +68,22 @@ def keep_up(warehouse: StoredWarehouse) -> Upkeep:
     return Upkeep(files, left)
 
 
+def live_with_upkeep(
+    warehouse: Warehouse,
+    every_seconds: float,
+    start: StartPosition = "latest",
+    retry: Retry = DEFAULT_RETRY,
+    pace: Pace = CONTINUOUS,
+) -> Iterator[Upkeep]:
+    """Run a warehouse live, and pause its streams at intervals for an upkeep, whose outcome is then given."""
+    while True:
+        with warehouse.live(start, retry, pace) as queries:
+            due = time.monotonic() + every_seconds
+            if not await_any(queries, lambda: time.monotonic() >= due):
+                return
+        yield keep_up(warehouse)
+
+
 def warehouse_upkeep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output's rows and files after the raw topic was replayed in two shares, each followed by upkeep."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "warehouse")

@@ -23,10 +23,14 @@ _LIST_LENGTH = 10
 
 def covering(wanted: Sized, column: str) -> Column:
     """A condition that holds at least for the wanted values of a column: each of a few, or the range of many."""
-    values = wanted.rows.select(column).dropna()
-    if wanted.count > _MAX_VALUES:
-        return F.isnull(column) | F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
-    listed = sorted({value for (value,) in values.collect()})
+    values, are_many = wanted.rows.select(column), wanted.count > _MAX_VALUES
+    if are_many:
+        values = values.agg(F.explode(F.array(F.min(column), F.max(column))))
+    listed = sorted({value for (value,) in values.collect()} - {None})
+    if not all(map(_is_exact_literal, listed)):
+        return F.lit(True)
+    if are_many and listed:
+        return F.isnull(column) | F.col(column).between(listed[0], listed[-1])
     lists = (listed[start : start + _LIST_LENGTH] for start in range(0, len(listed), _LIST_LENGTH))
     return reduce(operator.or_, map(F.col(column).isin, lists), F.isnull(column))
 
@@ -53,3 +57,8 @@ def days_of(rows: DataFrame, column: str) -> list[date | None]:
 def on_days(column: str, days: Sequence[date | None]) -> Column:
     """True on the given days, of which null may be one."""
     return F.col(column).isin([day for day in days if day]) | (F.isnull(column) & F.lit(None in days))
+
+
+def _is_exact_literal(value: object) -> bool:
+    """Timestamps and invalid UTF-8 don't come back from Python as they went."""
+    return "\ufffd" not in value if isinstance(value, str) else type(value) in (int, date)

@@ -129,10 +129,12 @@ def running(*starts: Callable[[], StreamingQuery]) -> Iterator[list[StreamingQue
         yield queries
 
 
-def await_any(queries: Sequence[StreamingQuery], is_done: Callable[[], bool] = lambda: False) -> None:
-    """Wait until one of the queries ends or the work is done. The failure of a query is raised."""
-    while not (any(query.awaitTermination(_POLL_SECONDS) for query in queries) or is_done()):
-        continue
+def await_any(queries: Sequence[StreamingQuery], is_done: Callable[[], bool] = lambda: False) -> bool:
+    """Wait until the work is done, which gives true, or one of the queries ends. A query's failure is raised."""
+    while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+        if is_done():
+            return True
+    return False
 
 
 def stop_between_batches(query: StreamingQuery, patience_seconds: float = 30) -> None:

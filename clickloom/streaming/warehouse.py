@@ -169,8 +169,8 @@ class Warehouse(StoredWarehouse):
             def is_done() -> bool:
                 return until_idle and bool(enrichment.lastProgress) and is_idle(self.spark, self.enrichment_checkpoint)
 
-            await_any([sync, enrichment], is_done)
-            sync.processAllAvailable()
+            if await_any([sync, enrichment], is_done):
+                sync.processAllAvailable()
 
     def live(self, start: StartPosition, retry: Retry, pace: Pace) -> AbstractContextManager[list[StreamingQuery]]:
         """Load the areas, then keep the member sync and the enrichment running inside the block."""

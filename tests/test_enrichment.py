@@ -69,6 +69,14 @@ def test_a_dimension_too_large_to_broadcast_is_read_with_its_updates(cramped, tm
     assert job.run(retry=NO_RETRY) == {1: 3, 2: 2, 3: None}
 
 
+def test_a_backlog_is_drained_in_bounded_batches(spark, tmp_path):
+    job = Enrichment(spark, tmp_path)
+    for msg_id in range(3):
+        job.send(message(msg_id))
+    assert job.run(pace=Pace(drain=True, batch_bytes=1)).keys() == {0, 1, 2}
+    assert len(list(tmp_path.glob("wide/version=*"))) == 3
+
+
 def test_latest_skips_only_what_the_topic_held_at_the_first_start(spark, tmp_path):
     job = Enrichment(spark, tmp_path)
     job.send(message(1))

@@ -164,7 +164,7 @@ def test_a_warehouse_is_drained_from_its_latest_message_replayed_repaired_and_qu
         send(tmp_path / "raw", schemas.MESSAGE, messages)
         command(drain)
     command(f"replay --quarantine {folder}/quarantine --topic {tmp_path}/raw/replayed")
-    command(f"{drain} --upkeep")
+    command(f"{drain} --upkeep 60")
     stored = " ".join(f"--{name} {folder}/{name}" for name in ("rejects", "users", "areas"))
     command(f"repair --target {folder}/analytic {stored}")
     command(f"warehouse-sql --folder {folder}", "SELECT sum(msg_id) FROM analytic")

@@ -6,6 +6,7 @@ All members and messages are made up for the tests.
 import shutil
 from dataclasses import replace
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 import pytest
@@ -13,13 +14,13 @@ import pytest
 from clickloom import schemas
 from clickloom.dimensions.arrival import NO_RETRY
 from clickloom.jobs.repairs import erase_members, repair_analytic
-from clickloom.jobs.upkeep import keep_up, warehouse_upkeep_job
+from clickloom.jobs.upkeep import keep_up, live_with_upkeep, warehouse_upkeep_job
 from clickloom.sinks.analytic import AnalyticOutput, analytic_table
 from clickloom.sinks.statements import RunningStatement
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import Inputs
 from clickloom.storage.tables import Staged, commit
-from clickloom.streaming.batches import DRAIN
+from clickloom.streaming.batches import DRAIN, Pace
 from clickloom.streaming.sales import run_live_sales, sales_table, start_sales
 from clickloom.streaming.traffic import page_traffic_table, start_page_traffic
 from clickloom.streaming.warehouse import Sources, StoredWarehouse, Warehouse
@@ -85,6 +86,19 @@ def test_upkeep_only_lists_what_another_run_wrote(spark, tmp_path):
     assert tuples(inherited.topic.read(spark), "msg_id") == [(1,), (2,)]
 
 
+def test_a_live_warehouse_goes_on_after_each_upkeep(spark, awkward_dir, tmp_path):
+    raw = send(tmp_path / "raw", schemas.MESSAGE, [message(0)])
+    warehouse, sent = Warehouse(spark, replace(Sources.of(Inputs(spark, awkward_dir)), messages=raw), str(tmp_path)), 1
+    for upkeep in islice(live_with_upkeep(warehouse, 20, "earliest", NO_RETRY, Pace(1)), 15):
+        if upkeep.files["topic"] == (2, 1):
+            break
+        if upkeep.files["topic"] == (1, 1) and sent == 1:
+            send(raw, schemas.MESSAGE, [message(sent)])
+            sent += 1
+    assert tuples(warehouse.topic.read(spark), "msg_id") == [(0,), (1,)]
+    assert len(list(tmp_path.glob("topic/version=*/*/*.parquet"))) == 1
+
+
 def test_upkeep_alters_no_count(spark, awkward_dir):
     found = {row.stored_in: row for row in warehouse_upkeep_job(spark, awkward_dir).collect()}
     stated = "SELECT sum(quarantined), sum(published), sum(loaded), sum(rejected) FROM {days}"
