@@ -9,13 +9,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from clickloom.dimensions.stored import store_dimensions
 from clickloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from clickloom.runtime import SESSION_SETTINGS
 from clickloom.sources.tables import Inputs
+from clickloom.storage.tables import Write
 from tests.awkward import awkward_tables
-from tests.support import write_inputs
+from tests.support import plan_of, write_inputs
 
 SHARED = ("spark", "cramped", "many_tasks", "small_dir", "large_dir", "awkward", "awkward_dir", "dimensions")
 
@@ -99,8 +101,26 @@ def dimensions(spark, awkward_dir, tmp_path_factory):
     return store_dimensions(Inputs(spark, awkward_dir), str(tmp_path_factory.mktemp("dimensions")))
 
 
+@pytest.fixture(scope="session")
+def checked_plans():
+    """Make every table write and checkpoint, in any job, fail if its plan pairs all rows or runs Python row by row."""
+
+    def checking(method, rows_of):
+        def checked(self, *arguments):
+            plan = plan_of(rows_of(self))
+            assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+            return method(self, *arguments)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Write, "stage", checking(Write.stage, lambda write: write.rows))
+        patch.setattr(DataFrame, "checkpoint", checking(DataFrame.checkpoint, lambda rows: rows))
+        yield
+
+
 @pytest.fixture(scope="session", autouse=True)
-def started_tests(request, tmp_path_factory):
+def started_tests(request, tmp_path_factory, checked_plans):
     """Start the selected tests that take only parameters, shared fixtures and a folder of their own."""
 
     def value_of(argument):
