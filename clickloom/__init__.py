@@ -4,4 +4,4 @@ Raw click events are decoded, widened with their member, area and page, and writ
 topic and a day-partitioned analytic table. The README lists the jobs and reports.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
