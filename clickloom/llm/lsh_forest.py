@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.sizing import sized
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import checkpointed
 
 # A larger region is dealt into pieces of about this many texts, each for a task of its own.
@@ -57,7 +57,7 @@ class Forest:
         return self.hashes * similarity - 5 * math.sqrt(self.hashes * similarity * (1 - similarity))
 
 
-def forest_candidates(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+def forest_candidates(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, Sized]:
     """The candidates among ``nodes(node, signature)``, and the ``node`` of each that lies in a crowded region.
 
     Candidates are distinct rows ``a, b, agreement, crowded``. A region that fits one leaf gives all its pairs.
@@ -84,7 +84,7 @@ def forest_candidates(nodes: DataFrame, forest: Forest) -> tuple[DataFrame, Data
         .groupBy("a", "b")
         .agg(F.max("agreement").alias("agreement"), F.every("crowded").alias("crowded"))
     )
-    return checkpointed(candidates), members.where(F.col("count") > forest.leaf_rows).select("node").distinct()
+    return sized(candidates).rows, sized(members.where(F.col("count") > forest.leaf_rows).select("node").distinct())
 
 
 def _whole_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -16,7 +16,7 @@ from clickloom.llm.texts import text_digest
 from clickloom.operators.components import with_components
 from clickloom.operators.lookup import lookup
 from clickloom.operators.ranking import top_per_key
-from clickloom.operators.sizing import sized
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import checkpointed
 
 _LIKELIEST = 2
@@ -43,12 +43,12 @@ def duplicate_groups(documents: DataFrame, shingle_words: int = 5, forest: Fores
         .groupBy("digest", "signature")
         .agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    grouped = checkpointed(
+    grouped = sized(
         nodes.drop("signature")
-        .join(_components(documents, nodes, shingle_words, forest), "node", "left")
+        .join(_components(documents, nodes, shingle_words, forest).for_join, "node", "left")
         .where("component IS NOT NULL OR copies > 1")
         .select("doc_id", "digest", F.coalesce("component", "node").alias("component"))
-    )
+    ).rows
 
     itself = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     leaders = sized(grouped.groupBy("component").agg(F.min(itself).alias("leader")))
@@ -71,48 +71,49 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, forest: F
     return rows_not_named(documents, surplus).union(repeated_leaders)
 
 
-def _components(documents: DataFrame, nodes: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
+def _components(documents: DataFrame, nodes: DataFrame, shingle_words: int, forest: Forest) -> Sized:
     """``node, component`` for the nodes that may have a link. Only their shingle sets are ever stored."""
     candidates, crowded = forest_candidates(nodes, forest)
-    involved = checkpointed(nodes.drop("signature").join(_ends(candidates).union(crowded), "node", "left_semi"))
+    involved = sized(_ends(candidates).union(crowded.rows).distinct())
+    names = sized(nodes.join(involved.for_join, "node").select("node", "doc_id", "digest"))
     sets = checkpointed(
-        rows_named(documents, involved)
+        rows_named(documents, names.rows)
         .select(text_digest("text").alias("digest"), "text")
         .dropDuplicates(["digest"])
-        .join(involved, "digest")
+        .join(names.select("digest", "node").for_join, "digest")
         .select("node", shingle_set("text", shingle_words).alias("shingles"))
     )
 
     from_each_end = candidates.withColumn("node", F.explode(F.array("a", "b")))
     likeliest = top_per_key(from_each_end, ["node"], [F.desc("agreement"), "a", "b"], _LIKELIEST, "rank")
-    links = _confirmed(likeliest, sets, forest.percent)
-    groups = checkpointed(with_components(involved.select("node"), "node", links))
-
-    undecided = (
-        candidates.where("NOT crowded")
-        .join(groups.selectExpr("node AS a", "component AS group_a"), "a")
-        .join(groups.selectExpr("node AS b", "component AS group_b"), "b")
-        .where("group_a <> group_b")
-        .select("a", "b")
-    )
-    crowds = sets.join(sized(groups.join(crowded, "node")).for_join, "node")
-    bridges = _confirmed(undecided.union(possible_bridges(crowds, forest.percent)), sets, forest.percent)
-    return with_components(involved.select("node"), "node", bridges.union(groups.select("node", "component")))
+    groups = sized(with_components(involved.rows, "node", _confirmed(likeliest, sets, forest.percent)))
+
+    undecided = _across_groups(candidates.where("NOT crowded"), groups).select("a", "b")
+    if crowded.count:
+        crowds = sets.join(crowded.for_join, "node").join(groups.for_join, "node")
+        undecided = undecided.union(possible_bridges(crowds, forest.percent))
+    bridges = _across_groups(_confirmed(undecided, sets, forest.percent), groups).select("group_a", "group_b")
+    merged = with_components(groups.rows.withColumnRenamed("component", "group"), "group", bridges.toDF("a", "b"))
+    return groups.with_rows(merged.select("node", "component"))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return pairs.select(F.explode(F.array("a", "b")).alias("node"))
+
+
+def _across_groups(pairs: DataFrame, groups: Sized) -> DataFrame:
+    """The pairs whose ends lie in different groups, with those as ``group_a`` and ``group_b``."""
+    for end in "ab":
+        of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        pairs = pairs.join(of_end.for_join, end)
+    return pairs.where("group_a <> group_b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
-    pairs = checkpointed(pairs.select("a", "b").distinct())
-    needed = sets.join(sized(_ends(pairs)).for_join, "node", "left_semi")
-    sizes = F.size("first.shingles").cast("long") + F.size("second.shingles")
-    common = F.size(F.array_intersect("first.shingles", "second.shingles")).cast("long")
-    return (
-        pairs.join(needed.alias("first"), F.col("a") == F.col("first.node"))
-        .join(needed.alias("second"), F.col("b") == F.col("second.node"))
-        .where((100 + percent) * common >= percent * sizes)
-        .select("a", "b")
-    )
+    distinct = sized(pairs.select("a", "b").distinct())
+    firsts = sets.toDF("a", "first").join(distinct.for_join, "a")
+    seconds = sets.toDF("b", "second").join(distinct.select("b").for_join, "b", "left_semi")
+    sizes = F.size("first").cast("long") + F.size("second")
+    common = F.size(F.array_intersect("first", "second")).cast("long")
+    return firsts.join(seconds.hint("merge"), "b").where((100 + percent) * common >= percent * sizes).select("a", "b")

@@ -1,9 +1,16 @@
-"""Every pair of sets that could still join two components, by prefix and position filters (Xiao et al., WWW 2008)."""
+"""Every pair of sets that could still join two components, by exact filters.
+
+They are the prefix and position filters (Xiao et al., WWW 2008) and the bitmap filter (Sandes, Teodoro and
+Melo, 2017).
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.runtime import checkpointed
+from clickloom.operators.lookup import lookup
+from clickloom.operators.sizing import sized
+
+_BITMAP_WORDS = 16
 
 
 def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
@@ -14,20 +21,10 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
     Passages that many sets share come last and so reach nothing. Within a shingle's list, only entries
     outside its largest component look for partners, so a group that is connected already costs no pairs.
     """
-    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = entries.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    prefixes = checkpointed(
-        entries.join(shared, "shingle")
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-        .where(f"100 * remaining >= {percent}L * size")
-        .withColumn("reach", F.expr(f"{100 + percent} * remaining div {percent} - size"))
-        .drop("count", "remaining")
-    )
-
+    prefixes = sized(_prefixes(sets, percent)).rows
     extremes = [F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest")]
     largest = F.max_by("component", F.struct("members", "component"))
-    lists = (
+    lists = sized(
         prefixes.withColumnsRenamed({"size": "smallest", "reach": "furthest"})
         .groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), *extremes)
@@ -35,12 +32,34 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
         .agg(largest.alias("main"), F.count("*").alias("parts"), *extremes)
         .where("parts > 1")
     )
-    hopeful = checkpointed(prefixes.join(lists, "shingle").where("reach >= smallest AND size <= furthest"))
+    hopeful = lookup(prefixes, lists, "shingle", spread_by="node").where("reach >= smallest AND size <= furthest")
+    differing = " + ".join(f"bit_count(stray.bitmap[{word}] ^ other.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     return (
-        hopeful.where("component <> main")
-        .alias("stray")
-        .join(hopeful.alias("other"), "shingle")
+        hopeful.alias("other")
+        .join(sized(hopeful.where("component <> main")).for_join.alias("stray"), "shingle")
         .where("stray.component <> other.component AND stray.size <= other.reach AND other.size <= stray.reach")
+        .where(f"{100 + percent}L * ({differing}) <= {100 - percent}L * (stray.size + other.size)")
         .selectExpr("least(stray.node, other.node) AS a", "greatest(stray.node, other.node) AS b")
-        .distinct()
+    )
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """An entry for each shingle at which a set may first meet a similar one.
+
+    Each shingle flips one bit of its set's ``bitmap``, so two sets differ in at least as many shingles as bits.
+    """
+    entries = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    own_word, bit = F.pmod(F.shiftright("shingle", 6), _BITMAP_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+    words = (F.bit_xor(F.when(own_word == word, bit).otherwise(0)) for word in range(_BITMAP_WORDS))
+    bitmaps = entries.groupBy("node").agg(F.array(*words).alias("bitmap"))
+    shared = sized(entries.groupBy("shingle").count().where("count > 1"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    return (
+        lookup(entries, shared, "shingle", spread_by="node")
+        .where("count > 1")
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .where(f"100 * remaining >= {percent}L * size")
+        .withColumn("reach", F.expr(f"{100 + percent} * remaining div {percent} - size"))
+        .drop("count", "remaining")
+        .join(bitmaps, "node")
     )

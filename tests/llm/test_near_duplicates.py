@@ -63,7 +63,7 @@ def test_a_crowd_gives_only_a_few_candidates_per_text(spark):
     signature = minhash("text", 5, forest.hashes)["signature"]
     nodes = documents(spark, rows).select("doc_id", signature).toDF("node", "signature")
     candidates, crowded = forest_candidates(nodes, forest)
-    assert crowded.count() == len(rows) and candidates.count() < 60 * len(rows)
+    assert crowded.count == len(rows) and candidates.count() < 60 * len(rows)
 
 
 def test_the_exact_filter_keeps_every_similar_pair_across_components(spark):
