@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     """Bytes up to which rows may be broadcast; negative if the session has turned broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_default_broadcast_bytes(spark.sparkContext))))
+
+
+@cache
+def _default_broadcast_bytes(context: SparkContext) -> int:
+    """Broadcasts are built in the session's own JVM, several at once and each at a multiple of its size."""
+    return min(DEFAULT_BROADCAST_BYTES, context._jvm.java.lang.Runtime.getRuntime().maxMemory() // 16)
 
 
 @dataclass(frozen=True)
