@@ -5,6 +5,8 @@ the last return rows of their input with all its columns. Null, empty and very l
 ids and empty tables pass through every stage as its docstring says.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from clickloom.llm.near_duplicates import drop_near_duplicates
 from clickloom.llm.queries import read_corpus_table, sequence_layout
 from clickloom.llm.toxicity import drop_toxic, train_toxicity
 from clickloom.operators.skew import over_all_cores
-from clickloom.runtime import written
+from clickloom.runtime import build_session, written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, over_all_cores(docs, "doc_id"), sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("inputs", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.inputs).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
