@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import mix, offsets_of
+from clickloom.operators.skew import task_count
 from clickloom.runtime import checkpointed, measured
 
 _ADDRESS = ["sender", "target", "wants_retained"]
-QUESTIONS = "sender long, target long, wants_retained boolean, gaps binary, training binary, retained binary"
-_ANSWERS = "sender long, target long, wants_retained boolean, training binary, retained binary, occurring long"
+QUESTIONS = "sender long, target int, wants_retained boolean, gaps binary, training binary, retained binary"
+_ANSWERS = "sender long, target int, wants_retained boolean, training binary, retained binary, occurring long"
 
 
 class Tally(NamedTuple):
@@ -51,10 +52,11 @@ class Exchange:
         span = self.spans[hop]
         ranges = ((tally.keys >> 32) * np.uint64(self.owners) >> 32).view(np.int64) // span
         starts = np.flatnonzero(np.diff(ranges, prepend=-1))
+        relay = int(mix(np.array([sender], np.uint64))[0]) % span
         keys, training, retained = (np.split(column, starts[1:]) for column in tally)
         return pa.table({
             "sender": pa.repeat(sender, len(starts)),
-            "target": ranges[starts] * span + int(mix(np.array([sender], np.uint64))[0]) % span,
+            "target": pa.array(ranges[starts] * span + relay, pa.int32()),
             "wants_retained": pa.repeat(wants_retained, len(starts)),
             "gaps": [pack(np.diff(own, prepend=np.uint64(0))) for own in keys],
             "training": [pack(own) for own in training],
@@ -65,7 +67,9 @@ class Exchange:
 def answer_all(questions: DataFrame, exchange: Exchange, hop: int = 0) -> tuple[DataFrame, int]:
     """The stored answer to each question, and the number of keys that occur in training."""
     if hop + 1 == len(exchange.spans):
-        answers = questions.groupBy("target").applyInArrow(_answer_as_owner, _ANSWERS)
+        # Owners are few per task, so dealing them in turn is far more even than hashing them.
+        dealt = questions.repartitionById(task_count(questions.sparkSession), "target")
+        answers = dealt.groupBy("target").applyInArrow(_answer_as_owner, _ANSWERS)
     else:
         relays = checkpointed(questions).groupBy("target")
 

@@ -95,7 +95,8 @@ def count_ngrams(
     blocks = checkpointed(rows.mapInArrow(partial(_cut_blocks, block_bytes), _BLOCKS))
     sums = blocks.select(totals(F.lit(True)), totals(F.col("part") != UNSEEN), totals(F.col("part") == RETAINED))
     everything, training, retained = (Totals(*numbers) for numbers in sums.first())
-    exchange = Exchange(max(task_count(documents.sparkSession), math.ceil(everything.tokens / owner_tokens)), fanout)
+    tasks = task_count(documents.sparkSession)
+    exchange = Exchange(tasks * max(1, math.ceil(everything.tokens / owner_tokens / tasks)), fanout)
 
     answers, distinct = [], []
     for size in range(1, order + 1):
@@ -109,8 +110,10 @@ def count_ngrams(
 def _map_blocks(
     blocks: DataFrame, answers: DataFrame, counted: str, work: Callable[[CountedBlock], pa.Table], schema: str
 ) -> DataFrame:
-    met = blocks.groupBy("block").cogroup(answers.select("sender", "target", "size", counted).groupBy("sender"))
-    return met.applyInArrow(lambda block, answered: work(_counted_block(block, answered, counted)), schema)
+    """Bring each block together with its answers. Ranges give all tasks about as many blocks."""
+    addressed = answers.select(F.col("sender").alias("block"), "target", "size", counted)
+    met = blocks.unionByName(addressed, allowMissingColumns=True).repartitionByRange("block").groupBy("block")
+    return met.applyInArrow(lambda rows: work(_counted_block(rows, counted)), schema)
 
 
 def _cut_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +158,11 @@ def _ask(size: int, exchange: Exchange, batches: Iterator[pa.RecordBatch]) -> It
         yield from exchange.questions(block["block"][0].as_py(), tally, wants_retained=part == DELETED).to_batches()
 
 
-def _counted_block(block: pa.Table, answers: pa.Table, counted: str) -> CountedBlock:
+def _counted_block(rows: pa.Table, counted: str) -> CountedBlock:
     """Spread the answers, which follow the order of the sorted n-grams, over the block's tokens."""
+    block = rows.filter(rows["size"].is_null())
     tokens, counts = _decode_block(block), []
-    for size in range(1, pc.max(answers["size"]).as_py() + 1):
+    for size in range(1, pc.max(rows["size"]).as_py() + 1):
         _, slots = np.unique(tokens.ngrams(size), return_inverse=True)
-        counts.append(totals_in(answers.filter(pc.equal(answers["size"], size)), counted)[slots])
+        counts.append(totals_in(rows.filter(pc.equal(rows["size"], size)), counted)[slots])
     return CountedBlock(block["part"][0].as_py(), block["doc_ids"][0].values, tokens.offsets, counts)
