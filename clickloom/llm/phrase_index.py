@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, to_binaries, to_lists
 from clickloom.llm.texts import NOT_PUNCTUATION, map_texts, split_words, text_digest, text_portions, utf8
+from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
-from clickloom.runtime import checkpointed, measured, work_folder
+from clickloom.runtime import checkpointed, work_folder
 
 # A row is either a posting list, with the gaps between a term's positions as 32-bit numbers, or the
 # one row of its segment that has no term and lists the documents.
@@ -80,18 +81,17 @@ class PhraseIndex:
         Returns ``document, doc_id, phrase_id, start, end`` in words, with ``end`` exclusive, and for each start
         the shortest match. Phrases without words match nothing, and repeated rows count once.
         """
-        distinct = phrases.select(F.col("phrase_id").cast("long"), "terms").where("size(terms) > 0").distinct()
-        phrases, found = measured(distinct, count=F.count("*"))
-        blocks = max(1, math.ceil(found["count"] / block_phrases))
-        phrases = phrases.withColumn("block", F.pmod(F.hash("phrase_id", "terms"), blocks))
-        words = phrases.withColumn("term", F.explode("terms"))
+        distinct = sized(phrases.select(F.col("phrase_id").cast("long"), "terms").where("size(terms) > 0").distinct())
+        blocks = max(1, math.ceil(distinct.count / block_phrases))
+        dealt = distinct.rows.withColumn("block", F.pmod(F.hash("phrase_id", "terms"), blocks))
+        words = dealt.withColumn("term", F.explode("terms"))
 
         lists = self.stored.drop("documents").join(sized(words.select("block", "term").distinct()).for_join, "term")
         present = checkpointed(lists.drop("gaps"))
-        frequencies = present.groupBy("block", "term").agg(F.sum("count").alias("frequency"))
+        frequencies = sized(present.groupBy("block", "term").agg(F.sum("count").alias("frequency")))
         # A phrase is sent only to the segments that hold its rarest term.
         probes = (
-            words.join(frequencies, ["block", "term"], "left")
+            lookup(words, frequencies, ["block", "term"], spread_by="phrase_id")
             .groupBy("block", "phrase_id", "terms")
             .agg(F.min_by("term", F.struct(F.zeroifnull("frequency"), "term")).alias("term"))
             .join(present, ["block", "term"])
