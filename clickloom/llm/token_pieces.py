@@ -1,6 +1,5 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 from functools import partial
@@ -8,21 +7,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import from_lists, offsets_of, owners_of, ranges, to_binaries
+from clickloom.llm.arrays import offsets_of, owners_of, ranges, to_binaries
+from clickloom.llm.caching_encoder import CachingEncoder
 from clickloom.llm.texts import text_portions, utf8
 
-_PORTION_BYTES = 4 << 20
-_WORDS_AT_ONCE = 4096
-_CACHE_BYTES = 32 << 20
-
-# Classes of bytes. Wide white space starts with one of the listed bytes; no other byte above 32 starts any.
-_BLANK, _SIGN, _ALPHANUMERIC, _WIDE, _MAYBE_WIDE_SPACE = range(5)
-_WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
+_PORTION_BYTES = 2 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -33,7 +26,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
     full. ``ids`` holds little-endian 32-bit numbers. Only the submitting machine needs ``tokenizer_file``.
     """
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    texts = documents.select(documents["doc_id"].cast("long").alias("doc_id"), utf8("text").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     cut = partial(_cut_pieces, definition, max_tokens, end_id)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
@@ -60,77 +53,3 @@ def _cut_pieces(
                 "length": lengths,
                 "ids": to_binaries(ids.astype("<u4", copy=False), offsets_of(lengths)),
             })
-
-
-class CachingEncoder:
-    """Gives the ids that a tokenizer gives, but asks it only once for each word.
-
-    A plain byte-level tokenizer never merges across the borders of its splitting pattern, so texts can be cut
-    at borders that are certain. Other tokenizers, and texts that spell an added token, are encoded whole.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        self._may_cut = not settings["normalizer"] and plain.items() <= (settings["pre_tokenizer"] or {}).items()
-        self._added = [token["content"].encode() for token in settings["added_tokens"]]
-        self._forget()
-
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and their offsets."""
-        data, borders = b"".join(texts), offsets_of([len(text) for text in texts])
-        is_cut = _certain_borders(data)
-        for text, start in zip(texts, borders):
-            if not self._may_cut or any(token in text for token in self._added):
-                is_cut[start : start + len(text)] = False
-        # A text's last byte was judged by the first of the next text.
-        is_cut[borders - 1] = False
-        is_cut[borders] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pc.dictionary_encode(to_binaries(np.frombuffer(data, np.uint8), cuts))
-        ids, lengths = from_lists(self._ids_of(words.dictionary).take(words.indices))
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, borders)]
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        # The smaller side is hashed: the words of one portion rather than all known words.
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        learned = [self._ask(new[start : start + _WORDS_AT_ONCE]) for start in range(0, len(new), _WORDS_AT_ONCE)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *learned])
-        return self._ids.take(places)
-
-    def _ask(self, words: pa.Array) -> pa.ListArray:
-        decoded = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-
-
-def _certain_borders(data: bytes) -> np.ndarray:
-    """For each place in UTF-8 text, whether the byte-level splitting pattern starts a new match there for sure.
-
-    That is so where ASCII letters or digits give way to other ASCII, and before the last of a run of blanks.
-    """
-    classes = np.frombuffer(data.translate(bytes(map(_byte_class, range(256)))), np.uint8)
-    this, following = classes[:-1], classes[1:]
-    borders = np.zeros(len(data) + 1, bool)
-    borders[1:-1] = (this == _ALPHANUMERIC) & (following < _ALPHANUMERIC)
-    borders[:-2] |= (this == _BLANK) & ((following == _ALPHANUMERIC) | (following == _WIDE))
-    return borders
-
-
-def _byte_class(byte: int) -> int:
-    if byte > 127:
-        return _MAYBE_WIDE_SPACE if byte in _WIDE_SPACE_STARTS else _WIDE
-    return _ALPHANUMERIC if bytes([byte]).isalnum() else _BLANK if byte in b" \n" else _SIGN

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from clickloom.llm.caching_encoder import CachingEncoder
 from clickloom.llm.packing import BestFit, assemble_sequences, pack_pieces
 from clickloom.llm.queries import packed_documents, sequence_layout
-from clickloom.llm.token_pieces import CachingEncoder, token_pieces
+from clickloom.llm.token_pieces import token_pieces
 from tests.llm.corpus import ODD_DOCUMENTS, cluttered, documents, prose
 from tests.support import tuples
 
