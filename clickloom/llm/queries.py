@@ -13,7 +13,7 @@ from clickloom.llm.near_duplicates import duplicate_groups
 from clickloom.llm.packing import BestFit, pack_pieces
 from clickloom.llm.phrase_index import PhraseIndex
 from clickloom.llm.sharding import even_layout, shard_of, with_slots
-from clickloom.llm.texts import utf8
+from clickloom.llm.texts import limit_text_batches, utf8
 from clickloom.llm.token_pieces import token_pieces
 from clickloom.llm.toxicity import train_toxicity
 from clickloom.llm.vector_search import VectorIndex, quantized
@@ -24,6 +24,8 @@ from clickloom.sources.tables import Inputs
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open one of the folder's tables, and prepare the session for work on its texts."""
+    limit_text_batches(spark)
     return spark.read.parquet(Inputs(spark, folder).path(name))
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import chain, offsets_of, portions, ranges
@@ -21,6 +21,16 @@ NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
 
 
+def limit_text_batches(spark: SparkSession, batch_bytes: int = 8_000_000) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has a setting of its own.
+
+    A batch is held several times outside the JVM's heap, which at Spark's default of 64 MiB strains small executors.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(batch_bytes))
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes; a null text has none."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
@@ -73,6 +83,13 @@ class Tokens:
 
 def split_words(texts: list[bytes], alphabet: bytes, stem_bytes: int | None = None) -> Tokens:
     """Lower-case A-Z and hash every longest run of the alphabet's bytes, or its stem, to 64 bits."""
+    sizes = np.array([len(text) for text in texts]) + ROW_BYTES
+    parts = [_split_portion(texts[portion], alphabet, stem_bytes) for portion in portions(sizes, PORTION_BYTES)]
+    lengths = np.concatenate([part.lengths for part in parts])
+    return Tokens(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
+
+def _split_portion(texts: list[bytes], alphabet: bytes, stem_bytes: int | None) -> Tokens:
     joined = b" ".join([b"", *texts, b" " * 8]).lower()
     inside = np.frombuffer(joined.translate(alphabet), bool)
     starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T.copy()
