@@ -50,7 +50,7 @@ class PhraseIndex:
     stored: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = 4 << 20) -> "PhraseIndex":
+    def build(cls, documents: DataFrame, folder: str | None = None, segment_bytes: int = 2 << 20) -> "PhraseIndex":
         """Index every word of ``documents(doc_id, text)`` into a new folder, by default in the shared one.
 
         Each row is a document of its own, even if its id is null or repeated. A null text has no words.

@@ -42,7 +42,12 @@ def text_digest(text: Column | str) -> Column:
 
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut a column of texts into portions of about ``limit`` bytes. No text is ever divided."""
+    """Cut a column of texts into portions of about ``limit`` bytes. No text is ever divided.
+
+    Python workers outlive their tasks, so what earlier batches have freed is first given back to the system.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, limit)
 
 

@@ -15,7 +15,7 @@ from clickloom.llm.arrays import offsets_of, owners_of, ranges, to_binaries
 from clickloom.llm.caching_encoder import CachingEncoder
 from clickloom.llm.texts import text_portions, utf8
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
