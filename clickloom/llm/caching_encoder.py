@@ -33,6 +33,9 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._may_cut = _is_plain_byte_level(settings)
+        if self._may_cut and hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model's own cache would never be hit, and its memory outlives the tokenizer.
+            self._tokenizer.model._resize_cache(0)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
 
         # A byte-level vocabulary spells each byte as one character.

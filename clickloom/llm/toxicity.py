@@ -153,7 +153,7 @@ def _learn_shard(learner: Ftrl, start: Broadcast, examples: Iterator[pa.RecordBa
             for label, (first, last) in zip(labels, pairwise(np.searchsorted(rows, range(len(labels) + 1)))):
                 own = features[first:last]
                 z[own], n[own] = learner.step(z[own], n[own], values[first:last], label)
-    active = np.flatnonzero((z > learner.l1) | (z < -learner.l1))
+    active = np.append(np.flatnonzero(z > learner.l1), np.flatnonzero(z < -learner.l1))
     yield pa.record_batch({"feature": active, "z": z[active], "n": n[active]})
 
 
