@@ -4,11 +4,12 @@ They are the prefix and position filters (Xiao et al., WWW 2008) and the bitmap
 Melo, 2017).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.lookup import lookup
 from clickloom.operators.sizing import sized
+from clickloom.operators.skew import min_slice_rows, task_count
 
 _BITMAP_WORDS = 16
 
@@ -24,25 +25,48 @@ def possible_bridges(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = sized(_prefixes(sets, percent)).rows
     extremes = [F.min("smallest").alias("smallest"), F.max("furthest").alias("furthest")]
     largest = F.max_by("component", F.struct("members", "component"))
+    lengths = [F.sum("members").alias("entries"), (F.sum("members") - F.max("members")).alias("strays")]
     lists = sized(
         prefixes.withColumnsRenamed({"size": "smallest", "reach": "furthest"})
         .groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), *extremes)
         .groupBy("shingle")
-        .agg(largest.alias("main"), F.count("*").alias("parts"), *extremes)
+        .agg(largest.alias("main"), F.count("*").alias("parts"), *lengths, *extremes)
         .where("parts > 1")
     )
     hopeful = lookup(prefixes, lists, "shingle", spread_by="node").where("reach >= smallest AND size <= furthest")
     differing = " + ".join(f"bit_count(stray.bitmap[{word}] ^ other.bitmap[{word}])" for word in range(_BITMAP_WORDS))
     return (
-        hopeful.alias("other")
-        .join(sized(hopeful.where("component <> main")).for_join.alias("stray"), "shingle")
-        .where("stray.component <> other.component AND stray.size <= other.reach AND other.size <= stray.reach")
+        _meetings(hopeful)
+        .where("other.component = other.main OR stray.component < other.component")
+        .where("stray.size <= other.reach AND other.size <= stray.reach")
         .where(f"{100 + percent}L * ({differing}) <= {100 - percent}L * (stray.size + other.size)")
         .selectExpr("least(stray.node, other.node) AS a", "greatest(stray.node, other.node) AS b")
     )
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each ``stray``, an entry outside its list's main component, beside every ``other`` entry of that list.
+
+    If the strays are too many to broadcast, long lists are cut into tiles of one slice of each side, so a
+    shingle that very many sets share is the work of many tasks.
+    """
+    strays = sized(entries.where("component <> main"))
+    if strays.is_small:
+        return entries.alias("other").join(strays.for_join.alias("stray"), "shingle")
+
+    spark, tile = entries.sparkSession, ["shingle", "across", "down"]
+    width, height = (F.ceil(F.col(length) / min_slice_rows(spark)) for length in ("entries", "strays"))
+
+    def tiled(rows: DataFrame, across: Column, down: Column) -> DataFrame:
+        return rows.withColumns({"across": across, "down": down}).repartition(task_count(spark), *tile)
+
+    draw, first = F.xxhash64("node"), F.lit(0)
+    other = tiled(entries, F.pmod(draw, width), F.explode(F.sequence(first, height - 1)))
+    stray = tiled(strays.rows, F.explode(F.sequence(first, width - 1)), F.pmod(draw, height))
+    return other.alias("other").join(stray.hint("merge").alias("stray"), tile)
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """An entry for each shingle at which a set may first meet a similar one.
 

@@ -1,6 +1,7 @@
 """Groups of near-duplicates against a comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -11,7 +12,7 @@ from clickloom.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from clickloom.llm.prefix_filter import possible_bridges
 from clickloom.llm.queries import near_duplicate_documents
 from tests.llm.corpus import ODD_DOCUMENTS, assert_matches_sql, documents, edited, prose, spaced_words
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 
 def shingles(text, size):
@@ -66,15 +67,29 @@ def test_a_crowd_gives_only_a_few_candidates_per_text(spark):
     assert crowded.count == len(rows) and candidates.count() < 60 * len(rows)
 
 
-def test_the_exact_filter_keeps_every_similar_pair_across_components(spark):
+def overlapping_sets():
     draw = random.Random(3)
-    sets = [set(draw.sample(range(14), draw.randint(6, 12))) for _ in range(120)]
+    return [set(draw.sample(range(14), draw.randint(6, 12))) for _ in range(120)]
+
+
+def bridges_between_thirds(spark, sets):
     rows = [(node, node % 3, list(own)) for node, own in enumerate(sets)]
-    found = possible_bridges(spark.createDataFrame(rows, "node long, component long, shingles array<long>"), 80)
+    return possible_bridges(spark.createDataFrame(rows, "node long, component long, shingles array<long>"), 80)
+
+
+def test_the_exact_filter_keeps_every_similar_pair_across_components(spark):
+    sets = overlapping_sets()
+    found = bridges_between_thirds(spark, sets)
     across = {(a, b) for a, b in combinations(range(len(sets)), 2) if a % 3 != b % 3}
     assert {(a, b) for a, b in across if is_similar(sets[a], sets[b], 80)} <= set(tuples(found, "a", "b")) < across
 
 
+def test_long_lists_are_cut_into_tiles_that_give_the_same_pairs(spark, cramped):
+    whole, tiled = (bridges_between_thirds(session, overlapping_sets()) for session in (spark, cramped))
+    assert re.search(r"SortMergeJoin \[shingle#\w+, across#\w+, down#\w+\]", plan_of(tiled))
+    assert tuples(tiled) == tuples(whole)
+
+
 def test_one_row_of_each_group_stays(either_session):
     text = prose("text", 200)
     copies = [(3, text, "third"), (1, edited(text, 1, 1), "first"), (2, text, "second"), (None, text, "nameless")]
