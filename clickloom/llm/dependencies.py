@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.runtime import checkpointed, measured
+from clickloom.operators.ranking import top_per_key
+from clickloom.runtime import measured
 
 # Paths around a cycle double in every pass. They are cut off here, above the length of any true path.
 _LONGEST = 2**60
 
+# A node with up to this many open needs hands them on. No node's needs grow beyond the square of it.
+_FEW = 8
+
 
 def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, depth, ready, blocked`` for ``nodes(node, ready)`` under ``edges(node, needs)`` between them.
@@ -15,38 +19,51 @@ def dependency_levels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``depth`` is the length of a node's longest chain of needs, and ``ready`` the greatest value among itself
     and all that it needs, so sorting by both is a topological order. A node on or behind a cycle is ``blocked``.
 
-    In each pass, a need for a node that itself has at most one open need is replaced by what that node knows.
-    Chains and trees so halve in every pass, and no node's needs or dependants are ever gathered in one place.
+    In each pass, a need for a node that itself has only a few open needs is replaced by what that node knows.
+    Chains, trees and ladders of parallel steps so halve in every pass, and wider graphs lose at least one level.
+    No more than a few needs of a node, and never its dependants, are gathered in one place.
     """
     known = nodes.select("node", F.lit(0).cast("long").alias("steps"), "ready")
     paths = known.unionByName(edges.select("node", "needs", F.lit(1).alias("steps")), allowMissingColumns=True)
-    open_before = None
+    unsettled_before = None
     while True:
         merged = paths.groupBy("node", "needs").agg(F.max("steps").alias("steps"), F.max("ready").alias("ready"))
         paths, found = measured(merged, open=F.count("needs"))
-        # While any node can still be settled, every pass closes a need.
-        if found["open"] in (0, open_before):
+        if not found["open"]:
+            break
+        # Stored, so that Spark can split the join's partition for a node that very many others need.
+        summaries, found = measured(_summaries(paths), unsettled=F.count_if(F.col("open") > 0))
+        # While any node can still be settled, every pass settles one.
+        if found["unsettled"] == unsettled_before:
             break
-        paths, open_before = _shortened(paths), found["open"]
+        paths, unsettled_before = _shortened(paths, summaries), found["unsettled"]
 
     return paths.groupBy("node").agg(
         F.max("steps").alias("depth"), F.max("ready").alias("ready"), (F.count("needs") > 0).alias("blocked")
     )
 
 
-def _shortened(paths: DataFrame) -> DataFrame:
+def _summaries(paths: DataFrame) -> DataFrame:
+    """Each node's rows as ``onward``, and its number of ``open`` needs. Both are complete only up to ``_FEW`` needs."""
+    return (
+        top_per_key(paths, ["node"], [F.asc_nulls_first("needs")], _FEW + 2, "rank")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("needs", "steps", "ready")).alias("onward"), F.count("needs").alias("open"))
+    )
+
+
+def _shortened(paths: DataFrame, summaries: DataFrame) -> DataFrame:
     """One pass. A row with null ``needs`` holds what is settled of a node; the others are its open needs."""
     settled, waiting = paths.where("needs IS NULL"), paths.where("needs IS NOT NULL")
-    path, is_open = F.struct("needs", "steps", "ready"), F.col("needs").isNotNull()
-    onward = F.array_compact(F.array(F.max(F.when(~is_open, path)), F.max(F.when(is_open, path))))
-    # Stored, so that Spark can split the join's partition for a node that very many others need.
-    shortcuts = checkpointed(
-        paths.groupBy("node")
-        .agg(onward.alias("onward"), F.count("needs").alias("open"))
-        .where("open <= 1")
-        .select(F.col("node").alias("needs"), "onward")
-    )
+    shortcuts = summaries.where(F.col("open") <= _FEW).withColumnRenamed("node", "needs")
+    needy = summaries.where(F.col("open") > _FEW).select("node", F.lit(True).alias("has_many"))
+    # A node with many needs takes only the shortcuts that don't add to them.
+    onward = F.when(F.isnull("has_many") | (F.col("open") <= 1), F.col("onward"))
     unchanged = F.array(F.struct("needs", F.lit(0).cast("long").alias("steps"), "ready"))
-    followed = waiting.join(shortcuts, "needs", "left").withColumn("next", F.explode(F.coalesce("onward", unchanged)))
+    followed = (
+        waiting.join(needy, "node", "left")
+        .join(shortcuts, "needs", "left")
+        .withColumn("next", F.explode(F.coalesce(onward, unchanged)))
+    )
     steps = F.least(F.col("steps") + F.col("next.steps"), F.lit(_LONGEST))
     return settled.unionByName(followed.select("node", "next.needs", steps.alias("steps"), "next.ready"))

@@ -4,6 +4,7 @@ import json
 import random
 from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom.llm.dependencies import dependency_levels
@@ -118,10 +119,12 @@ def test_a_huge_conversation_is_numbered_in_slices_and_cut_into_parts(cramped):
     assert tuples(transcripts(found, 250), "part", "n_messages") == [(0, 250), (1, 250), (2, 100)]
 
 
-def test_levels_equal_the_longest_chains(spark):
+@pytest.mark.parametrize("most_needs", [2, 14])
+def test_levels_equal_the_longest_chains(spark, most_needs):
     draw = random.Random(1)
     ready = [draw.randrange(100) for _ in range(44)]
-    needs = [draw.sample(range(node), min(node, draw.randrange(3))) for node in range(40)] + [[41], [42], [40, 3], [40]]
+    needs = [draw.sample(range(node), min(node, draw.randint(0, most_needs))) for node in range(40)]
+    needs += [[41], [42], [40, 3], [40]]
 
     @cache
     def level(node):
@@ -134,5 +137,16 @@ def test_levels_equal_the_longest_chains(spark):
     assert tuples(found.where("blocked"), "node") == [(40,), (41,), (42,), (43,)]
 
 
+@pytest.mark.parametrize("width, steps", [(3, 1000), (12, 5)], ids=["long", "wide"])
+def test_parallel_steps_that_each_need_all_of_the_last(spark, width, steps):
+    nodes = [(node, -node) for node in range(width * steps)]
+    edges = [(node, node - node % width - back - 1) for node, _ in nodes[width:] for back in range(width)]
+    found = dependency_levels(
+        spark.createDataFrame(nodes, "node int, ready int"), spark.createDataFrame(edges, "node int, needs int")
+    )
+    expected = {(node, node // width, ready if node < width else 0, False) for node, ready in nodes}
+    assert set(tuples(found)) == expected
+
+
 def test_an_empty_log_has_no_transcripts(spark):
     assert transcripts(linked(spark, [])).isEmpty()
