@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for questions whose exact answer costs a large shuffle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.dimensions.widening import GEO, USER, Dimension, events_with, lookup_keys
@@ -17,18 +17,21 @@ from clickloom.storage.tables import store
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
+# A KLL sketch of this size takes about 200 KB and places a quantile to within 0.04 percent of the ranks.
+_QUANTILE_SKETCH_SIZE = 8192
+
 
 def _user_sketch() -> Column:
     """A HyperLogLog sketch of a group's usernames. They are hashed first, or it would skip the empty one."""
     return F.hll_sketch_agg(F.when(F.isnotnull("username"), F.xxhash64("username")), _LOG_REGISTERS).alias("users")
 
 
-def _events_in_long_tasks(inputs: Inputs) -> DataFrame:
-    """The event log with many files per task.
+def _in_parts(rows: DataFrame, key: str) -> GroupedData:
+    """Each key's rows in a fixed number of parts, whose sketches a second aggregate merges.
 
-    A group's sketches, one from each task, are merged in one place. Their number must not grow with the data.
+    Every task of a scan makes a sketch for each key. Merged in a single step, they would all meet in one place.
     """
-    return inputs.events().coalesce(task_count(inputs.spark))
+    return rows.withColumn("part", F.spark_partition_id() % task_count(rows.sparkSession)).groupBy(key, "part")
 
 
 def visitor_totals(summaries: DataFrame) -> DataFrame:
@@ -87,18 +90,23 @@ def approx_rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of how late events arrive per channel, to judge the five-second watermark."""
     shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    timed = Inputs(spark, data_dir).events().where(is_plausible("event_time"))
+    delay = epoch_millis("received_at") - F.col("event_time")
     return (
-        _events_in_long_tasks(Inputs(spark, data_dir))
-        .where(is_plausible("event_time"))
-        .withColumn("delay", epoch_millis("received_at") - F.col("event_time"))
-        .groupBy("release_channel")
+        _in_parts(timed, "release_channel")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(F.col("delay") > 5 * SECOND_MS).alias("over_5s"),
-            F.percentile_approx("delay", list(shares.values()), accuracy=10_000).alias("quantiles"),
+            F.count_if(delay > 5 * SECOND_MS).alias("over_5s"),
+            F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("delays"),
+        )
+        .groupBy("release_channel")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("over_5s").alias("over_5s"),
+            F.kll_merge_agg_bigint("delays", _QUANTILE_SKETCH_SIZE).alias("delays"),
         )
-        .withColumns({name: F.get("quantiles", place) for place, name in enumerate(shares)})
-        .drop("quantiles")
+        .withColumns({name: F.kll_sketch_get_quantile_bigint("delays", F.lit(share)) for name, share in shares.items()})
+        .drop("delays")
     )
 
 
@@ -110,13 +118,17 @@ def approx_hot_lookup_keys(spark: SparkSession, data_dir: str, share: float = 0.
     """
     listed, tracked = F.lit(round(2 / share)), F.lit(round(70 / share))
     return (
-        lookup_keys(_events_in_long_tasks(Inputs(spark, data_dir)))
-        .where("lookup_key <> ''")
-        .groupBy("lookup")
+        _in_parts(lookup_keys(Inputs(spark, data_dir).events()).where("lookup_key <> ''"), "lookup")
         .agg(
-            F.call_function("approx_top_k", "lookup_key", listed, tracked).alias("frequent"),
+            F.call_function("approx_top_k_accumulate", "lookup_key", tracked).alias("sketch"),
             F.count("*").alias("keyed_events"),
         )
+        .groupBy("lookup")
+        .agg(
+            F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+            F.sum("keyed_events").alias("keyed_events"),
+        )
+        .withColumn("frequent", F.call_function("approx_top_k_estimate", "sketch", listed))
         .select("lookup", F.inline("frequent").alias("lookup_key", "events_estimate"), "keyed_events")
         .where(F.col("events_estimate") >= 0.75 * share * F.col("keyed_events"))
     )

@@ -17,7 +17,7 @@ from clickloom.runtime import SESSION_SETTINGS
 from clickloom.sources.tables import Inputs
 from clickloom.storage.tables import Write
 from tests.awkward import awkward_tables
-from tests.support import plan_of, write_inputs
+from tests.support import plan_of, session_with, write_inputs
 
 SHARED = ("spark", "cramped", "many_tasks", "small_dir", "large_dir", "awkward", "awkward_dir", "dimensions")
 
@@ -58,13 +58,6 @@ def many_tasks(spark):
     return session_with(spark, {**CRAMPED, "spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
 
 
-def session_with(spark, settings):
-    session = spark.newSession()
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
 @pytest.fixture(params=["spark", "cramped"])
 def either_session(request):
     return request.getfixturevalue(request.param)

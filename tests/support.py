@@ -123,6 +123,13 @@ def by_key(frame, key, value):
     return dict(rows)
 
 
+def session_with(spark, settings):
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

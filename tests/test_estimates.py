@@ -2,11 +2,13 @@
 
 from bisect import bisect_left, bisect_right
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom.operators.sizing import sized
 from clickloom.plans import sketches
-from tests.support import exact
+from clickloom.sources.tables import Inputs
+from tests.support import exact, plan_of, session_with, write_inputs
 
 
 def close_to(count):
@@ -74,6 +76,22 @@ def test_hot_lookup_keys(either_session, either_dir):
         assert keyed_events == total and count >= 0.005 * total and abs(estimate - count) <= 0.002 * total
 
 
+@pytest.mark.parametrize("check", [test_arrival_delay, test_hot_lookup_keys], ids=["quantiles", "frequent keys"])
+def test_sketches_of_many_tasks_merge_within_the_same_error(spark, large_dir, tmp_path, check):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "256k"})
+    folder = write_inputs(tmp_path)
+    events = pq.read_table(f"{large_dir}/mall_events.parquet")
+    pq.write_table(events, f"{folder}/mall_events.parquet", row_group_size=5000)
+    assert Inputs(session, folder).events().rdd.getNumPartitions() > 16
+    check(session, folder)
+
+
+@pytest.mark.parametrize("query", [sketches.approx_arrival_delay, sketches.approx_hot_lookup_keys])
+def test_a_sketched_scan_keeps_its_short_tasks(spark, awkward_dir, query):
+    plan = plan_of(query(spark, awkward_dir))
+    assert "Coalesce" not in plan and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_known_user_screen(either_session, either_dir):
     known = {name for (name,) in exact(either_dir, "SELECT username FROM {users}", users="dim_user_info")}
     sent = exact(either_dir, "SELECT username, count(*) FROM mall_events WHERE username <> '' GROUP BY ALL")
