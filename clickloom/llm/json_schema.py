@@ -1,7 +1,8 @@
 """Check JSON values against JSON Schemas with column expressions. Both are variants, so each row has its own schema.
 
-The keywords that are checked, at any depth: ``type``, ``enum``, ``required``, ``properties``,
-``additionalProperties``, ``items``, ``minimum``, ``maximum``, ``minLength`` and ``maxLength``. Others are ignored.
+The keywords that are checked, at any depth: ``type``, ``enum``, ``const``, ``required``, ``properties``,
+``additionalProperties``, ``items``, ``minItems``, ``maxItems``, ``uniqueItems``, ``minimum``, ``maximum``,
+``exclusiveMinimum``, ``exclusiveMaximum``, ``minLength`` and ``maxLength``. Others are ignored.
 """
 
 from pyspark.sql import Column
@@ -35,6 +36,12 @@ def _keyword(node: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(node["schema"], f"$.{name}", kind)
 
 
+def _exclusive_bound(node: Column, name: str, inclusive: str) -> Column:
+    """Older schemas give no number, but a flag that makes the ``inclusive`` bound exclusive."""
+    given = F.to_json(_keyword(node, name, "variant"))
+    return F.when(given == "true", _keyword(node, inclusive, "double")).otherwise(given.try_cast("double"))
+
+
 def _children(node: Column) -> Column:
     """The members or items of a value that its schema has anything to say about."""
 
@@ -58,13 +65,21 @@ def _faults(node: Column) -> Column:
     kind = F.coalesce(types[F.left(text, F.lit(1))], F.lit("number"))
     number = text.try_cast("double")
     length = F.when(text.startswith('"'), F.length(node["value"].try_cast("string")))
+    items = node["value"].try_cast(_ARRAY)
+    has_repeats = F.array_size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.array_size(items)
     allowed = F.coalesce(_keyword(node, "type", "array<string>"), F.array(_keyword(node, "type", "string")))
     kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(""))
     broken = {
         "type": ~F.arrays_overlap(allowed, kinds),
         "enum": ~F.exists(_keyword(node, "enum", _ARRAY), lambda option: F.to_json(option) == text),
+        "const": F.to_json(_keyword(node, "const", "variant")) != text,
         "minimum": _keyword(node, "minimum", "double") > number,
         "maximum": _keyword(node, "maximum", "double") < number,
+        "exclusiveMinimum": _exclusive_bound(node, "exclusiveMinimum", "minimum") >= number,
+        "exclusiveMaximum": _exclusive_bound(node, "exclusiveMaximum", "maximum") <= number,
+        "minItems": _keyword(node, "minItems", "long") > F.array_size(items),
+        "maxItems": _keyword(node, "maxItems", "long") < F.array_size(items),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), has_repeats),
         "minLength": _keyword(node, "minLength", "long") > length,
         "maxLength": _keyword(node, "maxLength", "long") < length,
         "not allowed": ~node["schema"].try_cast("boolean"),

@@ -66,6 +66,29 @@ def test_schemas_are_checked_at_every_depth(spark):
     assert dict(found.collect()) == VIOLATIONS
 
 
+def test_constants_open_bounds_and_rules_for_lists(spark):
+    short_list = {"minItems": 1, "maxItems": 2, "uniqueItems": True}
+    flagged = {"minimum": 5, "exclusiveMinimum": True, "maximum": 9, "exclusiveMaximum": False}
+    cases = [
+        ({"const": {"a": 1, "b": 2}}, {"b": 2, "a": 1.0}, []),
+        ({"const": None}, None, []),
+        ({"const": None}, "null", ["$: const"]),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 0, ["$: exclusiveMinimum"]),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 1e-30, []),
+        ({"exclusiveMinimum": 0, "exclusiveMaximum": 1}, 1, ["$: exclusiveMaximum"]),
+        (flagged, 5, ["$: exclusiveMinimum"]),
+        (flagged, 9, []),
+        (short_list, [], ["$: minItems"]),
+        (short_list, [1, "1"], []),
+        (short_list, [{"a": 1}, 2, {"a": 1}], ["$: maxItems", "$: uniqueItems"]),
+        (short_list | flagged, "neither a list nor a number", []),
+    ]
+    rows = [(json.dumps(schema), json.dumps(value)) for schema, value, _ in cases]
+    checked = violations(F.parse_json("value"), F.parse_json("schema"))
+    found = spark.createDataFrame(rows, "schema string, value string").select(checked).collect()
+    assert [faults for (faults,) in found] == [faults for _, _, faults in cases]
+
+
 def test_calls_follow_what_they_need_and_results_their_calls(spark):
     log = [
         say(0, 'Plan "it"\n'),
