@@ -63,7 +63,8 @@ def _faults(node: Column) -> Column:
     text = F.to_json(node["value"])
     types = F.create_map(*(F.lit(part) for entry in _TYPES.items() for part in entry))
     kind = F.coalesce(types[F.left(text, F.lit(1))], F.lit("number"))
-    number = text.try_cast("double")
+    # A cast that fails throws an exception inside Spark, which is slow.
+    number = F.when(kind == "number", text.try_cast("double"))
     length = F.when(text.startswith('"'), F.length(node["value"].try_cast("string")))
     items = node["value"].try_cast(_ARRAY)
     has_repeats = F.array_size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.array_size(items)
