@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.dimensions.widening import GEO, PAGE, USER, Dimension, widen
+from clickloom.operators.columns import with_costly_column
 from clickloom.operators.sizing import Sized, broadcast_limit, sized
 from clickloom.runtime import checkpointed, in_parallel
 from clickloom.schemas import ddl
@@ -70,7 +71,7 @@ class StoredDimension:
         rows = self._checked(self._read(version))
         self._is_large = not rows.is_small
         self._whole = None if self._is_large else rows
-        return rows
+        return self._whole or self._narrowed(rows, events)
 
     def _read(self, version: int) -> DataFrame:
         table = self.table
@@ -78,11 +79,18 @@ class StoredDimension:
 
     def _read_for(self, events: DataFrame, version: int) -> DataFrame:
         key = self.dimension.stored_key
-        wanted = sized(events.select(self.dimension.event_key().alias(key)).distinct())
+        wanted = self._wanted(events, key)
         if version:
             return self.table.read_keys(wanted, version=version)
         return self._read(version).join(wanted.for_join, key, "left_semi")
 
+    def _narrowed(self, whole: Sized, events: DataFrame) -> Sized:
+        key = self.dimension.key
+        return sized(whole.rows.join(self._wanted(events, key).for_join, key, "left_semi"))
+
+    def _wanted(self, events: DataFrame, name: str) -> Sized:
+        return sized(events.select(self.dimension.event_key().alias(name)).distinct())
+
     def _stored_bytes(self, version: int) -> int:
         return self.table.size(version) if version else self.table.files.size(self.table.path)
 
@@ -100,8 +108,15 @@ class StoredDimensions:
         places = {USER: paths.users, GEO: paths.areas, PAGE: paths.pages}
         self._stored = {dimension: StoredDimension(spark, dimension, path) for dimension, path in places.items()}
 
-    def widen(self, events: DataFrame, for_reuse: bool = False) -> DataFrame:
-        """The wide events. ``for_reuse`` keeps them if a join needed a shuffle, so that readers don't repeat it."""
+    def widen(self, events: DataFrame, for_reuse: bool = False, by_session: bool = False) -> DataFrame:
+        """The wide events. ``for_reuse`` keeps them if a join needed a shuffle, so that readers don't repeat it.
+
+        With ``by_session`` each task first puts a session's events next to each other. They tend to share
+        their member, place and device, so all later shuffles and files compress better.
+        """
         rows = in_parallel(events.sparkSession, lambda stored: stored.rows_for(events), self._stored.values())
+        if by_session:
+            # Spark drops a sort that lies right below a join, but not one below a generator.
+            events = with_costly_column(events.sortWithinPartitions("session_id"), "session_id", F.col("session_id"))
         wide = widen(events, dict(zip(self._stored, rows)))
         return checkpointed(wide) if for_reuse and not all(found.is_small for found in rows) else wide

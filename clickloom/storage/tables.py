@@ -123,16 +123,18 @@ class Write:
     side_files: dict[str, Any] = field(default_factory=dict)
     aside: Table | None = None
     options: dict[str, Any] = field(default_factory=dict)
+    aside_files: dict[str, Any] = field(default_factory=dict)
 
     def stage(self) -> list[Staged]:
         folder = f"{self.table.path}/_staged/{uuid.uuid4().hex}"
         self.rows.write.options(**self.options).partitionBy(*self.partition_by).parquet(folder)
         self.table.files.note_made(folder)
-        for name, content in self.side_files.items():
-            self.table.files.create_json(f"{folder}/{name}", content)
         parts = {self.table: folder}
         if self.aside:
             parts = {self.table: f"{folder}/{_ASIDE}=false", self.aside: f"{folder}/{_ASIDE}=true"}
+        for part, side_files in zip(parts.values(), (self.side_files, self.aside_files)):
+            for name, content in side_files.items():
+                self.table.files.create_json(f"{part}/{name}", content)
         return [Staged(table.path, part, self.version) for table, part in parts.items()]
 
 
@@ -174,9 +176,25 @@ class AppendTable(Table):
         Rows that were derived from the table itself name the version that they read as ``through``, so that
         whatever has been appended since then stays.
         """
-        named = [day.isoformat() if day else _NULL_PARTITION for day in days]
-        replaces = {"through": self.version if through is None else through, "days": named}
-        return self._write(rows.selectExpr(*self.schema), side_files={_REPLACES_FILE: replaces})
+        replaces = _replacing(days, self.version if through is None else through)
+        return self._write(rows.selectExpr(*self.schema), side_files=replaces)
+
+    def replacing_days_unless(
+        self,
+        rows: DataFrame,
+        condition: Column,
+        aside: "AppendTable",
+        days: Sequence[date | None],
+        through: tuple[int, int],
+    ) -> Write:
+        """Replace days here and in ``aside``, which gets the rows that meet the condition, in a single pass.
+
+        ``through`` names the version that was read of each. Both tables must have the same layout and lie on the
+        same file system. The rows aren't shuffled, so they should come grouped by day, as they do from a read.
+        """
+        flagged = rows.select(*self.schema, condition.eqNullSafe(True).alias(_ASIDE))
+        here, there = (_replacing(days, version) for version in through)
+        return Write(self, flagged, [_ASIDE, self.day_column], side_files=here, aside=aside, aside_files=there)
 
     def compacting(self, days: Column) -> Write:
         """Rewrite the days that meet a condition into few files. Appends may go on meanwhile."""
@@ -371,6 +389,11 @@ def keyed_tables_in(spark: SparkSession, folder: str) -> list[KeyedTable]:
     return [KeyedTable(spark, path, {}, []) for path in sorted({layer.rsplit("/", 2)[0] for layer in layers})]
 
 
+def _replacing(days: Sequence[date | None], through: int) -> dict[str, Any]:
+    """The side file by which a version hides what the versions up to ``through`` hold for some days."""
+    return {_REPLACES_FILE: {"through": through, "days": [day.isoformat() if day else _NULL_PARTITION for day in days]}}
+
+
 def _version_of(path: str) -> int:
     return int(re.findall(r"/version=(\d+)", path)[-1])
 

@@ -25,12 +25,17 @@ def start_widening(
     outputs: Sequence[Output],
     checkpoint: str,
     pace: Pace = CONTINUOUS,
+    by_session: bool = False,
 ) -> StreamingQuery:
-    """Widen the typed events in the folder ``source`` and write them to the outputs, without retries."""
+    """Widen the typed events in the folder ``source`` and write them to the outputs, without retries.
+
+    ``by_session`` reorders the events so that they compress better, which suits outputs whose order doesn't matter.
+    """
     stored = StoredDimensions(spark, dimensions)
 
     def step(events: DataFrame, _: Memo) -> list[Write]:
-        return deliver(stored.widen(over_all_cores(events, "msg_id"), for_reuse=len(outputs) > 1), outputs)
+        events = over_all_cores(events, "msg_id")
+        return deliver(stored.widen(events, for_reuse=len(outputs) > 1, by_session=by_session), outputs)
 
     return start_steps(event_stream(spark, source, pace.batch_bytes), step, checkpoint, pace)
 
@@ -53,7 +58,8 @@ def start_analytic_load(
     pace: Pace = CONTINUOUS,
 ) -> StreamingQuery:
     """Append each wide event to its day, in ``zone``, of the analytic table, or to ``rejects`` if it doesn't fit."""
-    return start_widening(spark, source, dimensions, [AnalyticOutput(target, rejects, zone)], checkpoint, pace)
+    output = AnalyticOutput(target, rejects, zone)
+    return start_widening(spark, source, dimensions, [output], checkpoint, pace, by_session=True)
 
 
 def wide_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:

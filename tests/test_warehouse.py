@@ -6,25 +6,42 @@ All members and messages are made up for the tests.
 import shutil
 from dataclasses import replace
 from datetime import date
-from itertools import islice
+from itertools import groupby, islice
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom import schemas
 from clickloom.dimensions.arrival import NO_RETRY
 from clickloom.jobs.repairs import erase_members, repair_analytic
 from clickloom.jobs.upkeep import keep_up, live_with_upkeep, warehouse_upkeep_job
+from clickloom.operators.sizing import BROADCAST_BYTES_SETTING
 from clickloom.sinks.analytic import AnalyticOutput, analytic_table
 from clickloom.sinks.statements import RunningStatement
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import Inputs
-from clickloom.storage.tables import Staged, commit
+from clickloom.storage.tables import Staged, Write, commit
 from clickloom.streaming.batches import DRAIN, Pace
+from clickloom.streaming.publishing import start_analytic_load
 from clickloom.streaming.sales import run_live_sales, sales_table, start_sales
 from clickloom.streaming.traffic import page_traffic_table, start_page_traffic
 from clickloom.streaming.warehouse import Sources, StoredWarehouse, Warehouse
-from tests.support import NOON, at, change, exact, frame, lose_last_commit, message, millis, send, tuples
+from tests.support import (
+    NOON,
+    at,
+    change,
+    event,
+    exact,
+    frame,
+    lose_last_commit,
+    message,
+    millis,
+    plan_of,
+    send,
+    session_with,
+    tuples,
+)
 
 DAY = 24 * 3600
 SECOND = date(2024, 3, 2)
@@ -168,6 +185,55 @@ def test_a_repair_that_is_stopped_between_its_tables_moves_each_row_once(spark,
     assert [path.parent.name for path in tmp_path.glob("analytic/*/dt=2024-03-03")] == ["version=1"]
 
 
+def test_a_repair_by_large_dimensions_writes_both_tables_in_one_pass_without_a_shuffle(spark, tmp_path, monkeypatch):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: "2000"})
+    tables = Loaded(session, tmp_path, {"msg_id": 1, "username": "user7"}, {"msg_id": 2, **CELL})
+    users = send(tmp_path / "users", schemas.USER_DIMENSION, [(f"user{key}", {"id": key}) for key in range(100)])
+    cells = [(f"{key:02}sze", {"province": "x" * 17}) for key in range(100)]
+    stage, plans = Write.stage, []
+
+    def note_plan(write):
+        if write.table.path in tables.paths:
+            plans.append(plan_of(write.rows))
+        return stage(write)
+
+    monkeypatch.setattr(Write, "stage", note_plan)
+    repair_analytic(session, *tables.paths, users, send(tmp_path / "areas", schemas.GEO_DIMENSION, cells))
+    assert tables.rows("user_id", "gps_province") == [[(1, 7, None)], [(2, None, "x" * 17)]]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [0]
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_repair_settles_every_kind_of_row_and_a_second_one_writes_nothing(session, tmp_path):
+    tables = Loaded(
+        session,
+        tmp_path,
+        {"msg_id": 1, "username": "ann", "gps_city": "Old", **CELL},
+        {"msg_id": 2, "days": 1, "username": "ann", "user_id": 9, "gps_city": "New", **CELL},
+        {"msg_id": 3, "days": 2, "username": "nobody", "gps_city": "Gone", "lat": 1.0, "lng": 1.0},
+        {"msg_id": 4, "event_time": None, "gps_city": "x" * 17, "lat": float("nan"), "lng": 1.0},
+    )
+    users = send(tmp_path / "users", schemas.USER_DIMENSION, [("ann", {"id": 1})])
+    areas = send(tmp_path / "areas", schemas.GEO_DIMENSION, [("24sze", {"city": "New"})])
+    for _ in range(2):
+        repair_analytic(session, *tables.paths, users, areas)
+    assert tables.rows("user_id", "gps_city") == [[(1, 1, "New"), (2, 9, "New"), (3, None, None), (4, None, None)], []]
+    assert [analytic_table(session, path).version for path in tables.paths] == [2, 2]
+    assert [path.parent.name for path in tmp_path.glob(f"analytic/*/dt={SECOND}")] == ["version=1"]
+
+
+def test_the_analytic_load_stores_the_events_of_a_session_side_by_side(spark, dimensions, tmp_path):
+    files = spark.sparkContext.defaultParallelism
+    for file in range(files):
+        events = [event(6 * file + place, session_id=f"{file}-{place % 2}") for place in range(6)]
+        log = send(tmp_path / "log", schemas.EVENT_LOG, events)
+    places = (f"{tmp_path}/{name}" for name in ("analytic", "rejects", "checkpoint"))
+    start_analytic_load(spark, log, dimensions, *places, pace=DRAIN).awaitTermination()
+    [stored] = tmp_path.glob("analytic/version=*/*/*.parquet")
+    sessions = pq.ParquetFile(stored).read(["session_id"])["session_id"].to_pylist()
+    assert [len(list(run)) for _, run in groupby(sessions)] == [3] * 2 * files
+
+
 def test_an_erased_member_is_in_no_file_any_more(spark, tmp_path):
     tables = Loaded(
         spark,
