@@ -54,24 +54,32 @@ class StoredDimension:
         """The current rows as they are stored."""
         return self._read(self.table.version)
 
-    def rows_for(self, events: DataFrame) -> Sized:
+    def rows_for(self, events: DataFrame, new_events: int | None = None) -> Sized:
         """The current rows that the events may need, checked to be one per key.
 
         A dimension that may be broadcast is read whole and kept until it changes. A larger one, or one that
         keeps changing, is first narrowed to the events' keys, which usually makes it small enough after all.
+
+        The number of ``new_events``, if known, decides for a kept dimension of many rows: it is narrowed only
+        for a batch that is smaller than itself.
         """
         version = self.table.version
-        if self._whole and 0 < version == self.version_read:
-            return self._whole
-        self._steady_for = 0 if self.version_read not in (0, version) else self._steady_for + 1
-        self.version_read, self._whole = version, None
-        is_changing = self._steady_for < _STEADY_BATCHES
-        if is_changing or self._is_large or self._stored_bytes(version) > broadcast_limit(self.table.spark):
+        is_kept = self._whole and 0 < version == self.version_read
+        if not is_kept:
+            self._steady_for = 0 if self.version_read not in (0, version) else self._steady_for + 1
+            self.version_read, self._whole = version, None
+            is_changing = self._steady_for < _STEADY_BATCHES
+            if is_changing or self._is_large or self._stored_bytes(version) > broadcast_limit(self.table.spark):
+                return self._checked(self._read_for(events, version))
+            self._whole = self._checked(self._read(version))
+            self._is_large = not self._whole.is_small
+        whole = self._whole
+        is_cheap = whole.is_small and (whole.is_few or new_events is None)
+        if is_cheap or whole.count <= (new_events or 0):
+            return whole
+        if is_kept and self._is_large:
             return self._checked(self._read_for(events, version))
-        rows = self._checked(self._read(version))
-        self._is_large = not rows.is_small
-        self._whole = None if self._is_large else rows
-        return self._whole or self._narrowed(rows, events)
+        return self._narrowed(whole, events)
 
     def _read(self, version: int) -> DataFrame:
         table = self.table
@@ -108,13 +116,16 @@ class StoredDimensions:
         places = {USER: paths.users, GEO: paths.areas, PAGE: paths.pages}
         self._stored = {dimension: StoredDimension(spark, dimension, path) for dimension, path in places.items()}
 
-    def widen(self, events: DataFrame, for_reuse: bool = False, by_session: bool = False) -> DataFrame:
+    def widen(
+        self, events: DataFrame, for_reuse: bool = False, by_session: bool = False, new_events: int | None = None
+    ) -> DataFrame:
         """The wide events. ``for_reuse`` keeps them if a join needed a shuffle, so that readers don't repeat it.
 
         With ``by_session`` each task first puts a session's events next to each other. They tend to share
         their member, place and device, so all later shuffles and files compress better.
         """
-        rows = in_parallel(events.sparkSession, lambda stored: stored.rows_for(events), self._stored.values())
+        spark = events.sparkSession
+        rows = in_parallel(spark, lambda stored: stored.rows_for(events, new_events), self._stored.values())
         if by_session:
             # Spark drops a sort that lies right below a join, but not one below a generator.
             events = with_costly_column(events.sortWithinPartitions("session_id"), "session_id", F.col("session_id"))

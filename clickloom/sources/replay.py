@@ -14,7 +14,8 @@ from clickloom.storage.tables import AppendTable, commit
 def replay(archive: DataFrame, topic: str, pauses: Sequence[datetime]) -> Iterator[None]:
     """Deliver the rows received before each pause, and finally the rest; yield after each delivery.
 
-    Every row is delivered once and unchanged, and a delivery appears in the topic all at once.
+    Every row is delivered once and unchanged, and a delivery appears in the topic all at once. Its files
+    hold even stretches of it however the archive is laid out, since they divide a reader's work among the tasks.
     """
     table = AppendTable(archive.sparkSession, topic, dict(archive.dtypes))
     for since, until in pairwise([None, *pauses, None]):
@@ -23,5 +24,5 @@ def replay(archive: DataFrame, topic: str, pauses: Sequence[datetime]) -> Iterat
             rows = rows.where(F.col("received_at") >= utc_moment(since))
         if until:
             rows = rows.where(F.col("received_at") < utc_moment(until))
-        commit(table.appending(rows))
+        commit(table.appending(rows.repartitionByRange("received_at", "msg_id")))
         yield

@@ -36,7 +36,7 @@ def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
 def start_enrichment(
     spark: SparkSession,
     source: Topic,
-    dimensions: DimensionPaths,
+    dimensions: DimensionPaths | StoredDimensions,
     outputs: Sequence[Output],
     quarantine: str,
     checkpoint: str,
@@ -55,9 +55,10 @@ def start_enrichment(
     the wall ``clock`` as ``retry`` says. After its last miss it is written without a member.
 
     With ``log``, the decoded events also go to a typed event log as they arrive, for the jobs that stream one.
+    Runs that are given the same ``StoredDimensions`` don't read an unchanged dimension whole again.
     """
     step = _Enrichment(
-        dimensions=StoredDimensions(spark, dimensions),
+        dimensions=dimensions if isinstance(dimensions, StoredDimensions) else StoredDimensions(spark, dimensions),
         outputs=outputs,
         quarantine=quarantine_table(spark, quarantine),
         log=AppendTable(spark, log, schemas.EVENT_LOG) if log else None,
@@ -104,23 +105,26 @@ class _Enrichment:
         next_look = memo.get("next_look")
         if memo["caught_up"]:
             is_due = next_look is not None and next_look <= self._now()
-            return self._look_up(self.waiting.read(), memo) if is_due else []
+            return self._look_up(self.waiting.read(), memo, new_events=0) if is_due else []
 
-        decoded, count = measured(decode(over_all_cores(messages, "msg_id"), self.strict), malformed=F.count("reason"))
+        counted = {"malformed": F.count("reason"), "events": F.count_if(F.isnull("reason"))}
+        decoded, count = measured(decode(over_all_cores(messages, "msg_id"), self.strict), **counted)
         set_aside = malformed(decoded).withColumn("received_day", arrival_day())
         writes = [self.quarantine.appending(set_aside)] if count["malformed"] else []
         events = accepted(decoded)
         if self.log:
             writes.append(self.log.appending(events.withColumnsRenamed(schemas.EVENT_LOG_NAMES).hint("rebalance")))
         if not self.retry.times and next_look is None:
-            return writes + deliver(self.dimensions.widen(events, for_reuse=len(self.outputs) > 1), self.outputs)
-        return writes + self._look_up(events.unionByName(self.waiting.read(), allowMissingColumns=True), memo)
+            wide = self.dimensions.widen(events, for_reuse=len(self.outputs) > 1, new_events=count["events"])
+            return writes + deliver(wide, self.outputs)
+        with_waiting = events.unionByName(self.waiting.read(), allowMissingColumns=True)
+        return writes + self._look_up(with_waiting, memo, count["events"])
 
-    def _look_up(self, events: DataFrame, memo: Memo) -> list[Write]:
+    def _look_up(self, events: DataFrame, memo: Memo, new_events: int) -> list[Write]:
         """Deliver the events that are finished after a look at the dimensions, and let the others wait."""
         now = F.lit(self._now()).cast("bigint")
         wide = (
-            self.dimensions.widen(events, for_reuse=True)
+            self.dimensions.widen(events, for_reuse=True, new_events=new_events)
             .withColumn("first_look", F.coalesce("first_look", now))
             .withColumn("next_look", self._next_look(now))
         )
@@ -151,7 +155,8 @@ def event_enrich_job(spark: SparkSession, data_dir: str, retry: Retry = QUICK_RE
     """The wide events that the enrichment job writes for the raw topic, once no event waits any more."""
     inputs, folder = Inputs(spark, data_dir), work_folder(spark, "enrichment")
     output, checkpoint = WideFolder(f"{folder}/wide"), f"{folder}/checkpoint"
-    job = inputs.path("event_messages"), store_dimensions(inputs, folder), [output], f"{folder}/quarantine", checkpoint
+    dimensions = StoredDimensions(spark, store_dimensions(inputs, folder))
+    job = inputs.path("event_messages"), dimensions, [output], f"{folder}/quarantine", checkpoint
     start_drain = partial(start_enrichment, spark, *job, start="earliest", retry=retry, pace=DRAIN)
     drain_enrichment(spark, start_drain, checkpoint)
     return output.read(spark)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.dimensions.arrival import DEFAULT_RETRY, QUICK_RETRY, Retry
-from clickloom.dimensions.stored import DimensionPaths, store_dimensions
+from clickloom.dimensions.stored import DimensionPaths, StoredDimensions, store_dimensions
 from clickloom.functions.clock import event_day
 from clickloom.functions.events import is_event
 from clickloom.operators.lookup import join_groups
@@ -85,7 +85,7 @@ def run_live_sales(
 
     Producer and consumer are streams of their own. They run side by side, or in turn if they are to drain.
     """
-    job = source, dimensions, [WideTopic(topic)], quarantine, f"{checkpoint}/producer"
+    job = source, StoredDimensions(spark, dimensions), [WideTopic(topic)], quarantine, f"{checkpoint}/producer"
     produce = partial(start_enrichment, spark, *job, log=log, start=start, retry=retry, pace=pace)
     consume = partial(start_sales, spark, topic, target, f"{checkpoint}/consumer", pace)
     if pace.drain:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.dimensions.arrival import DEFAULT_RETRY, QUICK_RETRY, Retry
-from clickloom.dimensions.stored import DimensionPaths, StoredDimension
+from clickloom.dimensions.stored import DimensionPaths, StoredDimension, StoredDimensions
 from clickloom.dimensions.widening import GEO, PAGE, USER
 from clickloom.functions.clock import arrival_day
 from clickloom.jobs.geo import load_areas
@@ -138,6 +138,7 @@ class Warehouse(StoredWarehouse):
     def __init__(self, spark: SparkSession, sources: Sources, folder: str, zone: str = "UTC", **outputs: Any):
         super().__init__(spark, folder, zone, sources.pages, **outputs)
         self.sources = sources
+        self._dimensions = StoredDimensions(spark, DimensionPaths(self.users.path, self.areas.path, sources.pages))
 
     def run_once(self, start: StartPosition = "earliest", retry: Retry = DEFAULT_RETRY, pace: Pace = DRAIN) -> None:
         """Run the jobs one after the other on all input that is there."""
@@ -188,7 +189,7 @@ class Warehouse(StoredWarehouse):
         return start_enrichment(
             self.spark,
             self.sources.messages,
-            DimensionPaths(self.users.path, self.areas.path, self.sources.pages),
+            self._dimensions,
             [self.topic, self.analytic, *self.statements.values()],
             self.quarantine.path,
             self.enrichment_checkpoint,

@@ -6,16 +6,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.dimensions.widening import build_dimensions, flat, widen
+from clickloom import schemas
+from clickloom.dimensions.stored import StoredDimension
+from clickloom.dimensions.widening import USER, build_dimensions, flat, widen
 from clickloom.functions.clock import DAY_MS
 from clickloom.operators.sizing import sized
+from clickloom.operators.skew import MIN_SLICE_ROWS_SETTING
 from clickloom.plans.areas import dim_geo_area
 from clickloom.plans.members import dim_user_info
 from clickloom.plans.traffic import geo_traffic_rollup
+from clickloom.sources.replay import replay
 from clickloom.sources.tables import Inputs
 from clickloom.storage.pruning import near_in_time
 from clickloom.storage.tables import AppendTable, commit, store
-from tests.support import frame, plan_of, tuples
+from tests.support import NOON, frame, plan_of, send, session_with, tuples
 
 
 def test_events_are_not_shuffled_to_meet_small_dimensions(spark, awkward_dir):
@@ -66,6 +70,26 @@ def test_the_files_of_a_batch_follow_its_days_and_not_its_tasks(spark, tmp_path)
     assert table.data_files().count() == 3
 
 
+def test_a_replayed_delivery_is_spread_over_files_although_it_lies_in_one_part_of_the_archive(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    received_at = "make_timestamp_ntz(2024, 3, 1 + id DIV 800, 0, 0, 0) AS received_at"
+    next(replay(session.range(3200, numPartitions=4).selectExpr("id AS msg_id", received_at), str(tmp_path), [NOON]))
+    delivered = session.read.parquet(f"{tmp_path}/version=1")
+    assert sorted(tuples(delivered, "msg_id")) == [(number,) for number in range(800)]
+    files = delivered.groupBy(F.input_file_name()).agg(F.count("*"), F.max("msg_id") - F.min("msg_id") + 1).collect()
+    assert len(files) == 8 and all(rows == stretch <= 150 for _, rows, stretch in files)
+
+
+def test_a_kept_dimension_is_narrowed_only_for_a_batch_that_is_smaller(spark, tmp_path):
+    session = session_with(spark, {MIN_SLICE_ROWS_SETTING: "8"})
+    users = send(tmp_path / "source", schemas.USER_DIMENSION, [(f"user{key}", {"id": key}) for key in range(100)])
+    stored = StoredDimension(session, USER, store(session.read.parquet(users), f"{tmp_path}/users", ["username"]).path)
+    for key in (7, 8):
+        batch = frame(session, {"username": "string"}, [(f"user{key}",), ("nobody",), (None,)])
+        assert tuples(stored.rows_for(batch, new_events=3).rows, "user_id") == [(key,)]
+    assert stored.rows_for(frame(session, {"username": "string"}, [("user7",)] * 100), new_events=100).count == 100
+
+
 def test_days_and_replaced_versions_are_skipped_by_folder(spark, tmp_path):
     schema, day = {"dt": "date", "value": "bigint"}, date(2024, 3, 4)
     table = AppendTable(spark, str(tmp_path), schema, day_column="dt")

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickloom import schemas
-from clickloom.dimensions.arrival import NO_RETRY
+from clickloom.dimensions.arrival import NO_RETRY, QUICK_RETRY
 from clickloom.jobs.repairs import erase_members, repair_analytic
 from clickloom.jobs.upkeep import keep_up, live_with_upkeep, warehouse_upkeep_job
 from clickloom.operators.sizing import BROADCAST_BYTES_SETTING
@@ -21,7 +21,7 @@ from clickloom.sinks.analytic import AnalyticOutput, analytic_table
 from clickloom.sinks.statements import RunningStatement
 from clickloom.sinks.topic import WideTopic
 from clickloom.sources.tables import Inputs
-from clickloom.storage.tables import Staged, Write, commit
+from clickloom.storage.tables import KeyedTable, Staged, Write, commit
 from clickloom.streaming.batches import DRAIN, Pace
 from clickloom.streaming.publishing import start_analytic_load
 from clickloom.streaming.sales import run_live_sales, sales_table, start_sales
@@ -116,6 +116,24 @@ def test_a_live_warehouse_goes_on_after_each_upkeep(spark, awkward_dir, tmp_path
     assert len(list(tmp_path.glob("topic/version=*/*/*.parquet"))) == 1
 
 
+def test_restarts_and_retries_read_a_dimension_whole_once_and_see_changes(spark, awkward_dir, tmp_path, monkeypatch):
+    changes = send(tmp_path / "changes", schemas.MEMBER_CHANGE, [])
+    sources = replace(Sources.of(Inputs(spark, awkward_dir)), messages=f"{tmp_path}/raw", member_changes=changes)
+    warehouse, read, paths = Warehouse(spark, sources, str(tmp_path)), KeyedTable.read, []
+
+    def note_read(table, version=None):
+        paths.append(table.path)
+        return read(table, version)
+
+    monkeypatch.setattr(KeyedTable, "read", note_read)
+    for msg_id in (1, 2):
+        send(sources.messages, schemas.MESSAGE, [message(msg_id, username="newcomer")])
+        warehouse.run_once(retry=QUICK_RETRY)
+        send(changes, schemas.MEMBER_CHANGE, [change(1, "c", 10**9, "newcomer")])
+    assert tuples(warehouse.topic.read(spark), "msg_id", "user_id") == [(1, None), (2, 10**9)]
+    assert (paths.count(warehouse.users.path), paths.count(warehouse.areas.path)) == (1, 1)
+
+
 def test_upkeep_alters_no_count(spark, awkward_dir):
     found = {row.stored_in: row for row in warehouse_upkeep_job(spark, awkward_dir).collect()}
     stated = "SELECT sum(quarantined), sum(published), sum(loaded), sum(rejected) FROM {days}"
