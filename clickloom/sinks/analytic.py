@@ -11,11 +11,12 @@ from clickloom.dimensions.widening import GEO
 from clickloom.functions.clock import arrival_day, event_day
 from clickloom.functions.text import map_json
 from clickloom.operators.columns import with_costly_column
-from clickloom.operators.sizing import sized
+from clickloom.operators.sizing import Sized, sized
 from clickloom.runtime import checkpointed
 from clickloom.schemas import ARRIVAL_DAY, FLAT_WIDE_EVENT, pick
 from clickloom.sources.tables import DatabaseTable, TableSource, read_table
 from clickloom.storage.pruning import near_in_time
+from clickloom.storage.sqlite import SqliteTable
 from clickloom.storage.tables import AppendTable, Write
 
 ANALYTIC_ROW = {**pick(FLAT_WIDE_EVENT, ["msg_id", *GEO.columns]), "dt": "date", **FLAT_WIDE_EVENT}
@@ -93,20 +94,37 @@ class AnalyticDatabase:
     def writes(self, wide: DataFrame) -> list[Write]:
         spark, batch = wide.sparkSession, sized(analytic_rows(wide, self.zone))
         is_refused = is_too_long() | (F.greatest(F.abs("lat"), F.abs("lng"), F.lit(0)) >= math.inf)
-        nearby = self._created(spark).read_unsplit(spark).where(near_in_time(batch.rows, "msg_id", "msg_id"))
-        inserted = nearby.select("msg_id").join(batch.select("msg_id").for_join, "msg_id", "left_semi")
-        missing = batch.rows.where(~is_refused).join(sized(inserted).for_join, "msg_id", "left_anti")
-        self.database_table.insert(missing.select(*ANALYTIC_ROW))
+        self._insert_missing(batch, ~is_refused)
         return [analytic_table(spark, self.rejects_path).appending(batch.rows.where(is_refused))]
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_table(spark, replace(self._created(spark), split_column="msg_id"), ANALYTIC_ROW)
 
+    def _insert_missing(self, batch: Sized, fits: Column) -> None:
+        spark = batch.rows.sparkSession
+        nearby = self._created(spark).read_unsplit(spark).where(near_in_time(batch.rows, "msg_id", "msg_id"))
+        inserted = nearby.select("msg_id").join(batch.select("msg_id").for_join, "msg_id", "left_semi")
+        missing = batch.rows.where(fits).join(sized(inserted).for_join, "msg_id", "left_anti")
+        self.database_table.insert(missing.select(*ANALYTIC_ROW))
+
     def _created(self, spark: SparkSession) -> DatabaseTable:
         self.database_table.insert(analytic_table(spark, self.rejects_path).no_rows(ANALYTIC_ROW))
         return self.database_table
 
 
+@dataclass(frozen=True)
+class AnalyticSqlite(AnalyticDatabase):
+    """The same load into an SQLite file, where each task finds out in its own transaction what is missing."""
+
+    database_table: SqliteTable
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.database_table.read(spark, ANALYTIC_ROW)
+
+    def _insert_missing(self, batch: Sized, fits: Column) -> None:
+        self.database_table.insert_missing(batch.rows.where(fits).select(*ANALYTIC_ROW), "msg_id")
+
+
 @dataclass(frozen=True)
 class AnalyticStore:
     """Loads the events that fit into an outside store, through any Spark data source.
@@ -126,6 +144,10 @@ class AnalyticStore:
         return [analytic_table(wide.sparkSession, self.rejects_path).appending(rows.where(is_too_long()))]
 
 
-def analytic_output(target: TableSource, rejects: str, zone: str = "UTC") -> AnalyticOutput | AnalyticDatabase:
+def analytic_output(
+    target: TableSource | SqliteTable, rejects: str, zone: str = "UTC"
+) -> AnalyticOutput | AnalyticDatabase:
     """The output for an analytic table in a folder or in a database."""
+    if isinstance(target, SqliteTable):
+        return AnalyticSqlite(target, rejects, zone)
     return (AnalyticDatabase if isinstance(target, DatabaseTable) else AnalyticOutput)(target, rejects, zone)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial, reduce
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from clickloom.sinks.topic import WideTopic
 from clickloom.sources.replay import replay
 from clickloom.sources.tables import DatabaseTable, Inputs, TableSource
 from clickloom.sources.topics import StartPosition, Topic
+from clickloom.storage.files import Files
+from clickloom.storage.sqlite import SqliteTable
 from clickloom.streaming.batches import CONTINUOUS, DRAIN, Pace, await_any, running
 from clickloom.streaming.enrichment import drain_enrichment, is_idle, quarantine_table, start_enrichment
 from clickloom.streaming.member_sync import start_member_sync
@@ -74,7 +77,7 @@ class StoredWarehouse:
         zone: str = "UTC",
         pages: str | None = None,
         topic: Topic | None = None,
-        analytic: TableSource | None = None,
+        analytic: TableSource | SqliteTable | None = None,
         statements: Mapping[str, str] | None = None,
     ):
         self.spark = spark
@@ -219,13 +222,29 @@ def warehouse_live_run(spark: SparkSession, data_dir: str, beat_seconds: float =
     return warehouse.reconcile(inputs.messages())
 
 
-def warehouse_database_job(spark: SparkSession, data_dir: str, table: DatabaseTable | None = None) -> DataFrame:
+def serverless_table(spark: SparkSession, folder: str, name: str) -> DatabaseTable | SqliteTable:
+    """A table that all executors see without a database server: an SQLite file in a mounted, shared folder.
+
+    Other folders, as in HDFS or S3, can't hold one. A session in a single process then gets a Derby in its memory.
+    """
+    place = urlsplit(Files(spark, folder).uri(folder))
+    if place.scheme == "file":
+        return SqliteTable(f"{unquote(place.path)}/{name}.db", name)
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", name)
+    raise ValueError(f"{folder} is no mounted folder, which SQLite needs. Give a table that all executors can reach.")
+
+
+def warehouse_database_job(
+    spark: SparkSession, data_dir: str, table: DatabaseTable | SqliteTable | None = None
+) -> DataFrame:
     """The analytic table as read back from a database, after the warehouse has run on all its input.
 
-    Without a ``table``, that is a Derby database inside Spark's own process, which suits a single machine only.
+    Without a ``table``, that is a ``serverless_table`` in the warehouse's folder.
     """
-    table = table or DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "analytic")
-    warehouse = Warehouse(spark, Sources.of(Inputs(spark, data_dir)), work_folder(spark, "warehouse"), analytic=table)
+    folder = work_folder(spark, "warehouse")
+    table = table or serverless_table(spark, folder, "analytic")
+    warehouse = Warehouse(spark, Sources.of(Inputs(spark, data_dir)), folder, analytic=table)
     warehouse.run_once(retry=QUICK_RETRY)
     return warehouse.analytic.read(spark)
 
